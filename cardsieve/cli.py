@@ -1,0 +1,159 @@
+"""Store, browse, profile and score payment-card transactions on Spark."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import sys
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cardsieve.jobs.export import export_month_csv
+from cardsieve.jobs.ingest import ingest_dataset
+from cardsieve.jobs.predictions import score_csv_files, write_predictions
+from cardsieve.models.logistic import DEFAULT_FEATURES, DEFAULT_MODEL_NAME
+from cardsieve.models.registry import load_model
+from cardsieve.models.scoring import score_complete
+from cardsieve.models.training import describe_fits, train_model
+from cardsieve.operators.browse import ROWS_PER_PAGE, browse_page
+from cardsieve.operators.profile import dataset_catalog, profile_datasets
+from cardsieve.operators.risk import customer_risk
+from cardsieve.plans.catalog import all_queries
+from cardsieve.session import build_session
+from cardsieve.sources.store import DatasetStore, UnknownDatasetError
+
+Command = Callable[[SparkSession, argparse.Namespace], "DataFrame | str"]
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Store a CSV file, or a folder of parts, as a named dataset."""
+    dataset_id = ingest_dataset(
+        spark, args.source, args.store, args.name, args.description, args.multiline
+    )
+    return f"stored as dataset {dataset_id}"
+
+
+def _datasets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the stored datasets."""
+    store = DatasetStore(spark, args.store)
+    return dataset_catalog(store.records.read(), store.transactions())
+
+
+def _delete(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Delete a dataset, and list the folders that the store no longer uses."""
+    store = DatasetStore(spark, args.store)
+    outcome = "deleted" if store.delete(args.dataset) else "has no record"
+    return "\n".join([f"dataset {args.dataset} {outcome}", *store.rows.unused_folders()])
+
+
+def _browse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show a page of a dataset, with the match count and the fraud split."""
+    dataset = DatasetStore(spark, args.store).dataset(args.dataset)
+    page = browse_page(dataset, args.customer, args.month, args.start, args.length)
+    return page.drop("row_id", "dataset_id")
+
+
+def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show every dataset's shape, labels, class balance and null check."""
+    store = DatasetStore(spark, args.store)
+    return profile_datasets(store.records.read(), store.transactions())
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fit the fraud model to all stored transactions and save it."""
+    rows = DatasetStore(spark, args.store).transactions()
+    fit = train_model(
+        rows, args.features, args.label, args.models, args.model, args.penalty, args.balanced
+    )
+    if fit is None:
+        raise ValueError("training needs usable rows of both classes")
+    return describe_fits(spark, [fit]).select("term", "scale", "weight", "n_rows")
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score a dataset and write its prediction table."""
+    dataset = DatasetStore(spark, args.store).dataset(args.dataset)
+    return write_predictions(dataset, args.models, args.destination, args.model)
+
+
+def _risk(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the mean fraud probability of each of a dataset's customers."""
+    dataset = DatasetStore(spark, args.store).dataset(args.dataset)
+    return customer_risk(score_complete(dataset, load_model(spark, args.models, args.model)))
+
+
+def _score_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score the CSV files that match a pattern, without storing them."""
+    return score_csv_files(spark, args.source, args.models, args.model).predictions
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Export one month of all datasets as CSV files, and name their folder."""
+    rows = DatasetStore(spark, args.store).transactions()
+    return "\n".join(export_month_csv(rows, args.month, args.destination).folders())
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query over a folder of input tables."""
+    return all_queries()[args.name](spark, args.data_dir)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The command line."""
+    parser = argparse.ArgumentParser(prog="cardsieve", description=__doc__)
+    parser.add_argument("--show", type=int, default=100, metavar="N", help="rows to print")
+    parser.add_argument("--output", help="write the whole result as Parquet to this new folder")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, run: Command, *positionals: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for positional in positionals:
+            command.add_argument(positional, type=int if positional == "dataset" else str)
+        if "models" in positionals:
+            command.add_argument("--model", default=DEFAULT_MODEL_NAME, help="the model's name")
+        return command
+
+    ingest = add("ingest", _ingest, "store", "source", "name")
+    ingest.add_argument("--description")
+    ingest.add_argument("--multiline", action="store_true", help="quoted fields hold line breaks")
+    add("datasets", _datasets, "store")
+    add("delete", _delete, "store", "dataset")
+    browse = add("browse", _browse, "store", "dataset")
+    browse.add_argument("--customer")
+    browse.add_argument("--month", metavar="MM-yyyy")
+    browse.add_argument("--start", type=int, default=0)
+    browse.add_argument("--length", type=int, default=ROWS_PER_PAGE)
+    add("profile", _profile, "store")
+    train = add("train", _train, "store", "models")
+    train.add_argument("--features", nargs="+", default=DEFAULT_FEATURES)
+    train.add_argument("--label", default="tx_fraud")
+    train.add_argument("--penalty", type=float, default=0.0)
+    train.add_argument("--balanced", action="store_true", help="let both classes weigh the same")
+    add("score", _score, "store", "dataset", "models", "destination")
+    add("risk", _risk, "store", "dataset", "models")
+    add("score-csv", _score_csv, "source", "models")
+    add("export", _export, "store", "month", "destination")
+    query = add("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
+    query.add_argument("data_dir")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s: %(message)s")
+    try:
+        result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    except (ValueError, FileNotFoundError, UnknownDatasetError) as error:
+        print(f"error: {error}", file=sys.stderr)
+        return 1
+    if isinstance(result, str):
+        print(result)
+    elif args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.show, truncate=40)
+    return 0

@@ -29,13 +29,13 @@ def matches_whole(text: Column, pattern: str) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields as written, still quoted. Lines without quotes take a cheaper path."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_THEN_COMMA))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    """The line's fields without their CSV quoting. Lines without quotes take a cheaper path."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_THEN_COMMA))
+    unquoted = F.transform(as_written, _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The field's text without its CSV quoting."""
+def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
@@ -47,13 +47,8 @@ def quote(text: Column) -> Column:
     return F.coalesce(F.when(text.rlike(r'[",\r\n]'), quoted), text, F.lit(""))
 
 
-def field_text(field: Column) -> Column:
-    """The field's text, or null if it is absent or empty."""
-    return F.when(~field.isin("", '""'), unquote(field))
-
-
 def parse(text: Column, data_type: str) -> Column:
-    """``text`` as a value of ``data_type``; null if it is not written as one or is out of range."""
+    """``text`` as a value of ``data_type``; null if it is empty, malformed or out of range."""
     if data_type == "string":
-        return text
+        return F.when(text != "", text)
     return F.when(matches_whole(text, _WRITTEN_AS[data_type]), text.try_cast(data_type))

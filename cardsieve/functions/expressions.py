@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -42,6 +42,12 @@ def constant(value: list | dict, data_type: str) -> Column:
     return json_constant(json.dumps(value, default=lambda time: time.isoformat()), data_type)
 
 
+def look_up(key: str, values: Mapping[int, object], data_type: str) -> Column:
+    """The entry of a short Python mapping for the integer column ``key``; null if it has none."""
+    place = F.array_position(constant(list(values), "array<bigint>"), F.col(key)).cast("int")
+    return F.get(constant(list(values.values()), f"array<{data_type}>"), place - 1)
+
+
 def computed_once(value: Column) -> Column:
     """Keep a costly column from being computed again by the filters that test it.
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.operators.uploads import form_status, judge_lines, typed_rows
+from cardsieve.operators.uploads import count_lines, form_status, judge_lines, typed_rows
 from cardsieve.sources import files
 from cardsieve.sources.store import DatasetStore
 from cardsieve.sources.uploads import Submission, Uploads, read_csv_uploads
@@ -85,20 +85,18 @@ def quarantine_bad_lines(uploads: Uploads, destination: str) -> SortedLines:
     Fails unless the rows written and the lines skipped add up to the lines read.
     """
     spark = uploads.lines.sparkSession
-    judged = judge_lines(uploads)
-    outcome = F.col("outcome")
-    tally = Observation()
-    counted = judged.observe(
-        tally, F.count("*").alias("n_read"), F.count_if(outcome == "skipped").alias("n_skipped")
-    )
+    judged, outcome = judge_lines(uploads), F.col("outcome")
     verdict = ["reason", "bad_column", "line_text"]
     bad_table = VersionedTable(spark, f"{destination}/bad")
-    bad_table.replace(counted.where(outcome == "bad").select("line_id", "upload_id", *verdict))
+    bad_table.replace(judged.where(outcome == "bad").select("line_id", "upload_id", *verdict))
     good_table = VersionedTable(spark, f"{destination}/good")
     good_table.replace(judged.where(outcome == "good").drop("outcome", *verdict))
 
     good, bad = good_table.read(), bad_table.read()
-    lines = SortedLines(good, bad, good.count(), bad.count(), tally.get["n_skipped"])
-    if lines.n_good + lines.n_bad + lines.n_skipped != tally.get["n_read"]:
-        raise RuntimeError(f"{tally.get['n_read']} lines were read, but found {lines}")
-    return lines
+    n_good, n_bad = good.count(), bad.count()
+    n_read, n_skipped = count_lines(uploads).first()
+    if n_good + n_bad + n_skipped != n_read:
+        raise RuntimeError(
+            f"{n_read} lines were read, but {n_good} are good, {n_bad} bad and {n_skipped} skipped"
+        )
+    return SortedLines(good, bad, n_good, n_bad, n_skipped)

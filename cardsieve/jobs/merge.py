@@ -36,23 +36,23 @@ def merge_reuploads(
     for step in pending_steps(table, transactions, datasets_per_step):
         arrived = transactions.where(F.col("dataset_id").isin(step))
         unidentified = arrived.where(F.col("transaction_id").isNull())
-        set_aside.replace_partitions(unidentified.hint("rebalance", "dataset_id"), step)
+        set_aside.replace_partitions(unidentified, step)
         _upsert_versions(table, rows_having(arrived, "transaction_id"), step)
     return table.read()
 
 
 def _upsert_versions(table: VersionedTable, arrived: DataFrame, step: list[int]) -> None:
     versions = with_tx_month(arrived).withColumn("n_versions", F.lit(1).cast("long"))
-    sent = versions.select("transaction_id").distinct()
-    superseded = table.read_like(versions).join(sent, "transaction_id", "left_semi")
-    months = table.partitions_of(versions.unionByName(superseded))
-    candidates = table.read_like(versions, months).unionByName(versions)
+    months = set()
+    if table.exists:
+        sent = versions.select("transaction_id").distinct()
+        superseded = table.read().join(sent, "transaction_id", "left_semi")
+        months = table.partitions_of(versions.unionByName(superseded))
+        versions = table.read(months).unionByName(versions)
     latest = latest_per_key(
-        candidates, ["transaction_id"], VERSION_ORDER, n_versions=F.sum("n_versions")
-    )
-    table.replace_partitions(
-        latest.hint("rebalance", "tx_month"), months, datasets=applied_datasets(table) + step
+        versions, ["transaction_id"], VERSION_ORDER, n_versions=F.sum("n_versions")
     )
+    table.replace_partitions(latest, months, datasets=applied_datasets(table) + step)
 
 
 def copy_for_labelling(transactions: DataFrame, destination: str) -> VersionedTable:

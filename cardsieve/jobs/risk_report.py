@@ -102,14 +102,15 @@ def _fold_in_scores(risk: VersionedTable, scores: VersionedTable) -> None:
     )
     totals = dict.fromkeys(["n_scored", "n_flagged", "units"], F.sum)
     merge_totals(
-        risk, with_bucket(deltas, "customer_id"), ["customer_id"], totals, datasets=applied_datasets(scores)
+        risk, with_bucket(deltas, "customer_id"), "customer_id", totals, datasets=applied_datasets(scores)
     )
 
 
 def _score_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     """The scores that become current (``sign`` 1) and those that stop being so (``sign`` -1)."""
     version = F.struct(*VERSION_ORDER, "customer_id", "fraud_probability", "prediction")
-    marked = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
+    resent = old.join(new.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    marked = new.withColumn("is_new", F.lit(True)).union(resent.withColumn("is_new", F.lit(False)))
     contests = (
         rows_having(marked, "transaction_id")
         .groupBy("transaction_id")

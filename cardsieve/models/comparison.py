@@ -19,6 +19,7 @@ from cardsieve.functions.numbers import sum_if
 from cardsieve.models.examples import class_totals, count_examples, example_size
 from cardsieve.models.fitting import GROUP, fit_groups
 from cardsieve.models.logistic import DEFAULT_FEATURES, with_prediction
+from cardsieve.models.spark_ml import drop_training_summary
 from cardsieve.session import run_concurrently
 from cardsieve.sources.scratch import materialized
 from cardsieve.sources.tables import small_table
@@ -100,4 +101,5 @@ def _predict_by_classifier(
     classes = F.stack(F.lit(2), F.lit(FRAUD), "n_fraud", F.lit(NORMAL), "n_normal")
     weighted = training.select(*features, classes.alias("label", "weight")).where(F.col("weight") > 0)
     model = classifier.copy().setWeightCol("weight").fit(assembler.transform(weighted))
+    drop_training_summary(training.sparkSession, model)
     return model.transform(assembler.transform(test))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -18,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cardsieve.functions.expressions import look_up
 from cardsieve.functions.numbers import sigmoid, softplus
 from cardsieve.models.examples import class_totals, example_size
 from cardsieve.models.logistic import DEFAULT_FEATURES, LogisticModel, Term
@@ -29,8 +31,8 @@ logger = logging.getLogger(__name__)
 # The integer column that says which training set an example belongs to.
 GROUP = "training_set"
 
-# Bounds the table of coefficients sent to the executors. Further models wait for the next wave.
-GROUPS_PER_WAVE = 1000
+# Bounds the coefficients that become part of a pass's plan. Further models wait for the next wave.
+GROUPS_PER_WAVE = 256
 MAX_PASSES = 100
 
 # A search ends once its step moves no row's log odds by more than this; the error left is its square.
@@ -74,11 +76,9 @@ def fit_groups(
         summaries = _summarize(staged, features)
         fits = []
         for first in range(0, len(summaries), GROUPS_PER_WAVE):
-            wave = summaries[first : first + GROUPS_PER_WAVE]
-            scales = _scales(staged, features, wave)
             searches = [
-                _Search(summary, scales[summary[GROUP]], penalty, balanced, start)
-                for summary in wave
+                _Search(summary, penalty, balanced, start)
+                for summary in summaries[first : first + GROUPS_PER_WAVE]
                 for penalty in penalties
             ]
             _run(staged, features, searches)
@@ -116,78 +116,82 @@ def evaluate_fits(examples: DataFrame, fits: Sequence[Fit]) -> DataFrame:
 
 
 class _Search:
-    """Newton's method for one model, in scaled features with the intercept first.
+    """Newton's method for one model, on the coefficients of unscaled features, intercept first.
 
     A step that raises the loss is halved until it does not.
     """
 
-    def __init__(
-        self,
-        summary: Row,
-        scales: Sequence[float],
-        penalty: float,
-        balanced: bool,
-        start: LogisticModel | None,
-    ):
+    def __init__(self, summary: Row, penalty: float, balanced: bool, start: LogisticModel | None):
         self.summary = summary
         self.penalty = penalty
-        self.scales = np.array([1.0, *scales])
-        self.ridge = np.array([0.0] + [penalty] * len(scales))
-        self.largest = self.scales * [1.0, *summary.largest]
-        self.typical = np.minimum(1.0, self.scales * [1.0, *summary.typical])
-        n_rows = summary.n_fraud + summary.n_normal
-        self.fraud_weight = 0.5 / summary.n_fraud if balanced else 1 / n_rows
-        self.normal_weight = 0.5 / summary.n_normal if balanced else 1 / n_rows
+        self.n_rows = summary.n_fraud + summary.n_normal
+        self.fraud_weight = 0.5 / summary.n_fraud if balanced else 1 / self.n_rows
+        self.normal_weight = 0.5 / summary.n_normal if balanced else 1 / self.n_rows
+        lowest, highest = np.array(summary.lowest), np.array(summary.highest)
+        self.varies = lowest < highest
+        self.largest = np.array([1.0, *np.maximum(-lowest, highest)])
+        self.variances = np.zeros(len(self.varies))
 
         # The best model without features is known in closed form, and so is its loss.
         rate = summary.n_fraud * self.fraud_weight
-        self.best = np.array([math.log(rate / (1 - rate))] + [0.0] * len(scales))
+        self.best = np.array([math.log(rate / (1 - rate)), *self.variances])
         self.best_loss = -rate * math.log(rate) - (1 - rate) * math.log1p(-rate)
         self.trial = self.best
         if start is not None:
-            weights = [t.coefficient / scale if scale else 0.0 for t, scale in zip(start.terms, scales)]
-            self.trial = np.array([start.intercept, *weights])
+            coefficients = self.varies * [term.coefficient for term in start.terms]
+            self.trial = np.array([start.intercept, *coefficients])
         self.has_moved = False
         self.done = False
 
     def request(self) -> dict:
         """What the next pass needs to know."""
         return {
-            GROUP: self.summary[GROUP],
-            "coefficients": (self.trial * self.scales).tolist(),
+            "coefficients": self.trial.tolist(),
+            "means": self.summary.means,
             "fraud_weight": self.fraud_weight,
             "normal_weight": self.normal_weight,
         }
 
     def advance(self, sums: Row) -> None:
         """Choose the next trial from the sums that a pass found at this one."""
-        loss = sums.loss + self.ridge @ self.trial**2 / 2
+        variances = np.array(sums.spreads) / (self.n_rows - 1)
+        self.variances = np.where(self.varies & np.isfinite(variances), variances, 0.0)
+        ridge = self.penalty * np.array([0.0, *self.variances])
+        loss = sums.loss + ridge @ self.trial**2 / 2
         if not loss <= self.best_loss + _LOSS_NOISE and not np.array_equal(self.trial, self.best):
             self.trial = (self.trial + self.best) / 2 if self.has_moved else self.best
             return
-        gradient = self.scales * sums.gradient + self.ridge * self.trial
-        curvature = np.zeros((len(self.scales),) * 2)
+
+        gradient = sums.gradient + ridge * self.trial
+        curvature = np.zeros((len(ridge), len(ridge)))
         upper = np.triu_indices_from(curvature)
         curvature[upper] = curvature.T[upper] = sums.curvature
-        step = _solve(curvature * np.outer(self.scales, self.scales) + np.diag(self.ridge), -gradient)
+        free = np.array([True, *(self.variances > 0)])
+        step = np.zeros(len(free))
+        step[free] = _solve((curvature + np.diag(ridge))[np.ix_(free, free)], -gradient[free])
 
         self.best, self.best_loss, self.has_moved = self.trial, loss, True
         self.trial = self.best + step
+        typical = np.array([1.0, *np.minimum(self.summary.typical, np.sqrt(self.variances))])
         if np.abs(step) @ self.largest <= _LAST_STEP:
             self.best, self.done = self.trial, True
-        elif np.all(np.abs(gradient) <= _FLAT_GRADIENT * self.typical):
-            self.done = True
+        else:
+            self.done = np.all(np.abs(gradient[free]) <= _FLAT_GRADIENT * typical[free])
 
     def result(self, features: Sequence[str]) -> Fit:
-        """The best model found."""
-        intercept, *weights = self.best.tolist()
-        model = LogisticModel(intercept, tuple(map(Term, features, self.scales[1:].tolist(), weights)))
-        summary = self.summary
-        return Fit(summary[GROUP], self.penalty, summary.n_fraud, summary.n_normal, model)
+        """The best model found, with its weights on the scaled features."""
+        intercept, *coefficients = self.best.tolist()
+        deviations = np.sqrt(self.variances).tolist()
+        terms = tuple(
+            Term(feature, 1 / deviation if deviation else 0.0, coefficient * deviation)
+            for feature, coefficient, deviation in zip(features, coefficients, deviations)
+        )
+        counts = self.summary.n_fraud, self.summary.n_normal
+        return Fit(self.summary[GROUP], self.penalty, *counts, LogisticModel(intercept, terms))
 
 
 def _solve(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Least squares, so that constant or collinear features do no harm, on a unit diagonal."""
+    """Least squares, so that collinear features do no harm, after scaling to a unit diagonal."""
     units = np.sqrt(np.diag(matrix))
     units[units == 0] = 1.0
     solution, *_ = np.linalg.lstsq(matrix / np.outer(units, units), target / units, rcond=1e-13)
@@ -207,39 +211,22 @@ def _log_loss(frauds: Column, normals: Column) -> Column:
 def _summarize(examples: DataFrame, features: Sequence[str]) -> list[Row]:
     """One row per training set with both classes. ``typical`` sizes are not swayed by outliers."""
     values = [F.col(name).cast("double") for name in features]
+    size = example_size()
 
     def mean(value: Column) -> Column:
-        return F.sum(example_size() * value) / F.sum(F.when(value.isNotNull(), example_size()))
+        return F.sum(size * value) / F.sum(F.when(value.isNotNull(), size))
 
+    def geometric_mean(value: Column) -> Column:
+        return F.coalesce(F.exp(mean(F.log(F.abs(value)))), F.lit(1.0))
+
+    measures = {"means": mean, "lowest": F.min, "highest": F.max, "typical": geometric_mean}
     summaries = examples.groupBy(GROUP).agg(
-        *class_totals(),
-        F.array(*map(mean, values)).alias("means"),
-        F.array(*(F.max(F.abs(value)) for value in values)).alias("largest"),
-        F.array(*(F.nvl(F.exp(mean(F.log(F.abs(x)))), F.lit(1.0)) for x in values)).alias("typical"),
+        *class_totals(), *(F.array(*map(f, values)).alias(name) for name, f in measures.items())
     )
     trainable = summaries.where((F.col("n_fraud") > 0) & (F.col("n_normal") > 0))
     return sorted(trainable.collect(), key=lambda summary: summary[GROUP])
 
 
-def _scales(
-    examples: DataFrame, features: Sequence[str], summaries: Sequence[Row]
-) -> dict[int, list[float]]:
-    """1 / sample deviation of each feature in each training set, 0 for a constant feature."""
-    means = small_table(
-        examples.sparkSession,
-        [{GROUP: summary[GROUP], "means": summary.means} for summary in summaries],
-        f"{GROUP} bigint, means array<double>",
-    )
-
-    def scale(place: int, name: str) -> Column:
-        offset = F.col(name) - F.col("means")[place]
-        precision = F.try_divide(F.sum(example_size()) - 1, F.sum(example_size() * offset * offset))
-        return F.nvl(F.when(F.min(name) < F.max(name), F.sqrt(precision)), F.lit(0.0))
-
-    scales = F.array(*(scale(place, name) for place, name in enumerate(features)))
-    return dict(examples.join(F.broadcast(means), GROUP).groupBy(GROUP).agg(scales).collect())
-
-
 def _run(examples: DataFrame, features: Sequence[str], searches: Sequence[_Search]) -> None:
     frauds = F.col("n_fraud") * F.col("fraud_weight")
     normals = F.col("n_normal") * F.col("normal_weight")
@@ -251,23 +238,26 @@ def _run(examples: DataFrame, features: Sequence[str], searches: Sequence[_Searc
     }
     inputs = [F.lit(1.0), *map(F.col, features)]
     pairs = combinations_with_replacement(inputs, 2)
+    offsets = [F.col(name) - F.col("means")[place] for place, name in enumerate(features)]
     totals = [
         F.sum(_log_loss(frauds, normals)).alias("loss"),
         F.array(*(F.sum(F.col("slope") * x) for x in inputs)).alias("gradient"),
         F.array(*(F.sum(F.col("bend") * x * y) for x, y in pairs)).alias("curvature"),
+        F.array(*(F.sum(example_size() * offset * offset) for offset in offsets)).alias("spreads"),
     ]
+    trial_type = (
+        "array<struct<search_no int, coefficients array<double>, means array<double>, "
+        "fraud_weight double, normal_weight double>>"
+    )
     for _ in range(MAX_PASSES):
-        trials = small_table(
-            examples.sparkSession,
-            [{"search_no": no, **s.request()} for no, s in enumerate(searches) if not s.done],
-            f"search_no int, {GROUP} bigint, coefficients array<double>, "
-            "fraud_weight double, normal_weight double",
-        )
-        tried = examples.join(F.broadcast(trials), GROUP).withColumn("z", log_odds)
-        tried = tried.withColumns(chances).withColumns(parts)
+        trials = defaultdict(list)
+        for search_no, search in enumerate(searches):
+            if not search.done:
+                trials[search.summary[GROUP]].append({"search_no": search_no, **search.request()})
+        if not trials:
+            return
+        tried = examples.select("*", F.inline(look_up(GROUP, trials, trial_type)))
+        tried = tried.withColumn("z", log_odds).withColumns(chances).withColumns(parts)
         for sums in tried.groupBy("search_no").agg(*totals).collect():
             searches[sums.search_no].advance(sums)
-        if all(search.done for search in searches):
-            return
-    unfinished = sorted({search.summary[GROUP] for search in searches if not search.done})
-    logger.warning("no convergence after %d passes for training sets %s", MAX_PASSES, unfinished)
+    logger.warning("fitting stopped after %d passes for training sets %s", MAX_PASSES, list(trials))

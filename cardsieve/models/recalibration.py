@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from cardsieve.functions.expressions import look_up
 from cardsieve.functions.labels import LABEL, class_counts, has_class
 from cardsieve.functions.numbers import sigmoid, sum_if
 from cardsieve.models.examples import class_totals, example_size
 from cardsieve.models.fitting import GROUPS_PER_WAVE
-from cardsieve.schema import require_columns
+from cardsieve.schema import require_columns, rows_having
 from cardsieve.sources.scratch import materialized
 from cardsieve.sources.tables import small_table
 
@@ -79,17 +80,14 @@ class _ShiftSearch:
 
 def _advance(levels: DataFrame, searches: Sequence[_ShiftSearch]) -> None:
     by_dataset = {search.summary.dataset_id: search for search in searches}
-    shifts = small_table(
-        levels.sparkSession,
-        [{"dataset_id": key, "shift": search.shift} for key, search in by_dataset.items()],
-        "dataset_id bigint, shift double",
-    )
-    shifted = F.col("log_odds") + F.col("shift")
+    shift = look_up("dataset_id", {key: s.shift for key, s in by_dataset.items()}, "double")
+    tried = rows_having(levels.withColumn("shifted", F.col("log_odds") + shift), "shifted")
+    shifted = F.col("shifted")
     # Each probability is taken as 0 or 1 plus a tail, so that tiny tails survive the summing.
     tail, likely = sigmoid(-F.abs(shifted)), shifted > 0
     whole = sum_if(likely, example_size()) - F.sum("n_fraud")
     surplus = whole + F.sum(example_size() * F.when(likely, -tail).otherwise(tail))
     slope = F.sum(example_size() * tail * (1 - tail))
-    sums = levels.join(F.broadcast(shifts), "dataset_id").groupBy("dataset_id").agg(surplus, slope)
+    sums = tried.groupBy("dataset_id").agg(surplus, slope)
     for dataset_id, dataset_surplus, dataset_slope in sums.collect():
         by_dataset[dataset_id].advance(dataset_surplus, dataset_slope)

@@ -68,7 +68,7 @@ def _read_models(spark: SparkSession, path: str) -> DataFrame:
     table = VersionedTable(spark, path)
     if table.exists:
         return table.read()
-    if not files.exists(spark, path) or table.unused_folders():
+    if not files.list_names(spark, path) or table.unused_folders():
         raise ModelNotFoundError(f"no model is saved at {path}")
     models = spark.read.parquet(path)
     require_columns(models, "model_name", "active_from", "intercept", "threshold")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import Classifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.labels import FRAUD, LABEL
@@ -40,6 +40,7 @@ class SparkMlModel:
 
         An assembler fails on a missing feature, so such rows go around the model and stay unscored.
         """
+        rows = _spelled_as(rows, self.features)
         complete = has_inputs(self.features).eqNullSafe(True)
         scored = self.stages.transform(rows.where(complete))
         scored = scored.withColumn("prediction", F.col("prediction").cast("int"))
@@ -55,9 +56,29 @@ def train_classifier(
     label: str = LABEL,
 ) -> SparkMlModel:
     """Assemble and scale the features and fit any Spark ML classifier to the usable rows."""
+    usable = _spelled_as(usable_rows(transactions, features, label), [*features, label])
+    if usable.isEmpty():
+        raise ValueError("no row has all the features and a label of 0 or 1")
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
         StandardScaler(inputCol="features", outputCol="scaled_features"),
         classifier.copy().setFeaturesCol("scaled_features").setLabelCol(label),
     ]
-    return SparkMlModel(Pipeline(stages=stages).fit(usable_rows(transactions, features, label)))
+    fitted = Pipeline(stages=stages).fit(usable)
+    drop_training_summary(transactions.sparkSession, fitted.stages[-1])
+    return SparkMlModel(fitted)
+
+
+def _spelled_as(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Spark ML, unlike Spark SQL, matches some column names by case."""
+    return rows.withColumnsRenamed({name: name for name in names})
+
+
+def drop_training_summary(spark: SparkSession, model: Transformer) -> None:
+    """Detach a freshly fitted model from its training data.
+
+    The summary refers to the session and would travel with the model into every scoring task. In
+    Spark 4.1 that fails outright once the session has used an ``Observation``.
+    """
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(spark._jvm.scala.Option.empty())

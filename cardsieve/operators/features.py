@@ -20,7 +20,8 @@ def with_declared_types(rows: DataFrame, *names: str) -> DataFrame:
     One bad value makes CSV inference read a whole column as text. Such values become null here.
     """
     require_columns(rows, *names)
-    wanted = {name.lower() for name in names} & TRANSACTION_TYPES.keys()
+    not_text = {name for name, data_type in TRANSACTION_TYPES.items() if data_type != "string"}
+    wanted = {name.lower() for name in names} & not_text
     parsed = {
         name: parse(F.col(name), TRANSACTION_TYPES[name.lower()])
         for name, data_type in rows.dtypes

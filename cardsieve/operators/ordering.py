@@ -17,6 +17,16 @@ from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    IntegralType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from cardsieve.functions.expressions import (
     EXACT_JSON,
@@ -44,11 +54,23 @@ class SortKey:
         """The key as ``orderBy`` takes it."""
         return F.desc_nulls_last(self.name) if self.descending else F.asc_nulls_last(self.name)
 
-    def follows(self, other: Column) -> Column:
-        """Whether the row's value sorts strictly after ``other``."""
+    def as_ascending(self, data_type: DataType) -> list[Column]:
+        """Values whose ascending order is this key's order, so that one struct can hold all keys."""
         value = F.col(self.name)
-        beyond = value < other if self.descending else value > other
-        return F.coalesce(beyond, other.isNotNull())
+        if not self.descending:
+            return [value.isNull(), value]
+        if isinstance(data_type, (IntegralType, BooleanType)):
+            return [value.isNull(), F.bitwise_not(value.cast("long"))]
+        if isinstance(data_type, NumericType):
+            return [value.isNull(), ~F.isnan(value), -value]
+        if isinstance(data_type, TimestampType):
+            return [value.isNull(), -F.unix_micros(value)]
+        if isinstance(data_type, (DateType, TimestampNTZType)):
+            return [value.isNull(), F.lit("1970-01-01").cast(data_type) - value]
+        if isinstance(data_type, StringType):
+            inverted = F.translate(F.hex(value), "0123456789ABCDEF", "FEDCBA9876543210")
+            return [value.isNull(), F.concat(inverted, F.lit("Z"))]
+        raise TypeError(f"cannot sort {self.name}, of type {data_type.simpleString()}, descending")
 
 
 def descending(name: str) -> SortKey:
@@ -79,9 +101,12 @@ class SlicedOrder:
         self._rows = rows
         self._group = list(group_by)
         self._order = sort_keys(order_by)
-        self._keys = sort_keys([*group_by, *order_by])
-        require_columns(rows, *(key.name for key in self._keys))
-        self._key = F.struct(*(F.col(key.name).alias(f"k{i}") for i, key in enumerate(self._keys)))
+        require_columns(rows, *self._group, *(key.name for key in self._order))
+        fields = rows.select(*(key.name for key in self._order)).schema
+        parts = [F.col(name) for name in self._group]
+        for key, field in zip(self._order, fields):
+            parts += key.as_ascending(field.dataType)
+        self._key = F.struct(*(part.alias(f"k{place}") for place, part in enumerate(parts)))
         self._key_type = rows.select(self._key).schema[0].dataType.simpleString()
         self.n_rows = rows.count()
         self._ends = self._choose_ends(min(n_slices or math.isqrt(self.n_rows) // 8, MAX_SLICES))
@@ -143,11 +168,11 @@ class SlicedOrder:
             return []
         size = n_slices * SAMPLED_ROWS_PER_SLICE
         drawn = (
-            self._rows.select(*(key.name for key in self._keys))
-            .sample(min(1.0, size / self.n_rows), seed=0)
-            .orderBy(*(key.order() for key in self._keys))
+            self._rows.sample(min(1.0, size / self.n_rows), seed=0)
+            .select(self._key.alias("key"))
+            .orderBy("key")
             .limit(2 * size)
-            .select(F.to_json(self._key, EXACT_JSON))
+            .select(F.to_json("key", EXACT_JSON))
         )
         keys = list(dict.fromkeys(key for (key,) in drawn.collect()))
         n_slices = 1 << (max(1, min(n_slices, len(keys))).bit_length() - 1)
@@ -159,18 +184,13 @@ class SlicedOrder:
 
     def _assign(self, rows: DataFrame) -> DataFrame:
         """Find each row's slice by binary search, one projection for each halving."""
-        beyond = F.lit(False)
-        for place, key in reversed(list(enumerate(self._keys))):
-            middle = F.col(f"_middle.k{place}")
-            beyond = F.when(F.col(key.name).eqNullSafe(middle), beyond).otherwise(key.follows(middle))
-        halved = F.col(SLICE) * 2 + beyond.cast("int")
-        rows = rows.withColumn(SLICE, F.lit(0))
+        rows = rows.withColumns({"_key": self._key, SLICE: F.lit(0)})
         stride = len(self._ends) + 1
         while stride > 1:
-            middles = self._ends[stride // 2 - 1 :: stride]
-            rows = rows.withColumn("_middle", self._pick(middles)).withColumn(SLICE, halved)
+            middle = self._pick(self._ends[stride // 2 - 1 :: stride])
+            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + (F.col("_key") > middle).cast("int"))
             stride //= 2
-        return rows.drop("_middle").withColumn(SLICE, computed_once(F.col(SLICE)))
+        return rows.drop("_key").withColumn(SLICE, computed_once(F.col(SLICE)))
 
     @cached_property
     def _sliced(self) -> DataFrame:

@@ -24,7 +24,7 @@ from cardsieve.operators.quantiles import exact_quantiles
 from cardsieve.schema import require_columns
 
 # Columns that the store adds to a file's own.
-STORE_COLUMNS = ("row_id", "dataset_id")
+STORE_COLUMNS = ("row_id", "dataset_id", "tx_month", "extra_columns")
 
 SHORT_DESCRIPTION_LENGTH = 60
 

@@ -180,6 +180,6 @@ def _number_matches(sliced: DataFrame, pages: DataFrame) -> DataFrame:
     )
     matches = _with_filters_passed(sliced.withColumn("month", month_start("tx_datetime")))
     place = F.row_number().over(Window.partitionBy(FILTER, SLICE).orderBy("row_id"))
-    return matches.join(reached, [FILTER, SLICE]).select(
+    return matches.join(materialize(reached), [FILTER, SLICE]).select(
         FILTER, "row_id", (F.col("n_before") + place).alias("row_no")
     )

@@ -7,11 +7,12 @@ lines, so any number of uploads is read in one scan and no upload is tied to one
 from __future__ import annotations
 
 from dataclasses import replace
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.csv_text import field_text, parse, split_fields, unquote
+from cardsieve.functions.csv_text import parse, split_fields
 from cardsieve.functions.expressions import all_of, computed_once
 from cardsieve.functions.labels import LABEL
 from cardsieve.operators.features import with_tx_month
@@ -26,14 +27,8 @@ MAX_DESCRIPTION_LENGTH = 400
 NEEDED_TO_BROWSE = ("tx_datetime", "customer_id", LABEL)
 NEEDED_TO_SCORE = ("tx_datetime", "tx_amount")
 
-# The types that a column can be given, narrowest first, and the Spark type that each stands for.
-INFERRED_TYPES = {
-    "int": "int",
-    "bigint": "bigint",
-    "double": "double",
-    "timestamp": "timestamp_ntz",
-    "boolean": "boolean",
-}
+# The types that a column can be given. Each number type holds the values of those before it.
+INFERRED_TYPES = ("int", "bigint", "double", "timestamp", "boolean", "string")
 
 
 def form_status() -> Column:
@@ -72,6 +67,13 @@ def validate_uploads(uploads: Uploads) -> DataFrame:
     )
 
 
+def count_lines(uploads: Uploads) -> DataFrame:
+    """One row with ``n_read``, the number of all lines, and ``n_skipped``, those without data."""
+    lines = uploads.lines.join(uploads.forms, "upload_id", "left")
+    n_read = F.count("*")
+    return lines.agg(n_read.alias("n_read"), (n_read - F.count_if(_is_data())).alias("n_skipped"))
+
+
 def typed_rows(uploads: Uploads) -> DataFrame:
     """One transaction per data line. A field that is absent, empty or unreadable becomes null.
 
@@ -89,12 +91,15 @@ def judge_lines(uploads: Uploads) -> DataFrame:
     without a header are skipped.
     """
     lines = uploads.lines.join(_with_layout(uploads.forms), "upload_id", "left")
-    unreadable_positions = [
-        F.when(F.col(name).isNull() & _text_of(name).isNotNull(), _position(name))
+    unreadable = [
+        F.when(
+            F.col(name).isNull() & (_text_of(name) != ""),
+            F.struct(_position(name).alias("position"), F.lit(name.upper()).alias("name")),
+        )
         for name in TRANSACTION_COLUMNS
     ]
     n_fields, n_names = F.size("fields"), F.size("names")
-    bad_column = F.when(n_fields == n_names, F.upper(F.get("names", F.least(*unreadable_positions))))
+    bad_column = F.when(n_fields == n_names, F.least(*unreadable)["name"])
     reason = (
         F.when(n_fields < n_names, "too_few_fields")
         .when(n_fields > n_names, "too_many_fields")
@@ -113,17 +118,27 @@ def judge_lines(uploads: Uploads) -> DataFrame:
 
 def infer_column_types(uploads: Uploads) -> DataFrame:
     """Each upload's columns in file order, with the narrowest type that all their values fit."""
+    text, whole = F.col("text"), F.col("whole")
+    narrowest = (
+        F.when(whole.between(-(2**31), 2**31 - 1), INFERRED_TYPES.index("int"))
+        .when(whole.isNotNull(), INFERRED_TYPES.index("bigint"))
+        .when(parse(text, "double").isNotNull(), INFERRED_TYPES.index("double"))
+        .when(parse(text, "timestamp_ntz").isNotNull(), INFERRED_TYPES.index("timestamp"))
+        .when(parse(text, "boolean").isNotNull(), INFERRED_TYPES.index("boolean"))
+        .otherwise(INFERRED_TYPES.index("string"))
+    )
     cells = (
-        _with_fields(_data_lines(uploads))
-        .select("upload_id", F.posexplode("fields").alias("column_no", "field"))
-        .withColumn("text", field_text(F.col("field")))
-        .where(F.col("text").isNotNull())
+        _data_lines(uploads)
+        .select("upload_id", F.posexplode(split_fields(F.col("line_text"))))
+        .toDF("upload_id", "column_no", "text")
+        .where(text != "")
+        .withColumn("whole", parse(text, "bigint"))
+        .withColumn("type_no", narrowest)
     )
-    fitting = [
-        F.when(F.bool_and(parse(F.col("text"), spark_type).isNotNull()), name)
-        for name, spark_type in INFERRED_TYPES.items()
-    ]
-    fits = cells.groupBy("upload_id", "column_no").agg(F.coalesce(*fitting).alias("data_type"))
+    widest = F.max("type_no")
+    fits_all = (widest <= INFERRED_TYPES.index("double")) | (widest == F.min("type_no"))
+    data_type = F.when(fits_all, F.get(F.lit(list(INFERRED_TYPES)), widest))
+    fits = cells.groupBy("upload_id", "column_no").agg(data_type.alias("data_type"))
     columns = _with_layout(uploads.forms).select(
         "upload_id", F.posexplode("names").alias("column_no", "column_name")
     )
@@ -134,19 +149,19 @@ def profile_uploads(uploads: Uploads) -> DataFrame:
     """The analysis report of every upload that has a header, whatever its columns."""
     n_columns = F.size("names") - F.col("has_index").cast("int")
     data_fields = F.slice("fields", F.col("has_index").cast("int") + 1, n_columns)
-    has_null = (F.size(data_fields) < n_columns) | F.arrays_overlap(data_fields, F.lit(["", '""']))
-    rows = _with_values(_with_fields(_data_lines(uploads))).withColumn("has_null", has_null)
+    has_null = (F.size(data_fields) < n_columns) | F.array_contains(data_fields, "")
+    label = parse(_text_of(LABEL), TRANSACTION_TYPES[LABEL])
+    rows = _with_fields(_data_lines(uploads)).withColumns({LABEL: label, "has_null": has_null})
     headed = _with_layout(uploads.forms).where(F.col("header_line").isNotNull())
     return profile_groups(headed.select("upload_id", n_columns.alias("n_columns")), rows, "upload_id")
 
 
 def _with_layout(forms: DataFrame) -> DataFrame:
     """Add the header's ``names``, ``has_index`` and the positions, from 0, of all its columns."""
-    as_written = F.transform(split_fields(F.col("header_line")), unquote)
     names = F.transform(
         "names", lambda name, no: F.when(name == "", F.concat(F.lit("_c"), no)).otherwise(name)
     )
-    lowered = F.transform("names", F.lower)
+    lowered = F.transform("names", lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
     positions = {
         f"position_of_{name}": F.coalesce(F.array_position(lowered, name).cast("int") - 1, F.lit(-1))
         for name in TRANSACTION_COLUMNS
@@ -161,7 +176,7 @@ def _with_layout(forms: DataFrame) -> DataFrame:
 
     extra_positions = F.map_from_entries(F.array_compact(F.transform("names", extra_position)))
     return (
-        forms.withColumn("names", as_written)
+        forms.withColumn("names", computed_once(split_fields(F.col("header_line"))))
         .withColumns({"has_index": F.get("names", 0).eqNullSafe(""), "names": names})
         .withColumns(positions)
         .withColumn("extra_positions", extra_positions)
@@ -190,16 +205,12 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 
 def _text_of(name: str) -> Column:
-    return F.col(f"text_of_{name}")
+    return F.get("fields", _position(name))
 
 
 def _with_values(lines: DataFrame) -> DataFrame:
-    texts = {
-        f"text_of_{name}": field_text(F.get("fields", _position(name)))
-        for name in TRANSACTION_COLUMNS
-    }
     values = {name: parse(_text_of(name), kind) for name, kind in TRANSACTION_TYPES.items()}
     values["extra_columns"] = F.transform_values(
-        "extra_positions", lambda _, position: field_text(F.get("fields", position))
+        "extra_positions", lambda _, position: parse(F.get("fields", position), "string")
     )
-    return with_tx_month(lines.withColumns(texts).withColumns(values))
+    return with_tx_month(lines.withColumns(values))

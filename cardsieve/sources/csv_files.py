@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from cardsieve.sources.tables import small_table
 
@@ -14,10 +14,17 @@ def read_transactions(
     schema: StructType | str | None = None,
     multiline: bool = False,
 ) -> DataFrame:
-    """Read CSV with a header row. Without a ``schema``, a first scan infers the types."""
-    return spark.read.csv(
-        path, schema, header=True, inferSchema=schema is None, escape='"', multiLine=multiline
-    )
+    """Read CSV with a header row. Without a ``schema``, a first scan infers the types.
+
+    Inferred times are read as wall-clock values, so the session's time zone cannot shift them.
+    """
+    dialect = {"header": True, "escape": '"', "multiLine": multiline}
+    if schema is None:
+        schema = StructType()
+        for field in spark.read.csv(path, inferSchema=True, **dialect).schema:
+            is_time = field.dataType == TimestampType()
+            schema.add(field.name, TimestampNTZType() if is_time else field.dataType)
+    return spark.read.csv(path, schema, **dialect)
 
 
 def list_columns(rows: DataFrame) -> DataFrame:

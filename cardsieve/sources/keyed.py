@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ N_BUCKETS = 256
 # A million neighbouring ids share a bucket, so an update of recent ids leaves most buckets alone.
 _NEIGHBOUR_BITS = 20
 
+_WRITERS_PER_PARTITION = 8
+
 
 def with_bucket(rows: DataFrame, id_column: str) -> DataFrame:
     """Add the bucket that the integer ``id_column`` belongs to."""
@@ -24,10 +26,17 @@ def with_bucket(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.withColumn(BUCKET, bucket.cast("int"))
 
 
+def laid_out(rows: DataFrame, partition: str, id_column: str) -> DataFrame:
+    """Arrange rows for writing: a few files per partition, more if it is large, each sorted by id."""
+    share = F.pmod(F.hash(id_column), F.lit(_WRITERS_PER_PARTITION))
+    shared = rows.withColumn("_share", share).hint("rebalance", partition, "_share").drop("_share")
+    return shared.sortWithinPartitions(partition, id_column)
+
+
 def merge_totals(
     table: VersionedTable,
     changes: DataFrame,
-    key: Sequence[str],
+    key: str,
     totals: Mapping[str, Callable[[str], Column]],
     **notes: Any,
 ) -> None:
@@ -39,12 +48,12 @@ def merge_totals(
     partition = table.partition_by[0]
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(partition, *key).agg(*(f(name).alias(name) for name, f in totals.items()))
+        return rows.groupBy(partition, key).agg(*(f(name).alias(name) for name, f in totals.items()))
 
     if not table.exists:
-        table.replace(combine(changes).hint("rebalance", partition), **notes)
+        table.replace(laid_out(combine(changes), partition, key), **notes)
         return
     with materialized(combine(changes)) as combined:
         touched = table.partitions_of(combined)
         merged = combine(table.read(touched).unionByName(combined))
-        table.replace_partitions(merged.hint("rebalance", partition), touched, **notes)
+        table.replace_partitions(laid_out(merged, partition, key), touched, **notes)

@@ -54,7 +54,7 @@ class DatasetStore:
             raise ValueError(f"datasets {sorted(added & self.dataset_ids)} are stored already")
         if not added and self.records.exists:
             return
-        self.rows.replace_partitions(rows.hint("rebalance", "dataset_id", "tx_month"), added)
+        self.rows.replace_partitions(rows, added)
         locations = small_table(
             self.spark,
             [
@@ -84,9 +84,12 @@ class DatasetStore:
         record = self.records.read().where(F.col("dataset_id") == dataset_id).first()
         if record.location is None:
             raise ValueError(f"dataset {dataset_id} has no rows, and so no folder to register")
-        catalog = self.spark.catalog
-        catalog.createTable(table_name, record.location, "parquet", schema, record.description)
-        catalog.recoverPartitions(table_name)
+        self.spark.sql(
+            f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet "
+            "PARTITIONED BY (tx_month) LOCATION :location COMMENT :comment",
+            {"name": table_name, "location": record.location, "comment": record.description or ""},
+        )
+        self.spark.catalog.recoverPartitions(table_name)
         return self.spark.table(table_name)
 
     def _set_records(self, records: DataFrame, dataset_ids: Iterable[int]) -> None:

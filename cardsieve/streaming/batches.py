@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cardsieve.sources.keyed import BUCKET, with_bucket
+from cardsieve.sources.keyed import BUCKET, laid_out, with_bucket
 from cardsieve.sources.versioned import VersionedTable
 
 
@@ -57,12 +57,8 @@ class Ledger:
         """
         if awaits(self.table, batch_id):
             fresh = batch.distinct().join(self.near(batch).select(self._key), self._key, "left_anti")
-            laid_out = (
-                with_bucket(fresh, self._cluster_by)
-                .hint("rebalance", BUCKET)
-                .sortWithinPartitions(BUCKET, self._cluster_by)
-            )
-            self.table.append(laid_out, batch_id=batch_id)
+            bucketed = with_bucket(fresh, self._cluster_by)
+            self.table.append(laid_out(bucketed, BUCKET, self._cluster_by), batch_id=batch_id)
         return self.table.read_last_write().drop(BUCKET)
 
     def near(self, rows: DataFrame) -> DataFrame:

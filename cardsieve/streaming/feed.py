@@ -54,7 +54,7 @@ def start_customer_risk(
                 F.struct("tx_datetime", "message_id", "fraud_probability").alias("latest"),
             )
             bucketed = with_bucket(changes, "customer_id")
-            merge_totals(risk, bucketed, ["customer_id"], totals, batch_id=batch_id)
+            merge_totals(risk, bucketed, "customer_id", totals, batch_id=batch_id)
 
     return start_batches(rows_having(feed, "customer_id"), destination, every, apply_batch)
 
@@ -102,7 +102,7 @@ def start_hourly_alerts(
             late.append(fresh.where(is_late), batch_id=batch_id)
         if awaits(hours, batch_id):
             changes = score(fresh, model).withColumns(figures | place)
-            merge_totals(hours, changes, ["hour_start"], dict.fromkeys(figures, F.sum), batch_id=batch_id)
+            merge_totals(hours, changes, "hour_start", dict.fromkeys(figures, F.sum), batch_id=batch_id)
 
     return start_batches(rows_having(feed, "tx_datetime"), destination, every, apply_batch)
 

@@ -36,7 +36,7 @@ def start_current_labels(
                 F.col(LABEL).alias("highest_label"),
             )
             bucketed = with_bucket(changes, "transaction_id")
-            merge_totals(verdicts, bucketed, ["transaction_id"], totals, batch_id=batch_id)
+            merge_totals(verdicts, bucketed, "transaction_id", totals, batch_id=batch_id)
 
     return start_batches(rows_having(reports, LABEL), destination, every, apply_batch)
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from cardsieve.sources.tables import small_table
 
 
 def duckdb_result(data_dir: str | Path, sql: str) -> pa.Table:
@@ -44,6 +48,12 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> Non
     assert_same_table(result.toArrow(), duckdb_result(data_dir, sql))
 
 
+def table_of(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of rows written out as tuples."""
+    names = StructType.fromDDL(schema).names
+    return small_table(spark, [dict(zip(names, row)) for row in rows], schema)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""
     rows = [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
