@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +38,11 @@ def class_counts(label: str = LABEL) -> list[Column]:
     ]
 
 
+def class_probability(label: int) -> Column:
+    """One class's element of the ``probability`` vector that Spark ML models add."""
+    return F.when(F.col("probability").isNotNull(), vector_to_array("probability")[label])
+
+
 def label_name(label: str = LABEL) -> Column:
     """The name of the class; a stray label is shown as it is."""
     return (

@@ -35,6 +35,11 @@ def month_number(time: Column | str) -> Column:
     return F.year(time) * 12 + F.month(time) - 1
 
 
+def month_of_number(number: Column) -> Column:
+    """The first day of the month with this :func:`month_number`."""
+    return F.add_months(F.lit("0000-01-01").cast("date"), number.cast("int"))
+
+
 def day_number(time: Column | str) -> Column:
     """Days since 1970-01-01."""
     return F.unix_date(F.to_date(time))
@@ -61,6 +66,11 @@ def seconds(count: int) -> Column:
     return F.make_dt_interval(secs=F.lit(count))
 
 
+def is_from(start: str) -> Column:
+    """Whether ``tx_datetime`` is at or after ``start``, an ISO date or time."""
+    return F.col("tx_datetime") >= F.lit(start).cast("timestamp_ntz")
+
+
 def time_features(time: Column) -> dict[str, Column]:
     """Hour (0-23), weekday (Monday is 0) and the 0/1 flags for weekend and night (hours 0-6)."""
     hour, weekday = F.hour(time), F.weekday(time)

@@ -66,13 +66,12 @@ def ingest_dataset(
         raise UploadRefusedError(f"{source} is refused: no_file")
     store = DatasetStore(spark, destination)
     submission = Submission(store.next_id, source, name, description)
-    identity = repr((source, files.stamp(spark, source), name, description))
-    if store.records.exists and "identity" in (records := store.records.read()).columns:
-        earlier = records.where(F.col("identity") == identity).first()
-        if earlier:
-            return earlier.dataset_id
+    stamp = files.stamp(spark, source)
+    same = store.find(actual_file=source, file_stamp=stamp, file_name=name, description=description)
+    if same is not None:
+        return same
     upload = read_csv_uploads(spark, [submission], multiline)
-    upload = replace(upload, forms=upload.forms.withColumn("identity", F.lit(identity)))
+    upload = replace(upload, forms=upload.forms.withColumn("file_stamp", F.lit(stamp)))
     status = ingest_uploads(upload, store)[submission.upload_id]
     if status != "ok":
         raise UploadRefusedError(f"{source} is refused: {status}")

@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.functions.times import is_from
 from cardsieve.models.logistic import DEFAULT_MODEL_NAME
 from cardsieve.models.registry import Model, load_model
 from cardsieve.models.scoring import score, score_complete
@@ -84,7 +85,7 @@ def train_and_score_holdout(
     """
     spark = transactions.sparkSession
     require_columns(transactions, "tx_datetime")
-    is_later = F.col("tx_datetime") >= F.lit(score_from).cast("timestamp_ntz")
+    is_later = is_from(score_from)
     model_path = f"{destination}/model"
     if train_model(transactions.where(~is_later), path=model_path):
         scored = score_complete(transactions.where(is_later), load_model(spark, model_path))

@@ -14,6 +14,7 @@ from cardsieve.models.logistic import DEFAULT_MODEL_NAME
 from cardsieve.models.registry import Model, load_model
 from cardsieve.models.scoring import score
 from cardsieve.operators.risk import INTERMEDIATE_COLUMNS, customer_risk
+from cardsieve.operators.skew import salted_join
 from cardsieve.operators.versions import VERSION_ORDER
 from cardsieve.schema import require_columns, rows_having
 from cardsieve.sources.keyed import BUCKET, merge_totals, with_bucket
@@ -109,7 +110,8 @@ def _fold_in_scores(risk: VersionedTable, scores: VersionedTable) -> None:
 def _score_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     """The scores that become current (``sign`` 1) and those that stop being so (``sign`` -1)."""
     version = F.struct(*VERSION_ORDER, "customer_id", "fraud_probability", "prediction")
-    resent = old.join(new.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    sent = new.select("transaction_id").distinct()
+    resent = salted_join(old, sent, ["transaction_id"], "left_semi", spread_by="row_id")
     marked = new.withColumn("is_new", F.lit(True)).union(resent.withColumn("is_new", F.lit(False)))
     contests = (
         rows_having(marked, "transaction_id")

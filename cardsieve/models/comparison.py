@@ -1,4 +1,4 @@
-"""The logistic regression against tree models, all tested on later months than they learnt from."""
+"""Comparing algorithms and feature sets, always on later months than they learnt from."""
 
 from __future__ import annotations
 
@@ -14,14 +14,18 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.labels import FRAUD, NORMAL
+from cardsieve.functions.labels import FRAUD, LABEL, NORMAL
 from cardsieve.functions.numbers import sum_if
-from cardsieve.models.examples import class_totals, count_examples, example_size
-from cardsieve.models.fitting import GROUP, fit_groups
+from cardsieve.functions.times import is_from
+from cardsieve.models.examples import class_totals, count_examples, example_size, usable_rows
+from cardsieve.models.fitting import GROUP, Fit, fit_groups
 from cardsieve.models.logistic import DEFAULT_FEATURES, with_prediction
+from cardsieve.models.scoring import score_with_each
 from cardsieve.models.spark_ml import drop_training_summary
+from cardsieve.models.training import train_model
+from cardsieve.operators.evaluation import ranking_quality
 from cardsieve.session import run_concurrently
-from cardsieve.sources.scratch import materialized
+from cardsieve.sources.scratch import materialize, materialized
 from cardsieve.sources.tables import small_table
 
 REGRESSION = "logistic_regression"
@@ -33,13 +37,14 @@ _REPORT_SCHEMA = (
 
 
 def tree_classifiers() -> dict[str, Classifier]:
-    """The default rivals. Fraud lies in the top few percent of amounts, so they need fine bins."""
+    """The default rivals. Fraud lies in the top few percent of amounts, so they need fine bins.
+
+    The forest varies features, not rows: a bootstrap would drop all rows of an example at once.
+    """
     shared = {"maxBins": 256, "seed": 0}
     return {
         "decision_tree": DecisionTreeClassifier(maxDepth=4, **shared),
-        "random_forest": RandomForestClassifier(
-            numTrees=12, maxDepth=4, featureSubsetStrategy="all", **shared
-        ),
+        "random_forest": RandomForestClassifier(numTrees=10, maxDepth=5, bootstrap=False, **shared),
         "gradient_boosted_trees": GBTClassifier(maxIter=5, maxDepth=3, stepSize=0.3, **shared),
     }
 
@@ -56,7 +61,7 @@ def compare_algorithms(
     """
     spark = transactions.sparkSession
     classifiers = tree_classifiers() if classifiers is None else classifiers
-    is_test = (F.col("tx_datetime") >= F.lit(test_from).cast("timestamp_ntz")).alias("is_test")
+    is_test = is_from(test_from).alias("is_test")
     with materialized(count_examples(transactions, features, by=[is_test])) as examples:
         sizes = {row.is_test: row for row in examples.groupBy("is_test").agg(*class_totals()).collect()}
         if len(sizes) < 2 or not (sizes[False].n_fraud and sizes[False].n_normal):
@@ -88,6 +93,26 @@ def compare_algorithms(
     return small_table(spark, report, _REPORT_SCHEMA)
 
 
+def compare_feature_sets(
+    transactions: DataFrame, test_from: str, feature_sets: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Fit a regression to each named set of features, and rank the rows from ``test_from`` on.
+
+    All models learn from and are tested on the same rows: those that have every set's features.
+    Returns each ``model_name`` with its exact ``roc_auc`` and ``average_precision``.
+    """
+    features = list(dict.fromkeys(name for names in feature_sets.values() for name in names))
+    usable = usable_rows(transactions, features, LABEL).select("tx_datetime", LABEL, *features)
+    rows, is_test = materialize(usable), is_from(test_from)
+
+    def fit(name: str) -> Fit | None:
+        return train_model(rows.where(~is_test), feature_sets[name], name=name)
+
+    fits = run_concurrently(rows.sparkSession, fit, feature_sets)
+    scored = score_with_each(rows.where(is_test), [fit.model for fit in fits if fit])
+    return ranking_quality(scored, by=["model_name"])
+
+
 def _predict_by_regression(training: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFrame:
     (fit,) = fit_groups(training.withColumn(GROUP, F.lit(0)), features)
     scored = test.withColumn("log_odds", fit.model.linear_score())

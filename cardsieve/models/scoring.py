@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.labels import FRAUD
-from cardsieve.functions.numbers import sigmoid
+from cardsieve.functions.times import is_from
 from cardsieve.models.logistic import LogisticModel, with_prediction
 from cardsieve.models.registry import Model
 from cardsieve.operators.features import has_inputs, with_model_inputs
 
+_OUTCOME = "struct<model_name string, log_odds double, threshold double>"
+
 
 def score(rows: DataFrame, model: Model) -> DataFrame:
     """Add the time features, ``fraud_probability`` and ``prediction`` to every row.
@@ -30,7 +32,8 @@ def score_complete(rows: DataFrame, model: Model) -> DataFrame:
 
 def score_with_each(rows: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
     """One row per ``model_name`` for each row that all the models can score, in a single scan."""
-    scored = _complete(rows, models).select("*", F.inline(F.array(*map(_outcome, models))))
+    outcomes = F.array(*map(_outcome, models)).cast(f"array<{_OUTCOME}>")
+    scored = _complete(rows, models).select("*", F.inline(outcomes))
     return with_prediction(scored, F.col("threshold")).drop("threshold")
 
 
@@ -47,10 +50,9 @@ def score_with_model_in_force(rows: DataFrame, models: Sequence[LogisticModel])
     before the first model, gets neither a model nor scores.
     """
     used = [model for model in models if model.active_from is not None]
-    in_force = F.when(F.lit(False), _outcome(LogisticModel(0.0, ())))
+    in_force = F.when(F.lit(False), F.lit(None).cast(_OUTCOME))
     for model in sorted(used, key=lambda model: (model.active_from, model.name), reverse=True):
-        since = F.lit(model.active_from.isoformat()).cast("timestamp_ntz")
-        in_force = in_force.when(F.col("tx_datetime") >= since, _outcome(model))
+        in_force = in_force.when(is_from(model.active_from.isoformat()), _outcome(model))
     chosen = with_model_inputs(rows, _features(used)).withColumn("_in_force", in_force)
     scored = with_prediction(chosen.select("*", "_in_force.*"), F.col("threshold"))
     return scored.drop("_in_force", "threshold")

@@ -8,21 +8,15 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import Classifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.labels import FRAUD, LABEL
+from cardsieve.functions.labels import FRAUD, LABEL, class_probability
 from cardsieve.models.examples import usable_rows
 from cardsieve.models.logistic import DEFAULT_FEATURES
 from cardsieve.operators.features import has_inputs
 
 
-def class_probability(label: int) -> Column:
-    """One class's element of Spark ML's ``probability`` vector."""
-    return F.when(F.col("probability").isNotNull(), vector_to_array("probability")[label])
-
-
 @dataclass(frozen=True)
 class SparkMlModel:
     """A fitted ``PipelineModel`` that can be used wherever a row is scored."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.labels import LABEL
-from cardsieve.functions.times import month_key, month_number
+from cardsieve.functions.times import month_key, month_number, month_of_number
 from cardsieve.models.examples import count_examples, regroup_examples
 from cardsieve.models.fitting import GROUP, Fit, evaluate_fits, fit_groups
 from cardsieve.models.logistic import DEFAULT_FEATURES, DEFAULT_MODEL_NAME
@@ -115,7 +115,7 @@ def monthly_retrain_backtest(
     training = monthly.withColumn(GROUP, F.explode(F.sequence(month + 1, month + n_months)))
     fits = fit_groups(regroup_examples(training, [GROUP, *features]), features, [penalty])
     return evaluate_fits(monthly, fits).select(
-        month_key(F.add_months(F.lit("0000-01-01"), month.cast("int"))).alias("tx_month"),
+        month_key(month_of_number(month)).alias("tx_month"),
         "n_train",
         "n_test",
         (F.col("total_loss") / F.col("n_test")).alias("log_loss"),

@@ -20,6 +20,8 @@ from cardsieve.sources.scratch import materialize
 
 BUSY_CUSTOMER_ROWS = 1000
 
+HISTORY_FEATURES = ("last_day_share", "amount_above_usual")
+
 _SUMS = ("n", "total")
 
 
@@ -53,6 +55,21 @@ def customer_spend_windows(
     return ordinary_sums.select(figures).union(busy_sums.select(figures))
 
 
+def with_history_features(transactions: DataFrame) -> DataFrame:
+    """Add ``HISTORY_FEATURES`` to the rows that have them. They use no labels and no later rows.
+
+    They are the customer's rows in the last day as a share of the last 30 days', and how far the
+    amount lies above their mean of those days, on a logarithmic scale.
+    """
+    windows = customer_spend_windows(transactions, periods=(1, 30)).drop("customer_id")
+    features = [
+        F.col("n_1d") / F.col("n_30d"),
+        F.log1p(F.abs("tx_amount")) - F.log1p(F.abs("mean_30d")),
+    ]
+    named = [feature.alias(name) for feature, name in zip(features, HISTORY_FEATURES)]
+    return transactions.join(windows, "row_id").select(*transactions.columns, *named)
+
+
 def _slide(rows: DataFrame, periods: Sequence[int]) -> DataFrame:
     history = Window.partitionBy("customer_id").orderBy("moment")
     sums = {}

@@ -45,20 +45,20 @@ SAMPLED_ROWS_PER_SLICE = 16
 
 @dataclass(frozen=True)
 class SortKey:
-    """A column to sort by. Nulls come last in either direction."""
+    """A column to sort by. As everywhere in Spark, null sorts below every value."""
 
     name: str
     descending: bool = False
 
     def order(self) -> Column:
         """The key as ``orderBy`` takes it."""
-        return F.desc_nulls_last(self.name) if self.descending else F.asc_nulls_last(self.name)
+        return F.desc(self.name) if self.descending else F.asc(self.name)
 
     def as_ascending(self, data_type: DataType) -> list[Column]:
         """Values whose ascending order is this key's order, so that one struct can hold all keys."""
         value = F.col(self.name)
         if not self.descending:
-            return [value.isNull(), value]
+            return [value]
         if isinstance(data_type, (IntegralType, BooleanType)):
             return [value.isNull(), F.bitwise_not(value.cast("long"))]
         if isinstance(data_type, NumericType):

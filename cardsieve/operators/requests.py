@@ -1,8 +1,8 @@
 """Answering a whole log of browse requests at once.
 
-A request's *filter* is a struct of dataset, customer and month, with null for a box left empty. A
-transaction passes at most four filters, so requests meet transactions in an equi-join on the filter
-and are never compared row by row. Requests that share a filter share its work.
+A request's *filter* is its dataset, its customer and its month, where either of the last two may be
+unset. A transaction passes at most four filters, so requests meet transactions in an equi-join on
+the filter and are never compared row by row. Requests that share a filter share its work.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.csv_text import matches_whole
 from cardsieve.functions.labels import LABEL, is_fraud, is_normal
 from cardsieve.functions.numbers import percentage, quotient
-from cardsieve.functions.times import month_key, month_start
+from cardsieve.functions.times import month_key, month_number, month_of_number
 from cardsieve.operators.browse import (
     CUSTOMER_PATTERN,
     DEFAULT_PAGE_LENGTH,
@@ -26,41 +26,40 @@ from cardsieve.operators.browse import (
 from cardsieve.operators.ordering import SLICE, SlicedOrder
 from cardsieve.operators.profile import chart_slices
 from cardsieve.operators.skew import salted_join
-from cardsieve.schema import require_columns
+from cardsieve.schema import require_columns, rows_having
 from cardsieve.sources.scratch import materialize
 
-FILTER = "row_filter"
+# A filter as join keys. None of them is ever null, since null would join with nothing.
+FILTER = ["for_dataset", "any_customer", "for_customer", "for_month"]
+_ANY_MONTH = -(2**31)
 
 
 def check_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """Add each request's ``status`` and, if that is ``ok``, its filter; fill in the page defaults.
+    """Each request's ``status``, its filter, and its page with the defaults filled in.
 
     The status is the first that applies of ``no_dataset``, ``bad_customer``, ``bad_month`` and
     ``bad_page``, else ``ok``.
     """
     customer_text, month_text = F.col("customer_text"), F.col("month_text")
-    customer = F.when(matches_whole(customer_text, CUSTOMER_PATTERN), customer_text.try_cast("long"))
-    month = F.when(
-        matches_whole(month_text, MONTH_PATTERN),
-        F.concat_ws("-", month_text.substr(4, 4), month_text.substr(1, 2)).try_cast("date"),
-    )
+    first_day = F.concat_ws("-", month_text.substr(4, 4), month_text.substr(1, 2)).try_cast("date")
+    as_integer = customer_text.try_cast("long")
+    wanted = {
+        "customer_id": F.when(matches_whole(customer_text, CUSTOMER_PATTERN), as_integer),
+        "month_no": F.when(matches_whole(month_text, MONTH_PATTERN), month_number(first_day)),
+    }
     status = (
         F.when(F.col("has_record").isNull(), "no_dataset")
         .when((customer_text != "") & F.col("customer_id").isNull(), "bad_customer")
-        .when((month_text != "") & F.col("month").isNull(), "bad_month")
+        .when((month_text != "") & F.col("month_no").isNull(), "bad_month")
         .when((F.col("page_start") < 0) | (F.col("page_length") < 0), "bad_page")
         .otherwise("ok")
     )
     recorded = records.select("dataset_id", F.lit(True).alias("has_record"))
-    checked = (
-        requests.join(recorded, "dataset_id", "left")
-        .withColumns({"customer_id": customer, "month": month})
-        .withColumn("status", status)
-    )
-    return checked.select(
+    parsed = requests.join(recorded, "dataset_id", "left").withColumns(wanted)
+    return parsed.select(
         "request_id",
-        "status",
-        F.when(F.col("status") == "ok", F.struct("dataset_id", "customer_id", "month")).alias(FILTER),
+        status.alias("status"),
+        *_filter(F.col("customer_id"), F.col("month_no")),
         F.coalesce("page_start", F.lit(0)).alias("page_start"),
         F.coalesce("page_length", F.lit(DEFAULT_PAGE_LENGTH)).alias("page_length"),
     )
@@ -68,21 +67,19 @@ def check_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
 
 def count_matches(requests: DataFrame, records: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each request's ``status`` and ``n_matches``, which is 0 unless the request is ``ok``."""
-    counts = _totals_by_filter(transactions, {"n_matches": F.count("*")})
     checked = check_requests(requests, records)
-    answered = salted_join(checked, counts, [FILTER], "left", spread_by="request_id")
-    return answered.select(
-        "request_id", "status", F.coalesce("n_matches", F.lit(0)).alias("n_matches")
-    )
+    counts = _totals_by_filter(transactions, {"n_rows": F.count("*")}, checked)
+    answered = salted_join(checked, counts, FILTER, "left", spread_by="request_id")
+    n_matches = F.coalesce(F.when(F.col("status") == "ok", F.col("n_rows")), F.lit(0))
+    return answered.select("request_id", "status", n_matches.alias("n_matches"))
 
 
 def split_by_label(requests: DataFrame, records: DataFrame, transactions: DataFrame) -> DataFrame:
     """The slices of each valid request's fraud chart, over all its matches that have a label."""
-    labelled = transactions.where(F.col(LABEL).isNotNull())
-    counts = _totals_by_filter(labelled, {"n_rows": F.count("*")}, also_by=[LABEL])
     valid = _valid_requests(requests, records)
-    slices = chart_slices(counts.join(valid.select(FILTER).distinct(), FILTER), by=[FILTER])
-    answered = salted_join(valid, slices, [FILTER], spread_by="request_id")
+    labelled = rows_having(transactions, LABEL)
+    counts = _totals_by_filter(labelled, {"n_rows": F.count("*")}, valid, also_by=[LABEL])
+    answered = salted_join(valid, chart_slices(counts, by=FILTER), FILTER, spread_by="request_id")
     return answered.select("request_id", LABEL, "slice_no", "label_name", "n_rows", "pct")
 
 
@@ -94,12 +91,11 @@ def serve_pages(requests: DataFrame, records: DataFrame, transactions: DataFrame
     a request is compared with little more than the rows it gets, however many share its filter.
     """
     order = SlicedOrder(transactions, ["row_id"])
+    page_end = F.least(F.try_add("page_start", "page_length"), F.lit(order.n_rows))
     pages = (
         _valid_requests(requests, records)
-        .where((F.col("page_length") > 0) & (F.col("page_start") < order.n_rows))
-        .withColumn(
-            "page_end", F.least(F.try_add("page_start", "page_length"), F.lit(order.n_rows))
-        )
+        .withColumn("page_end", page_end)
+        .where(F.col("page_start") < F.col("page_end"))
     )
     chunks = F.sequence(_chunk(F.col("page_start") + 1), _chunk(F.col("page_end")))
     page_chunks = pages.withColumn("chunk", F.explode(chunks))
@@ -107,31 +103,43 @@ def serve_pages(requests: DataFrame, records: DataFrame, transactions: DataFrame
     wanted = (
         _number_matches(order.with_slice(), pages)
         .withColumn("chunk", _chunk(F.col("row_no")))
-        .join(page_chunks.select(FILTER, "chunk").distinct(), [FILTER, "chunk"])
-        .join(browse(transactions), "row_id")
+        .join(page_chunks.select(*FILTER, "chunk").distinct(), [*FILTER, "chunk"])
+        .join(transactions, "row_id")
     )
-    served = salted_join(page_chunks, wanted, [FILTER, "chunk"], spread_by="request_id")
+    served = salted_join(page_chunks, wanted, [*FILTER, "chunk"], spread_by="request_id")
     on_page = (F.col("row_no") > F.col("page_start")) & (F.col("row_no") <= F.col("page_end"))
-    return served.where(on_page).drop(FILTER, "chunk", "page_start", "page_length", "page_end")
+    return browse(served.where(on_page).select("request_id", "row_no", *transactions.columns))
 
 
 def filter_cube(transactions: DataFrame) -> DataFrame:
-    """Counts and the fraud share for every filter that matches a row; null marks an unset filter."""
+    """Counts and the fraud share for every filter that matches a row. Null means unset."""
     totals = {
         "n_rows": F.count("*"),
         "n_labelled": F.count(LABEL),
         "n_fraud": F.count_if(is_fraud()),
         "n_normal": F.count_if(is_normal()),
     }
+    month = month_of_number(F.nullif("for_month", F.lit(_ANY_MONTH)))
     return _totals_by_filter(transactions, totals).select(
-        f"{FILTER}.dataset_id",
-        f"{FILTER}.customer_id",
-        month_key(f"{FILTER}.month").alias("tx_month"),
+        F.col("for_dataset").alias("dataset_id"),
+        F.when(~F.col("any_customer"), F.col("for_customer")).alias("customer_id"),
+        month_key(month).alias("tx_month"),
         *totals,
         percentage(F.col("n_fraud"), F.col("n_labelled")).alias("fraud_pct"),
     )
 
 
+def _filter(customer: Column, month_no: Column) -> list[Column]:
+    """The filter on the row's dataset and the given customer and month, null meaning unset."""
+    keys = [
+        F.col("dataset_id"),
+        customer.isNull(),
+        F.coalesce(customer.cast("long"), F.lit(0)),
+        F.coalesce(month_no, F.lit(_ANY_MONTH)),
+    ]
+    return [key.alias(name) for key, name in zip(keys, FILTER)]
+
+
 def _valid_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
     checked = check_requests(requests, records)
     return materialize(checked.where(F.col("status") == "ok").drop("status"))
@@ -141,45 +149,61 @@ def _chunk(row_no: Column) -> Column:
     return quotient(row_no - 1, ROWS_PER_PAGE)
 
 
-def _with_filters_passed(rows: DataFrame) -> DataFrame:
-    """One copy of each row, given its ``month``, for every filter that it passes."""
+def _forget_other_customers(cells: DataFrame, requests: DataFrame) -> DataFrame:
+    """Blank the customers whom no request names, so that no totals are made for them."""
+    asked = requests.select(F.col("for_dataset").alias("dataset_id"), "for_customer").distinct()
+    keyed = asked.withColumn("customer_id", F.col("for_customer"))
+    marked = cells.join(keyed, ["dataset_id", "customer_id"], "left")
+    return marked.drop("customer_id").withColumnRenamed("for_customer", "customer_id")
 
-    def choices(name: str) -> Column:
-        unset = F.lit(None)
-        return F.explode(F.when(F.col(name).isNull(), F.array(unset)).otherwise(F.array(unset, name)))
 
-    chosen = rows.withColumn("customer_id", choices("customer_id")).withColumn("month", choices("month"))
-    return chosen.withColumn(FILTER, F.struct("dataset_id", "customer_id", "month"))
+def _with_filters_passed(rows: DataFrame) -> DataFrame:
+    """One copy of each row, given its ``month_no``, for every filter that it passes."""
+    customer, month_no = F.col("customer_id"), F.col("month_no")
+    by_customer, by_month = F.col("boxes") % 2 == 1, F.col("boxes") >= 2
+    return (
+        rows.withColumn("boxes", F.explode(F.lit([0, 1, 2, 3])))
+        .where((~by_customer | customer.isNotNull()) & (~by_month | month_no.isNotNull()))
+        .select("*", *_filter(F.when(by_customer, customer), F.when(by_month, month_no)))
+    )
 
 
 def _totals_by_filter(
-    transactions: DataFrame, counts: Mapping[str, Column], also_by: Sequence[str] = ()
+    transactions: DataFrame,
+    counts: Mapping[str, Column],
+    requests: DataFrame | None = None,
+    also_by: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``counts`` under every filter. Rows are counted once, and only the counts are copied."""
+    """The ``counts`` under every filter, or at least those of ``requests``.
+
+    Rows are counted once, by customer and month, and only these counts are copied to the filters.
+    """
     require_columns(transactions, "dataset_id", "customer_id", "tx_datetime")
-    month = month_start("tx_datetime").alias("month")
-    cells = transactions.groupBy("dataset_id", "customer_id", month, *also_by).agg(
+    month_no = month_number("tx_datetime").alias("month_no")
+    cells = transactions.groupBy("dataset_id", "customer_id", month_no, *also_by).agg(
         *(count.alias(name) for name, count in counts.items())
     )
-    by_filter = _with_filters_passed(cells).groupBy(FILTER, *also_by)
+    if requests is not None:
+        cells = _forget_other_customers(cells, requests)
+    by_filter = _with_filters_passed(cells).groupBy(*FILTER, *also_by)
     return by_filter.agg(*(F.sum(name).alias(name) for name in counts))
 
 
 def _number_matches(sliced: DataFrame, pages: DataFrame) -> DataFrame:
-    """``row_no`` and ``row_id`` of each requested filter's matches, in the slices its pages reach."""
+    """``row_no`` and ``row_id`` of each filter's matches, in the slices that its pages reach."""
     reach = pages.groupBy(FILTER).agg(
-        F.min("page_start").alias("first_start"), F.max("page_end").alias("last_end")
+        F.min("page_start").alias("low"), F.max("page_end").alias("high")
     )
-    sizes = _totals_by_filter(sliced, {"n_rows": F.count("*")}, also_by=[SLICE])
+    sizes = _totals_by_filter(sliced, {"n_rows": F.count("*")}, pages, also_by=[SLICE])
     reached = (
         sizes.join(reach, FILTER)
         .withColumn("n_through", F.sum("n_rows").over(Window.partitionBy(FILTER).orderBy(SLICE)))
         .withColumn("n_before", F.col("n_through") - F.col("n_rows"))
-        .where((F.col("n_through") > F.col("first_start")) & (F.col("n_before") < F.col("last_end")))
-        .select(FILTER, SLICE, "n_before")
+        .where((F.col("n_through") > F.col("low")) & (F.col("n_before") < F.col("high")))
+        .select(*FILTER, SLICE, "n_before")
     )
-    matches = _with_filters_passed(sliced.withColumn("month", month_start("tx_datetime")))
-    place = F.row_number().over(Window.partitionBy(FILTER, SLICE).orderBy("row_id"))
-    return matches.join(materialize(reached), [FILTER, SLICE]).select(
-        FILTER, "row_id", (F.col("n_before") + place).alias("row_no")
+    matches = _with_filters_passed(sliced.withColumn("month_no", month_number("tx_datetime")))
+    place = F.row_number().over(Window.partitionBy(SLICE, *FILTER).orderBy("row_id"))
+    return matches.join(materialize(reached), [SLICE, *FILTER]).select(
+        *FILTER, "row_id", (F.col("n_before") + place).alias("row_no")
     )

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.labels import FRAUD, FRAUD_NAME, NORMAL_NAME, is_fraud
+from cardsieve.functions.labels import FRAUD, FRAUD_NAME, NORMAL_NAME, class_probability, is_fraud
 from cardsieve.functions.times import month_number, month_start
-from cardsieve.models.spark_ml import class_probability
 from cardsieve.operators.ordering import SlicedOrder
 from cardsieve.schema import has_column, require_columns
 from cardsieve.sources.scratch import materialize

@@ -13,7 +13,9 @@ MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 1000
 SAMPLED_SHARE = 0.01
 
-_SALT = "_salt"
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 4
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -47,15 +49,40 @@ def salted_join(
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"the join type must be one of {', '.join(_JOIN_TYPES)}, not {how!r}")
-    if left.select(*on).dtypes != right.select(*on).dtypes:
-        raise TypeError(f"the keys {', '.join(on)} must have the same types on both sides")
     if hot_keys is None:
         hot_keys = find_hot_keys(left, on)
-    if not hot_keys:
-        return left.join(right, list(on), how)
+    left, right, salts = _deal_out(left, right, on, spread_by, hot_keys, "_salt")
+    return left.join(right, [*on, *salts], how).drop(*salts)
+
+
+def doubly_salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: tuple[str, str]
+) -> DataFrame:
+    """An inner :func:`salted_join` for when either side may have hot keys."""
+    hot_left, hot_right = find_hot_keys(left, on), find_hot_keys(right, on)
+    left, right, left_salts = _deal_out(left, right, on, spread_by[0], hot_left, "_left_salt")
+    right, left, right_salts = _deal_out(right, left, on, spread_by[1], hot_right, "_right_salt")
+    salts = left_salts + right_salts
+    return left.join(right, [*on, *salts]).drop(*salts)
 
+
+def _deal_out(
+    dealt: DataFrame,
+    copied: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    hot_keys: Sequence[int],
+    salt: str,
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides, and the further join keys that they now have: ``salt``, if any key is hot."""
+    if dealt.select(*on).dtypes != copied.select(*on).dtypes:
+        raise TypeError(f"the keys {', '.join(on)} must have the same types on both sides")
+    if not hot_keys:
+        return dealt, copied, []
     is_hot = F.xxhash64(*on).isin(list(hot_keys))
-    n_salts = F.when(is_hot, 4 * parallelism(left.sparkSession)).otherwise(1)
-    dealt = left.withColumn(_SALT, F.pmod(F.hash(spread_by), n_salts))
-    copied = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
+    n_salts = F.when(is_hot, SALTS_PER_TASK * parallelism(dealt.sparkSession)).otherwise(1)
+    return (
+        dealt.withColumn(salt, F.pmod(F.hash(spread_by), n_salts)),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1))),
+        [salt],
+    )

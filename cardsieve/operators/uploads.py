@@ -54,7 +54,8 @@ def with_missing_columns(forms: DataFrame, needed: tuple[str, ...]) -> DataFrame
 
 def validate_uploads(uploads: Uploads) -> DataFrame:
     """Each upload's status, what its header lacks and allows, and its number of data lines."""
-    counts = _data_lines(uploads).groupBy("upload_id").count()
+    lines = uploads.lines.join(uploads.forms, "upload_id").where(~_is_filler())
+    counts = lines.groupBy("upload_id").count()
     checked = _with_layout(uploads.forms).join(counts, "upload_id", "left")
     return checked.select(
         "upload_id",
@@ -192,8 +193,12 @@ def _missing(needed: tuple[str, ...]) -> Column:
     return F.concat_ws(",", *absent)
 
 
+def _is_filler() -> Column:
+    return (F.trim("line_text") == "") | F.col("line_text").eqNullSafe(F.col("header_line"))
+
+
 def _is_data() -> Column:
-    return (F.trim("line_text") != "") & (F.col("line_text") != F.col("header_line"))
+    return F.col("header_line").isNotNull() & ~_is_filler()
 
 
 def _data_lines(uploads: Uploads) -> DataFrame:

@@ -11,7 +11,7 @@ from cardsieve.functions.expressions import any_of, column_named
 from cardsieve.functions.labels import LABEL
 from cardsieve.functions.numbers import floor_quotient, quotient
 from cardsieve.functions.times import MICROS, MICROS_PER_DAY, microsecond_number
-from cardsieve.operators.skew import salted_join
+from cardsieve.operators.skew import doubly_salted_join
 from cardsieve.schema import require_columns, rows_having
 
 # Of two versions of a transaction, or two verdicts on it, the one greater in these columns wins.
@@ -58,11 +58,11 @@ def match_verdicts(
     limit = within_days * MICROS_PER_DAY
     received, reported = microsecond_number("received_at"), microsecond_number("reported_at")
     period = floor_quotient(reported, limit)
-    pairs = salted_join(
+    pairs = doubly_salted_join(
         predictions.withColumn("period", floor_quotient(received, limit)),
         reports.withColumn("period", F.explode(F.array(period, period - 1))),
         ["transaction_id", "period"],
-        spread_by="message_id",
+        spread_by=("message_id", "report_id"),
     )
     return pairs.where((reported - received).between(0, limit)).select(
         "message_id",

@@ -201,12 +201,12 @@ QUALIFY row_no - 1000 * (count(*) OVER () // 2000) BETWEEN 1 AND 1000"""
 
 
 def numbered_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All transactions, numbered from the oldest."""
+    """All transactions, numbered in order of time, those without one first."""
     return browsing.number_rows(transactions(spark, data_dir), ["tx_datetime", "row_id"])
 
 
 NUMBERED_BY_TIME_SQL = """
-SELECT row_number() OVER (ORDER BY tx_datetime NULLS LAST, row_id) AS row_no, *
+SELECT row_number() OVER (ORDER BY tx_datetime NULLS FIRST, row_id) AS row_no, *
 FROM card_transactions"""
 
 

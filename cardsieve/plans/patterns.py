@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.operators import anomalies, cases, trends
+from cardsieve.operators import anomalies, cases, terminals, trends
 from cardsieve.plans.inputs import SQL_N_FRAUD, transactions
 
 
@@ -45,6 +45,41 @@ def linked_fraud_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.linked_fraud_groups(transactions(spark, data_dir))
 
 
+def points_of_compromise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terminals whose customers were defrauded the month after, against what chance would give."""
+    return terminals.points_of_compromise(transactions(spark, data_dir))
+
+
+POINTS_OF_COMPROMISE_SQL = """
+WITH dated AS (
+    SELECT *, date_trunc('month', tx_datetime)::DATE AS month_start FROM card_transactions
+    WHERE customer_id IS NOT NULL AND tx_datetime IS NOT NULL),
+visits AS (
+    SELECT DISTINCT terminal_id, month_start, customer_id,
+           EXISTS (FROM dated later WHERE later.tx_fraud = 1 AND later.customer_id = v.customer_id
+                   AND later.month_start = v.month_start + INTERVAL 1 MONTH) AS hit
+    FROM dated v WHERE tx_fraud = 0 AND terminal_id IS NOT NULL)
+SELECT terminal_id, month_start, count(*) AS n_customers, count(*) FILTER (hit) AS n_victims,
+       n_customers * rate AS expected_victims,
+       (n_victims - expected_victims) / nullif(sqrt(expected_victims * (1 - rate)), 0) AS excess
+FROM (SELECT *, avg(hit::INT) OVER (PARTITION BY month_start) AS rate FROM visits)
+GROUP BY terminal_id, month_start, rate HAVING n_victims > 0"""
+
+
+def unbacked_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds to customers who had bought nothing at that terminal, the mark of refund fraud."""
+    return terminals.unbacked_refunds(transactions(spark, data_dir))
+
+
+UNBACKED_REFUNDS_SQL = """
+WITH usable AS (
+    SELECT * FROM card_transactions WHERE isfinite(tx_amount)
+    AND customer_id IS NOT NULL AND terminal_id IS NOT NULL AND tx_datetime IS NOT NULL)
+SELECT * FROM usable refund WHERE tx_amount < 0 AND NOT EXISTS (
+    FROM usable WHERE tx_amount > 0 AND tx_datetime <= refund.tx_datetime
+    AND customer_id = refund.customer_id AND terminal_id = refund.terminal_id)"""
+
+
 def unlabelled_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All transactions ranked by how unusual their amount and time are for their customer."""
     return anomalies.anomaly_scores(transactions(spark, data_dir))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from cardsieve.jobs import predictions
 from cardsieve.models import comparison, training
 from cardsieve.models.fitting import GROUP
+from cardsieve.models.logistic import DEFAULT_FEATURES
 from cardsieve.models.registry import load_model
 from cardsieve.models.scoring import score
 from cardsieve.models.spark_ml import train_classifier
+from cardsieve.operators.activity import HISTORY_FEATURES, with_history_features
 from cardsieve.plans.inputs import transactions
 from cardsieve.sources.scratch import scratch_folder
 
@@ -67,6 +69,18 @@ def compare_algorithms(
     return comparison.compare_algorithms(transactions(spark, data_dir), test_from)
 
 
+def compare_history_features(
+    spark: SparkSession, data_dir: str, test_from: str = HOLDOUT_FROM
+) -> DataFrame:
+    """Whether the customer's recent activity helps the model rank the fraud of later months."""
+    feature_sets = {
+        "standard": DEFAULT_FEATURES,
+        "with_history": DEFAULT_FEATURES + HISTORY_FEATURES,
+    }
+    rows = with_history_features(transactions(spark, data_dir))
+    return comparison.compare_feature_sets(rows, test_from, feature_sets)
+
+
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay monthly retraining: fit on three months and measure on the month that follows."""
     return training.monthly_retrain_backtest(transactions(spark, data_dir))

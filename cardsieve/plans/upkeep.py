@@ -1,4 +1,4 @@
-"""Looking after stored data: deleting, merging corrections and exporting."""
+"""Looking after stored data: deleting, merging corrections, watching arrivals and exporting."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.jobs import export, merge
-from cardsieve.operators import versions
+from cardsieve.operators import timeliness, versions
 from cardsieve.operators.features import with_tx_month
 from cardsieve.plans.inputs import records, transactions
 from cardsieve.schema import TRANSACTION_COLUMNS
@@ -108,6 +108,38 @@ SELECT dataset_id, earlier_dataset_id, count(*) AS n_shared,
 FROM compared GROUP BY ALL"""
 
 
+def verdict_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long stored transactions waited for their first verdict."""
+    reports = read_table(spark, data_dir, "label_reports")
+    return timeliness.verdict_delays(transactions(spark, data_dir), reports)
+
+
+VERDICT_DELAYS_SQL = """
+SELECT tx_fraud, (reported_at::DATE - first_time::DATE)::INT AS delay_days,
+       count(*) AS n_transactions,
+       100 * sum(n_transactions) OVER (PARTITION BY tx_fraud ORDER BY delay_days)
+           / sum(n_transactions) OVER (PARTITION BY tx_fraud) AS cumulative_pct
+FROM (SELECT transaction_id, min(tx_datetime) AS first_time FROM card_transactions GROUP BY ALL)
+JOIN (SELECT DISTINCT ON (transaction_id) * FROM label_reports WHERE tx_fraud IS NOT NULL
+      ORDER BY reported_at, report_id) USING (transaction_id)
+WHERE first_time IS NOT NULL GROUP BY tx_fraud, delay_days"""
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's copies and its late, future-dated and unscorable messages, day by day."""
+    return timeliness.feed_health(read_table(spark, data_dir, "transaction_feed"))
+
+
+FEED_HEALTH_SQL = """
+SELECT received_at::DATE AS received_date, count(DISTINCT message_id) AS n_messages,
+       count(*) - n_messages AS n_copies,
+       count(DISTINCT message_id) FILTER (received_at > tx_datetime + INTERVAL 1 HOUR) AS n_late,
+       count(DISTINCT message_id) FILTER (tx_datetime > received_at) AS n_future,
+       count(DISTINCT message_id) FILTER (tx_datetime IS NULL OR isfinite(tx_amount) IS NOT TRUE)
+           AS n_unscorable
+FROM transaction_feed GROUP BY received_date"""
+
+
 def export_month_csv(spark: SparkSession, data_dir: str, month: str = "01-2025") -> DataFrame:
     """One month of all datasets, as read back from the CSV files it was exported to."""
     destination = scratch_folder(spark, "export")

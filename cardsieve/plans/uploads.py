@@ -64,7 +64,8 @@ SELECT upload_id, status,
             IF NOT list_contains(present, n)], ','), '') AS missing_columns,
        list_has_all(present, ['tx_datetime', 'customer_id', 'tx_fraud']) AS can_browse,
        list_has_all(present, ['tx_datetime', 'tx_amount']) AS can_score, has_index,
-       (SELECT count(*) FROM lines WHERE lines.upload_id = f.upload_id) AS n_lines
+       (SELECT count(*) FROM upload_lines l WHERE l.upload_id = f.upload_id
+        AND replace(line_text, ' ', '') <> '' AND line_text IS DISTINCT FROM header_line) AS n_lines
 FROM (SELECT *, coalesce(lowered, []) AS present FROM forms) f"""
 
 

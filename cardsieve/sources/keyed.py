@@ -26,11 +26,11 @@ def with_bucket(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.withColumn(BUCKET, bucket.cast("int"))
 
 
-def laid_out(rows: DataFrame, partition: str, id_column: str) -> DataFrame:
-    """Arrange rows for writing: a few files per partition, more if it is large, each sorted by id."""
-    share = F.pmod(F.hash(id_column), F.lit(_WRITERS_PER_PARTITION))
+def laid_out(rows: DataFrame, partition: str, key: str, sort_by: str | None = None) -> DataFrame:
+    """Arrange rows of a unique ``key`` into a few sorted files per partition; more if it is large."""
+    share = F.pmod(F.hash(key), F.lit(_WRITERS_PER_PARTITION))
     shared = rows.withColumn("_share", share).hint("rebalance", partition, "_share").drop("_share")
-    return shared.sortWithinPartitions(partition, id_column)
+    return shared.sortWithinPartitions(partition, sort_by or key)
 
 
 def merge_totals(

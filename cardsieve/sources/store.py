@@ -7,9 +7,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.functions.expressions import all_of
+from cardsieve.schema import TABLE_SCHEMAS
 from cardsieve.sources.tables import small_table
 from cardsieve.sources.versioned import VersionedTable
 
+_RECORD_SCHEMA = (
+    f"{TABLE_SCHEMAS['dataset_records']}, file_stamp string, header_line string, location string"
+)
+
 
 class UnknownDatasetError(LookupError):
     """The store has no record of the dataset."""
@@ -47,6 +53,14 @@ class DatasetStore:
             raise UnknownDatasetError(f"there is no dataset {dataset_id}")
         return self.rows.read([dataset_id])
 
+    def find(self, **fields: str | None) -> int | None:
+        """The dataset whose record has these values, if there is one."""
+        if not self.records.exists:
+            return None
+        same = all_of(F.col(name).eqNullSafe(value) for name, value in fields.items())
+        record = self.records.read().where(same).first()
+        return record.dataset_id if record else None
+
     def add(self, records: DataFrame, rows: DataFrame) -> None:
         """Store ``rows``, which have ``tx_month``, then their ``records``, each with its ``location``."""
         added = {record.dataset_id for record in records.select("dataset_id").collect()}
@@ -64,7 +78,7 @@ class DatasetStore:
             "dataset_id bigint, location string",
         )
         located = records.join(locations, "dataset_id", "left")
-        earlier = self.records.read_like(located)
+        earlier = self.records.read_like(small_table(self.spark, [], _RECORD_SCHEMA))
         self._set_records(
             earlier.unionByName(located, allowMissingColumns=True), self.dataset_ids | added
         )

@@ -21,14 +21,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a table with the columns it has. A declared schema would pass a missing one off as null."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table's files as a stream, as they arrive.
+    """Read a table's files as a stream with its declared schema, as they arrive.
 
     A backlog is worked off in batches of ``max_bytes_per_batch``, by default 128 MB for each task
     that the session runs at a time. A batch always takes at least one file.

@@ -174,7 +174,7 @@ class VersionedTable:
         writer = rows.write.format(self._state["format"]).options(**self._state["options"])
         writer.partitionBy(self.partition_by).save(self._full(write))
         folders = self._folders_of(write)
-        self._made.update(folders)
+        self._made.update([write, *folders])
         return folders
 
     def _publish(
@@ -197,7 +197,8 @@ class VersionedTable:
 
     def _remove_own(self, keep: Iterable[str]) -> None:
         """Remove what this object wrote and no longer needs. Nothing else is ever removed."""
-        for made in self._made - set(keep):
+        needed = {name for path in keep for name in (path, path.partition("/")[0])}
+        for made in self._made - needed:
             file_system, hadoop_path = files.locate(self.spark, self._full(made))
             file_system.delete(hadoop_path, True)
             self._made.discard(made)

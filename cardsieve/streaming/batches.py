@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cardsieve.session import SHUFFLE_PARTITIONS
 from cardsieve.sources.keyed import BUCKET, laid_out, with_bucket
 from cardsieve.sources.versioned import VersionedTable
 
+MAX_STATE_PARTITIONS = 8
+
+_settings_lock = Lock()
+
 
 def stream_writer(stream: DataFrame, destination: str, every: str | None) -> DataStreamWriter:
     """A checkpointed writer that runs a batch ``every`` so often, or else until it has caught up."""
@@ -22,12 +28,32 @@ def start_batches(
     stream: DataFrame,
     destination: str,
     every: str | None,
-    apply_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
+    apply_batch: Callable[[DataFrame, int], object],
 ) -> StreamingQuery:
-    """Start calling ``apply_batch``. After a stop, Spark calls it again for the unfinished batch."""
-    writer = stream_writer(stream, destination, every)
-    return writer.outputMode(output_mode).foreachBatch(apply_batch).start()
+    """Start calling ``apply_batch``. After a stop, the unfinished batch comes again."""
+    return stream_writer(stream, destination, every).foreachBatch(apply_batch).start()
+
+
+def start_totals(
+    totals: DataFrame,
+    destination: str,
+    every: str | None,
+    publish: Callable[[DataFrame, int], None],
+) -> StreamingQuery:
+    """Start a streaming aggregation of few groups, and ``publish`` all of them after each batch.
+
+    A query keeps one state store per shuffle partition of the session at its first start, and
+    commits every one in every batch. A cluster's setting is far too high for so little state.
+    """
+    conf = totals.sparkSession.conf
+    writer = stream_writer(totals, destination, every).outputMode("complete").foreachBatch(publish)
+    with _settings_lock:
+        usual = conf.get(SHUFFLE_PARTITIONS)
+        conf.set(SHUFFLE_PARTITIONS, min(int(usual), MAX_STATE_PARTITIONS))
+        try:
+            return writer.start()
+        finally:
+            conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def awaits(table: VersionedTable, batch_id: int) -> bool:
@@ -58,7 +84,8 @@ class Ledger:
         if awaits(self.table, batch_id):
             fresh = batch.distinct().join(self.near(batch).select(self._key), self._key, "left_anti")
             bucketed = with_bucket(fresh, self._cluster_by)
-            self.table.append(laid_out(bucketed, BUCKET, self._cluster_by), batch_id=batch_id)
+            arranged = laid_out(bucketed, BUCKET, self._key, self._cluster_by)
+            self.table.append(arranged, batch_id=batch_id)
         return self.table.read_last_write().drop(BUCKET)
 
     def near(self, rows: DataFrame) -> DataFrame:

@@ -11,12 +11,12 @@ from cardsieve.functions.times import hour_start, month_key, seconds
 from cardsieve.models.registry import Model
 from cardsieve.models.scoring import score, score_complete
 from cardsieve.operators.bursts import MAX_GAP_SECONDS, merge_runs, short_runs
+from cardsieve.operators.timeliness import is_late
 from cardsieve.schema import rows_having
 from cardsieve.sources.keyed import BUCKET, merge_totals, with_bucket
 from cardsieve.sources.versioned import VersionedTable
 from cardsieve.streaming.batches import Ledger, awaits, start_batches
 
-LATE_AFTER_SECONDS = 3600
 MIN_BURST_MESSAGES = 3
 
 
@@ -86,11 +86,10 @@ def start_hourly_alerts(
     messages = _message_ledger(feed, destination)
     hours = VersionedTable(spark, f"{destination}/hours", partition_by=["tx_month"])
     late = VersionedTable(spark, f"{destination}/late")
-    is_late = F.col("received_at") - F.col("tx_datetime") > seconds(LATE_AFTER_SECONDS)
-    is_alert = ~is_late & F.col("prediction").eqNullSafe(FRAUD)
+    is_alert = ~is_late() & F.col("prediction").eqNullSafe(FRAUD)
     figures = {
-        "n_on_time": (~is_late).cast("int"),
-        "n_late": is_late.cast("int"),
+        "n_on_time": (~is_late()).cast("int"),
+        "n_late": is_late().cast("int"),
         "n_flagged": is_alert.cast("int"),
         "flagged_amount": F.when(is_alert, F.col("tx_amount")).otherwise(0.0),
     }
@@ -99,7 +98,7 @@ def start_hourly_alerts(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = messages.admit(batch, batch_id)
         if awaits(late, batch_id):
-            late.append(fresh.where(is_late), batch_id=batch_id)
+            late.append(fresh.where(is_late()), batch_id=batch_id)
         if awaits(hours, batch_id):
             changes = score(fresh, model).withColumns(figures | place)
             merge_totals(hours, changes, "hour_start", dict.fromkeys(figures, F.sum), batch_id=batch_id)

@@ -17,7 +17,7 @@ from cardsieve.operators.uploads import accepted, typed_rows
 from cardsieve.schema import TRANSACTION_SCHEMA, rows_having
 from cardsieve.sources.uploads import Uploads
 from cardsieve.sources.versioned import VersionedTable
-from cardsieve.streaming.batches import start_batches, stream_writer
+from cardsieve.streaming.batches import start_totals, stream_writer
 
 
 def start_ingest(uploads: Uploads, destination: str, every: str | None = None) -> StreamingQuery:
@@ -53,7 +53,7 @@ def start_class_distribution(
         shares = chart_slices(totals, by=["month"]).withColumn("tx_month", month_key("month"))
         summary.replace(shares.select("tx_month", LABEL, "label_name", "n_rows", "pct"), batch_id=batch_id)
 
-    return start_batches(counts, destination, every, publish, output_mode="complete")
+    return start_totals(counts, destination, every, publish)
 
 
 def read_class_distribution(spark: SparkSession, destination: str) -> DataFrame:
@@ -82,7 +82,7 @@ def start_online_model(
         terms = describe_fits(spark, fits).select("term", unscaled, "n_rows")
         weights.replace(terms, batch_id=batch_id, has_model=bool(fits))
 
-    return start_batches(count_examples(transactions), destination, every, refit, output_mode="complete")
+    return start_totals(count_examples(transactions), destination, every, refit)
 
 
 def read_online_weights(spark: SparkSession, destination: str) -> DataFrame:

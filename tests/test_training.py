@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -15,6 +15,7 @@ from cardsieve.models.training import train_model, train_per_dataset, tune_regul
 from cardsieve.plans import evaluation, training
 from cardsieve.plans.inputs import SQL_LIVE_SCORES, transactions
 from tests.comparing import duckdb_result, rows_of, table_of
+from tests.made_up import write_tables
 from tests.plain_fit import PlainFit, log_loss, sigmoid, usable_rows, weights_of
 
 HOLDOUT_FROM = datetime(2025, 1, 1)
@@ -113,6 +114,19 @@ def test_tree_models_keep_up_with_the_regression(spark, sample_dir):
         assert trees.n_caught >= regression.n_caught / 2
 
 
+def test_history_features_help_where_fraud_breaks_a_customers_habit(spark, tmp_path):
+    def transaction(row_id):
+        customer, day, is_fraud = row_id % 20, row_id // 20, row_id % 13 == 0
+        amount = 1.5**customer * (3 if is_fraud else 1) * (1 + row_id % 7 / 3)
+        time = datetime(2024, 11, 1) + timedelta(days=day)
+        return row_id, 1, row_id, time, customer, 1, amount, int(is_fraud), None
+
+    data_dir = write_tables(tmp_path, {"card_transactions": list(map(transaction, range(1800)))})
+    report = training.compare_history_features(spark, data_dir)
+    (_, standard), (_, with_history) = rows_of(report, "model_name", "roc_auc")
+    assert standard < 0.7 and with_history > 0.95
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -121,6 +135,7 @@ def test_tree_models_keep_up_with_the_regression(spark, sample_dir):
         training.train_and_score_holdout,
         training.tune_regularization,
         training.compare_algorithms,
+        training.compare_history_features,
         training.monthly_retrain_backtest,
         evaluation.recalibrate_intercept,
     ],
