@@ -55,7 +55,7 @@ def label_name(label: str = LABEL) -> Column:
 def percent_text(count: Column, total: Column) -> Column:
     """``count`` of ``total`` as text such as ``0.50%``.
 
-    The rounding is half up and done in integers, so an exact tie never depends on a binary fraction.
+    It is rounded half up in integers, so an exact tie never depends on a binary fraction.
     """
     hundredths = quotient(count * 20_000 + total, total * 2)
     return F.format_string("%d.%02d%%", quotient(hundredths, 100), hundredths % 100)

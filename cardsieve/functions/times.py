@@ -51,7 +51,7 @@ def hour_number(time: Column | str) -> Column:
 
 
 def microsecond_number(name: str) -> Column:
-    """Microseconds since 1970-01-01 00:00. ``unix_micros`` would go through the session time zone."""
+    """Microseconds since 1970-01-01 00:00. ``unix_micros`` would apply the session time zone."""
     since_midnight = F.col(name) - F.to_date(name).cast("timestamp_ntz")
     return day_number(name).cast("long") * MICROS_PER_DAY + (since_midnight * MICROS).cast("long")
 

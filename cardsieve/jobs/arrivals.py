@@ -18,7 +18,7 @@ def applied_datasets(table: VersionedTable) -> list[int]:
 def pending_steps(
     table: VersionedTable, transactions: DataFrame, datasets_per_step: int
 ) -> list[list[int]]:
-    """The datasets not yet applied, ascending, in steps. A new table gets a step even without any."""
+    """The datasets not yet applied, ascending, in steps. A new table gets at least one step."""
     arrived = {row.dataset_id for row in transactions.select("dataset_id").distinct().collect()}
     pending = sorted(arrived.difference(applied_datasets(table)))
     starts = range(0, len(pending), datasets_per_step)

@@ -23,10 +23,10 @@ CSV_DIALECT = {
 
 
 def export_month_csv(transactions: DataFrame, month: str, destination: str) -> VersionedTable:
-    """Write one ``MM-yyyy`` month as a folder of CSV files, replacing the export at ``destination``.
+    """Write one ``MM-yyyy`` month as a folder of CSV files, replacing an earlier export there.
 
     Times lose their fraction of a second and an empty memo reads back as null; all else survives.
-    The result's ``folders()`` says where the files lie, and ``read()`` reads them with their schema.
+    The result's ``folders()`` says where the files lie; ``read()`` reads them with their schema.
     """
     parse_month(month)
     export = VersionedTable(

@@ -27,7 +27,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ScoredUploads:
-    """The predictions, and the forms of the files that were left out with their ``missing_columns``."""
+    """The predictions, and the forms of the files left out, with their ``missing_columns``."""
 
     predictions: DataFrame
     left_out: DataFrame
@@ -60,7 +60,8 @@ def score_csv_files(
     if not paths:
         raise FileNotFoundError(f"no file matches {pattern}")
     submissions = [Submission(number, path) for number, path in enumerate(paths, start=1)]
-    return score_uploads(read_csv_uploads(spark, submissions), load_model(spark, model_path, model_name))
+    model = load_model(spark, model_path, model_name)
+    return score_uploads(read_csv_uploads(spark, submissions), model)
 
 
 def score_uploads(uploads: Uploads, model: Model) -> ScoredUploads:
@@ -69,7 +70,8 @@ def score_uploads(uploads: Uploads, model: Model) -> ScoredUploads:
     checked = with_missing_columns(headed, NEEDED_TO_SCORE)
     left_out = checked.where(F.col("missing_columns") != "")
     for form in left_out.toLocalIterator():
-        logger.warning("%s is not scored: it lacks %s", form.actual_file or form.upload_id, form.missing_columns)
+        file = form.actual_file or f"upload {form.upload_id}"
+        logger.warning("%s is not scored: it lacks %s", file, form.missing_columns)
     scorable = checked.where(F.col("missing_columns") == "")
     rows = typed_rows(replace(uploads, forms=scorable))
     return ScoredUploads(prediction_table(score(rows, model)), left_out)
@@ -78,7 +80,7 @@ def score_uploads(uploads: Uploads, model: Model) -> ScoredUploads:
 def train_and_score_holdout(
     transactions: DataFrame, score_from: str, destination: str
 ) -> DataFrame:
-    """Train on the rows before the date ``score_from`` and score the later ones, which it never saw.
+    """Train on the rows before the date ``score_from``, and score the later ones.
 
     The model is saved to ``destination/model`` and loaded from there for scoring. The predictions
     are written to ``destination/predictions`` and returned; none if training lacks a class.
@@ -90,7 +92,10 @@ def train_and_score_holdout(
     if train_model(transactions.where(~is_later), path=model_path):
         scored = score_complete(transactions.where(is_later), load_model(spark, model_path))
     else:
-        unscored = {"fraud_probability": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")}
+        unscored = {
+            "fraud_probability": F.lit(None).cast("double"),
+            "prediction": F.lit(None).cast("int"),
+        }
         scored = transactions.withColumns(unscored).limit(0)
     table = VersionedTable(spark, f"{destination}/predictions")
     table.replace(scored.select(*transactions.columns, "fraud_probability", "prediction"))

@@ -81,9 +81,9 @@ def refresh_customer_risk(
         scores.append(scored, datasets=applied_datasets(scores) + step, model=_fingerprint(model))
         _fold_in_scores(risk, scores)
 
-    mean_probability = F.col("units").cast("double") * _PROBABILITY_UNIT / F.col("n_scored")
+    fraud = F.col("units").cast("double") * _PROBABILITY_UNIT * 100 / F.col("n_scored")
     current = risk.read().where(F.col("n_scored") > 0)
-    return current.select("customer_id", "n_scored", "n_flagged", (mean_probability * 100).alias("fraud"))
+    return current.select("customer_id", "n_scored", "n_flagged", fraud.alias("fraud"))
 
 
 def _fold_in_scores(risk: VersionedTable, scores: VersionedTable) -> None:
@@ -102,9 +102,8 @@ def _fold_in_scores(risk: VersionedTable, scores: VersionedTable) -> None:
         (sign * units).cast("decimal(38, 0)").alias("units"),
     )
     totals = dict.fromkeys(["n_scored", "n_flagged", "units"], F.sum)
-    merge_totals(
-        risk, with_bucket(deltas, "customer_id"), "customer_id", totals, datasets=applied_datasets(scores)
-    )
+    bucketed = with_bucket(deltas, "customer_id")
+    merge_totals(risk, bucketed, "customer_id", totals, datasets=applied_datasets(scores))
 
 
 def _score_changes(new: DataFrame, old: DataFrame) -> DataFrame:
@@ -120,8 +119,8 @@ def _score_changes(new: DataFrame, old: DataFrame) -> DataFrame:
         .where(~F.col("now").eqNullSafe(F.col("before")))
     )
     swaps = contests.selectExpr("stack(2, now, 1L, before, -1L) AS (version, sign)")
-    unidentified = new.where(F.col("transaction_id").isNull()).select(version, F.lit(1).cast("long"))
-    return swaps.union(unidentified).select("version.*", "sign")
+    always_current = new.where(F.col("transaction_id").isNull()).select(version, F.lit(1))
+    return swaps.union(always_current).select("version.*", "sign")
 
 
 def _fingerprint(model: Model) -> str:

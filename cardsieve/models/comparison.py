@@ -55,15 +55,16 @@ def compare_algorithms(
     features: Sequence[str] = DEFAULT_FEATURES,
     classifiers: Mapping[str, Classifier] | None = None,
 ) -> DataFrame:
-    """Train on the usable rows before the date ``test_from``; count alerts and accuracy on the rest.
+    """Train on the usable rows before the date ``test_from``, and measure on the rest.
 
-    Returns one row per ``algorithm_name``; none if there are no test rows or training lacks a class.
+    Returns one row per ``algorithm_name``; none without test rows or a class to train on.
     """
     spark = transactions.sparkSession
     classifiers = tree_classifiers() if classifiers is None else classifiers
     is_test = is_from(test_from).alias("is_test")
     with materialized(count_examples(transactions, features, by=[is_test])) as examples:
-        sizes = {row.is_test: row for row in examples.groupBy("is_test").agg(*class_totals()).collect()}
+        parts = examples.groupBy("is_test").agg(*class_totals())
+        sizes = {part.is_test: part for part in parts.collect()}
         if len(sizes) < 2 or not (sizes[False].n_fraud and sizes[False].n_normal):
             return small_table(spark, [], _REPORT_SCHEMA)
         n_train, n_test = (sizes[part].n_fraud + sizes[part].n_normal for part in (False, True))
@@ -113,7 +114,9 @@ def compare_feature_sets(
     return ranking_quality(scored, by=["model_name"])
 
 
-def _predict_by_regression(training: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFrame:
+def _predict_by_regression(
+    training: DataFrame, test: DataFrame, features: Sequence[str]
+) -> DataFrame:
     (fit,) = fit_groups(training.withColumn(GROUP, F.lit(0)), features)
     scored = test.withColumn("log_odds", fit.model.linear_score())
     return with_prediction(scored, F.lit(fit.model.threshold))
@@ -124,7 +127,7 @@ def _predict_by_classifier(
 ) -> DataFrame:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     classes = F.stack(F.lit(2), F.lit(FRAUD), "n_fraud", F.lit(NORMAL), "n_normal")
-    weighted = training.select(*features, classes.alias("label", "weight")).where(F.col("weight") > 0)
+    weighted = training.select(*features, classes.alias("label", "weight")).where("weight > 0")
     model = classifier.copy().setWeightCol("weight").fit(assembler.transform(weighted))
     drop_training_summary(training.sparkSession, model)
     return model.transform(assembler.transform(test))

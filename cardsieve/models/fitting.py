@@ -35,7 +35,7 @@ GROUP = "training_set"
 GROUPS_PER_WAVE = 256
 MAX_PASSES = 100
 
-# A search ends once its step moves no row's log odds by more than this; the error left is its square.
+# A search ends with a step that moves no row's log odds by more. The error left is its square.
 _LAST_STEP = 1e-3
 # Where a feature separates the classes there is no finite optimum, and only the gradient vanishes.
 _FLAT_GRADIENT = 1e-9
@@ -72,8 +72,11 @@ def fit_groups(
     intercept apart. With ``balanced``, each class makes up half of the mean. ``start`` is a model
     thought to be close, which saves passes.
     """
-    with materialized(examples.withColumn(GROUP, F.col(GROUP).cast("long"))) as staged:
-        summaries = _summarize(staged, features)
+    inputs = [f"x{place}" for place in range(len(features))]
+    numbers = [F.col(feature).cast("double").alias(name) for feature, name in zip(features, inputs)]
+    uniform = examples.select(F.col(GROUP).cast("long"), *numbers, "n_fraud", "n_normal")
+    with materialized(uniform) as staged:
+        summaries = _summarize(staged, inputs)
         fits = []
         for first in range(0, len(summaries), GROUPS_PER_WAVE):
             searches = [
@@ -81,7 +84,7 @@ def fit_groups(
                 for summary in summaries[first : first + GROUPS_PER_WAVE]
                 for penalty in penalties
             ]
-            _run(staged, features, searches)
+            _run(staged, inputs, searches)
             fits += [search.result(features) for search in searches]
     return fits
 
@@ -210,7 +213,7 @@ def _log_loss(frauds: Column, normals: Column) -> Column:
 
 def _summarize(examples: DataFrame, features: Sequence[str]) -> list[Row]:
     """One row per training set with both classes. ``typical`` sizes are not swayed by outliers."""
-    values = [F.col(name).cast("double") for name in features]
+    values = [F.col(name) for name in features]
     size = example_size()
 
     def mean(value: Column) -> Column:

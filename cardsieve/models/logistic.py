@@ -67,7 +67,7 @@ class LogisticModel:
         return sigmoid(self.log_odds()) > self.threshold
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``log_odds``, ``fraud_probability`` and ``prediction`` to rows that have the features."""
+        """Add ``log_odds``, ``fraud_probability`` and ``prediction``, given the feature columns."""
         return with_prediction(rows.withColumn("log_odds", self.log_odds()), F.lit(self.threshold))
 
 

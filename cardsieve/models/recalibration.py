@@ -49,7 +49,7 @@ def recalibrate_intercept(scored: DataFrame) -> DataFrame:
 
 
 class _ShiftSearch:
-    """Newton's method inside a shrinking bracket, which is halved whenever a step gains too little."""
+    """Newton's method inside a bracket, which is halved whenever a step gains too little."""
 
     def __init__(self, summary: Row):
         self.summary = summary

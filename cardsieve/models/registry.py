@@ -17,7 +17,7 @@ from cardsieve.models.spark_ml import SparkMlModel
 from cardsieve.schema import require_columns
 from cardsieve.sources import files
 from cardsieve.sources.tables import small_table
-from cardsieve.sources.versioned import VersionedTable
+from cardsieve.sources.versioned import WRITE_PREFIX, VersionedTable
 
 Model = LogisticModel | SparkMlModel
 
@@ -32,7 +32,7 @@ class ModelNotFoundError(FileNotFoundError):
 
 
 def save_models(spark: SparkSession, path: str, models: Sequence[LogisticModel]) -> None:
-    """Save ``models`` at ``path``, replacing those of the same names. A stop leaves all as it was."""
+    """Save ``models`` at ``path``, replacing those of the same names. A stop changes nothing."""
     if not models:
         return
     rows = [_to_row(model) for model in models]
@@ -65,12 +65,14 @@ def load_models(spark: SparkSession, path: str) -> list[LogisticModel]:
 
 
 def _read_models(spark: SparkSession, path: str) -> DataFrame:
-    table = VersionedTable(spark, path)
-    if table.exists:
-        return table.read()
-    if not files.list_names(spark, path) or table.unused_folders():
+    """The table that :func:`save_models` wrote, or plain Parquet of the same layout."""
+    names = files.list_names(spark, path)
+    if names and not any(name.startswith(WRITE_PREFIX) for name in names):
+        models = spark.read.parquet(path)
+    elif (table := VersionedTable(spark, path)).exists:
+        models = table.read()
+    else:
         raise ModelNotFoundError(f"no model is saved at {path}")
-    models = spark.read.parquet(path)
     require_columns(models, "model_name", "active_from", "intercept", "threshold")
     return models
 

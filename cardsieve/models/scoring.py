@@ -20,7 +20,7 @@ _OUTCOME = "struct<model_name string, log_odds double, threshold double>"
 def score(rows: DataFrame, model: Model) -> DataFrame:
     """Add the time features, ``fraud_probability`` and ``prediction`` to every row.
 
-    A row that lacks a time or a finite value of a feature is *unscored*: it stays, with null scores.
+    A row that lacks a time or a finite feature is *unscored*: it stays, with null scores.
     """
     return model.apply(with_model_inputs(rows, model.features))
 
@@ -66,10 +66,10 @@ def score_reasons(rows: DataFrame, model: LogisticModel) -> DataFrame:
     """
     scored = score_complete(rows, model)
     means = scored.agg(F.struct(*(F.avg(name).alias(name) for name in model.features))).scalar()
-    reasons = {
-        f"{term.name}_effect": term.coefficient * (F.col(term.feature) - F.col("_means")[term.feature])
-        for term in model.terms
-    }
+    reasons = {}
+    for term in model.terms:
+        above_mean = F.col(term.feature) - F.col("_means")[term.feature]
+        reasons[f"{term.name}_effect"] = term.coefficient * above_mean
     amount_terms = tuple(term for term in model.terms if term.feature == "tx_amount")
     reasons["amount_suffices"] = replace(model, terms=amount_terms).flags()
     flagged = scored.where(F.col("prediction") == FRAUD)

@@ -68,7 +68,7 @@ def tune_regularization(
 
     A customer's rows share a fold, so no model is judged on customers that it has seen. Returns
     each exponent's ``holdout_log_loss`` and ``is_best``, with ties to the stronger penalty; nothing
-    if some training set lacks a class. The fits to all rows are made in the same passes as the rest.
+    if some training set lacks a class. The fits to all rows share their passes with the others.
     """
     require_columns(transactions, "customer_id")
     spark, all_rows = transactions.sparkSession, n_folds
@@ -96,9 +96,8 @@ def tune_regularization(
         }
         for result in sorted(results)
     ]
-    return small_table(
-        spark, report, "penalty_exponent int, n_rows bigint, holdout_log_loss double, is_best boolean"
-    )
+    schema = "penalty_exponent int, n_rows bigint, holdout_log_loss double, is_best boolean"
+    return small_table(spark, report, schema)
 
 
 def monthly_retrain_backtest(
@@ -125,7 +124,7 @@ def monthly_retrain_backtest(
 
 
 def describe_fits(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
-    """One row per fit and ``term``, the intercept included, with its scale, weight and row counts."""
+    """One row per fit and ``term``, the intercept included, with scale, weight and row counts."""
     rows = [
         {
             GROUP: fit.group,

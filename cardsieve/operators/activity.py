@@ -91,7 +91,8 @@ def _by_hours(rows: DataFrame, periods: Sequence[int]) -> DataFrame:
         .agg(F.count("*").alias("n"), F.sum("tx_amount").alias("total"))
         .withColumn("hour", hour_number("tx_datetime"))
     )
-    pieces = _end_pieces(points, periods).join(_whole_hours(points, periods), ["customer_id", "hour"])
+    whole_hours = _whole_hours(points, periods)
+    pieces = _end_pieces(points, periods).join(whole_hours, ["customer_id", "hour"])
     sums = [
         (F.col(f"end_{name}_{d}") + F.coalesce(f"whole_{name}_{d}", F.lit(0))).alias(f"{name}_{d}d")
         for d in periods

@@ -22,8 +22,8 @@ def anomaly_scores(transactions: DataFrame, prior_rows: float = 5.0) -> DataFram
 
     A customer's habits are a normal distribution of the logarithm of their amounts, and their share
     of rows in each four-hour part of the day. A row is judged by the habits learnt from the
-    customer's *other* rows, so that it cannot hide itself. ``prior_rows`` rows' worth of everybody's
-    habits are mixed in, which is all that a new customer is judged by.
+    customer's *other* rows, so that it cannot hide itself. Everybody's habits are mixed in with the
+    weight of ``prior_rows`` rows, and are all that a new customer is judged by.
 
     Returns ``usual_amount``, ``amount_deviation`` (signed, in deviations), ``time_share``, their
     joint surprise in nats as ``anomaly_score``, and ``anomaly_rank``, 1 being the most unusual.
@@ -41,12 +41,10 @@ def anomaly_scores(transactions: DataFrame, prior_rows: float = 5.0) -> DataFram
     traits = {"sizes": size, "squares": size * size}
     traits |= {name: (day_part == part).cast("int") for part, name in enumerate(part_names)}
 
-    habits = materialize(
-        rows.groupBy("customer_id").agg(
-            F.count("*").alias("n_rows"), *(F.sum(trait).alias(name) for name, trait in traits.items())
-        )
-    )
-    everybody = habits.agg(*((F.sum(name) / F.sum("n_rows")).alias(name) for name in traits)).first()
+    sums = [F.sum(trait).alias(name) for name, trait in traits.items()]
+    habits = materialize(rows.groupBy("customer_id").agg(F.count("*").alias("n_rows"), *sums))
+    means = [(F.sum(name) / F.sum("n_rows")).alias(name) for name in traits]
+    everybody = habits.agg(*means).first()
 
     def usual(name: str) -> Column:
         others = F.col(name) - traits[name] + prior_rows * F.lit(everybody[name])

@@ -33,7 +33,8 @@ def parse_customer(customer_id: int | str | None) -> int | None:
     """The customer to filter by, or None for no filter. Customer 0 is an ordinary customer."""
     if customer_id is None or customer_id == "":
         return None
-    if not re.fullmatch(CUSTOMER_PATTERN, str(customer_id)) or not -(2**63) <= int(customer_id) < 2**63:
+    is_integer = re.fullmatch(CUSTOMER_PATTERN, str(customer_id))
+    if not is_integer or not -(2**63) <= int(customer_id) < 2**63:
         raise ValueError(f"the customer must be a 64-bit integer, not {customer_id!r}")
     return int(customer_id)
 

@@ -29,7 +29,8 @@ def short_runs(scored: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> Dat
         F.col("tx_amount").alias("total_amount"),
         F.col("fraud_probability").alias("max_probability"),
     )
-    return _combine(singles, floor_quotient(microsecond_number("first_time"), max_gap_seconds * MICROS))
+    slot = floor_quotient(microsecond_number("first_time"), max_gap_seconds * MICROS)
+    return _combine(singles, slot)
 
 
 def merge_runs(runs: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
@@ -37,7 +38,8 @@ def merge_runs(runs: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataF
     in_order = Window.partitionBy("customer_id").orderBy("first_time", "last_time")
     reach = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts_anew = F.col("first_time") - reach > seconds(max_gap_seconds)
-    return _combine(runs.withColumn("starts_anew", starts_anew), F.count_if("starts_anew").over(in_order))
+    marked = runs.withColumn("starts_anew", starts_anew)
+    return _combine(marked, F.count_if("starts_anew").over(in_order))
 
 
 def _combine(runs: DataFrame, run_no: Column) -> DataFrame:

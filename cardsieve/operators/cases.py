@@ -71,7 +71,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = edges.select("node", F.col("node").alias("component")).limit(0)
     for leaders, hubs in reversed(steps):
         of_leader = components.withColumnRenamed("node", "leader")
-        followed = salted_join(leaders, of_leader, ["leader"], "left", spread_by="node", hot_keys=hubs)
+        followed = salted_join(
+            leaders, of_leader, ["leader"], "left", spread_by="node", hot_keys=hubs
+        )
         components = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 

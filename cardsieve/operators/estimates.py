@@ -31,9 +31,11 @@ def approx_active_customers(transactions: DataFrame) -> DataFrame:
     """
     counted = {"approx_customers": "customer_id", "approx_terminals": "terminal_id"}
     require_columns(transactions, "dataset_id", "tx_datetime", *counted.values())
+    sketches = [
+        F.hll_sketch_agg(column, HLL_LOG_REGISTERS).alias(name) for name, column in counted.items()
+    ]
     monthly = transactions.groupBy("dataset_id", month_start("tx_datetime").alias("month")).agg(
-        F.count("*").alias("n_rows"),
-        *(F.hll_sketch_agg(column, HLL_LOG_REGISTERS).alias(name) for name, column in counted.items()),
+        F.count("*").alias("n_rows"), *sketches
     )
     periods = F.explode(F.array_compact(F.array(month_key("month"), F.lit("all"))))
     return (
@@ -58,7 +60,8 @@ def approx_amount_quantiles(
         .groupBy(month_start("tx_datetime").alias("month"), LABEL)
         .agg(F.count("*").alias("n_rows"), amounts.alias("approx_amount"))
     )
-    listed = groups.select("month", LABEL, "n_rows", _paired("quantile_pct", percents, "approx_amount"))
+    quantiles = _paired("quantile_pct", percents, "approx_amount")
+    listed = groups.select("month", LABEL, "n_rows", quantiles)
     return listed.select(
         month_key("month").alias("tx_month"), LABEL, "quantile_pct", "n_rows", "approx_amount"
     )
@@ -85,7 +88,7 @@ def approx_alert_cutoffs(
 def heavy_customers(transactions: DataFrame, one_in: int = 200) -> DataFrame:
     """The customers with at least one in ``one_in`` of the rows of ``all`` or of ``fraud``.
 
-    A frequent-items sketch names a bounded list of candidates that misses no such customer. A second
+    A frequent-items sketch names a short list of candidates that misses no such customer. A second
     scan counts just these, so the counts are exact and no table of all customers is shuffled.
     """
     require_columns(transactions, "customer_id", LABEL)
@@ -102,7 +105,8 @@ def heavy_customers(transactions: DataFrame, one_in: int = 200) -> DataFrame:
         return counts.select(F.lit(population).alias("population"), "*", n_total)
 
     counts = reduce(DataFrame.union, run_concurrently(known.sparkSession, search, populations))
-    return rows_having(counts, "customer_id").where(F.col("approx_rows") * one_in >= F.col("n_total"))
+    is_heavy = F.col("approx_rows") * one_in >= F.col("n_total")
+    return rows_having(counts, "customer_id").where(is_heavy)
 
 
 def _with_few_sketches(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from cardsieve.sources.scratch import materialize
 
 
 def model_accuracy(scored: DataFrame, label: str = LABEL, by: Sequence[str] = ()) -> DataFrame:
-    """The share of correct predictions, beside the share that never predicting fraud would reach."""
+    """The share of correct predictions, beside the share that never predicting fraud reaches."""
     rows = _labelled(scored, "prediction", label=label).where(F.col("prediction").isNotNull())
     n_rows, n_correct = F.count("*"), F.count_if(F.col("prediction") == F.col(label))
     return rows.groupBy(*by).agg(
@@ -33,7 +33,7 @@ def model_accuracy(scored: DataFrame, label: str = LABEL, by: Sequence[str] = ()
 
 
 def monthly_confusion(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Caught frauds, false alarms, misses and correct passes per month, with precision and recall."""
+    """Catches, false alarms, misses and correct passes per month, with precision and recall."""
     flagged = F.col("prediction") == FRAUD
     cells = {
         "true_pos": flagged & is_fraud(),
@@ -139,7 +139,7 @@ def score_calibration(scored: DataFrame, by: Sequence[str] = (), n_bands: int =
 
 
 def score_gains(scored: DataFrame, n_bands: int = 100) -> DataFrame:
-    """The share of all fraud found by working down the scores in bands of equal size, from band 1."""
+    """The share of all fraud found by working down the scores in equal bands, from band 1."""
     rows = _labelled(scored, "log_odds", "row_id").select("log_odds", "row_id", LABEL)
     banded = SlicedOrder(rows, [descending("log_odds"), "row_id"]).tiles(n_bands, "band")
     bands = banded.groupBy("band").agg(
@@ -168,13 +168,12 @@ def score_drift(scored: DataFrame, n_bins: int = 10) -> DataFrame:
 
     bin_no = sum((F.col("log_odds") > F.lit(edge)).cast("int") for edge in edges)
     bins = [f"bin_{number}" for number in range(n_bins)]
+    bin_sizes = [sum_if(F.col("bin_no") == number, F.col("n_equal")) for number in range(n_bins)]
     monthly = (
         cells.withColumn("bin_no", bin_no)
         .groupBy("month")
-        .agg(
-            F.sum("n_equal").alias("n_scored"),
-            *(sum_if(F.col("bin_no") == no, F.col("n_equal")).alias(b) for no, b in enumerate(bins)),
-        )
+        .agg(F.sum("n_equal"), *bin_sizes)
+        .toDF("month", "n_scored", *bins)
     )
     all_months = Window.partitionBy()
 

@@ -43,7 +43,7 @@ def with_tx_month(rows: DataFrame) -> DataFrame:
 
 
 def with_time_features(rows: DataFrame) -> DataFrame:
-    """Add ``tx_hour``, ``tx_weekday``, ``tx_is_weekend`` and ``tx_is_night``; null without a time."""
+    """Add ``tx_hour``, ``tx_weekday``, ``tx_is_weekend`` and ``tx_is_night``, or nulls."""
     rows = with_declared_types(rows, "tx_datetime")
     return rows.withColumns(time_features(F.col("tx_datetime")))
 
@@ -57,7 +57,8 @@ def with_model_inputs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def has_inputs(features: Iterable[str]) -> Column:
     """Whether every feature is finite. For the time features it is enough to test for a time."""
     has_time = F.col("tx_datetime").isNotNull()
-    return all_of(has_time if name.lower() in TIME_FEATURES else is_finite(name) for name in features)
+    tests = (has_time if name.lower() in TIME_FEATURES else is_finite(name) for name in features)
+    return all_of(tests)
 
 
 def with_unit_deviation(rows: DataFrame, scaled_names: Mapping[str, str]) -> DataFrame:

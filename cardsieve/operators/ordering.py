@@ -55,7 +55,7 @@ class SortKey:
         return F.desc(self.name) if self.descending else F.asc(self.name)
 
     def as_ascending(self, data_type: DataType) -> list[Column]:
-        """Values whose ascending order is this key's order, so that one struct can hold all keys."""
+        """Values whose ascending order is this key's, so that all keys compare as one struct."""
         value = F.col(self.name)
         if not self.descending:
             return [value]
@@ -131,7 +131,7 @@ class SlicedOrder:
         )
         # At most one row for each of at most MAX_SLICES slices.
         joined = local.join(F.broadcast(self._carried_over(amounts)), continues, "left")
-        totals = {name: F.col(name) + F.coalesce(F.col("_carry")[name], F.lit(0)) for name in amounts}
+        totals = {name: F.col(name) + F.nvl(F.col("_carry")[name], F.lit(0)) for name in amounts}
         return joined.withColumns(totals).drop(SLICE, "_carry")
 
     def row_numbers(self, name: str = "row_no", onto: DataFrame | None = None) -> DataFrame:
@@ -205,7 +205,8 @@ class SlicedOrder:
         return [0, *accumulate(sizes.get(place, 0) for place in range(len(self._ends) + 1))]
 
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(SLICE, *self._group).orderBy(*(key.order() for key in self._order))
+        order = [key.order() for key in self._order]
+        return Window.partitionBy(SLICE, *self._group).orderBy(order)
 
     def _number(self, whole_slices: DataFrame) -> DataFrame:
         before = F.get(constant(self._starts, "array<bigint>"), SLICE)
@@ -213,10 +214,11 @@ class SlicedOrder:
         return whole_slices.withColumn("row_no", row_no).drop(SLICE)
 
     def _carried_over(self, amounts: Mapping[str, Column]) -> DataFrame:
-        """What each slice takes over. Only the last group of the slice before can continue in it."""
+        """What each slice takes over. Only the last group of the slice before can go on in it."""
         sliced = self._sliced.withColumn("_end", self._pick(self._ends))
         in_last_group = F.col("_end").isNotNull() & all_of(
-            F.col(name).eqNullSafe(F.col(f"_end.k{place}")) for place, name in enumerate(self._group)
+            F.col(name).eqNullSafe(F.col(f"_end.k{place}"))
+            for place, name in enumerate(self._group)
         )
         totals = (
             sliced.where(in_last_group)

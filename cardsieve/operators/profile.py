@@ -63,7 +63,7 @@ def class_distribution(rows: DataFrame, label: str = LABEL, by: Sequence[str] =
 def with_percent_label(
     distribution: DataFrame, label: str = LABEL, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add a class distribution's chart texts: ``pct_text`` (``0.50%``) and ``tooltip`` (``1: 0.50%``)."""
+    """Add a distribution's chart texts: ``pct_text`` ("0.50%") and ``tooltip`` ("1: 0.50%")."""
     total = F.sum("n_rows").over(Window.partitionBy(*by))
     return (
         distribution.withColumn("_total", total)
@@ -86,7 +86,8 @@ def distinct_labels(rows: DataFrame, label: str = LABEL) -> DataFrame:
 
 def class_balance(rows: DataFrame, label: str = LABEL) -> DataFrame:
     """One row with the counts of fraudulent and normal rows and their percentages of all rows."""
-    counts = with_declared_types(rows, label).agg(F.count("*").alias("n_rows"), *class_counts(label))
+    rows = with_declared_types(rows, label)
+    counts = rows.agg(F.count("*").alias("n_rows"), *class_counts(label))
     return counts.select("n_fraud", "n_normal", *_class_percentages())
 
 
@@ -96,7 +97,7 @@ def has_nulls(rows: DataFrame) -> DataFrame:
 
 
 def dataset_profile(rows: DataFrame, label: str = LABEL) -> DataFrame:
-    """The analysis report of one table, in one scan: shape, labels, class balance and null check."""
+    """The analysis report of one table, in one scan: shape, labels, balance and null check."""
     marked = rows.withColumn("has_null", _has_gap(rows, rows.columns))
     figures = _label_figures(with_declared_types(marked, label), label, by=())
     return _report(figures.withColumn("n_columns", F.lit(len(rows.columns))), by=())
@@ -176,7 +177,7 @@ def dataset_catalog(records: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def amount_stats_by_class(transactions: DataFrame) -> DataFrame:
-    """Range, mean, sample deviation and exact quartiles of the finite amounts, per dataset and label."""
+    """Range, mean, sample deviation and exact quartiles of finite amounts, by dataset and label."""
     require_columns(transactions, "dataset_id", LABEL, "tx_amount")
     by = ["dataset_id", LABEL]
     rows = transactions.where(is_finite("tx_amount") & F.col(LABEL).isNotNull())

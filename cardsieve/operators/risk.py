@@ -63,7 +63,7 @@ def risk_series(risk: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def top_risk_customers(scored: DataFrame, count: int = 50, min_scored: int = 10) -> DataFrame:
-    """The ``count`` customers with the highest mean ``fraud`` among those with enough scored rows."""
+    """The ``count`` customers with the highest mean ``fraud``, of those with enough scored rows."""
     customers = _per_customer(
         scored,
         (),
@@ -84,10 +84,11 @@ def daily_review_queue(scored: DataFrame, per_day: int = 10) -> DataFrame:
     """
     require_columns(scored, "tx_datetime", "row_id", "log_odds")
     worst = F.min(F.struct((-F.col("log_odds")).alias("safety"), "row_id", "fraud_probability"))
-    dated = scored.where(F.col("log_odds").isNotNull()).withColumn("tx_date", F.to_date("tx_datetime"))
+    dated = scored.withColumn("tx_date", F.to_date("tx_datetime"))
     customers = _per_customer(dated, ["tx_date"], worst.alias("worst"))
     # Spark cuts each task's share of a day down to ``per_day`` rows before this window shuffles.
-    queue_no = F.row_number().over(Window.partitionBy("tx_date").orderBy("worst.safety", "customer_id"))
+    worst_first = Window.partitionBy("tx_date").orderBy("worst.safety", "customer_id")
+    queue_no = F.row_number().over(worst_first)
     queue = customers.withColumn("queue_no", queue_no).where(F.col("queue_no") <= per_day)
     return queue.select(
         "tx_date", "queue_no", "customer_id", "worst.row_id", "worst.fraud_probability", "n_scored"
@@ -95,7 +96,7 @@ def daily_review_queue(scored: DataFrame, per_day: int = 10) -> DataFrame:
 
 
 def customer_risk_trend(scored: DataFrame) -> DataFrame:
-    """Each customer's mean ``fraud`` per month, beside the month before and their history so far."""
+    """Each customer's mean ``fraud`` per month, beside the month before and their history."""
     monthly = _per_customer(
         scored.withColumn("month_start", month_start("tx_datetime")),
         ["month_start"],

@@ -20,15 +20,17 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys, null included, going by a sample.
+    """Hashes of the keys, null included, that would fill much of a task, going by a sample.
 
     A key that is missed or wrongly included changes how evenly a join runs, never its result.
     """
-    enough = max(MIN_HOT_ROWS, parallelism(rows.sparkSession)) * SAMPLED_SHARE
-    drawn = rows.select(*keys).sample(SAMPLED_SHARE, seed=0)
-    counts = drawn.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hottest = counts.where(F.col("count") >= enough).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row.key_hash for row in hottest.collect()]
+    n_salts = _n_salts(rows)
+    drawn = rows.sample(SAMPLED_SHARE, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
+    is_frequent = F.col("count") >= max(MIN_HOT_ROWS, n_salts) * SAMPLED_SHARE
+    frequent = drawn.rollup("key_hash").count().where(is_frequent)
+    counts = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    n_drawn = counts.pop(None, 0)
+    return [key_hash for key_hash, count in counts.items() if count * n_salts >= n_drawn]
 
 
 def salted_join(
@@ -66,6 +68,10 @@ def doubly_salted_join(
     return left.join(right, [*on, *salts]).drop(*salts)
 
 
+def _n_salts(rows: DataFrame) -> int:
+    return SALTS_PER_TASK * parallelism(rows.sparkSession)
+
+
 def _deal_out(
     dealt: DataFrame,
     copied: DataFrame,
@@ -80,7 +86,7 @@ def _deal_out(
     if not hot_keys:
         return dealt, copied, []
     is_hot = F.xxhash64(*on).isin(list(hot_keys))
-    n_salts = F.when(is_hot, SALTS_PER_TASK * parallelism(dealt.sparkSession)).otherwise(1)
+    n_salts = F.when(is_hot, _n_salts(dealt)).otherwise(1)
     return (
         dealt.withColumn(salt, F.pmod(F.hash(spread_by), n_salts)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1))),

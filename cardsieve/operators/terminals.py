@@ -17,8 +17,8 @@ def points_of_compromise(transactions: DataFrame) -> DataFrame:
     """For each terminal and month, how many of its honest customers were defrauded the month after.
 
     A terminal that copies cards shows no fraud itself; its customers are hit later and elsewhere.
-    ``expected_victims`` applies the rate over all terminals' customers of that month, and ``excess``
-    is the surplus in standard deviations. Only terminals with a victim are listed.
+    ``expected_victims`` applies the rate over all terminals' customers of that month. ``excess`` is
+    the surplus in standard deviations. Only terminals with a victim are listed.
     """
     require_columns(transactions, "customer_id", "terminal_id", "tx_datetime", LABEL)
     rows = rows_having(transactions, "customer_id", "tx_datetime")
@@ -28,8 +28,8 @@ def points_of_compromise(transactions: DataFrame) -> DataFrame:
     hit_next_month = rows.where(is_fraud()).select(
         "customer_id", F.add_months("month_start", -1).alias("month_start"), F.lit(1).alias("hit")
     )
-    visit = ["customer_id", "month_start"]
-    followed = salted_join(visits, hit_next_month.distinct(), visit, "left", spread_by="terminal_id")
+    visit, hits = ["customer_id", "month_start"], hit_next_month.distinct()
+    followed = salted_join(visits, hits, visit, "left", spread_by="terminal_id")
     terminals = materialize(
         followed.groupBy("terminal_id", "month_start").agg(
             F.count("*").alias("n_customers"), F.count("hit").alias("n_victims")

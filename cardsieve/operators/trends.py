@@ -15,7 +15,7 @@ HOURS_PER_WEEK = 7 * 24
 
 
 def monthly_fraud_trend(transactions: DataFrame) -> DataFrame:
-    """Volume, fraud share and fraud losses per month, beside the month before and the running count."""
+    """Volume, fraud share and losses per month, beside the month before and the running count."""
     require_columns(transactions, "tx_datetime", "tx_amount", LABEL)
     monthly = (
         rows_having(transactions, "tx_datetime")
@@ -53,11 +53,12 @@ def fraud_by_weekday_hour(transactions: DataFrame) -> DataFrame:
     counts = week.join(labelled.groupBy(*cell).agg(*_label_counts()), cell, "left").fillna(0)
     whole_week = Window.partitionBy()
     overall = percentage(F.sum("n_fraud").over(whole_week), F.sum("n_labelled").over(whole_week))
-    return counts.withColumns({"fraud_pct": _fraud_pct(), "lift": F.try_divide(_fraud_pct(), overall)})
+    lift = F.try_divide(_fraud_pct(), overall)
+    return counts.withColumns({"fraud_pct": _fraud_pct(), "lift": lift})
 
 
 def terminal_fraud_windows(transactions: DataFrame, n_days: int = 28) -> DataFrame:
-    """For each day a terminal was used, its fraud share and distinct victims over the last ``n_days``.
+    """For each day a terminal was used, its fraud share and victims over the last ``n_days``.
 
     A customer counts as a victim from the day of a fraud until it leaves the period or their next
     fraud there takes over. Summing those starts and ends gives the exact distinct count without

@@ -154,7 +154,8 @@ def profile_uploads(uploads: Uploads) -> DataFrame:
     label = parse(_text_of(LABEL), TRANSACTION_TYPES[LABEL])
     rows = _with_fields(_data_lines(uploads)).withColumns({LABEL: label, "has_null": has_null})
     headed = _with_layout(uploads.forms).where(F.col("header_line").isNotNull())
-    return profile_groups(headed.select("upload_id", n_columns.alias("n_columns")), rows, "upload_id")
+    shapes = headed.select("upload_id", n_columns.alias("n_columns"))
+    return profile_groups(shapes, rows, "upload_id")
 
 
 def _with_layout(forms: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def _with_layout(forms: DataFrame) -> DataFrame:
     )
     lowered = F.transform("names", lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
     positions = {
-        f"position_of_{name}": F.coalesce(F.array_position(lowered, name).cast("int") - 1, F.lit(-1))
+        f"position_of_{name}": F.nvl(F.array_position(lowered, name), F.lit(0)).cast("int") - 1
         for name in TRANSACTION_COLUMNS
     }
 

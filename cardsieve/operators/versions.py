@@ -30,7 +30,7 @@ _COMPARED = {
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], order_by: Sequence[str], **totals: Column
 ) -> DataFrame:
-    """The whole row that is greatest in ``order_by`` for each key, with further aggregates ``totals``.
+    """Each key's whole row that is greatest in ``order_by``, with the aggregates ``totals``.
 
     This aggregates instead of ranking in a window, so a key's copies collapse before the shuffle.
     """
@@ -53,7 +53,7 @@ def match_verdicts(
 ) -> DataFrame:
     """Pair each prediction with the reports on its transaction that follow it ``within_days``.
 
-    Time is cut into periods of that length, and a report looks only into its own and the one before.
+    Time is cut into periods of that length. A report looks only into its own and the one before.
     """
     limit = within_days * MICROS_PER_DAY
     received, reported = microsecond_number("received_at"), microsecond_number("reported_at")

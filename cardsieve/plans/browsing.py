@@ -33,7 +33,8 @@ WITH checked AS (
            coalesce(page_start, 0)::HUGEINT AS skipped, coalesce(page_length, 10) AS wanted_rows,
            CASE WHEN dataset_id NOT IN (SELECT dataset_id FROM dataset_records) THEN 'no_dataset'
                 WHEN customer_text <> '' AND wanted_customer IS NULL THEN 'bad_customer'
-                WHEN NOT regexp_full_match(wanted_month, '(0[1-9]|1[0-2])-[0-9]{4}') THEN 'bad_month'
+                WHEN NOT regexp_full_match(wanted_month, '(0[1-9]|1[0-2])-[0-9]{4}')
+                    THEN 'bad_month'
                 WHEN page_start < 0 OR page_length < 0 THEN 'bad_page'
                 ELSE 'ok' END AS status
     FROM browse_requests),

@@ -27,7 +27,8 @@ def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MODEL_ACCURACY_SQL = f"""
-SELECT model_name, dataset_id, count(*) AS n_rows, count(*) FILTER (prediction = tx_fraud) AS n_correct,
+SELECT model_name, dataset_id, count(*) AS n_rows,
+       count(*) FILTER (prediction = tx_fraud) AS n_correct,
        n_correct / n_rows AS accuracy, {SQL_N_NORMAL} / n_rows AS baseline_accuracy
 FROM {SQL_ALL_SCORES} WHERE tx_fraud IN (0, 1) GROUP BY model_name, dataset_id"""
 
@@ -82,12 +83,13 @@ GROUP BY threshold_pct"""
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly how well each model ranks fraud above normal transactions, where accuracy flatters."""
+    """Exactly how well each model ranks fraud above normal rows, where accuracy flatters."""
     models = saved_models(spark, data_dir)
     scored = score_with_each(transactions(spark, data_dir), models)
     quality = evaluation.ranking_quality(scored, by=["model_name"])
-    names = small_table(spark, [{"model_name": model.name} for model in models], "model_name string")
-    return names.join(quality, "model_name", "left").fillna(0, ["n_fraud", "n_normal"])
+    names = [{"model_name": model.name} for model in models]
+    listed = small_table(spark, names, "model_name string").join(quality, "model_name", "left")
+    return listed.fillna(0, ["n_fraud", "n_normal"])
 
 
 RANKING_QUALITY_SQL = f"""
@@ -110,8 +112,8 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCORE_CALIBRATION_SQL = f"""
-SELECT model_name, least(floor(10 * p), 9)::INT AS band, count(*) AS n_rows, {SQL_N_FRAUD} AS n_fraud,
-       avg(p) AS mean_probability, avg(tx_fraud) AS fraud_rate,
+SELECT model_name, least(floor(10 * p), 9)::INT AS band, count(*) AS n_rows,
+       {SQL_N_FRAUD} AS n_fraud, avg(p) AS mean_probability, avg(tx_fraud) AS fraud_rate,
        avg((p - tx_fraud) ** 2) AS mean_squared_error
 FROM {SQL_ALL_SCORES} WHERE tx_fraud IN (0, 1) GROUP BY ALL"""
 
@@ -151,5 +153,5 @@ FROM shares GROUP BY ALL"""
 
 
 def recalibrate_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each dataset, the shift at which the live model expects as many frauds as were observed."""
+    """For each dataset, the shift at which the live model expects the frauds that were observed."""
     return recalibration.recalibrate_intercept(live_scores(spark, data_dir))

@@ -15,7 +15,8 @@ from cardsieve.operators.features import (
 )
 from cardsieve.plans.inputs import SQL_N_FRAUD, sql_featured, transactions
 
-SQL_TIME_FEATURES = """hour(tx_datetime)::INT AS tx_hour, (isodow(tx_datetime) - 1)::INT AS tx_weekday,
+SQL_TIME_FEATURES = """
+       hour(tx_datetime)::INT AS tx_hour, (isodow(tx_datetime) - 1)::INT AS tx_weekday,
        (tx_weekday >= 5)::INT AS tx_is_weekend, (tx_hour <= 6)::INT AS tx_is_night"""
 
 

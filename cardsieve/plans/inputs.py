@@ -25,7 +25,9 @@ def models_path(data_dir: str) -> str:
     return table_path(data_dir, "saved_models")
 
 
-def saved_model(spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL_NAME) -> LogisticModel:
+def saved_model(
+    spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL_NAME
+) -> LogisticModel:
     """One saved model, by default the live one."""
     return load_model(spark, models_path(data_dir), name)
 
@@ -46,7 +48,7 @@ def all_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_featured(table: str = "card_transactions") -> str:
-    """A subquery: ``table`` with its month key, the time flags and whether a row is ``complete``."""
+    """A subquery: ``table`` with month key, time flags and whether a row is ``complete``."""
     return f"""(
     SELECT *, strftime(tx_datetime, '%m-%Y') AS month_key,
            (isodow(tx_datetime) >= 6)::INT AS weekend, (hour(tx_datetime) <= 6)::INT AS night,
@@ -55,7 +57,7 @@ def sql_featured(table: str = "card_transactions") -> str:
 
 
 def sql_scored(table: str = "card_transactions", models: str = "model_name = 'live'") -> str:
-    """A subquery: each row of ``table`` with each chosen model's ``z``, ``p`` and ``prediction``."""
+    """A subquery: ``table``'s rows with each chosen model's ``z``, ``p`` and ``prediction``."""
     return f"""(
     SELECT *,
            CASE WHEN complete THEN intercept + weight_amount * scale_amount * tx_amount

@@ -23,7 +23,8 @@ WITH monthly AS (
     FROM card_transactions WHERE tx_datetime IS NOT NULL GROUP BY month_start)
 SELECT now.*, before.fraud_pct AS previous_pct,
        sum(now.n_fraud) OVER (ORDER BY now.month_start)::BIGINT AS n_fraud_to_date
-FROM monthly now LEFT JOIN monthly before ON before.month_start = now.month_start - INTERVAL 1 MONTH"""
+FROM monthly now
+LEFT JOIN monthly before ON before.month_start = now.month_start - INTERVAL 1 MONTH"""
 
 
 def fraud_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:

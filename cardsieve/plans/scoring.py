@@ -96,6 +96,19 @@ SELECT customer_id, count(*) AS n_scored, avg(p) AS fraud_probability
 FROM {SQL_LIVE_SCORES} WHERE customer_id IS NOT NULL GROUP BY ALL"""
 
 
+def overall_risk_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two chart series of customer risk over all datasets together."""
+    means = customer_fraud_probability(spark, data_dir)
+    return risk.risk_series(risk.with_probability_percent(means))
+
+
+OVERALL_RISK_SERIES_SQL = f"""
+SELECT customer_id, unnest(['Not Fraud', 'Fraud']) AS series_name,
+       row_number() OVER (ORDER BY customer_id) AS category_no,
+       unnest([100 * (1 - fraud_probability), 100 * fraud_probability]) AS pct
+FROM ({CUSTOMER_FRAUD_PROBABILITY_SQL})"""
+
+
 def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 customers with the highest mean fraud probability, beside their known fraud."""
     return risk.top_risk_customers(live_scores(spark, data_dir))
@@ -121,13 +134,14 @@ WITH worst AS (
            count(*) OVER (PARTITION BY tx_date, customer_id) AS n_scored
     FROM {SQL_LIVE_SCORES} WHERE customer_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY tx_date, customer_id ORDER BY z DESC, row_id) = 1)
-SELECT tx_date, row_number() OVER (PARTITION BY tx_date ORDER BY z DESC, customer_id)::INT AS queue_no,
+SELECT tx_date,
+       row_number() OVER (PARTITION BY tx_date ORDER BY z DESC, customer_id)::INT AS queue_no,
        customer_id, row_id, p AS fraud_probability, n_scored
 FROM worst QUALIFY queue_no <= 10"""
 
 
 def customer_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's mean fraud probability by month, against the month before and their history."""
+    """Each customer's mean fraud probability by month, against the last month and their history."""
     return risk.customer_risk_trend(live_scores(spark, data_dir))
 
 
@@ -137,7 +151,8 @@ WITH monthly AS (
            count(*) AS n_scored, avg(100 * p) AS fraud
     FROM {SQL_LIVE_SCORES} WHERE customer_id IS NOT NULL GROUP BY ALL)
 SELECT now.*,
-       max(past.fraud) FILTER (past.month_start = now.month_start - INTERVAL 1 MONTH) AS previous_fraud,
+       max(past.fraud) FILTER (past.month_start = now.month_start - INTERVAL 1 MONTH)
+           AS previous_fraud,
        sum(past.fraud * past.n_scored) / sum(past.n_scored) AS fraud_to_date
 FROM monthly now JOIN monthly past
   ON past.customer_id = now.customer_id AND past.month_start <= now.month_start
@@ -145,7 +160,7 @@ GROUP BY ALL"""
 
 
 def refresh_customer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk table after all datasets have arrived, each transaction counting in its last version."""
+    """The risk table once all datasets have arrived, each transaction in its last version."""
     return risk_report.refresh_customer_risk(
         transactions(spark, data_dir), saved_model(spark, data_dir), scratch_folder(spark, "risk")
     )

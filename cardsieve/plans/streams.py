@@ -42,7 +42,8 @@ def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_INGEST_UPLOADS_SQL = f"""{SQL_UPLOADS}
-SELECT line_id, upload_id, {", ".join(TRANSACTION_COLUMNS)}, tx_month FROM typed WHERE status = 'ok'"""
+SELECT line_id, upload_id, {", ".join(TRANSACTION_COLUMNS)}, tx_month
+FROM typed WHERE status = 'ok'"""
 
 
 def stream_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +112,8 @@ WITH gaps AS (
               + INTERVAL 600 SECONDS AS starts_anew
     FROM {_SQL_MESSAGES} WHERE complete AND customer_id IS NOT NULL),
 runs AS (
-    SELECT *, count(*) FILTER (starts_anew) OVER (PARTITION BY customer_id ORDER BY tx_datetime) AS run
-    FROM gaps)
+    SELECT *, count(*) FILTER (starts_anew) OVER history AS run
+    FROM gaps WINDOW history AS (PARTITION BY customer_id ORDER BY tx_datetime))
 SELECT customer_id, min(tx_datetime) AS first_time, max(tx_datetime) AS last_time,
        count(*) AS n_messages, sum(tx_amount) AS total_amount, max(p) AS max_probability
 FROM runs GROUP BY customer_id, run HAVING n_messages >= 3"""
@@ -145,7 +146,8 @@ def stream_label_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_LABEL_MATCH_SQL = f"""
-SELECT message_id, report_id, transaction_id, prediction, tx_fraud, prediction = tx_fraud AS is_correct,
+SELECT message_id, report_id, transaction_id, prediction, tx_fraud,
+       prediction = tx_fraud AS is_correct,
        (epoch_us(reported_at) - epoch_us(received_at)) // 1000000 AS delay_seconds
 FROM {_SQL_MESSAGES} JOIN (SELECT DISTINCT * FROM label_reports) USING (transaction_id)
 WHERE complete AND tx_fraud IN (0, 1)

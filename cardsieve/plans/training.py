@@ -33,7 +33,7 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_weighted_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As :func:`train_model` with both classes weighing the same, so rare fraud is not drowned out."""
+    """As :func:`train_model` with both classes weighing the same, so that rare fraud counts."""
     terms = _train_on_all(spark, data_dir, balanced=True)
     return terms.select("term", "scale", "weight", "n_fraud", "n_normal")
 
@@ -49,7 +49,7 @@ def train_per_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_score_holdout(
     spark: SparkSession, data_dir: str, score_from: str = HOLDOUT_FROM
 ) -> DataFrame:
-    """Train on the past, save and reload the model, and score the transactions it has never seen."""
+    """Train on the past, save and reload the model, and score transactions it has never seen."""
     scored = predictions.train_and_score_holdout(
         transactions(spark, data_dir), score_from, scratch_folder(spark, "holdout")
     )

@@ -34,10 +34,11 @@ def delete_dataset(spark: SparkSession, data_dir: str, dataset_id: int = 3) -> D
         "rows_before": rows,
         "rows_after": store.rows.read(),
     }
-    tagged = [table.select("dataset_id", F.lit(name).alias("tally")) for name, table in counted.items()]
-    counts = reduce(DataFrame.union, tagged).groupBy("dataset_id").agg(
-        *(F.count_if(F.col("tally") == name).alias(name) for name in counted)
-    )
+    tagged = [
+        table.select("dataset_id", F.lit(name).alias("tally")) for name, table in counted.items()
+    ]
+    tallies = [F.count_if(F.col("tally") == name).alias(name) for name in counted]
+    counts = reduce(DataFrame.union, tagged).groupBy("dataset_id").agg(*tallies)
     outcome = (
         F.when(F.col("records_after") > 0, "kept")
         .when(F.col("records_before") > 0, "deleted")
@@ -69,9 +70,12 @@ QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY dataset_id DESC,
 
 def merge_late_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's label before and after a written copy is updated with the later verdicts."""
-    table = merge.copy_for_labelling(transactions(spark, data_dir), scratch_folder(spark, "labelled"))
+    destination = scratch_folder(spark, "labelled")
+    table = merge.copy_for_labelling(transactions(spark, data_dir), destination)
     updated = merge.merge_late_labels(table, read_table(spark, data_dir, "label_reports"))
-    return updated.select("row_id", "transaction_id", "old_label", "tx_fraud", "report_id", "changed")
+    return updated.select(
+        "row_id", "transaction_id", "old_label", "tx_fraud", "report_id", "changed"
+    )
 
 
 MERGE_LATE_LABELS_SQL = """

@@ -101,6 +101,7 @@ SELECT upload_id, count(line_id) AS n_rows, (len(f.names) - f.has_index::INT)::I
        count(*) FILTER (len(fields) < len(f.names)
            OR list_contains(fields[f.has_index::INT + 1 : len(f.names)], '')) > 0 AS has_null,
        {SQL_LABEL_VALUES} AS label_values, {SQL_N_FRAUD} AS n_fraud, {SQL_N_NORMAL} AS n_normal,
-       100 * n_fraud / nullif(n_rows, 0) AS fraud_pct, 100 * n_normal / nullif(n_rows, 0) AS normal_pct
+       100 * n_fraud / nullif(n_rows, 0) AS fraud_pct,
+       100 * n_normal / nullif(n_rows, 0) AS normal_pct
 FROM forms f LEFT JOIN typed USING (upload_id)
 WHERE f.header_line IS NOT NULL GROUP BY upload_id, f.names, f.has_index"""

@@ -28,7 +28,7 @@ def read_transactions(
 
 
 def list_columns(rows: DataFrame) -> DataFrame:
-    """The columns in order, as rows of ``column_no`` (from 0), ``column_name`` and ``data_type``."""
+    """The columns in order: ``column_no`` (from 0), ``column_name`` and ``data_type``."""
     columns = [
         {"column_no": column_no, "column_name": name, "data_type": data_type}
         for column_no, (name, data_type) in enumerate(rows.dtypes)

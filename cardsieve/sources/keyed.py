@@ -27,7 +27,7 @@ def with_bucket(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def laid_out(rows: DataFrame, partition: str, key: str, sort_by: str | None = None) -> DataFrame:
-    """Arrange rows of a unique ``key`` into a few sorted files per partition; more if it is large."""
+    """Arrange rows with a unique ``key`` into a few sorted files per partition, or more if big."""
     share = F.pmod(F.hash(key), F.lit(_WRITERS_PER_PARTITION))
     shared = rows.withColumn("_share", share).hint("rebalance", partition, "_share").drop("_share")
     return shared.sortWithinPartitions(partition, sort_by or key)
@@ -40,15 +40,16 @@ def merge_totals(
     totals: Mapping[str, Callable[[str], Column]],
     **notes: Any,
 ) -> None:
-    """Upsert ``changes`` into a table of one row per ``key``, rewriting only the partitions touched.
+    """Upsert ``changes`` into a table of one row per ``key``, rewriting only touched partitions.
 
     ``totals`` names each column's aggregate, one such as sum, min or max that can be applied to its
     own results. The key must determine the table's partition column.
     """
     partition = table.partition_by[0]
+    aggregates = [aggregate(name).alias(name) for name, aggregate in totals.items()]
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(partition, key).agg(*(f(name).alias(name) for name, f in totals.items()))
+        return rows.groupBy(partition, key).agg(*aggregates)
 
     if not table.exists:
         table.replace(laid_out(combine(changes), partition, key), **notes)

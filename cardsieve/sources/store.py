@@ -62,7 +62,7 @@ class DatasetStore:
         return record.dataset_id if record else None
 
     def add(self, records: DataFrame, rows: DataFrame) -> None:
-        """Store ``rows``, which have ``tx_month``, then their ``records``, each with its ``location``."""
+        """Store ``rows``, which have ``tx_month``, then their ``records`` with a ``location``."""
         added = {record.dataset_id for record in records.select("dataset_id").collect()}
         if added & self.dataset_ids:
             raise ValueError(f"datasets {sorted(added & self.dataset_ids)} are stored already")
@@ -93,7 +93,7 @@ class DatasetStore:
         return had_record
 
     def register(self, dataset_id: int, table_name: str) -> DataFrame:
-        """Enter a dataset in the Spark catalog as an external table, its description as the comment."""
+        """Enter a dataset in the Spark catalog as an external table, with its description."""
         schema = self.dataset(dataset_id).drop("dataset_id").schema
         record = self.records.read().where(F.col("dataset_id") == dataset_id).first()
         if record.location is None:

@@ -21,7 +21,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with the columns it has. A declared schema would pass a missing one off as null."""
+    """Read a table as it is. A declared schema would pass a missing column off as nulls."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

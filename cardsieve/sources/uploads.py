@@ -24,9 +24,9 @@ _ROW_IN_TASK_MASK = (1 << 33) - 1
 class Uploads:
     """Submitted forms and the raw lines of their files.
 
-    ``forms`` has ``upload_id``, ``file_name``, ``description``, ``actual_file`` and ``header_line``,
-    which is null if no file came. ``lines`` has ``upload_id``, ``line_text`` and ``line_id``, which
-    ascends in file order. ``lines`` may be a stream.
+    ``forms`` has ``upload_id``, ``file_name``, ``description``, ``actual_file`` and
+    ``header_line``, which is null if no file came. ``lines`` has ``upload_id``, ``line_text`` and
+    ``line_id``, which ascends in file order. ``lines`` may be a stream.
     """
 
     forms: DataFrame
@@ -86,15 +86,16 @@ def _read_records(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
         text = F.concat_ws(",", *(quote(F.col(name)) for name in rows.columns))
     else:
         rows, text = spark.read.text(path), F.col("value")
-    # A line takes at least a byte, so counting lines from a split's first byte never reaches the next.
-    place = F.input_file_block_start() + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
-    return rows.select(text.alias("line_text"), F.input_file_name().alias("file"), place.alias("place"))
+    # A line takes at least a byte, so counting on from a split's first byte never reaches the next.
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
+    place = F.input_file_block_start() + row_in_task
+    return rows.select(text, F.input_file_name(), place).toDF("line_text", "file", "place")
 
 
 def _number_lines(spark: SparkSession, records: dict[int, DataFrame]) -> DataFrame:
     if not records:
         return empty_table(spark, StructType.fromDDL(TABLE_SCHEMAS["upload_lines"]))
-    parts = [(upload, file) for upload, rows in records.items() for file in sorted(rows.inputFiles())]
+    parts = sorted((upload, file) for upload, rows in records.items() for file in rows.inputFiles())
     first_ids = small_table(
         spark,
         [

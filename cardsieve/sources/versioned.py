@@ -3,7 +3,7 @@
 Overwriting a Parquet folder in place loses the old rows if the job stops halfway. So Spark always
 writes to a new folder, and a small JSON file, published last, lists the folders that are current::
 
-    table/write=3f9c.../tx_month=01-2025/part-00000.parquet
+    table/write=w3f9c.../tx_month=01-2025/part-00000.parquet
     table/_versions/000000000007.json
 
 The file also holds the job's *notes*, such as the batches applied so far. They change together with
@@ -26,6 +26,8 @@ from cardsieve.functions.expressions import column_named
 from cardsieve.sources import files
 from cardsieve.sources.tables import empty_table
 
+WRITE_PREFIX = "write="
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -103,7 +105,7 @@ class VersionedTable:
         return self._load(self._state["folders"] if partitions is None else self._in(partitions))
 
     def read_like(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> DataFrame:
-        """As :meth:`read`, but a table not yet written reads as empty with the schema of ``rows``."""
+        """As :meth:`read`, but a table not yet written is empty, with the schema of ``rows``."""
         return self.read(partitions) if self.exists else empty_table(self.spark, rows.schema)
 
     def read_last_write(self) -> DataFrame:
@@ -140,7 +142,7 @@ class VersionedTable:
 
         A job removes only folders that it wrote itself; these are for the owner's retention policy.
         """
-        writes = [n for n in files.list_names(self.spark, self.path) if n.startswith("write=")]
+        writes = [n for n in files.list_names(self.spark, self.path) if n.startswith(WRITE_PREFIX)]
         stored = {folder for write in writes for folder in self._folders_of(write)}
         return [self._full(folder) for folder in sorted(stored - set(self._state["folders"]))]
 
@@ -170,7 +172,7 @@ class VersionedTable:
         return rows.select(*map(column_named, schema.names))
 
     def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write=w{uuid.uuid4().hex}"
+        write = f"{WRITE_PREFIX}w{uuid.uuid4().hex}"
         writer = rows.write.format(self._state["format"]).options(**self._state["options"])
         writer.partitionBy(self.partition_by).save(self._full(write))
         folders = self._folders_of(write)

@@ -19,7 +19,7 @@ _settings_lock = Lock()
 
 
 def stream_writer(stream: DataFrame, destination: str, every: str | None) -> DataStreamWriter:
-    """A checkpointed writer that runs a batch ``every`` so often, or else until it has caught up."""
+    """A checkpointed writer that runs a batch ``every`` so often, or else until it catches up."""
     writer = stream.writeStream.option("checkpointLocation", f"{destination}/checkpoint")
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
@@ -60,15 +60,15 @@ def awaits(table: VersionedTable, batch_id: int) -> bool:
     """Whether ``table`` has yet to take the batch, going by its note ``batch_id``."""
     last = table.notes.get("batch_id", -1)
     if batch_id < last:
-        raise RuntimeError(f"{table.path} is ahead of the stream; its checkpoint must have been lost")
+        raise RuntimeError(f"{table.path} is ahead of the stream; was its checkpoint lost?")
     return batch_id > last
 
 
 class Ledger:
     """A table of every distinct row that a stream has delivered. Rows equal in ``key`` are copies.
 
-    It is bucketed and sorted by the integer ``cluster_by``, by default the key, so a batch reads only
-    the buckets and row groups that its own values fall into.
+    It is bucketed and sorted by the integer ``cluster_by``, by default the key, so a batch reads
+    only the buckets and row groups that its own values fall into.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, cluster_by: str | None = None):
@@ -76,23 +76,29 @@ class Ledger:
         self._key = key
         self._cluster_by = cluster_by or key
 
+    def read(self) -> DataFrame:
+        """All rows admitted so far."""
+        return self.table.read().drop(BUCKET, "batch_id")
+
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Add the batch's rows that were never delivered before, and return them.
 
         A batch that is run again after a stop adds nothing and returns the same rows.
         """
         if awaits(self.table, batch_id):
-            fresh = batch.distinct().join(self.near(batch).select(self._key), self._key, "left_anti")
-            bucketed = with_bucket(fresh, self._cluster_by)
-            arranged = laid_out(bucketed, BUCKET, self._key, self._cluster_by)
+            fresh = batch.distinct()
+            if self.table.exists:
+                fresh = fresh.join(self.near(batch, batch_id), self._key, "left_anti")
+            marked = with_bucket(fresh, self._cluster_by).withColumn("batch_id", F.lit(batch_id))
+            arranged = laid_out(marked, BUCKET, self._key, self._cluster_by)
             self.table.append(arranged, batch_id=batch_id)
-        return self.table.read_last_write().drop(BUCKET)
+        admitted = self.table.read_last_write().where(F.col("batch_id") == batch_id)
+        return admitted.drop(BUCKET, "batch_id")
 
-    def near(self, rows: DataFrame) -> DataFrame:
-        """The part of the ledger that can share a ``cluster_by`` value with ``rows``."""
-        if not self.table.exists:
-            return rows.limit(0)
+    def near(self, rows: DataFrame, before_batch: int) -> DataFrame:
+        """The rows of earlier batches that can share a ``cluster_by`` value with ``rows``."""
         value = F.col(self._cluster_by)
-        extent = with_bucket(rows, self._cluster_by).agg(F.collect_set(BUCKET), F.min(value), F.max(value))
-        buckets, lowest, highest = extent.first()
-        return self.table.read(buckets).where(value.between(lowest, highest)).drop(BUCKET)
+        extent = [F.collect_set(BUCKET), F.min(value), F.max(value)]
+        buckets, lowest, highest = with_bucket(rows, self._cluster_by).agg(*extent).first()
+        is_near = value.between(lowest, highest) & (F.col("batch_id") < before_batch)
+        return self.table.read(buckets).where(is_near).drop(BUCKET, "batch_id")

@@ -33,7 +33,7 @@ def start_scoring(
 
 def read_predictions(spark: SparkSession, destination: str) -> DataFrame:
     """The predictions that :func:`start_scoring` has written."""
-    return VersionedTable(spark, f"{destination}/predictions").read().drop(BUCKET)
+    return Ledger(spark, f"{destination}/predictions", "message_id").read()
 
 
 def start_customer_risk(
@@ -60,7 +60,7 @@ def start_customer_risk(
 
 
 def read_customer_risk(spark: SparkSession, destination: str) -> DataFrame:
-    """Each customer's mean probabilities in percent, and the time and score of their last message."""
+    """Each customer's mean probabilities in percent, and their last message's time and score."""
     fraud = F.col("total_probability") * 100 / F.col("n_scored")
     risk = VersionedTable(spark, f"{destination}/risk").read()
     return risk.select(
@@ -101,7 +101,8 @@ def start_hourly_alerts(
             late.append(fresh.where(is_late()), batch_id=batch_id)
         if awaits(hours, batch_id):
             changes = score(fresh, model).withColumns(figures | place)
-            merge_totals(hours, changes, "hour_start", dict.fromkeys(figures, F.sum), batch_id=batch_id)
+            totals = dict.fromkeys(figures, F.sum)
+            merge_totals(hours, changes, "hour_start", totals, batch_id=batch_id)
 
     return start_batches(rows_having(feed, "tx_datetime"), destination, every, apply_batch)
 

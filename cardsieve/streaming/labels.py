@@ -69,17 +69,19 @@ def start_label_match(
     predictions = score_complete(rows_having(feed, "transaction_id"), model).select(
         "message_id", "transaction_id", "received_at", "prediction"
     )
-    verdicts = reports.where(has_class()).select("report_id", "transaction_id", "reported_at", LABEL)
+    verdicts = reports.where(has_class()).select("transaction_id", *VERDICT_ORDER, LABEL)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived_messages = rows_having(batch, "message_id").select(predictions.columns)
         arrived_reports = rows_having(batch, "report_id").select(verdicts.columns)
-        new_messages = message_ledger.admit(arrived_messages.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        new_messages = message_ledger.admit(arrived_messages, batch_id)
         new_reports = report_ledger.admit(arrived_reports, batch_id)
         if awaits(matches, batch_id):
-            old_messages = message_ledger.near(new_reports).where(F.col("batch_id") < batch_id)
-            pairs = match_verdicts(new_messages, report_ledger.near(new_messages))
-            matches.append(pairs.union(match_verdicts(old_messages, new_reports)), batch_id=batch_id)
+            old_messages = message_ledger.near(new_reports, before_batch=batch_id)
+            all_reports = report_ledger.near(new_messages, before_batch=batch_id + 1)
+            pairs = match_verdicts(new_messages, all_reports)
+            pairs = pairs.union(match_verdicts(old_messages, new_reports))
+            matches.append(pairs, batch_id=batch_id)
 
     both = predictions.unionByName(verdicts, allowMissingColumns=True)
     return start_batches(both, destination, every, apply_batch)

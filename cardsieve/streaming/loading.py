@@ -51,7 +51,8 @@ def start_class_distribution(
 
     def publish(totals: DataFrame, batch_id: int) -> None:
         shares = chart_slices(totals, by=["month"]).withColumn("tx_month", month_key("month"))
-        summary.replace(shares.select("tx_month", LABEL, "label_name", "n_rows", "pct"), batch_id=batch_id)
+        shown = shares.select("tx_month", LABEL, "label_name", "n_rows", "pct")
+        summary.replace(shown, batch_id=batch_id)
 
     return start_totals(counts, destination, every, publish)
 
@@ -66,7 +67,7 @@ def start_online_model(
 ) -> StreamingQuery:
     """Keep the model saved at ``destination/model`` fitted to all labelled rows so far.
 
-    The state is the class counts of each distinct feature combination, which take in every row once.
+    The state is the class counts of each distinct feature combination; a row enters them once.
     After a batch the model is refitted to them, starting from its last weights. Unlike gradient
     steps on the batch alone, that ends at the same optimum in whatever order the rows come.
     """

@@ -40,7 +40,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"{name} differs: got {got}, expected {wanted}")
     for name in doubles:
         assert pc.is_null(actual[name]).equals(pc.is_null(expected[name])), f"nulls of {name}"
-        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-10, err_msg=name)
+        np.testing.assert_allclose(
+            actual[name], expected[name], rtol=1e-9, atol=1e-10, err_msg=name
+        )
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from cardsieve.session import build_session
+from cardsieve.sources import files
 from cardsieve.sources.csv_files import read_transactions
 from cardsieve.sources.tables import read_table, table_path
 from tests.made_up import odd_tables, write_tables
+from tests.stopping import publish_or_stop
 
 # Made up: a row index, customer 0, the edges of months and of the night, a null label and customer.
 SMALL_CSV = """\
@@ -42,6 +45,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_jobs():
+    with mock.patch.object(files, "publish_text", publish_or_stop):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

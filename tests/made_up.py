@@ -1,4 +1,4 @@
-"""Small input tables full of odd rows. Everything here, the broken CSV too, is made up for the tests."""
+"""Small input tables full of odd rows. All of it, the broken CSV too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ ODD_MEMOS = [
     "\ttab",
     "null",
     "é",
-    "é",
+    "e\N{COMBINING ACUTE ACCENT}",
     "🧾 店",
     "long, " * 3000,
 ]
@@ -190,8 +190,8 @@ def _feed(rng: random.Random, n_messages: int) -> list[tuple]:
 
 
 def _reports(rng: random.Random, feed: list[tuple], n_reports: int) -> list[tuple]:
-    tick = timedelta(microseconds=1)
-    delays = [-tick, 0 * tick, timedelta(days=3) - tick, timedelta(days=30), timedelta(days=30) + tick]
+    tick, day = timedelta(microseconds=1), timedelta(days=1)
+    delays = [-tick, 0 * tick, 3 * day - tick, 30 * day, 30 * day + tick]
     reports = []
     for report_id in range(n_reports):
         _, received_at, transaction_id, *_ = rng.choice(feed)
@@ -203,6 +203,7 @@ def _reports(rng: random.Random, feed: list[tuple], n_reports: int) -> list[tupl
 
 def _uploads() -> tuple[list[tuple], list[tuple]]:
     full = ",TRANSACTION_ID,TX_DATETIME,CUSTOMER_ID,TERMINAL_ID,TX_AMOUNT,TX_FRAUD,MEMO"
+    wide = 'memo,"tx_amount",Tx_DateTime,"Fee, Rate",flag,customer_id,spare,,big'
     short = "TX_DATETIME,TX_AMOUNT"
     short_lines = ["2025-01-04 03:00:00,900", "2025-01-06 12:00:00,"]
     uploads = {
@@ -228,7 +229,7 @@ def _uploads() -> tuple[list[tuple], list[tuple]]:
             "   ",
             full,
         ],
-        (2, "店" * 50, None, 'memo,"tx_amount",Tx_DateTime,"Fee, Rate",flag,customer_id,spare,,big'): [
+        (2, "店" * 50, None, wide): [
             "x,10,2025-01-05 01:00:00,1,true,7,,2025-01-01 00:00:00,2147483647",
             "5,20,2025-02-05 09:00:00,1.5,FALSE,8,,3,2147483648",
         ],

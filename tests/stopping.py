@@ -4,37 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import count
-from unittest import mock
+from pathlib import Path
 
 from pyspark.errors import StreamingQueryException
 
-from cardsieve.sources import files
+from cardsieve.sources.files import publish_text
+
+_changes_left: dict[str, int] = {}
 
 
 class Stopped(Exception):
     """Stands for the end of the process."""
 
 
-@contextmanager
-def stopping_after(n_changes: int) -> Iterator[None]:
-    """Let ``n_changes`` table changes through, and stop the job at the next."""
-    publish, calls = files.publish_text, count()
+def publish_or_stop(spark, path: str, text: str) -> None:
+    """Takes the place of ``publish_text`` while the tests run."""
+    for folder in list(_changes_left):
+        if path.startswith(f"{folder}/"):
+            if _changes_left[folder] == 0:
+                raise Stopped
+            _changes_left[folder] -= 1
+    publish_text(spark, path, text)
 
-    def publish_or_stop(*args):
-        if next(calls) >= n_changes:
-            raise Stopped
-        publish(*args)
 
-    with mock.patch.object(files, "publish_text", publish_or_stop):
+@contextmanager
+def stopping_after(n_changes: int, folder: str | Path) -> Iterator[None]:
+    """Let ``n_changes`` changes to tables under ``folder`` through, and stop at the next."""
+    _changes_left[str(folder)] = n_changes
+    try:
         yield
+    finally:
+        del _changes_left[str(folder)]
 
 
-def run_with_stops(job: Callable[[], object]) -> tuple[object, int]:
-    """Restart ``job`` until it ends, allowing one change per run. Returns its result and the stops."""
+def run_with_stops(job: Callable[[], object], folder: str | Path) -> tuple[object, int]:
+    """Restart ``job`` until it ends, with one change per run. Returns its result and the stops."""
     for n_stops in range(30):
         try:
-            with stopping_after(1):
+            with stopping_after(1, folder):
                 return job(), n_stops
         except Stopped:
             continue

@@ -18,7 +18,8 @@ def data_dir(request):
 def test_distinct_counts(spark, data_dir):
     exact = duckdb_result(
         data_dir,
-        f"""SELECT dataset_id, month, count(*), count(DISTINCT customer_id), count(DISTINCT terminal_id)
+        f"""SELECT dataset_id, month, count(*),
+                   count(DISTINCT customer_id), count(DISTINCT terminal_id)
             FROM (SELECT *, unnest([month_key, 'all']) AS month FROM {sql_featured()})
             WHERE month IS NOT NULL GROUP BY ALL ORDER BY ALL""",
     )
@@ -41,7 +42,8 @@ def test_distinct_counts_of_a_large_group_and_of_nobody(spark):
 
 
 def test_amount_quantiles(spark, data_dir):
-    found = {row[:3]: row[3:] for row in rows_of(estimates.approx_amount_quantiles(spark, data_dir))}
+    quantiles = estimates.approx_amount_quantiles(spark, data_dir)
+    found = {row[:3]: row[3:] for row in rows_of(quantiles)}
     rows = duckdb_result(data_dir, f"FROM {sql_featured()} WHERE complete").to_pandas()
     for (month, label), amounts in rows.groupby(["month_key", "tx_fraud"]).tx_amount:
         for percent in (25, 50, 75, 95, 99):

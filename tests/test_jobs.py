@@ -47,12 +47,13 @@ def test_export_needs_a_month(odd_transactions, tmp_path, month):
 
 def test_export_can_be_read_back_and_uploaded_again(spark, tmp_path):
     amounts = [*ODD_AMOUNTS, 0.1 + 0.2, 5e-324, 1.7e308]
+    memos = [*ODD_MEMOS, "\r", "\n", "a\0b", '\\"', "\N{BYTE ORDER MARK}"]
     rows = table_of(
         spark,
         "transaction_id bigint, tx_datetime timestamp_ntz, tx_amount double, memo string",
         [
             (number, datetime(2025, 3, 9, 2, 30), amounts[number % len(amounts)], memo)
-            for number, memo in enumerate([*ODD_MEMOS, "\r", "\n", "a\0b", '\\"', "﻿"])
+            for number, memo in enumerate(memos)
         ],
     )
     expected = rows.withColumn("memo", F.nullif("memo", F.lit(""))).toArrow()
@@ -69,12 +70,13 @@ def test_reuploads_merge_once_across_stops(spark, odd_transactions, odd_dir, tmp
     def job():
         return merge_reuploads(odd_transactions, str(tmp_path), datasets_per_step=4)
 
-    with pytest.raises(Stopped), stopping_after(3):
+    with pytest.raises(Stopped), stopping_after(3, tmp_path):
         job()
     job()
-    with stopping_after(0):
-        latest = job().select(*TRANSACTION_COLUMNS, "tx_month", "dataset_id", "row_id", "n_versions")
-    assert_matches_sql(latest, odd_dir, MERGE_REUPLOADS_SQL)
+    with stopping_after(0, tmp_path):
+        latest = job()
+    shown = latest.select(*TRANSACTION_COLUMNS, "tx_month", "dataset_id", "row_id", "n_versions")
+    assert_matches_sql(shown, odd_dir, MERGE_REUPLOADS_SQL)
     set_aside = VersionedTable(spark, str(tmp_path / "set_aside")).read()
     unidentified = odd_transactions.where("transaction_id IS NULL")
     assert rows_of(set_aside, "row_id") == rows_of(unidentified, "row_id")
@@ -101,7 +103,7 @@ def test_late_labels_may_come_in_any_order_and_again(spark, odd_transactions, od
     is_recent = F.col("reported_at") > F.lit("2025-03-20").cast("timestamp_ntz")
     merge_late_labels(table, reports.where(is_recent))
     merge_late_labels(table, reports.where(~is_recent))
-    with stopping_after(0):
+    with stopping_after(0, tmp_path):
         updated = merge_late_labels(table, reports)
     labels = ["row_id", "transaction_id", "old_label", "tx_fraud", "report_id", "changed"]
     assert_matches_sql(updated.select(labels), odd_dir, MERGE_LATE_LABELS_SQL)
@@ -109,11 +111,13 @@ def test_late_labels_may_come_in_any_order_and_again(spark, odd_transactions, od
     assert_same_table(updated.select(others.columns).toArrow(), others.toArrow())
 
 
-def test_risk_table_applies_no_dataset_twice(spark, odd_transactions, odd_dir, models_path, tmp_path):
+def test_risk_takes_no_dataset_twice(spark, odd_transactions, odd_dir, models_path, tmp_path):
     model = load_model(spark, models_path)
     refresh_customer_risk(odd_transactions.where("dataset_id = 5"), model, str(tmp_path))
     others = odd_transactions.where("dataset_id <> 5")
-    risk, n_stops = run_with_stops(lambda: refresh_customer_risk(others, model, str(tmp_path), 5))
+    risk, n_stops = run_with_stops(
+        lambda: refresh_customer_risk(others, model, str(tmp_path), datasets_per_step=5), tmp_path
+    )
     assert n_stops == 3
     assert_matches_sql(risk, odd_dir, REFRESH_CUSTOMER_RISK_SQL)
     with pytest.raises(ValueError, match="another model"):
@@ -134,10 +138,10 @@ def test_whole_flow_keeps_finished_stages(spark, small, small_csv, models_path,
         expected = customer_risk(score(as_stored, load_model(spark, models_path, model_name)))
         assert_same_table(report.drop("dataset_id").toArrow(), expected.toArrow())
 
-    with pytest.raises(Stopped), stopping_after(3):
+    with pytest.raises(Stopped), stopping_after(3, tmp_path):
         job()
     stored, predicted = folders("store/rows"), folders("predictions")
-    with stopping_after(1):
+    with stopping_after(1, tmp_path):
         assert_risk_of("live", job())
 
     assert_risk_of("live", job(n_uploads=2).where("dataset_id = 1"))

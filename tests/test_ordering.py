@@ -51,7 +51,7 @@ def test_running_totals_carry_across_slices(odd_transactions, n_slices):
 
 
 def test_one_value_holding_most_rows_is_still_split_evenly(spark):
-    rows = spark.range(200_000).withColumn("value", F.when(F.col("id") % 3 > 0, 0).otherwise(F.hash("id")))
+    rows = spark.range(200_000).selectExpr("id", "IF(id % 3 > 0, 0, hash(id)) AS value")
     sizes = SlicedOrder(rows, ["value", "id"]).with_slice().groupBy(SLICE).count()
     assert max(size for _, size in sizes.collect()) < 200_000 / 12
 

@@ -22,7 +22,8 @@ def test_cases_match_brute_force(spark, request, data):
     frauds = duckdb_result(
         data_dir,
         """SELECT customer_id, terminal_id || strftime(tx_datetime, ' %Y-%m') AS site
-           FROM card_transactions WHERE tx_fraud = 1 AND customer_id IS NOT NULL AND site IS NOT NULL""",
+           FROM card_transactions
+           WHERE tx_fraud = 1 AND customer_id IS NOT NULL AND site IS NOT NULL""",
     ).to_pylist()
     victims = defaultdict(set)
     for fraud in frauds:
@@ -55,8 +56,9 @@ def test_rows_are_judged_by_their_own_customers_habits(spark):
         for customer, (amount, hour) in habits.items()
         for _ in range(200)
     ]
-    odd_amount, odd_time = (1, datetime(2025, 1, 1, 13), 2000.0), (2, datetime(2025, 1, 1, 13), 2000.0)
-    unusable = [(None, datetime(2025, 1, 1), 1.0), (1, None, 1.0), (1, datetime(2025, 1, 1), math.nan)]
+    lunchtime = datetime(2025, 1, 1, 13)
+    odd_amount, odd_time = (1, lunchtime, 2000.0), (2, lunchtime, 2000.0)
+    unusable = [(None, lunchtime, 1.0), (1, None, 1.0), (1, lunchtime, math.nan)]
     numbered = [(no, *row) for no, row in enumerate([odd_amount, odd_time, *rows, *unusable])]
     schema = "row_id bigint, customer_id bigint, tx_datetime timestamp_ntz, tx_amount double"
     ranked = rows_of(anomaly_scores(table_of(spark, schema, numbered)), "anomaly_rank", "row_id")

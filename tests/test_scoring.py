@@ -59,7 +59,7 @@ def test_missing_models_fail_clearly(spark, models_path, tmp_path):
 
 def test_stopped_save_leaves_things_as_they_were(spark, tmp_path):
     def save_and_stop():
-        with pytest.raises(Stopped), stopping_after(0):
+        with pytest.raises(Stopped), stopping_after(0, tmp_path):
             save_models(spark, str(tmp_path), [replace(BY_AMOUNT, intercept=9.0)])
 
     save_and_stop()

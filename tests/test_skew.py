@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.operators.activity import customer_spend_windows
-from cardsieve.operators.skew import find_hot_keys, salted_join
+from cardsieve.operators.skew import doubly_salted_join, find_hot_keys, salted_join
 from cardsieve.plans.features import CUSTOMER_SPEND_WINDOWS_SQL
 from tests.comparing import assert_matches_sql, rows_of, table_of
 
@@ -38,6 +38,14 @@ def test_salted_join_equals_the_plain_join(facts, lookup, how):
     assert rows_of(salted) == rows_of(facts.join(lookup, ["key"], how))
 
 
+def test_either_side_or_both_may_be_hot(spark):
+    left = spark.range(9000).selectExpr("id AS a", "IF(id < 8990, id % 2, 2) AS key")
+    right = spark.range(9000).selectExpr("id AS b", "IF(id < 8990, id % 2 + 1, 0) AS key")
+    assert len(find_hot_keys(left, ["key"])) == len(find_hot_keys(right, ["key"])) == 2
+    pairs = doubly_salted_join(left, right, ["key"], spread_by=("a", "b")).groupBy("key").count()
+    assert rows_of(pairs) == [(0, 4495 * 10), (1, 4495 * 4495), (2, 10 * 4495)]
+
+
 def test_no_task_gets_a_hot_key_whole(facts, lookup, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.enabled", False)
@@ -61,10 +69,11 @@ def test_spend_windows_are_the_same_for_busy_customers(odd_transactions, odd_dir
 @pytest.mark.parametrize("busy_rows", [0, 1000])
 def test_huge_amount_leaves_no_trace_once_out_of_the_period(spark, busy_rows):
     noon, day = datetime(2025, 1, 1, 12, 30), timedelta(days=1)
+    noon, day, tick = datetime(2025, 1, 1, 12, 30), timedelta(days=1), timedelta(microseconds=1)
     rows = table_of(
         spark,
         "row_id bigint, customer_id bigint, tx_datetime timestamp_ntz, tx_amount double",
-        [(1, 7, noon, 1e200), (2, 7, noon + day - timedelta(microseconds=1), 1.0), (3, 7, noon + day, 2.0)],
+        [(1, 7, noon, 1e200), (2, 7, noon + day - tick, 1.0), (3, 7, noon + day, 2.0)],
     )
     windows = customer_spend_windows(rows, periods=[1], busy_rows=busy_rows)
     assert rows_of(windows) == [(1, 7, 1, 1e200), (2, 7, 2, 5e199), (3, 7, 2, 1.5)]

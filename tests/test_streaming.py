@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsieve.models.registry import load_model
 from cardsieve.plans import streams
+from cardsieve.plans.catalog import sql_of
 from cardsieve.schema import TRANSACTION_COLUMNS
 from cardsieve.sources.tables import stream_table
 from cardsieve.sources.uploads import read_upload_tables
@@ -43,36 +46,56 @@ def destination(tmp_path):
     return str(tmp_path / "out")
 
 
-def finish_despite_stops(start, *inputs):
-    _, n_stops = run_with_stops(lambda: start(*inputs).awaitTermination())
-    assert n_stops >= N_FILES - 1
-
-
-def test_scoring(spark, arriving, model, odd_dir, destination):
-    finish_despite_stops(feed.start_scoring, arriving("transaction_feed"), model, destination)
-    predictions = feed.read_predictions(spark, destination)
-    assert_matches_sql(predictions, odd_dir, streams.STREAM_SCORE_FEED_SQL)
-
-
-def test_customer_risk(spark, arriving, model, odd_dir, destination):
-    finish_despite_stops(feed.start_customer_risk, arriving("transaction_feed"), model, destination)
-    risk = feed.read_customer_risk(spark, destination)
-    assert_matches_sql(risk, odd_dir, streams.STREAM_CUSTOMER_RISK_SQL)
-
-
-def test_hourly_alerts_and_late_messages(spark, arriving, model, odd_dir, destination):
-    finish_despite_stops(feed.start_hourly_alerts, arriving("transaction_feed"), model, destination)
-    hours = feed.read_hourly_alerts(spark, destination)
-    assert_matches_sql(hours, odd_dir, streams.STREAM_HOURLY_ALERTS_SQL)
-    late = rows_of(feed.read_late_messages(spark, destination), "message_id")
-    assert len(late) == len(set(late)) == sum(hour.n_late for hour in hours.collect())
-
-
-def test_bursts(spark, arriving, model, odd_dir, destination):
-    messages = arriving("transaction_feed")
-    finish_despite_stops(feed.start_customer_bursts, messages, model, destination)
-    bursts = feed.read_customer_bursts(spark, destination)
-    assert_matches_sql(bursts, odd_dir, streams.STREAM_CUSTOMER_BURSTS_SQL)
+@pytest.fixture(scope="module")
+def finished(arriving, model, tmp_path_factory):
+    """Runs the jobs side by side, each stopped after every change, and gives a job's folder."""
+    messages, reports = arriving("transaction_feed"), arriving("label_reports")
+    inputs = {
+        labels.start_label_match: [messages, reports, model],
+        feed.start_customer_bursts: [messages, model],
+        feed.start_hourly_alerts: [messages, model],
+        feed.start_customer_risk: [messages, model],
+        feed.start_scoring: [messages, model],
+        labels.start_current_labels: [reports],
+        loading.start_class_distribution: [arriving("card_transactions")],
+    }
+
+    def run(start, folder):
+        job = partial(start, *inputs[start], folder)
+        _, n_stops = run_with_stops(lambda: job().awaitTermination(), folder)
+        assert n_stops >= N_FILES - 1
+        return folder
+
+    with ThreadPoolExecutor(len(inputs)) as pool:
+        runs = {job: pool.submit(run, job, str(tmp_path_factory.mktemp("out"))) for job in inputs}
+        yield lambda start: runs[start].result()
+
+
+@pytest.mark.parametrize(
+    ("start", "read", "query"),
+    [
+        (feed.start_scoring, feed.read_predictions, streams.stream_score_feed),
+        (feed.start_customer_risk, feed.read_customer_risk, streams.stream_customer_risk),
+        (feed.start_hourly_alerts, feed.read_hourly_alerts, streams.stream_hourly_alerts),
+        (feed.start_customer_bursts, feed.read_customer_bursts, streams.stream_customer_bursts),
+        (labels.start_current_labels, labels.read_current_labels, streams.stream_current_labels),
+        (labels.start_label_match, labels.read_label_matches, streams.stream_label_match),
+        (
+            loading.start_class_distribution,
+            loading.read_class_distribution,
+            streams.stream_class_distribution,
+        ),
+    ],
+)
+def test_result_is_that_of_one_batch(spark, finished, odd_dir, start, read, query):
+    assert_matches_sql(read(spark, finished(start)), odd_dir, sql_of(query))
+
+
+def test_late_messages_are_set_apart_once(spark, finished):
+    folder = finished(feed.start_hourly_alerts)
+    late = rows_of(feed.read_late_messages(spark, folder), "message_id")
+    hours = feed.read_hourly_alerts(spark, folder).collect()
+    assert len(late) == len(set(late)) == sum(hour.n_late for hour in hours)
 
 
 def test_late_message_joins_two_bursts_across_midnight(spark, model, destination, tmp_path):
@@ -80,41 +103,23 @@ def test_late_message_joins_two_bursts_across_midnight(spark, model, destination
 
     def deliver(*minutes):
         rows = [(m, midnight, m, midnight + timedelta(minutes=m), 7, 1, 1.0) for m in minutes]
-        write_table(tmp_path / "transaction_feed.parquet" / f"{minutes[0]}", "transaction_feed", rows)
+        file = tmp_path / "transaction_feed.parquet" / f"from_{minutes[0]}.parquet"
+        write_table(file, "transaction_feed", rows)
         messages = stream_table(spark, str(tmp_path), "transaction_feed")
         feed.start_customer_bursts(messages, model, destination).awaitTermination()
-        return [burst.n_messages for burst in feed.read_customer_bursts(spark, destination).collect()]
+        bursts = feed.read_customer_bursts(spark, destination)
+        return [burst.n_messages for burst in bursts.collect()]
 
     assert deliver(-13, -12, -11, 9, 10, 11) == [3, 3]
     assert deliver(-1) == [7]
     assert deliver(21, 32) == [8]
 
 
-def test_current_labels(spark, arriving, odd_dir, destination):
-    finish_despite_stops(labels.start_current_labels, arriving("label_reports"), destination)
-    verdicts = labels.read_current_labels(spark, destination)
-    assert_matches_sql(verdicts, odd_dir, streams.STREAM_CURRENT_LABELS_SQL)
-
-
-def test_label_match(spark, arriving, model, odd_dir, destination):
-    inputs = arriving("transaction_feed"), arriving("label_reports"), model, destination
-    finish_despite_stops(labels.start_label_match, *inputs)
-    matches = labels.read_label_matches(spark, destination)
-    assert_matches_sql(matches, odd_dir, streams.STREAM_LABEL_MATCH_SQL)
-
-
-def test_class_distribution(spark, arriving, odd_dir, destination):
-    rows = arriving("card_transactions")
-    finish_despite_stops(loading.start_class_distribution, rows, destination)
-    shares = loading.read_class_distribution(spark, destination)
-    assert_matches_sql(shares, odd_dir, streams.STREAM_CLASS_DISTRIBUTION_SQL)
-
-
 def test_online_model_ends_at_the_batch_optimum(spark, arriving, odd_dir, destination):
     def job():
         loading.start_online_model(arriving("card_transactions"), destination).awaitTermination()
 
-    with pytest.raises(StreamingQueryException), stopping_after(3):
+    with pytest.raises(StreamingQueryException), stopping_after(3, destination):
         job()
     job()
     rows, terms = usable_rows(odd_dir), loading.read_online_weights(spark, destination)
@@ -145,8 +150,9 @@ def test_ledger_reads_only_what_a_batch_can_collide_with(spark, destination):
 
     ledger = Ledger(spark, destination, "id")
     ledger.admit(batch(1, 2, 3, 50_000_000), 0)
-    assert rows_of(ledger.near(batch(2, 3))) == [(2,), (3,)]
+    assert rows_of(ledger.near(batch(2, 3), before_batch=1)) == [(2,), (3,)]
     for _ in range(2):
         assert rows_of(ledger.admit(batch(3, 4, 4), 1)) == [(4,)]
+        ledger.table.compact()
     with pytest.raises(RuntimeError, match="checkpoint"):
         ledger.admit(batch(5), 0)

@@ -83,7 +83,10 @@ def test_cross_validation_and_refit(spark, data_dir, tmp_path):
         log_odds = np.choose(rows.fold.to_numpy(), [fit.log_odds(rows) for fit in fits])
         losses[exponent] = log_loss(log_odds, rows).mean()
     best = min(losses, key=losses.get)
-    assert report == [(e, len(rows), pytest.approx(x, rel=1e-7), e == best) for e, x in losses.items()]
+    assert report == [
+        (exponent, len(rows), pytest.approx(loss, rel=1e-7), exponent == best)
+        for exponent, loss in losses.items()
+    ]
     refit = PlainFit(rows, 10.0**best)
     assert load_model(spark, str(tmp_path)).intercept == pytest.approx(refit.weights[0])
 
@@ -177,15 +180,17 @@ def test_shifted_intercept_expects_the_observed_frauds(spark, data_dir):
         found, n_fraud = report.pop(dataset_id), rows.tx_fraud.sum()
         assert found[1:4] == (len(rows), n_fraud, pytest.approx(rows.p.sum()))
         if 0 < n_fraud < len(rows):
-            below, above = (sigmoid(rows.z + found.intercept_shift + d).sum() for d in (-1e-7, 1e-7))
-            assert below < n_fraud < above
+            shifted = rows.z + found.intercept_shift
+            assert sigmoid(shifted - 1e-7).sum() < n_fraud < sigmoid(shifted + 1e-7).sum()
         else:
             assert found.intercept_shift is None
     assert not report
 
 
 def test_shift_is_found_where_probabilities_saturate(spark):
-    scores = [(1, 1e6, 0), (1, 1e6, 1), (2, -50.0, 0), (2, 70.0, 1), (3, -1e9, 1), (3, 3.0, 0), (3, 5.0, 0)]
-    report = recalibrate_intercept(table_of(spark, "dataset_id bigint, log_odds double, tx_fraud int", scores))
+    scores = [(1, 1e6, 0), (1, 1e6, 1), (2, -50.0, 0), (2, 70.0, 1)]
+    scores += [(3, -1e9, 1), (3, 3.0, 0), (3, 5.0, 0)]
+    scored = table_of(spark, "dataset_id bigint, log_odds double, tx_fraud int", scores)
+    report = recalibrate_intercept(scored)
     shifts = [shift for _, shift in rows_of(report, "dataset_id", "intercept_shift")]
     assert shifts == pytest.approx([-1e6, -10.0, -4.0], abs=1e-6, rel=0)

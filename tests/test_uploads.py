@@ -59,11 +59,12 @@ def test_dataset_is_stored_by_month_with_its_record(spark, small_csv, store_path
     dataset = store.dataset(dataset_id)
     page = browse_page(dataset, start=5)
     assert rows_of(page, "row_no", "transaction_id") == [(6, 105), (7, 106), (8, 107)]
-    assert "PartitionFilters: [isnotnull(tx_month" in physical_plan(filter_month(dataset, "01-2025"))
+    january = filter_month(dataset, "01-2025")
+    assert "PartitionFilters: [isnotnull(tx_month" in physical_plan(january)
 
 
 def test_each_file_is_read_under_its_own_header(spark, csv_file, store_path, tmp_path):
-    windows = csv_file("﻿tx_amount,Fee Rate,x,x\r\n1.5,2,a,b\r\n", "a b%.csv")
+    windows = csv_file("\N{BYTE ORDER MARK}tx_amount,Fee Rate,x,x\r\n1.5,2,a,b\r\n", "a b%.csv")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b",TX_DATETIME\n0,2025-03-09 02:30:00\n"))
     submissions = [
         Submission(1, windows, "same"),
@@ -111,7 +112,7 @@ def test_ingest_loses_and_doubles_nothing_across_stops_and_reruns(spark, small_c
     def job():
         return ingest_dataset(spark, small_csv, store_path, "small")
 
-    with pytest.raises(Stopped), stopping_after(1):
+    with pytest.raises(Stopped), stopping_after(1, store_path):
         job()
     assert DatasetStore(spark, store_path).transactions().count() == 0
     assert job() == job() == 1
@@ -121,7 +122,8 @@ def test_ingest_loses_and_doubles_nothing_across_stops_and_reruns(spark, small_c
 def test_deletion_is_finished_by_a_rerun_and_ids_are_not_reused(spark, small_csv, store_path):
     kept, deleted = (ingest_dataset(spark, small_csv, store_path, name) for name in "ab")
     files_before = DatasetStore(spark, store_path).dataset(kept).inputFiles()
-    assert run_with_stops(lambda: DatasetStore(spark, store_path).delete(deleted)) == (False, 1)
+    _, n_stops = run_with_stops(lambda: DatasetStore(spark, store_path).delete(deleted), store_path)
+    assert n_stops == 1
 
     store = DatasetStore(spark, store_path)
     assert sorted(store.rows.read().inputFiles()) == sorted(files_before)

@@ -46,9 +46,9 @@ def test_filters_prune_partitions(open_table, rows):
     assert "PartitionFilters: [isnotnull(part" in physical_plan(table.read().where("part = 'a'"))
 
 
-def test_stopped_write_changes_neither_rows_nor_notes(open_table, rows):
+def test_stopped_write_changes_neither_rows_nor_notes(open_table, rows, tmp_path):
     open_table().replace(rows(("a", 1)), step=1)
-    with pytest.raises(Stopped), stopping_after(0):
+    with pytest.raises(Stopped), stopping_after(0, tmp_path):
         open_table().replace(rows(("a", 2)), step=2)
     table = open_table()
     assert (rows_of(table.read()), table.notes) == ([("a", 1)], {"step": 1})
