@@ -69,7 +69,7 @@ def top_risk_customers(scored: DataFrame, count: int = 50, min_scored: int = 10)
         (),
         (F.avg("fraud_probability") * 100).alias("fraud"),
         F.count_if(F.col("prediction") == FRAUD).alias("n_flagged"),
-        F.count_if(is_fraud()).alias("n_fraud"),
+        F.count_if(is_fraud() & F.col("prediction").isNotNull()).alias("n_fraud"),
     )
     order = [F.round("fraud", _RANKING_PLACES).desc(), F.asc("customer_id")]
     top = customers.where(F.col("n_scored") >= min_scored).orderBy(*order).limit(count)
@@ -83,7 +83,8 @@ def daily_review_queue(scored: DataFrame, per_day: int = 10) -> DataFrame:
     Rows are ranked by log odds, which still tell rows apart where probabilities saturate.
     """
     require_columns(scored, "tx_datetime", "row_id", "log_odds")
-    worst = F.min(F.struct((-F.col("log_odds")).alias("safety"), "row_id", "fraud_probability"))
+    row = F.struct((-F.col("log_odds")).alias("safety"), "row_id", "fraud_probability")
+    worst = F.min(F.when(F.col("log_odds").isNotNull(), row))
     dated = scored.withColumn("tx_date", F.to_date("tx_datetime"))
     customers = _per_customer(dated, ["tx_date"], worst.alias("worst"))
     # Spark cuts each task's share of a day down to ``per_day`` rows before this window shuffles.
@@ -128,9 +129,12 @@ def _fraud_probability(scored: DataFrame) -> Column:
 
 
 def _per_customer(scored: DataFrame, by: Sequence[str], *figures: Column) -> DataFrame:
-    """``n_scored`` and ``figures`` over the scored rows of each known customer."""
+    """``n_scored`` and ``figures`` for each known customer who has a scored row.
+
+    The figures must skip unscored rows themselves, since a filter would compute each score twice.
+    """
     require_columns(scored, "customer_id", *by)
-    rows = scored.withColumn("fraud_probability", _fraud_probability(scored)).where(
-        F.col("customer_id").isNotNull() & F.col("fraud_probability").isNotNull()
-    )
-    return rows.groupBy(*by, "customer_id").agg(F.count("*").alias("n_scored"), *figures)
+    rows = rows_having(scored, "customer_id")
+    rows = rows.withColumn("fraud_probability", _fraud_probability(scored))
+    n_scored = F.count("fraud_probability").alias("n_scored")
+    return rows.groupBy(*by, "customer_id").agg(n_scored, *figures).where(F.col("n_scored") > 0)
