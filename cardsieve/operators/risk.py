@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.labels import FRAUD, FRAUD_NAME, NORMAL_NAME, class_probability, is_fraud
 from cardsieve.functions.times import month_number, month_start
 from cardsieve.operators.ordering import SlicedOrder
-from cardsieve.schema import has_column, require_columns
+from cardsieve.schema import has_column, require_columns, rows_having
 from cardsieve.sources.scratch import materialize
 
 # What models and reports add on the way to a prediction.
