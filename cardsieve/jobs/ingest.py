@@ -65,12 +65,12 @@ def ingest_dataset(
     if not files.exists(spark, source):
         raise UploadRefusedError(f"{source} is refused: no_file")
     store = DatasetStore(spark, destination)
-    submission = Submission(store.next_id, source, name, description)
+    submission = Submission(store.next_id, source, name, description, multiline)
     stamp = files.stamp(spark, source)
     same = store.find(actual_file=source, file_stamp=stamp, file_name=name, description=description)
     if same is not None:
         return same
-    upload = read_csv_uploads(spark, [submission], multiline)
+    upload = read_csv_uploads(spark, [submission])
     upload = replace(upload, forms=upload.forms.withColumn("file_stamp", F.lit(stamp)))
     status = ingest_uploads(upload, store)[submission.upload_id]
     if status != "ok":

@@ -43,16 +43,22 @@ def merge_reuploads(
 
 def _upsert_versions(table: VersionedTable, arrived: DataFrame, step: list[int]) -> None:
     versions = with_tx_month(arrived).withColumn("n_versions", F.lit(1).cast("long"))
-    months = set()
-    if table.exists:
-        sent = versions.select("transaction_id").distinct()
-        superseded = table.read().join(sent, "transaction_id", "left_semi")
-        months = table.partitions_of(versions.unionByName(superseded))
-        versions = table.read(months).unionByName(versions)
-    latest = latest_per_key(
-        versions, ["transaction_id"], VERSION_ORDER, n_versions=F.sum("n_versions")
-    )
-    table.replace_partitions(latest, months, datasets=applied_datasets(table) + step)
+    applied = applied_datasets(table) + step
+    if not table.exists:
+        table.replace(_latest(versions), datasets=applied)
+        return
+    # Written out so that Spark knows their size: if they are few, the stored rows are not shuffled.
+    with materialized(versions.select("transaction_id").distinct()) as sent:
+        contenders = versions.unionByName(table.read().join(sent, "transaction_id", "left_semi"))
+        months = table.partitions_of(contenders)
+        unchanged = table.read(months).join(sent, "transaction_id", "left_anti")
+        merged = unchanged.unionByName(_latest(contenders))
+        table.replace_partitions(merged, months, datasets=applied)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    n_versions = F.sum("n_versions")
+    return latest_per_key(versions, ["transaction_id"], VERSION_ORDER, n_versions=n_versions)
 
 
 def copy_for_labelling(transactions: DataFrame, destination: str) -> VersionedTable:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from cardsieve.operators.versions import VERSION_ORDER
 from cardsieve.schema import require_columns, rows_having
 from cardsieve.sources.keyed import BUCKET, merge_totals, with_bucket
 from cardsieve.sources.store import DatasetStore
-from cardsieve.sources.uploads import Uploads
+from cardsieve.sources.uploads import Submission, read_csv_uploads
 from cardsieve.sources.versioned import VersionedTable
 
 # Probabilities are summed as whole multiples of this, so taking a score back leaves no residue.
@@ -27,14 +27,17 @@ _PROBABILITY_UNIT = 1e-14
 
 
 def upload_to_risk_report(
-    uploads: Uploads, model_path: str, destination: str, model_name: str = DEFAULT_MODEL_NAME
+    spark: SparkSession,
+    submissions: Sequence[Submission],
+    model_path: str,
+    destination: str,
+    model_name: str = DEFAULT_MODEL_NAME,
 ) -> DataFrame:
-    """Store the uploads, score them and report each one's customer risk, which is returned.
+    """Store the submitted CSV files, score them, and write and return each one's customer risk.
 
     The stages are written to ``store``, ``predictions`` and ``risk`` under ``destination``. Each
     notes the datasets it has done and with which model, so a rerun does only what is missing.
     """
-    spark = uploads.lines.sparkSession
     model = load_model(spark, model_path, model_name)
     store = DatasetStore(spark, f"{destination}/store")
     predictions = VersionedTable(spark, f"{destination}/predictions", partition_by=["dataset_id"])
@@ -48,7 +51,7 @@ def upload_to_risk_report(
             notes = {"datasets": sorted(wanted), "model": _fingerprint(model)}
             table.replace_partitions(compute(wanted - kept), done - kept, **notes)
 
-    ingest_uploads(uploads, store)
+    ingest_uploads(read_csv_uploads(spark, submissions), store)
     catch_up(predictions, lambda ids: score(store.rows.read(ids), model).drop(*unwanted))
     catch_up(risk, lambda ids: customer_risk(predictions.read(ids), by=["dataset_id"]))
     return risk.read()

@@ -29,6 +29,7 @@ from cardsieve.sources.scratch import materialize, materialized
 from cardsieve.sources.tables import small_table
 
 REGRESSION = "logistic_regression"
+MIN_LEAF_ROWS = 10
 
 _REPORT_SCHEMA = (
     "algorithm_name string, n_train bigint, n_test bigint, n_fraud bigint, "
@@ -36,12 +37,13 @@ _REPORT_SCHEMA = (
 )
 
 
-def tree_classifiers() -> dict[str, Classifier]:
+def tree_classifiers(n_train: int) -> dict[str, Classifier]:
     """The default rivals. Fraud lies in the top few percent of amounts, so they need fine bins.
 
     The forest varies features, not rows: a bootstrap would drop all rows of an example at once.
     """
-    shared = {"maxBins": 256, "seed": 0}
+    smallest_leaf = MIN_LEAF_ROWS / max(n_train, 2 * MIN_LEAF_ROWS + 1)
+    shared = {"maxBins": 256, "minWeightFractionPerNode": smallest_leaf, "seed": 0}
     return {
         "decision_tree": DecisionTreeClassifier(maxDepth=4, **shared),
         "random_forest": RandomForestClassifier(numTrees=10, maxDepth=5, bootstrap=False, **shared),
@@ -60,7 +62,6 @@ def compare_algorithms(
     Returns one row per ``algorithm_name``; none without test rows or a class to train on.
     """
     spark = transactions.sparkSession
-    classifiers = tree_classifiers() if classifiers is None else classifiers
     is_test = is_from(test_from).alias("is_test")
     with materialized(count_examples(transactions, features, by=[is_test])) as examples:
         parts = examples.groupBy("is_test").agg(*class_totals())
@@ -68,6 +69,7 @@ def compare_algorithms(
         if len(sizes) < 2 or not (sizes[False].n_fraud and sizes[False].n_normal):
             return small_table(spark, [], _REPORT_SCHEMA)
         n_train, n_test = (sizes[part].n_fraud + sizes[part].n_normal for part in (False, True))
+        classifiers = tree_classifiers(n_train) if classifiers is None else classifiers
         training, test = examples.where(~F.col("is_test")), examples.where("is_test")
 
         def measure(name: str) -> dict:

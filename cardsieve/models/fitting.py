@@ -36,9 +36,9 @@ GROUPS_PER_WAVE = 256
 MAX_PASSES = 100
 
 # A search ends with a step that moves no row's log odds by more. The error left is its square.
-_LAST_STEP = 1e-3
+_LAST_STEP = 1e-5
 # Where a feature separates the classes there is no finite optimum, and only the gradient vanishes.
-_FLAT_GRADIENT = 1e-9
+_FLAT_GRADIENT = 1e-10
 _LOSS_NOISE = 1e-13
 
 

@@ -48,11 +48,11 @@ def train_classifier(
     classifier: Classifier,
     features: Sequence[str] = DEFAULT_FEATURES,
     label: str = LABEL,
-) -> SparkMlModel:
-    """Assemble and scale the features and fit any Spark ML classifier to the usable rows."""
+) -> SparkMlModel | None:
+    """Assemble and scale the features and fit any Spark ML classifier; None without usable rows."""
     usable = _spelled_as(usable_rows(transactions, features, label), [*features, label])
     if usable.isEmpty():
-        raise ValueError("no row has all the features and a label of 0 or 1")
+        return None
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
         StandardScaler(inputCol="features", outputCol="scaled_features"),

@@ -54,26 +54,22 @@ def linked_fraud_groups(transactions: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` that is linked to another a ``component``: one node of its component.
 
-    ``links`` has ``node`` and ``neighbour``, in either direction. Each step moves every node to the
-    *leader* of its neighbourhood, the member with the lowest hash, and goes on with the smaller
-    graph between leaders. Hashes put the ids in random order, so even a long chain shrinks by a
-    constant factor per step. Every step is written out, so a lost executor costs one step at most.
+    ``links`` has ``node`` and ``neighbour``, in either direction. Each step moves every node to a
+    *leader* nearby and goes on with the smaller graph between leaders. Leaders are chosen by hash,
+    which puts the ids in random order, so even a long chain shrinks to about a third per step.
+    Every step is written out, so a lost executor costs one step at most.
     """
-    both_ways = links.select("node", "neighbour").union(links.select("neighbour", "node"))
-    edges = _simplify(both_ways)
+    edges = _simplify(links.select("node", "neighbour").union(links.select("neighbour", "node")))
     steps = []
     while not edges.isEmpty():
         hubs = find_hot_keys(edges, ["node"])
-        leaders = materialize(_choose_leaders(edges))
-        steps.append((leaders, hubs))
-        edges = _simplify(_between_leaders(edges, leaders, hubs))
+        steps.append(materialize(_choose_leaders(edges, hubs)))
+        edges = _simplify(_between_leaders(edges, steps[-1], hubs))
 
-    components = edges.select("node", F.col("node").alias("component")).limit(0)
-    for leaders, hubs in reversed(steps):
+    components = (steps.pop() if steps else edges).toDF("node", "component")
+    for leaders in reversed(steps):
         of_leader = components.withColumnRenamed("node", "leader")
-        followed = salted_join(
-            leaders, of_leader, ["leader"], "left", spread_by="node", hot_keys=hubs
-        )
+        followed = salted_join(leaders, of_leader, ["leader"], "left", spread_by="node")
         components = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 
@@ -82,10 +78,14 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("node") != F.col("neighbour")).distinct())
 
 
-def _choose_leaders(edges: DataFrame) -> DataFrame:
+def _choose_leaders(edges: DataFrame, hubs: Sequence[int]) -> DataFrame:
+    """Each node picks the lowest hash of itself and its neighbours, and follows that one's pick."""
     outranked = F.xxhash64("neighbour") < F.xxhash64("node")
     candidate = F.when(outranked, F.col("neighbour")).otherwise(F.col("node"))
-    return edges.groupBy("node").agg(F.min_by(candidate, F.xxhash64(candidate)).alias("leader"))
+    picks = edges.groupBy("node").agg(F.min_by(candidate, F.xxhash64(candidate)).alias("pick"))
+    next_picks = picks.toDF("pick", "leader")
+    followed = salted_join(picks, next_picks, ["pick"], spread_by="node", hot_keys=hubs)
+    return followed.select("node", "leader")
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame, hubs: Sequence[int]) -> DataFrame:

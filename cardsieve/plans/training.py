@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from cardsieve.models.spark_ml import train_classifier
 from cardsieve.operators.activity import HISTORY_FEATURES, with_history_features
 from cardsieve.plans.inputs import transactions
 from cardsieve.sources.scratch import scratch_folder
+from cardsieve.sources.tables import small_table
 
 HOLDOUT_FROM = "2025-01-01"
 
@@ -23,11 +26,12 @@ HOLDOUT_FROM = "2025-01-01"
 def _train_on_all(spark: SparkSession, data_dir: str, balanced: bool) -> DataFrame:
     path = scratch_folder(spark, "model")
     fit = training.train_model(transactions(spark, data_dir), path=path, balanced=balanced)
-    return training.describe_fits(spark, [fit] if fit else [])
+    as_saved = [replace(fit, model=load_model(spark, path))] if fit else []
+    return training.describe_fits(spark, as_saved)
 
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the fraud model to all labelled transactions, save it, and list its terms."""
+    """Fit the fraud model to all labelled transactions, and list its terms as they were saved."""
     terms = _train_on_all(spark, data_dir, balanced=False)
     return terms.select("term", "scale", "weight", "n_rows")
 
@@ -90,6 +94,9 @@ def score_with_spark_ml_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model in Spark ML's own format, save and load it, and score every transaction."""
     rows = transactions(spark, data_dir)
     path = f"{scratch_folder(spark, 'spark-ml')}/model"
-    train_classifier(rows, LogisticRegression()).stages.save(path)
+    model = train_classifier(rows, LogisticRegression())
+    if model is None:
+        return small_table(spark, [], "row_id bigint, fraud_probability double, prediction int")
+    model.stages.save(path)
     scored = score(rows, load_model(spark, path))
     return scored.select("row_id", "fraud_probability", "prediction")

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsieve.functions.csv_text import quote
+from cardsieve.functions.csv_text import matches_whole, quote
 from cardsieve.schema import TABLE_SCHEMAS
 from cardsieve.session import run_concurrently
 from cardsieve.sources.tables import empty_table, read_table, small_table
@@ -35,12 +35,17 @@ class Uploads:
 
 @dataclass(frozen=True)
 class Submission:
-    """An upload form. ``actual_file`` is a CSV file, or a folder of parts that share one header."""
+    """An upload form. ``actual_file`` is a CSV file, or a folder of parts that share one header.
+
+    Set ``multiline`` if quoted fields hold line breaks. Spark cannot split such a file among tasks,
+    so a large upload of that kind should be a folder of parts.
+    """
 
     upload_id: int
     actual_file: str | None
     file_name: str | None = None
     description: str | None = None
+    multiline: bool = False
 
 
 def read_upload_tables(spark: SparkSession, data_dir: str) -> Uploads:
@@ -52,18 +57,12 @@ def read_upload_tables(spark: SparkSession, data_dir: str) -> Uploads:
     )
 
 
-def read_csv_uploads(
-    spark: SparkSession, submissions: Sequence[Submission], multiline: bool = False
-) -> Uploads:
-    """The uploads held in CSV files, each under its own header. An empty file counts as none.
-
-    Pass ``multiline`` if quoted fields hold line breaks. Spark cannot split such a file among
-    tasks, so a large upload of that kind should be a folder of parts.
-    """
+def read_csv_uploads(spark: SparkSession, submissions: Sequence[Submission]) -> Uploads:
+    """The uploads held in CSV files, each under its own header. An empty file counts as none."""
     attached = [submission for submission in submissions if submission.actual_file is not None]
 
     def open_upload(submission: Submission) -> tuple[DataFrame, str | None]:
-        records = _read_records(spark, submission.actual_file, multiline)
+        records = _read_records(spark, submission.actual_file, submission.multiline)
         header = records.head()
         tagged = records.withColumn("upload_id", F.lit(submission.upload_id).cast("long"))
         return tagged, header and header.line_text
@@ -83,7 +82,7 @@ def _read_records(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     """Every record as ``line_text``, header included, with its file and its place in that file."""
     if multiline:
         rows = spark.read.csv(path, multiLine=True, escape='"')
-        text = F.concat_ws(",", *(quote(F.col(name)) for name in rows.columns))
+        text = _as_line([F.col(name) for name in rows.columns])
     else:
         rows, text = spark.read.text(path), F.col("value")
     # A line takes at least a byte, so counting on from a split's first byte never reaches the next.
@@ -92,6 +91,12 @@ def _read_records(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     return rows.select(text, F.input_file_name(), place).toDF("line_text", "file", "place")
 
 
+def _as_line(fields: Sequence[Column]) -> Column:
+    """Parsed fields as a line again. Spark pads a line of spaces with nulls; it stays blank."""
+    line = F.concat_ws(",", *map(quote, fields))
+    return F.when(matches_whole(line, " +,*"), "").otherwise(line)
+
+
 def _number_lines(spark: SparkSession, records: dict[int, DataFrame]) -> DataFrame:
     if not records:
         return empty_table(spark, StructType.fromDDL(TABLE_SCHEMAS["upload_lines"]))

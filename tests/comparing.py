@@ -18,6 +18,8 @@ from cardsieve.sources.tables import small_table
 def duckdb_result(data_dir: str | Path, sql: str) -> pa.Table:
     """Run ``sql`` with every table of ``data_dir`` as a view."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for table in Path(data_dir).glob("*.parquet"):
             source = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{source}')")

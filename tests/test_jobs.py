@@ -20,7 +20,7 @@ from cardsieve.plans.upkeep import EXPORT_MONTH_CSV_SQL, MERGE_LATE_LABELS_SQL,
 from cardsieve.schema import TRANSACTION_COLUMNS
 from cardsieve.sources.store import DatasetStore
 from cardsieve.sources.tables import read_table
-from cardsieve.sources.uploads import Submission, read_csv_uploads
+from cardsieve.sources.uploads import Submission
 from cardsieve.sources.versioned import VersionedTable
 from tests.comparing import assert_matches_sql, assert_same_table, rows_of, table_of
 from tests.made_up import ODD_AMOUNTS, ODD_MEMOS
@@ -127,8 +127,7 @@ def test_risk_takes_no_dataset_twice(spark, odd_transactions, odd_dir, models_pa
 def test_whole_flow_keeps_finished_stages(spark, small, small_csv, models_path, tmp_path):
     def job(n_uploads=1, model_name="live"):
         submissions = [Submission(number, small_csv, "small") for number in range(n_uploads)]
-        uploads = read_csv_uploads(spark, submissions)
-        return upload_to_risk_report(uploads, models_path, str(tmp_path), model_name)
+        return upload_to_risk_report(spark, submissions, models_path, str(tmp_path), model_name)
 
     def folders(stage):
         return set(VersionedTable(spark, str(tmp_path / stage)).folders())
