@@ -21,6 +21,9 @@ CSV_DIALECT = {
     "timestampNTZFormat": TIME_FORMAT,
 }
 
+# A file whose fields may hold line breaks is read by one task, so none may grow large.
+MAX_ROWS_PER_FILE = 1_000_000
+
 
 def export_month_csv(transactions: DataFrame, month: str, destination: str) -> VersionedTable:
     """Write one ``MM-yyyy`` month as a folder of CSV files, replacing an earlier export there.
@@ -29,8 +32,9 @@ def export_month_csv(transactions: DataFrame, month: str, destination: str) -> V
     The result's ``folders()`` says where the files lie; ``read()`` reads them with their schema.
     """
     parse_month(month)
+    options = {**CSV_DIALECT, "maxRecordsPerFile": str(MAX_ROWS_PER_FILE)}
     export = VersionedTable(
-        transactions.sparkSession, destination, file_format="csv", options=CSV_DIALECT
+        transactions.sparkSession, destination, file_format="csv", options=options
     )
     export.replace(filter_month(transactions, month).drop("tx_month", "extra_columns"))
     return export

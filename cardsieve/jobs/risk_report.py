@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.jobs.arrivals import DATASETS_PER_STEP, applied_datasets, pending_steps
@@ -46,10 +46,11 @@ def upload_to_risk_report(
 
     def catch_up(table: VersionedTable, compute: Callable[[set[int]], DataFrame]) -> None:
         done, wanted = set(applied_datasets(table)), store.dataset_ids
-        kept = done & wanted if table.notes.get("model") == _fingerprint(model) else set()
-        if not table.exists or not done == kept == wanted:
+        valid = done & wanted if table.notes.get("model") == _fingerprint(model) else set()
+        missing, stale = wanted - valid, done - valid
+        if missing or stale or not table.exists:
             notes = {"datasets": sorted(wanted), "model": _fingerprint(model)}
-            table.replace_partitions(compute(wanted - kept), done - kept, **notes)
+            table.replace_partitions(compute(missing), stale, **notes)
 
     ingest_uploads(read_csv_uploads(spark, submissions), store)
     catch_up(predictions, lambda ids: score(store.rows.read(ids), model).drop(*unwanted))
@@ -97,7 +98,7 @@ def _fold_in_scores(risk: VersionedTable, scores: VersionedTable) -> None:
         return
     changes = _score_changes(scores.read(ahead), scores.read(done))
     sign = F.col("sign")
-    units = F.round(F.col("fraud_probability") / _PROBABILITY_UNIT).cast("long")
+    units = F.rint(F.col("fraud_probability") / _PROBABILITY_UNIT).cast("long")
     deltas = rows_having(changes, "customer_id", "fraud_probability").select(
         "customer_id",
         sign.alias("n_scored"),

@@ -18,18 +18,18 @@ MIN_LOG_DEVIATION = 0.1
 
 
 def anomaly_scores(transactions: DataFrame, prior_rows: float = 5.0) -> DataFrame:
-    """Score and rank every transaction that has a customer, a time and a finite amount.
+    """Score and rank every transaction that has a time and a finite amount.
 
     A customer's habits are a normal distribution of the logarithm of their amounts, and their share
     of rows in each four-hour part of the day. A row is judged by the habits learnt from the
     customer's *other* rows, so that it cannot hide itself. Everybody's habits are mixed in with the
-    weight of ``prior_rows`` rows, and are all that a new customer is judged by.
+    weight of ``prior_rows`` rows, and are all that a new or unknown customer is judged by.
 
     Returns ``usual_amount``, ``amount_deviation`` (signed, in deviations), ``time_share``, their
     joint surprise in nats as ``anomaly_score``, and ``anomaly_rank``, 1 being the most unusual.
     """
     require_columns(transactions, "row_id", "customer_id", "tx_datetime", "tx_amount")
-    usable = rows_having(transactions, "customer_id", "tx_datetime").where(is_finite("tx_amount"))
+    usable = rows_having(transactions, "tx_datetime").where(is_finite("tx_amount"))
     shown = ["row_id", "customer_id", "tx_datetime", "tx_amount"]
     rows = usable.select(
         *shown,
@@ -47,11 +47,12 @@ def anomaly_scores(transactions: DataFrame, prior_rows: float = 5.0) -> DataFram
     everybody = habits.agg(*means).first()
 
     def usual(name: str) -> Column:
-        others = F.col(name) - traits[name] + prior_rows * F.lit(everybody[name])
-        return others / (F.col("n_rows") - 1 + prior_rows)
+        overall = F.lit(everybody[name])
+        others = F.col(name) - traits[name] + prior_rows * overall
+        return F.coalesce(others / (F.col("n_rows") - 1 + prior_rows), overall)
 
     variance = F.greatest(usual("squares") - usual("sizes") ** 2, F.lit(MIN_LOG_DEVIATION**2))
-    judged = salted_join(rows, habits, ["customer_id"], spread_by="row_id").select(
+    judged = salted_join(rows, habits, ["customer_id"], "left", spread_by="row_id").select(
         *shown,
         F.expm1(usual("sizes")).alias("usual_amount"),
         ((size - usual("sizes")) / F.sqrt(variance)).alias("amount_deviation"),

@@ -68,7 +68,9 @@ class DatasetStore:
             raise ValueError(f"datasets {sorted(added & self.dataset_ids)} are stored already")
         if not added and self.records.exists:
             return
-        self.rows.replace_partitions(rows, added)
+        # The writer sorts by partition anyway. Adding the customer lets scans skip most of a file.
+        in_order = rows.sortWithinPartitions(*self.rows.partition_by, "customer_id")
+        self.rows.replace_partitions(in_order, added)
         locations = small_table(
             self.spark,
             [

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from cardsieve.functions.csv_text import matches_whole, quote
 from cardsieve.schema import TABLE_SCHEMAS
 from cardsieve.session import run_concurrently
+from cardsieve.sources import files
 from cardsieve.sources.tables import empty_table, read_table, small_table
 
 # Line ids of consecutive files lie this far apart, which allows for files of 8 TB.
@@ -58,8 +59,12 @@ def read_upload_tables(spark: SparkSession, data_dir: str) -> Uploads:
 
 
 def read_csv_uploads(spark: SparkSession, submissions: Sequence[Submission]) -> Uploads:
-    """The uploads held in CSV files, each under its own header. An empty file counts as none."""
-    attached = [submission for submission in submissions if submission.actual_file is not None]
+    """The uploads held in CSV files, each under its own header. A file may be absent or empty."""
+    attached = [
+        submission
+        for submission in submissions
+        if submission.actual_file and files.exists(spark, submission.actual_file)
+    ]
 
     def open_upload(submission: Submission) -> tuple[DataFrame, str | None]:
         records = _read_records(spark, submission.actual_file, submission.multiline)

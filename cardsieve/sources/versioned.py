@@ -55,9 +55,7 @@ class VersionedTable:
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        names = files.list_names(spark, f"{self.path}/_versions")
-        published = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(published, default=0)
+        self.version = self._latest_version()
         if self.exists:
             self._state = json.loads(files.read_text(spark, self._full(self._version_file())))
         else:
@@ -149,6 +147,11 @@ class VersionedTable:
     def _full(self, relative: str) -> str:
         return f"{self.path}/{relative}"
 
+    def _latest_version(self) -> int:
+        names = files.list_names(self.spark, self._full("_versions"))
+        published = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        return max(published, default=0)
+
     def _version_file(self, step: int = 0) -> str:
         return f"_versions/{self.version + step:012d}.json"
 
@@ -182,6 +185,8 @@ class VersionedTable:
     def _publish(
         self, added: list[str], dropped: list[str], schema: StructType, notes: Mapping[str, Any]
     ) -> None:
+        if self._latest_version() != self.version:
+            raise FileExistsError(f"{self.path} was changed by another job")
         previous = [*self._state["folders"], self._version_file()]
         state = {
             **self._state,

@@ -13,8 +13,6 @@ from cardsieve.session import SHUFFLE_PARTITIONS
 from cardsieve.sources.keyed import BUCKET, laid_out, with_bucket
 from cardsieve.sources.versioned import VersionedTable
 
-MAX_STATE_PARTITIONS = 8
-
 _settings_lock = Lock()
 
 
@@ -39,17 +37,19 @@ def start_totals(
     destination: str,
     every: str | None,
     publish: Callable[[DataFrame, int], None],
+    state_partitions: int,
 ) -> StreamingQuery:
     """Start a streaming aggregation of few groups, and ``publish`` all of them after each batch.
 
     A query keeps one state store per shuffle partition of the session at its first start, and
-    commits every one in every batch. A cluster's setting is far too high for so little state.
+    commits every one in every batch. The session's setting is meant for far larger shuffles, so
+    the query is started with ``state_partitions`` instead.
     """
     conf = totals.sparkSession.conf
     writer = stream_writer(totals, destination, every).outputMode("complete").foreachBatch(publish)
     with _settings_lock:
         usual = conf.get(SHUFFLE_PARTITIONS)
-        conf.set(SHUFFLE_PARTITIONS, min(int(usual), MAX_STATE_PARTITIONS))
+        conf.set(SHUFFLE_PARTITIONS, state_partitions)
         try:
             return writer.start()
         finally:

@@ -54,7 +54,7 @@ def start_class_distribution(
         shown = shares.select("tx_month", LABEL, "label_name", "n_rows", "pct")
         summary.replace(shown, batch_id=batch_id)
 
-    return start_totals(counts, destination, every, publish)
+    return start_totals(counts, destination, every, publish, state_partitions=2)
 
 
 def read_class_distribution(spark: SparkSession, destination: str) -> DataFrame:
@@ -83,7 +83,8 @@ def start_online_model(
         terms = describe_fits(spark, fits).select("term", unscaled, "n_rows")
         weights.replace(terms, batch_id=batch_id, has_model=bool(fits))
 
-    return start_totals(count_examples(transactions), destination, every, refit)
+    n_cores = spark.sparkContext.defaultParallelism
+    return start_totals(count_examples(transactions), destination, every, refit, n_cores)
 
 
 def read_online_weights(spark: SparkSession, destination: str) -> DataFrame:

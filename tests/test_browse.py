@@ -128,6 +128,12 @@ def test_missing_columns_are_all_named(small):
         browse_page(small.drop("customer_id", "tx_fraud"))
 
 
+def test_column_missing_from_a_stored_table_is_named(spark, odd_transactions, tmp_path):
+    odd_transactions.drop("tx_fraud").write.parquet(str(tmp_path / "card_transactions.parquet"))
+    with pytest.raises(MissingColumnsError, match="tx_fraud"):
+        browse_transactions(spark, str(tmp_path))
+
+
 def test_filters_reach_the_scan_and_the_page_is_a_top_k(spark, odd_dir):
     plan = physical_plan(browse_transactions(spark, odd_dir))
     for pushed in ("EqualTo(dataset_id,9)", "EqualTo(customer_id,7)", "LessThan(tx_datetime,"):

@@ -58,12 +58,13 @@ def test_rows_are_judged_by_their_own_customers_habits(spark):
     ]
     lunchtime = datetime(2025, 1, 1, 13)
     odd_amount, odd_time = (1, lunchtime, 2000.0), (2, lunchtime, 2000.0)
-    unusable = [(None, lunchtime, 1.0), (1, None, 1.0), (1, lunchtime, math.nan)]
+    rows.append((None, lunchtime, 200.0))
+    unusable = [(1, None, 1.0), (1, lunchtime, math.nan)]
     numbered = [(no, *row) for no, row in enumerate([odd_amount, odd_time, *rows, *unusable])]
     schema = "row_id bigint, customer_id bigint, tx_datetime timestamp_ntz, tx_amount double"
     ranked = rows_of(anomaly_scores(table_of(spark, schema, numbered)), "anomaly_rank", "row_id")
     assert ranked[:2] == [(1, 0), (2, 1)]
-    assert [rank for rank, _ in ranked] == list(range(1, 403))
+    assert [rank for rank, _ in ranked] == list(range(1, 404))
 
 
 def test_unusual_rows_are_rich_in_fraud_though_labels_are_unseen(spark, sample_dir):

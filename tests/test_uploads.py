@@ -71,10 +71,11 @@ def test_each_file_is_read_under_its_own_header(spark, csv_file, store_path, tmp
         Submission(2, str(tmp_path / "b.csv.gz"), "same"),
         Submission(3, None, "nothing attached"),
         Submission(4, csv_file("", "empty.csv"), "empty file"),
+        Submission(5, str(tmp_path / "gone.csv"), "missing file"),
     ]
     store = DatasetStore(spark, store_path)
     statuses = ingest_uploads(read_csv_uploads(spark, submissions), store)
-    assert statuses == {1: "ok", 2: "ok", 3: "no_file", 4: "no_file"}
+    assert statuses == {1: "ok", 2: "ok", 3: "no_file", 4: "no_file", 5: "no_file"}
     stored = store.transactions().where("row_id IS NOT NULL")
     assert rows_of(stored, "dataset_id", "tx_datetime", "tx_amount", "extra_columns") == [
         (1, None, 1.5, {"Fee Rate": "2", "x": "a", "x#3": "b"}),

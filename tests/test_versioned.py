@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -57,7 +58,8 @@ def test_stopped_write_changes_neither_rows_nor_notes(open_table, rows, tmp_path
 
 def test_second_writer_is_turned_away(open_table, rows):
     first, second = open_table(), open_table()
-    first.replace(rows(("a", 1)))
+    for _ in range(3):
+        first.replace(rows(("a", 1)))
     with pytest.raises(FileExistsError):
         second.replace(rows(("a", 2)))
 
@@ -89,6 +91,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert folder.startswith(shared)
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "test")
+
+
 def test_scratch_table_is_gone_after_its_block(rows):
     with materialized(rows(("a", 1))) as staged:
         file = Path(staged.inputFiles()[0].removeprefix("file://"))
