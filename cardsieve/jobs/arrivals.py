@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
 from cardsieve.sources.versioned import VersionedTable
 
-# More datasets per step mean fewer rewrites; fewer mean that a stop loses less work.
-DATASETS_PER_STEP = 8
-
 
 def applied_datasets(table: VersionedTable) -> list[int]:
     """The datasets recorded, in the note ``datasets``, as part of ``table``."""
@@ -16,11 +15,19 @@ def applied_datasets(table: VersionedTable) -> list[int]:
 
 
 def pending_steps(
-    table: VersionedTable, transactions: DataFrame, datasets_per_step: int
+    table: VersionedTable, transactions: DataFrame, datasets_per_step: int | None = None
 ) -> list[list[int]]:
-    """The datasets not yet applied, ascending, in steps. A new table gets at least one step."""
+    """The datasets not yet applied, ascending, in steps. A new table gets at least one step.
+
+    Every step may rewrite much of the table, so by default a whole backlog is one step. Only a new
+    table first takes the earliest dataset alone, so that a mistake in the set-up shows early. Give
+    ``datasets_per_step`` for shorter steps, of which a stop loses less.
+    """
     arrived = {row.dataset_id for row in transactions.select("dataset_id").distinct().collect()}
     pending = sorted(arrived.difference(applied_datasets(table)))
-    starts = range(0, len(pending), datasets_per_step)
-    steps = [pending[start : start + datasets_per_step] for start in starts]
-    return steps if steps or table.exists else [[]]
+    if datasets_per_step is None:
+        starts = [0] if table.exists else [0, 1]
+    else:
+        starts = range(0, len(pending), datasets_per_step)
+    steps = [pending[start:end] for start, end in pairwise([*starts, len(pending)])]
+    return [step for step in steps if step] or ([] if table.exists else [[]])

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.operators.uploads import count_lines, form_status, judge_lines, typed_rows
+from cardsieve.operators.uploads import form_status, judge_lines, typed_rows
 from cardsieve.sources import files
 from cardsieve.sources.store import DatasetStore
 from cardsieve.sources.uploads import Submission, Uploads, read_csv_uploads
@@ -23,7 +25,7 @@ class UploadRefusedError(ValueError):
 
 @dataclass(frozen=True)
 class SortedLines:
-    """The two tables that :func:`quarantine_bad_lines` wrote, and how many lines went where."""
+    """The rows that :func:`quarantine_bad_lines` wrote, and how many lines went where."""
 
     good: DataFrame
     bad: DataFrame
@@ -36,7 +38,8 @@ def ingest_uploads(uploads: Uploads, store: DatasetStore) -> dict[int, str]:
     """Store each acceptable upload as the dataset of the same id, and return every upload's status.
 
     All uploads are read and written in one Spark job. Those already stored are left alone, so a
-    rerun doubles nothing. A line's id becomes its ``row_id``, which keeps the file order.
+    rerun doubles nothing. A line's id becomes its ``row_id``, which keeps the file order; read
+    further files from ``store.next_row_id`` on.
     """
     statuses = dict(uploads.forms.select("upload_id", form_status()).collect())
     for upload_id, status in sorted(statuses.items()):
@@ -45,11 +48,23 @@ def ingest_uploads(uploads: Uploads, store: DatasetStore) -> dict[int, str]:
     pending = {key for key, status in statuses.items() if status == "ok"} - store.dataset_ids
     forms = uploads.forms.where(F.col("upload_id").isin(pending))
     names = {"upload_id": "dataset_id", "line_id": "row_id"}
-    rows = typed_rows(replace(uploads, forms=forms))
-    store.add(forms.withColumnsRenamed(names), rows.withColumnsRenamed(names))
+    rows = typed_rows(replace(uploads, forms=forms)).withColumnsRenamed(names)
+    store.add(forms.withColumnsRenamed(names), rows, uploads.next_line_id)
     return statuses
 
 
+def number_for_store(submissions: Sequence[Submission], store: DatasetStore) -> list[Submission]:
+    """Give each submission the id under which its file is stored, or else a new one.
+
+    An inbox can then be offered again and again as files are added to it.
+    """
+    records = store.records.read().collect() if store.records.exists else []
+    stored = {record.actual_file: record.dataset_id for record in records}
+    new_files = dict.fromkeys(s.actual_file for s in submissions if s.actual_file not in stored)
+    ids = stored | {file: number for number, file in enumerate(new_files, start=store.next_id)}
+    return [replace(form, upload_id=ids[form.actual_file]) for form in submissions]
+
+
 def ingest_dataset(
     spark: SparkSession,
     source: str,
@@ -70,7 +85,7 @@ def ingest_dataset(
     same = store.find(actual_file=source, file_stamp=stamp, file_name=name, description=description)
     if same is not None:
         return same
-    upload = read_csv_uploads(spark, [submission])
+    upload = read_csv_uploads(spark, [submission], store.next_row_id)
     upload = replace(upload, forms=upload.forms.withColumn("file_stamp", F.lit(stamp)))
     status = ingest_uploads(upload, store)[submission.upload_id]
     if status != "ok":
@@ -79,23 +94,26 @@ def ingest_dataset(
 
 
 def quarantine_bad_lines(uploads: Uploads, destination: str) -> SortedLines:
-    """Write good lines as typed rows to ``destination/good`` and bad ones to ``destination/bad``.
+    """Sort all lines into the table at ``destination``, which is partitioned by their ``outcome``.
 
-    Fails unless the rows written and the lines skipped add up to the lines read.
+    ``good`` holds typed rows, and ``bad`` is the quarantine, with each line's text and reason. One
+    write fills both, so every line is parsed once and the two never disagree after a stop. Fails
+    unless they and the ``skipped`` lines add up to the lines read.
     """
-    spark = uploads.lines.sparkSession
-    judged, outcome = judge_lines(uploads), F.col("outcome")
-    verdict = ["reason", "bad_column", "line_text"]
-    bad_table = VersionedTable(spark, f"{destination}/bad")
-    bad_table.replace(judged.where(outcome == "bad").select("line_id", "upload_id", *verdict))
-    good_table = VersionedTable(spark, f"{destination}/good")
-    good_table.replace(judged.where(outcome == "good").drop("outcome", *verdict))
-
-    good, bad = good_table.read(), bad_table.read()
-    n_good, n_bad = good.count(), bad.count()
-    n_read, n_skipped = count_lines(uploads).first()
-    if n_good + n_bad + n_skipped != n_read:
-        raise RuntimeError(
-            f"{n_read} lines were read, but {n_good} are good, {n_bad} bad and {n_skipped} skipped"
-        )
-    return SortedLines(good, bad, n_good, n_bad, n_skipped)
+    outcome, verdict = F.col("outcome"), ["reason", "bad_column", "line_text"]
+    judged = judge_lines(uploads)
+    table = VersionedTable(judged.sparkSession, destination, partition_by=["outcome"])
+    table.replace(judged.withColumns({n: F.when(outcome == "bad", F.col(n)) for n in verdict}))
+
+    written = Counter(dict(table.read().groupBy(outcome).count().collect()))
+    n_read = uploads.lines.count()
+    if written.total() != n_read:
+        raise RuntimeError(f"{n_read} lines were read, but those written are {dict(written)}")
+    logger.info("%d lines were read: %s", n_read, dict(written))
+    return SortedLines(
+        good=table.read(["good"]).drop("outcome", *verdict),
+        bad=table.read(["bad"]).select("line_id", "upload_id", *verdict),
+        n_good=written["good"],
+        n_bad=written["bad"],
+        n_skipped=written["skipped"],
+    )

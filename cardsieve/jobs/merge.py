@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.labels import LABEL
-from cardsieve.jobs.arrivals import DATASETS_PER_STEP, applied_datasets, pending_steps
+from cardsieve.jobs.arrivals import applied_datasets, pending_steps
 from cardsieve.operators.features import with_tx_month
 from cardsieve.operators.skew import salted_join
 from cardsieve.operators.versions import (
@@ -19,15 +19,19 @@ from cardsieve.schema import require_columns, rows_having
 from cardsieve.sources.scratch import materialized
 from cardsieve.sources.versioned import VersionedTable
 
+# Up to this many arriving rows are looked up by broadcasting their ids, 2 MB of them.
+MAX_BROADCAST_IDS = 250_000
+
 
 def merge_reuploads(
-    transactions: DataFrame, destination: str, datasets_per_step: int = DATASETS_PER_STEP
+    transactions: DataFrame, destination: str, datasets_per_step: int | None = None
 ) -> DataFrame:
     """Upsert datasets into ``destination/latest``, which holds each transaction's latest version.
 
     The table is partitioned by ``tx_month``; only months that gain, lose or change a row are
     rewritten. ``n_versions`` counts how often a transaction was sent. A dataset is applied once,
-    however often it is offered. Rows without a transaction id go to ``destination/set_aside``.
+    however often it is offered. Rows without a transaction id go to ``destination/set_aside``. For
+    ``datasets_per_step``, see :func:`pending_steps`.
     """
     require_columns(transactions, "transaction_id", "tx_datetime", *VERSION_ORDER)
     spark = transactions.sparkSession
@@ -47,13 +51,21 @@ def _upsert_versions(table: VersionedTable, arrived: DataFrame, step: list[int])
     if not table.exists:
         table.replace(_latest(versions), datasets=applied)
         return
-    # Written out so that Spark knows their size: if they are few, the stored rows are not shuffled.
-    with materialized(versions.select("transaction_id").distinct()) as sent:
-        contenders = versions.unionByName(table.read().join(sent, "transaction_id", "left_semi"))
-        months = table.partitions_of(contenders)
-        unchanged = table.read(months).join(sent, "transaction_id", "left_anti")
-        merged = unchanged.unionByName(_latest(contenders))
-        table.replace_partitions(merged, months, datasets=applied)
+    arrivals = table.partitions_of(versions)
+    are_few = sum(arrivals.values()) <= MAX_BROADCAST_IDS
+    sent = versions.select("transaction_id")
+    sent = F.broadcast(sent) if are_few else sent.distinct()
+
+    # A corrected time takes a transaction out of a month in which nothing arrives.
+    quiet = table.read(table.partition_folders().keys() - arrivals.keys())
+    months = [*arrivals, *table.partitions_of(quiet.join(sent, "transaction_id", "left_semi"))]
+    stored = table.read(months)
+    if are_few:
+        contenders = versions.unionByName(stored.join(sent, "transaction_id", "left_semi"))
+        merged = stored.join(sent, "transaction_id", "left_anti").unionByName(_latest(contenders))
+    else:
+        merged = _latest(versions.unionByName(stored))
+    table.replace_partitions(merged, months, datasets=applied)
 
 
 def _latest(versions: DataFrame) -> DataFrame:
@@ -62,19 +74,21 @@ def _latest(versions: DataFrame) -> DataFrame:
 
 
 def copy_for_labelling(transactions: DataFrame, destination: str) -> VersionedTable:
-    """Write the copy of the transactions that :func:`merge_late_labels` updates, unless it exists.
+    """Copy the datasets that it still lacks to the table that :func:`merge_late_labels` updates.
 
     It keeps the uploaded label as ``old_label`` and has room for the verdict that replaced it.
     """
     require_columns(transactions, "row_id", "dataset_id", "transaction_id", LABEL)
     table = VersionedTable(transactions.sparkSession, destination, partition_by=["dataset_id"])
-    if not table.exists:
+    copied = [int(dataset_id) for dataset_id in table.partition_folders()]
+    new = transactions.where(~F.col("dataset_id").isin(copied))
+    if not (table.exists and new.isEmpty()):
         no_verdict = {
             "old_label": F.col(LABEL),
             "reported_at": F.lit(None).cast("timestamp_ntz"),
             "report_id": F.lit(None).cast("long"),
         }
-        table.replace(transactions.withColumns(no_verdict))
+        table.append(new.withColumns(no_verdict))
     return table
 
 

@@ -17,9 +17,8 @@ from cardsieve.operators.browse import drop_index_column
 from cardsieve.operators.risk import prediction_table
 from cardsieve.operators.uploads import NEEDED_TO_SCORE, typed_rows, with_missing_columns
 from cardsieve.schema import require_columns
-from cardsieve.sources import files
 from cardsieve.sources.csv_files import read_transactions
-from cardsieve.sources.uploads import Submission, Uploads, read_csv_uploads
+from cardsieve.sources.uploads import Uploads, read_csv_uploads, submit_files
 from cardsieve.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -53,13 +52,14 @@ def score_file(
 
 
 def score_csv_files(
-    spark: SparkSession, pattern: str, model_path: str, model_name: str = DEFAULT_MODEL_NAME
+    spark: SparkSession,
+    pattern: str,
+    model_path: str,
+    model_name: str = DEFAULT_MODEL_NAME,
+    multiline: bool = False,
 ) -> ScoredUploads:
     """Score the CSV files that match ``pattern``, each under its own header. Nothing is stored."""
-    paths = files.expand(spark, pattern)
-    if not paths:
-        raise FileNotFoundError(f"no file matches {pattern}")
-    submissions = [Submission(number, path) for number, path in enumerate(paths, start=1)]
+    submissions = submit_files(spark, pattern, multiline)
     model = load_model(spark, model_path, model_name)
     return score_uploads(read_csv_uploads(spark, submissions), model)
 
@@ -69,7 +69,7 @@ def score_uploads(uploads: Uploads, model: Model) -> ScoredUploads:
     headed = uploads.forms.where(F.col("header_line").isNotNull())
     checked = with_missing_columns(headed, NEEDED_TO_SCORE)
     left_out = checked.where(F.col("missing_columns") != "")
-    for form in left_out.toLocalIterator():
+    for form in left_out.select("upload_id", "actual_file", "missing_columns").collect():
         file = form.actual_file or f"upload {form.upload_id}"
         logger.warning("%s is not scored: it lacks %s", file, form.missing_columns)
     scorable = checked.where(F.col("missing_columns") == "")

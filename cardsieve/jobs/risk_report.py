@@ -8,8 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.jobs.arrivals import DATASETS_PER_STEP, applied_datasets, pending_steps
-from cardsieve.jobs.ingest import ingest_uploads
+from cardsieve.jobs.arrivals import applied_datasets, pending_steps
+from cardsieve.jobs.ingest import ingest_uploads, number_for_store
 from cardsieve.models.logistic import DEFAULT_MODEL_NAME
 from cardsieve.models.registry import Model, load_model
 from cardsieve.models.scoring import score
@@ -19,7 +19,7 @@ from cardsieve.operators.versions import VERSION_ORDER
 from cardsieve.schema import require_columns, rows_having
 from cardsieve.sources.keyed import BUCKET, merge_totals, with_bucket
 from cardsieve.sources.store import DatasetStore
-from cardsieve.sources.uploads import Submission, read_csv_uploads
+from cardsieve.sources.uploads import Submission, read_csv_uploads, submit_files
 from cardsieve.sources.versioned import VersionedTable
 
 # Probabilities are summed as whole multiples of this, so taking a score back leaves no residue.
@@ -52,23 +52,43 @@ def upload_to_risk_report(
             notes = {"datasets": sorted(wanted), "model": _fingerprint(model)}
             table.replace_partitions(compute(missing), stale, **notes)
 
-    ingest_uploads(read_csv_uploads(spark, submissions), store)
+    stored = store.dataset_ids
+    pending = [submission for submission in submissions if submission.upload_id not in stored]
+    ingest_uploads(read_csv_uploads(spark, pending, store.next_row_id), store)
     catch_up(predictions, lambda ids: score(store.rows.read(ids), model).drop(*unwanted))
     catch_up(risk, lambda ids: customer_risk(predictions.read(ids), by=["dataset_id"]))
     return risk.read()
 
 
+def inbox_to_risk_report(
+    spark: SparkSession,
+    pattern: str,
+    model_path: str,
+    destination: str,
+    model_name: str = DEFAULT_MODEL_NAME,
+    multiline: bool = False,
+) -> DataFrame:
+    """:func:`upload_to_risk_report` for the files that match ``pattern``, each under its own name.
+
+    A file is known by its path, so running this on a schedule stores and scores each file once.
+    """
+    store = DatasetStore(spark, f"{destination}/store")
+    submissions = number_for_store(submit_files(spark, pattern, multiline), store)
+    return upload_to_risk_report(spark, submissions, model_path, destination, model_name)
+
+
 def refresh_customer_risk(
     transactions: DataFrame,
     model: Model,
     destination: str,
-    datasets_per_step: int = DATASETS_PER_STEP,
+    datasets_per_step: int | None = None,
 ) -> DataFrame:
     """Bring the risk table at ``destination/risk`` up to date with new datasets, and return it.
 
     Only a transaction's latest version counts. New datasets are scored once into the append-only
     ``destination/scores``. The risk table then gains their scores and loses those they replace, so
-    earlier datasets are never scored again and need not be offered again.
+    earlier datasets are never scored again and need not be offered again. For
+    ``datasets_per_step``, see :func:`pending_steps`.
     """
     require_columns(transactions, "transaction_id", "customer_id", *VERSION_ORDER)
     spark = transactions.sparkSession
@@ -114,7 +134,8 @@ def _score_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     """The scores that become current (``sign`` 1) and those that stop being so (``sign`` -1)."""
     version = F.struct(*VERSION_ORDER, "customer_id", "fraud_probability", "prediction")
     sent = new.select("transaction_id").distinct()
-    resent = salted_join(old, sent, ["transaction_id"], "left_semi", spread_by="row_id")
+    identified = rows_having(old, "transaction_id")
+    resent = salted_join(identified, sent, ["transaction_id"], "left_semi", spread_by="row_id")
     marked = new.withColumn("is_new", F.lit(True)).union(resent.withColumn("is_new", F.lit(False)))
     contests = (
         rows_having(marked, "transaction_id")

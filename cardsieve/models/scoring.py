@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.labels import FRAUD
 from cardsieve.functions.times import is_from
+from cardsieve.models.examples import count_examples, regroup_examples
 from cardsieve.models.logistic import LogisticModel, with_prediction
 from cardsieve.models.registry import Model
 from cardsieve.operators.features import has_inputs, with_model_inputs
@@ -32,9 +33,16 @@ def score_complete(rows: DataFrame, model: Model) -> DataFrame:
 
 def score_with_each(rows: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
     """One row per ``model_name`` for each row that all the models can score, in a single scan."""
-    outcomes = F.array(*map(_outcome, models)).cast(f"array<{_OUTCOME}>")
-    scored = _complete(rows, models).select("*", F.inline(outcomes))
-    return with_prediction(scored, F.col("threshold")).drop("threshold")
+    return _with_each_outcome(_complete(rows, models), models)
+
+
+def count_scores(transactions: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
+    """How many rows of each class, ``n_fraud`` and ``n_normal``, get each model's ``log_odds``.
+
+    Rows with equal features are counted together first, so the models score only these examples.
+    """
+    scored = _with_each_outcome(count_examples(transactions, _features(models)), models)
+    return regroup_examples(scored, ["model_name", "log_odds"])
 
 
 def predict_side_by_side(rows: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
@@ -52,7 +60,8 @@ def score_with_model_in_force(rows: DataFrame, models: Sequence[LogisticModel])
     used = [model for model in models if model.active_from is not None]
     in_force = F.when(F.lit(False), F.lit(None).cast(_OUTCOME))
     for model in sorted(used, key=lambda model: (model.active_from, model.name), reverse=True):
-        in_force = in_force.when(is_from(model.active_from.isoformat()), _outcome(model))
+        outcome = _outcome(model, model.log_odds())
+        in_force = in_force.when(is_from(model.active_from.isoformat()), outcome)
     chosen = with_model_inputs(rows, _features(used)).withColumn("_in_force", in_force)
     scored = with_prediction(chosen.select("*", "_in_force.*"), F.col("threshold"))
     return scored.drop("_in_force", "threshold")
@@ -85,9 +94,15 @@ def _complete(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     return with_model_inputs(rows, features).where(has_inputs(features))
 
 
-def _outcome(model: LogisticModel) -> Column:
+def _with_each_outcome(complete: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
+    outcomes = F.array(*(_outcome(model, model.linear_score()) for model in models))
+    scored = complete.select("*", F.inline(outcomes.cast(f"array<{_OUTCOME}>")))
+    return with_prediction(scored, F.col("threshold")).drop("threshold")
+
+
+def _outcome(model: LogisticModel, log_odds: Column) -> Column:
     return F.struct(
         F.lit(model.name).alias("model_name"),
-        model.log_odds().alias("log_odds"),
+        log_odds.alias("log_odds"),
         F.lit(model.threshold).alias("threshold"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.numbers import is_finite
 from cardsieve.functions.times import MICROS_PER_DAY, hour_number, microsecond_number
-from cardsieve.operators.skew import find_hot_keys, salted_join
+from cardsieve.operators.skew import salted_join
 from cardsieve.schema import require_columns, rows_having
 from cardsieve.sources.scratch import materialize
 
@@ -42,9 +42,10 @@ def customer_spend_windows(
 
     counts = rows.groupBy("customer_id").count()
     busy = materialize(counts.where(F.col("count") > busy_rows).drop("count"))
-    split = {"spread_by": "row_id", "hot_keys": find_hot_keys(rows, ["customer_id"])}
-    ordinary_sums = _slide(salted_join(rows, busy, ["customer_id"], "left_anti", **split), periods)
-    busy_sums = _by_hours(salted_join(rows, busy, ["customer_id"], "left_semi", **split), periods)
+    ordinary_rows = salted_join(rows, busy, ["customer_id"], "left_anti", spread_by="row_id")
+    busy_customer_rows = salted_join(rows, busy, ["customer_id"], "left_semi", spread_by="row_id")
+    ordinary_sums = _slide(ordinary_rows, periods)
+    busy_sums = _by_hours(busy_customer_rows, periods)
 
     figures = [
         "row_id",

@@ -13,6 +13,7 @@ from cardsieve.functions.numbers import percentage, quotient
 from cardsieve.operators.features import with_declared_types, with_tx_date, with_tx_month
 from cardsieve.operators.ordering import SlicedOrder, SortKey, sort_keys
 from cardsieve.schema import has_column, require_columns
+from cardsieve.session import run_concurrently
 
 # What may be typed into the two filter boxes.
 CUSTOMER_PATTERN = r" *[+-]?[0-9]+ *"
@@ -152,8 +153,11 @@ def with_page_numbers(transactions: DataFrame, rows_per_page: int = ROWS_PER_PAG
     Adds ``row_no`` and ``page_no``, and ``customer_row_no`` and ``customer_page_no`` for the view
     filtered to the row's customer. The last two are null for a row without a customer.
     """
-    in_dataset = SlicedOrder(transactions, ["row_id"], ["dataset_id"])
-    of_customer = SlicedOrder(transactions, ["row_id"], ["dataset_id", "customer_id"])
+    in_dataset, of_customer = run_concurrently(
+        transactions.sparkSession,
+        lambda group: SlicedOrder(transactions, ["row_id"], group),
+        [["dataset_id"], ["dataset_id", "customer_id"]],
+    )
     numbered = of_customer.row_numbers("customer_row_no", onto=in_dataset.row_numbers())
     customer_row_no = F.when(F.col("customer_id").isNotNull(), F.col("customer_row_no"))
     return numbered.withColumns(

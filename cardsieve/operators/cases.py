@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.labels import LABEL, is_fraud
 from cardsieve.functions.times import month_start
-from cardsieve.operators.skew import find_hot_keys, salted_join
+from cardsieve.operators.skew import keys_to_spread, salted_join
 from cardsieve.schema import rows_having
 from cardsieve.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _simplify(links.select("node", "neighbour").union(links.select("neighbour", "node")))
     steps = []
     while not edges.isEmpty():
-        hubs = find_hot_keys(edges, ["node"])
+        hubs = keys_to_spread(edges, ["node"])
         steps.append(materialize(_choose_leaders(edges, hubs)))
         edges = _simplify(_between_leaders(edges, steps[-1], hubs))
 

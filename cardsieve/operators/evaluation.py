@@ -99,12 +99,17 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
 
 
 def ranking_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The exact area under the ROC curve and average precision; null unless both classes occur.
+    """The exact area under the ROC curve and average precision; null unless both classes occur."""
+    levels = _labelled(scored, "log_odds").groupBy(*by, "log_odds").agg(*class_counts())
+    return ranking_quality_of_counts(levels, by)
+
 
-    Rows with the same score are counted together, and a running total from the highest score down
-    tells how many frauds rank above them, so no pairs are formed.
+def ranking_quality_of_counts(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`ranking_quality` from the counts ``n_fraud`` and ``n_normal`` of each ``log_odds``.
+
+    A running total from the highest score down tells how many frauds rank above each, so no pairs
+    are formed.
     """
-    levels = _labelled(scored, "log_odds").groupBy(*by, "log_odds").agg(*class_counts())
     frauds, normals = F.col("n_fraud"), F.col("n_normal")
     ranked = SlicedOrder(materialize(levels), [descending("log_odds")], by).running_totals(
         {"frauds_so_far": frauds, "rows_so_far": frauds + normals}

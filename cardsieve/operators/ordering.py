@@ -17,16 +17,7 @@ from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DateType,
-    IntegralType,
-    NumericType,
-    StringType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import DoubleType, FloatType
 
 from cardsieve.functions.expressions import (
     EXACT_JSON,
@@ -40,6 +31,7 @@ from cardsieve.schema import require_columns
 
 SLICE = "_slice"
 MAX_SLICES = 1 << 16
+MIN_SLICE_ROWS = 4096
 SAMPLED_ROWS_PER_SLICE = 16
 
 
@@ -54,24 +46,6 @@ class SortKey:
         """The key as ``orderBy`` takes it."""
         return F.desc(self.name) if self.descending else F.asc(self.name)
 
-    def as_ascending(self, data_type: DataType) -> list[Column]:
-        """Values whose ascending order is this key's, so that all keys compare as one struct."""
-        value = F.col(self.name)
-        if not self.descending:
-            return [value]
-        if isinstance(data_type, (IntegralType, BooleanType)):
-            return [value.isNull(), F.bitwise_not(value.cast("long"))]
-        if isinstance(data_type, NumericType):
-            return [value.isNull(), ~F.isnan(value), -value]
-        if isinstance(data_type, TimestampType):
-            return [value.isNull(), -F.unix_micros(value)]
-        if isinstance(data_type, (DateType, TimestampNTZType)):
-            return [value.isNull(), F.lit("1970-01-01").cast(data_type) - value]
-        if isinstance(data_type, StringType):
-            inverted = F.translate(F.hex(value), "0123456789ABCDEF", "FEDCBA9876543210")
-            return [value.isNull(), F.concat(inverted, F.lit("Z"))]
-        raise TypeError(f"cannot sort {self.name}, of type {data_type.simpleString()}, descending")
-
 
 def descending(name: str) -> SortKey:
     """Sort by ``name``, greatest first."""
@@ -101,15 +75,13 @@ class SlicedOrder:
         self._rows = rows
         self._group = list(group_by)
         self._order = sort_keys(order_by)
-        require_columns(rows, *self._group, *(key.name for key in self._order))
-        fields = rows.select(*(key.name for key in self._order)).schema
-        parts = [F.col(name) for name in self._group]
-        for key, field in zip(self._order, fields):
-            parts += key.as_ascending(field.dataType)
-        self._key = F.struct(*(part.alias(f"k{place}") for place, part in enumerate(parts)))
-        self._key_type = rows.select(self._key).schema[0].dataType.simpleString()
+        self._keys = sort_keys([*group_by, *order_by])
+        require_columns(rows, *(key.name for key in self._keys))
+        self._key = _as_struct([F.col(key.name) for key in self._keys])
+        self._key_type = rows.select(self._key).schema[0].dataType
         self.n_rows = rows.count()
-        self._ends = self._choose_ends(min(n_slices or math.isqrt(self.n_rows) // 8, MAX_SLICES))
+        enough = min(math.isqrt(self.n_rows) // 8, self.n_rows // MIN_SLICE_ROWS)
+        self._ends = self._choose_ends(min(n_slices or enough, MAX_SLICES))
 
     def with_slice(self, rows: DataFrame | None = None) -> DataFrame:
         """Add the slice number to the ordered rows, or to other ``rows`` with the same keys."""
@@ -126,6 +98,8 @@ class SlicedOrder:
         local = self.with_slice(onto).withColumns(
             {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
         )
+        if not self._ends:
+            return local.drop(SLICE)
         continues = all_of(
             F.col(name).eqNullSafe(F.col("_carry")[name]) for name in [SLICE, *self._group]
         )
@@ -142,23 +116,26 @@ class SlicedOrder:
         """The rows with ``start < row_no <= start + length``. Only their slices are shuffled."""
         first = bisect_right(self._starts, start) - 1
         last = bisect_left(self._starts, start + length) - 1
-        numbered = self._number(self._sliced.where(F.col(SLICE).between(first, last)))
+        nearby = self._assign(self._rows.where(self._may_lie_in(first, last)))
+        numbered = self._number(nearby.where(F.col(SLICE).between(first, last)))
         end = min(start + length, self.n_rows)
         return numbered.where((F.col("row_no") > min(start, end)) & (F.col("row_no") <= end))
 
     def tiles(self, n_tiles: int, name: str) -> DataFrame:
         """Add ``floor(n_tiles * (row_no - 1) / n_rows) + 1``.
 
-        Only slices in which one tile ends and another begins are shuffled and sorted.
+        Once most slices lie within a single tile, only the others are shuffled and sorted.
         """
         n_rows = max(self.n_rows, 1)
         sole_tiles = []
         for start, end in pairwise(self._starts):
             first, last = n_tiles * start // n_rows, n_tiles * (end - 1) // n_rows
             sole_tiles.append(first + 1 if first == last else None)
+        tile = (quotient((F.col("row_no") - 1) * n_tiles, n_rows) + 1).cast("int")
+        if sole_tiles.count(None) > len(sole_tiles) / 2:
+            return self._number(self._sliced).withColumn(name, tile).drop("row_no")
         tiled = self._sliced.withColumn(name, F.get(constant(sole_tiles, "array<int>"), SLICE))
-        tile = quotient((F.col("row_no") - 1) * n_tiles, n_rows) + 1
-        divided = self._number(tiled.where(F.col(name).isNull())).withColumn(name, tile.cast("int"))
+        divided = self._number(tiled.where(F.col(name).isNull())).withColumn(name, tile)
         undivided = tiled.where(F.col(name).isNotNull()).drop(SLICE)
         return undivided.unionByName(divided.drop("row_no"))
 
@@ -169,18 +146,38 @@ class SlicedOrder:
         size = n_slices * SAMPLED_ROWS_PER_SLICE
         drawn = (
             self._rows.sample(min(1.0, size / self.n_rows), seed=0)
-            .select(self._key.alias("key"))
-            .orderBy("key")
+            .orderBy(*(key.order() for key in self._keys))
             .limit(2 * size)
-            .select(F.to_json("key", EXACT_JSON))
+            .select(F.to_json(self._key, EXACT_JSON))
         )
         keys = list(dict.fromkeys(key for (key,) in drawn.collect()))
         n_slices = 1 << (max(1, min(n_slices, len(keys))).bit_length() - 1)
         return [keys[len(keys) * place // n_slices - 1] for place in range(1, n_slices)]
 
-    def _pick(self, ends: Sequence[str]) -> Column:
-        """The entry of ``ends`` at the row's slice number; null beyond the last."""
-        return F.get(json_constant(f"[{','.join(ends)}]", f"array<{self._key_type}>"), SLICE)
+    def _pick(self, ends: Sequence[str], place: Column | str = SLICE) -> Column:
+        """The entry of ``ends`` at ``place``; null if there is none."""
+        keys = json_constant(f"[{','.join(ends)}]", f"array<{self._key_type.simpleString()}>")
+        return F.get(keys, place)
+
+    def _lies_after(self, end: Column) -> Column:
+        """Whether the row sorts after the key ``end``. A descending key changes sides."""
+        if not any(key.descending for key in self._keys):
+            return F.col("_key") > end
+        pairs = [(F.col(key.name), end[f"k{place}"]) for place, key in enumerate(self._keys)]
+        sides = [pair[::-1] if key.descending else pair for pair, key in zip(pairs, self._keys)]
+        greater, lesser = map(_as_struct, zip(*sides))
+        return greater > lesser
+
+    def _may_lie_in(self, first: int, last: int) -> Column:
+        """A range of the leading key that covers these slices, by which a scan can skip files."""
+        # Parquet statistics may leave NaN out, so a range of floats could skip too much.
+        if isinstance(self._key_type[0].dataType, (DoubleType, FloatType)):
+            return F.lit(True)
+        leading = self._keys[0]
+        bounds = [self._pick(self._ends, F.lit(place))["k0"] for place in (first - 1, last)]
+        low, high = reversed(bounds) if leading.descending else bounds
+        value = F.col(leading.name)
+        return (low.isNull() | (value >= low)) & (high.isNull() | value.isNull() | (value <= high))
 
     def _assign(self, rows: DataFrame) -> DataFrame:
         """Find each row's slice by binary search, one projection for each halving."""
@@ -188,7 +185,7 @@ class SlicedOrder:
         stride = len(self._ends) + 1
         while stride > 1:
             middle = self._pick(self._ends[stride // 2 - 1 :: stride])
-            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + (F.col("_key") > middle).cast("int"))
+            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + self._lies_after(middle).cast("int"))
             stride //= 2
         return rows.drop("_key").withColumn(SLICE, computed_once(F.col(SLICE)))
 
@@ -232,3 +229,8 @@ class SlicedOrder:
             *(F.sum(name).over(earlier).alias(name) for name in amounts),
         )
         return carried.select(F.struct("*").alias("_carry"))
+
+
+def _as_struct(values: Sequence[Column]) -> Column:
+    """Structs compare field by field, with null below every value, as rows are sorted."""
+    return F.struct(*(value.alias(f"k{place}") for place, value in enumerate(values)))

@@ -7,6 +7,7 @@ the filter and are never compared row by row. Requests that share a filter share
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +26,7 @@ from cardsieve.operators.browse import (
 )
 from cardsieve.operators.ordering import SLICE, SlicedOrder
 from cardsieve.operators.profile import chart_slices
-from cardsieve.operators.skew import salted_join
+from cardsieve.operators.skew import is_small, salted_join
 from cardsieve.schema import require_columns, rows_having
 from cardsieve.sources.scratch import materialize
 
@@ -33,6 +34,8 @@ from cardsieve.sources.scratch import materialize
 FILTER = ["for_dataset", "any_customer", "for_customer", "for_month"]
 _ANY_MONTH = -(2**31)
 
+_CHUNK = ROWS_PER_PAGE
+
 
 def check_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Each request's ``status``, its filter, and its page with the defaults filled in.
@@ -67,7 +70,7 @@ def check_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
 
 def count_matches(requests: DataFrame, records: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each request's ``status`` and ``n_matches``, which is 0 unless the request is ``ok``."""
-    checked = check_requests(requests, records)
+    checked = materialize(check_requests(requests, records))
     counts = _totals_by_filter(transactions, {"n_rows": F.count("*")}, checked)
     answered = salted_join(checked, counts, FILTER, "left", spread_by="request_id")
     n_matches = F.coalesce(F.when(F.col("status") == "ok", F.col("n_rows")), F.lit(0))
@@ -76,7 +79,7 @@ def count_matches(requests: DataFrame, records: DataFrame, transactions: DataFra
 
 def split_by_label(requests: DataFrame, records: DataFrame, transactions: DataFrame) -> DataFrame:
     """The slices of each valid request's fraud chart, over all its matches that have a label."""
-    valid = _valid_requests(requests, records)
+    valid = materialize(_valid_requests(requests, records))
     labelled = rows_having(transactions, LABEL)
     counts = _totals_by_filter(labelled, {"n_rows": F.count("*")}, valid, also_by=[LABEL])
     answered = salted_join(valid, chart_slices(counts, by=FILTER), FILTER, spread_by="request_id")
@@ -97,16 +100,18 @@ def serve_pages(requests: DataFrame, records: DataFrame, transactions: DataFrame
         .withColumn("page_end", page_end)
         .where(F.col("page_start") < F.col("page_end"))
     )
-    chunks = F.sequence(_chunk(F.col("page_start") + 1), _chunk(F.col("page_end")))
-    page_chunks = pages.withColumn("chunk", F.explode(chunks))
-
-    wanted = (
-        _number_matches(order.with_slice(), pages)
-        .withColumn("chunk", _chunk(F.col("row_no")))
-        .join(page_chunks.select(*FILTER, "chunk").distinct(), [*FILTER, "chunk"])
-        .join(transactions, "row_id")
-    )
-    served = salted_join(page_chunks, wanted, [*FILTER, "chunk"], spread_by="request_id")
+    page_chunks = materialize(pages.withColumn("chunk", _runs("page_start", "page_end", _CHUNK)))
+    reached = materialize(_reached_slices(order, page_chunks))
+    matches = _number_matches(order.with_slice(), reached)
+    matches = matches.withColumn("chunk", quotient(F.col("row_no") - 1, _CHUNK))
+
+    chunk = [*FILTER, "chunk"]
+    if not is_small(reached):
+        # Numbering now shuffles each row for every filter it passes, so only its id goes along.
+        ids = matches.select(*chunk, "row_no", "row_id")
+        wanted = ids.join(page_chunks.select(chunk).distinct(), chunk, "left_semi")
+        matches = wanted.join(transactions, "row_id")
+    served = salted_join(page_chunks, matches, chunk, spread_by="request_id")
     on_page = (F.col("row_no") > F.col("page_start")) & (F.col("row_no") <= F.col("page_end"))
     return browse(served.where(on_page).select("request_id", "row_no", *transactions.columns))
 
@@ -141,19 +146,20 @@ def _filter(customer: Column, month_no: Column) -> list[Column]:
 
 
 def _valid_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
-    checked = check_requests(requests, records)
-    return materialize(checked.where(F.col("status") == "ok").drop("status"))
+    return check_requests(requests, records).where(F.col("status") == "ok").drop("status")
 
 
-def _chunk(row_no: Column) -> Column:
-    return quotient(row_no - 1, ROWS_PER_PAGE)
+def _runs(n_before: str, n_through: str, length: int) -> Column:
+    """One row for each run of ``length`` row numbers that lies partly between the two counts."""
+    first, last = quotient(F.col(n_before), length), quotient(F.col(n_through) - 1, length)
+    return F.explode(F.sequence(first, last))
 
 
-def _forget_other_customers(cells: DataFrame, requests: DataFrame) -> DataFrame:
+def _forget_other_customers(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Blank the customers whom no request names, so that no totals are made for them."""
     asked = requests.select(F.col("for_dataset").alias("dataset_id"), "for_customer").distinct()
     keyed = asked.withColumn("customer_id", F.col("for_customer"))
-    marked = cells.join(keyed, ["dataset_id", "customer_id"], "left")
+    marked = rows.join(keyed, ["dataset_id", "customer_id"], "left")
     return marked.drop("customer_id").withColumnRenamed("for_customer", "customer_id")
 
 
@@ -177,33 +183,52 @@ def _totals_by_filter(
     """The ``counts`` under every filter, or at least those of ``requests``.
 
     Rows are counted once, by customer and month, and only these counts are copied to the filters.
+    Requests few enough to be broadcast are applied before counting, which leaves far fewer counts.
     """
     require_columns(transactions, "dataset_id", "customer_id", "tx_datetime")
-    month_no = month_number("tx_datetime").alias("month_no")
-    cells = transactions.groupBy("dataset_id", "customer_id", month_no, *also_by).agg(
-        *(count.alias(name) for name, count in counts.items())
-    )
-    if requests is not None:
-        cells = _forget_other_customers(cells, requests)
+
+    def count(rows: DataFrame) -> DataFrame:
+        month_no = month_number("tx_datetime").alias("month_no")
+        return rows.groupBy("dataset_id", "customer_id", month_no, *also_by).agg(
+            *(total.alias(name) for name, total in counts.items())
+        )
+
+    if requests is None:
+        cells = count(transactions)
+    elif is_small(requests):
+        cells = count(_forget_other_customers(transactions, requests))
+    else:
+        cells = _forget_other_customers(count(transactions), requests)
     by_filter = _with_filters_passed(cells).groupBy(*FILTER, *also_by)
     return by_filter.agg(*(F.sum(name).alias(name) for name in counts))
 
 
-def _number_matches(sliced: DataFrame, pages: DataFrame) -> DataFrame:
-    """``row_no`` and ``row_id`` of each filter's matches, in the slices that its pages reach."""
-    reach = pages.groupBy(FILTER).agg(
+def _reached_slices(order: SlicedOrder, page_chunks: DataFrame) -> DataFrame:
+    """The slices that each filter's pages may reach, and the matches ``n_before`` each of them.
+
+    A filter's pages are first merged within long runs of row numbers (*blocks*), so a slice is
+    compared with a few blocks and not with every page.
+    """
+    chunks_per_block = math.isqrt(order.n_rows) // _CHUNK + 1
+    block = quotient(F.col("chunk"), chunks_per_block).alias("block")
+    blocks = page_chunks.groupBy(*FILTER, block).agg(
         F.min("page_start").alias("low"), F.max("page_end").alias("high")
     )
-    sizes = _totals_by_filter(sliced, {"n_rows": F.count("*")}, pages, also_by=[SLICE])
-    reached = (
-        sizes.join(reach, FILTER)
-        .withColumn("n_through", F.sum("n_rows").over(Window.partitionBy(FILTER).orderBy(SLICE)))
+    sizes = _totals_by_filter(order.with_slice(), {"n_rows": F.count("*")}, page_chunks, [SLICE])
+    so_far = Window.partitionBy(FILTER).orderBy(SLICE)
+    return (
+        sizes.withColumn("n_through", F.sum("n_rows").over(so_far))
         .withColumn("n_before", F.col("n_through") - F.col("n_rows"))
+        .withColumn("block", _runs("n_before", "n_through", chunks_per_block * _CHUNK))
+        .join(blocks, [*FILTER, "block"])
         .where((F.col("n_through") > F.col("low")) & (F.col("n_before") < F.col("high")))
         .select(*FILTER, SLICE, "n_before")
+        .distinct()
     )
+
+
+def _number_matches(sliced: DataFrame, reached: DataFrame) -> DataFrame:
+    """Each filter's matches in the slices ``reached``, with their ``row_no``."""
     matches = _with_filters_passed(sliced.withColumn("month_no", month_number("tx_datetime")))
     place = F.row_number().over(Window.partitionBy(SLICE, *FILTER).orderBy("row_id"))
-    return matches.join(materialize(reached), [SLICE, *FILTER]).select(
-        *FILTER, "row_id", (F.col("n_before") + place).alias("row_no")
-    )
+    return matches.join(reached, [SLICE, *FILTER]).withColumn("row_no", F.col("n_before") + place)

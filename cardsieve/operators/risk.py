@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.labels import FRAUD, FRAUD_NAME, NORMAL_NAME, class_probability, is_fraud
+from cardsieve.functions.labels import (
+    FRAUD,
+    FRAUD_NAME,
+    LABEL,
+    NORMAL_NAME,
+    class_probability,
+    is_fraud,
+)
 from cardsieve.functions.times import month_number, month_start
 from cardsieve.operators.ordering import SlicedOrder
 from cardsieve.schema import has_column, require_columns, rows_having
@@ -96,6 +103,36 @@ def daily_review_queue(scored: DataFrame, per_day: int = 10) -> DataFrame:
     )
 
 
+def review_queue_precision(scored: DataFrame, per_day: int = 10) -> DataFrame:
+    """How many of the customers in each day's :func:`daily_review_queue` were defrauded that day.
+
+    Analysts can call only so many customers a day, so this is what a model is worth to them.
+    ``n_victims`` counts all customers with a scored fraud that day, and ``n_caught`` those queued.
+    """
+    require_columns(scored, LABEL)
+    frauds = rows_having(scored.where(is_fraud()), "customer_id", "log_odds")
+    victims = frauds.select(F.to_date("tx_datetime").alias("tx_date"), "customer_id", LABEL)
+    queued = daily_review_queue(scored, per_day).select("tx_date", "customer_id", "queue_no")
+    is_queued, is_victim = F.count("queue_no") > 0, F.count(LABEL) > 0
+    days = (
+        queued.unionByName(victims, allowMissingColumns=True)
+        .groupBy("tx_date", "customer_id")
+        .agg(is_queued.alias("is_queued"), is_victim.alias("is_victim"))
+        .groupBy("tx_date")
+        .agg(
+            F.count_if("is_queued").alias("n_queued"),
+            F.count_if("is_victim").alias("n_victims"),
+            F.count_if(F.col("is_queued") & F.col("is_victim")).alias("n_caught"),
+        )
+    )
+    return days.withColumns(
+        {
+            "precision_rate": F.try_divide("n_caught", "n_queued"),
+            "recall_rate": F.try_divide("n_caught", "n_victims"),
+        }
+    )
+
+
 def customer_risk_trend(scored: DataFrame) -> DataFrame:
     """Each customer's mean ``fraud`` per month, beside the month before and their history."""
     monthly = _per_customer(

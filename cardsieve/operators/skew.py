@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.session import parallelism
+from cardsieve.session import parallelism, run_concurrently
 
 MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 1000
@@ -19,6 +19,16 @@ SALTS_PER_TASK = 4
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` fit ``spark.sql.autoBroadcastJoinThreshold``, going by their files' size.
+
+    This runs no job. Spark's estimate takes no credit for filters, so materialize a small part of a
+    large table before asking.
+    """
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys, null included, that would fill much of a task, going by a sample.
 
@@ -33,6 +43,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key_hash for key_hash, count in counts.items() if count * n_salts >= n_drawn]
 
 
+def keys_to_spread(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """As :func:`find_hot_keys`, but none, and no scan, if all of ``rows`` would not fill a task."""
+    return [] if is_small(rows) else find_hot_keys(rows, keys)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -44,15 +59,19 @@ def salted_join(
 ) -> DataFrame:
     """``left.join(right, on, how)`` with the hot keys of ``left`` spread over all tasks.
 
-    Rows of a hot key are dealt out by the hash of ``spread_by``, a column of ``left`` that varies
-    within the key. A hash, unlike a random number, sends a row the same way when a lost task is run
-    again. Only the hot keys' rows of ``right`` are copied. Spark may still broadcast ``right`` if
-    it measures it as small. Pass ``hot_keys`` if they are known or ``left`` is costly to scan.
+    A ``right`` that :func:`is_small` is broadcast, which leaves ``left`` where it is. Otherwise the
+    rows of a hot key are dealt out by the hash of ``spread_by``, a column of ``left`` that varies
+    within the key, and only those keys' rows of ``right`` are copied. A hash, unlike a random
+    number, sends a row the same way when a lost task is run again. Pass ``hot_keys`` if they are
+    known or ``left`` is costly to scan.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"the join type must be one of {', '.join(_JOIN_TYPES)}, not {how!r}")
+    _require_same_types(left, right, on)
+    if is_small(right):
+        return left.join(F.broadcast(right), list(on), how)
     if hot_keys is None:
-        hot_keys = find_hot_keys(left, on)
+        hot_keys = keys_to_spread(left, on)
     left, right, salts = _deal_out(left, right, on, spread_by, hot_keys, "_salt")
     return left.join(right, [*on, *salts], how).drop(*salts)
 
@@ -60,14 +79,29 @@ def salted_join(
 def doubly_salted_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: tuple[str, str]
 ) -> DataFrame:
-    """An inner :func:`salted_join` for when either side may have hot keys."""
-    hot_left, hot_right = find_hot_keys(left, on), find_hot_keys(right, on)
+    """An inner :func:`salted_join` for when either side may have hot keys.
+
+    Such keys multiply, so even small sides are shuffled if they have any: that spreads the pairs.
+    """
+    _require_same_types(left, right, on)
+    hot_left, hot_right = run_concurrently(
+        left.sparkSession, lambda side: find_hot_keys(side, on), [left, right]
+    )
     left, right, left_salts = _deal_out(left, right, on, spread_by[0], hot_left, "_left_salt")
     right, left, right_salts = _deal_out(right, left, on, spread_by[1], hot_right, "_right_salt")
     salts = left_salts + right_salts
+    if salts:
+        n_tasks = parallelism(left.sparkSession)
+        left, right = (side.repartition(n_tasks, *on, *salts) for side in (left, right))
     return left.join(right, [*on, *salts]).drop(*salts)
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
+    """Hot keys are recognised by their hash, which differs from type to type."""
+    if left.select(*on).dtypes != right.select(*on).dtypes:
+        raise TypeError(f"the keys {', '.join(on)} must have the same types on both sides")
+
+
 def _n_salts(rows: DataFrame) -> int:
     return SALTS_PER_TASK * parallelism(rows.sparkSession)
 
@@ -81,8 +115,6 @@ def _deal_out(
     salt: str,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides, and the further join keys that they now have: ``salt``, if any key is hot."""
-    if dealt.select(*on).dtypes != copied.select(*on).dtypes:
-        raise TypeError(f"the keys {', '.join(on)} must have the same types on both sides")
     if not hot_keys:
         return dealt, copied, []
     is_hot = F.xxhash64(*on).isin(list(hot_keys))

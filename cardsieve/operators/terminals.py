@@ -1,18 +1,48 @@
-"""Signs that a terminal is being misused: copied cards, and refunds without a purchase."""
+"""Signs that a terminal is being misused: known fraud, copied cards and unbacked refunds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.labels import LABEL, is_fraud, is_normal
 from cardsieve.functions.numbers import is_finite
-from cardsieve.functions.times import month_start
+from cardsieve.functions.times import day_number, month_start
 from cardsieve.operators.skew import salted_join
 from cardsieve.schema import require_columns, rows_having
 from cardsieve.sources.scratch import materialize
 
 
+def with_known_terminal_fraud(
+    transactions: DataFrame, n_days: int = 28, label_delay_days: int = 7
+) -> DataFrame:
+    """Add what was known of fraud at each transaction's terminal when it took place.
+
+    Labels come late, so a model trained on yesterday's would do worse in use than in testing. The
+    period is the ``n_days`` that end ``label_delay_days`` before the transaction's date. Adds its
+    ``terminal_labelled`` rows, its ``terminal_frauds``, and ``terminal_fraud_rate``, 0 if it has no
+    labels. Rows without a terminal or a time stay, with nulls.
+    """
+    require_columns(transactions, "row_id", "terminal_id", "tx_datetime", LABEL)
+    rows, visit = transactions.withColumn("day", day_number("tx_datetime")), ["terminal_id", "day"]
+    daily = (
+        rows_having(rows, *visit)
+        .groupBy(visit)
+        .agg(F.count(LABEL).alias("n_labelled"), F.count_if(is_fraud()).alias("n_fraud"))
+    )
+    # One row per day, however busy the terminal.
+    days = Window.partitionBy("terminal_id").orderBy("day")
+    known = days.rangeBetween(1 - n_days - label_delay_days, -label_delay_days)
+    labelled, frauds = (F.nvl(F.sum(n).over(known), F.lit(0)) for n in ("n_labelled", "n_fraud"))
+    history = daily.select(
+        *visit,
+        labelled.alias("terminal_labelled"),
+        frauds.alias("terminal_frauds"),
+        (frauds / F.greatest(labelled, F.lit(1))).alias("terminal_fraud_rate"),
+    )
+    return salted_join(rows, history, visit, "left", spread_by="row_id").drop("day")
+
+
 def points_of_compromise(transactions: DataFrame) -> DataFrame:
     """For each terminal and month, how many of its honest customers were defrauded the month after.
 

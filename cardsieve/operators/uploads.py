@@ -17,13 +17,14 @@ from cardsieve.functions.expressions import all_of, computed_once
 from cardsieve.functions.labels import LABEL
 from cardsieve.operators.features import with_tx_month
 from cardsieve.operators.profile import profile_groups
-from cardsieve.schema import TRANSACTION_COLUMNS, TRANSACTION_TYPES
+from cardsieve.schema import (
+    MAX_DESCRIPTION_LENGTH,
+    MAX_NAME_LENGTH,
+    TRANSACTION_COLUMNS,
+    TRANSACTION_TYPES,
+)
 from cardsieve.sources.uploads import Uploads
 
-# The longest name and description that a dataset record holds, in characters.
-MAX_NAME_LENGTH = 50
-MAX_DESCRIPTION_LENGTH = 400
-
 NEEDED_TO_BROWSE = ("tx_datetime", "customer_id", LABEL)
 NEEDED_TO_SCORE = ("tx_datetime", "tx_amount")
 
@@ -68,13 +69,6 @@ def validate_uploads(uploads: Uploads) -> DataFrame:
     )
 
 
-def count_lines(uploads: Uploads) -> DataFrame:
-    """One row with ``n_read``, the number of all lines, and ``n_skipped``, those without data."""
-    lines = uploads.lines.join(uploads.forms, "upload_id", "left")
-    n_read = F.count("*")
-    return lines.agg(n_read.alias("n_read"), (n_read - F.count_if(_is_data())).alias("n_skipped"))
-
-
 def typed_rows(uploads: Uploads) -> DataFrame:
     """One transaction per data line. A field that is absent, empty or unreadable becomes null.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,16 +39,21 @@ _TOPICS = (
 )
 
 
-def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules."""
+def queries_of(topic: ModuleType) -> dict[str, Query]:
+    """The public functions of one query module."""
     return {
         name: function
-        for topic in _TOPICS
         for name, function in vars(topic).items()
-        if inspect.getmodule(function) is topic and not name.startswith("_")
+        if inspect.isfunction(function) and inspect.getmodule(function) is topic
+        if not name.startswith("_")
     }
 
 
+def all_queries() -> dict[str, Query]:
+    """Every ready-made query."""
+    return {name: query for topic in _TOPICS for name, query in queries_of(topic).items()}
+
+
 def sql_of(query: Query) -> str | None:
     """The DuckDB SQL that states the same result, if there is any."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

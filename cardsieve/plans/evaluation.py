@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.models import recalibration
-from cardsieve.models.scoring import predict_side_by_side, score_with_each
-from cardsieve.operators import evaluation
+from cardsieve.models.scoring import count_scores, predict_side_by_side
+from cardsieve.operators import evaluation, risk
 from cardsieve.plans.inputs import (
     SQL_ALL_SCORES,
     SQL_LIVE_SCORES,
@@ -85,8 +85,8 @@ GROUP BY threshold_pct"""
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how well each model ranks fraud above normal rows, where accuracy flatters."""
     models = saved_models(spark, data_dir)
-    scored = score_with_each(transactions(spark, data_dir), models)
-    quality = evaluation.ranking_quality(scored, by=["model_name"])
+    levels = count_scores(transactions(spark, data_dir), models)
+    quality = evaluation.ranking_quality_of_counts(levels, by=["model_name"])
     names = [{"model_name": model.name} for model in models]
     listed = small_table(spark, names, "model_name string").join(quality, "model_name", "left")
     return listed.fillna(0, ["n_fraud", "n_normal"])
@@ -106,6 +106,22 @@ SELECT model_name, {SQL_N_FRAUD} AS n_fraud, {SQL_N_NORMAL} AS n_normal,
 FROM saved_models LEFT JOIN ranked USING (model_name) GROUP BY model_name"""
 
 
+def review_queue_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's ten most suspicious customers were in fact defrauded that day."""
+    return risk.review_queue_precision(live_scores(spark, data_dir))
+
+
+REVIEW_QUEUE_PRECISION_SQL = f"""
+WITH customers AS (
+    SELECT tx_datetime::DATE AS tx_date, {SQL_N_FRAUD} > 0 AS hit,
+           row_number() OVER (PARTITION BY tx_date ORDER BY max(z) DESC, customer_id) AS place
+    FROM {SQL_LIVE_SCORES} WHERE customer_id IS NOT NULL GROUP BY tx_date, customer_id)
+SELECT tx_date, count(*) FILTER (place <= 10) AS n_queued, count(*) FILTER (hit) AS n_victims,
+       count(*) FILTER (hit AND place <= 10) AS n_caught, n_caught / n_queued AS precision_rate,
+       n_caught / nullif(n_victims, 0) AS recall_rate
+FROM customers GROUP BY tx_date"""
+
+
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model's probabilities agree with the observed fraud rates."""
     return evaluation.score_calibration(all_scores(spark, data_dir), by=["model_name"])

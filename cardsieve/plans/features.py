@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.functions.times import TIME_FEATURES
 from cardsieve.models.logistic import TERM_NAMES
-from cardsieve.operators import activity, trends
+from cardsieve.operators import activity, terminals, trends
 from cardsieve.operators.features import (
     with_time_features,
     with_tx_date,
@@ -105,3 +105,25 @@ SELECT used.terminal_id, tx_date, count(*) AS n_labelled, {SQL_N_FRAUD} AS n_fra
 FROM (SELECT DISTINCT terminal_id, day AS tx_date FROM labelled) used
 JOIN labelled ON labelled.terminal_id = used.terminal_id AND day BETWEEN tx_date - 27 AND tx_date
 GROUP BY used.terminal_id, tx_date"""
+
+
+def known_terminal_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction beside its terminal's fraud in the four weeks that ended a week before."""
+    rows = terminals.with_known_terminal_fraud(transactions(spark, data_dir))
+    return rows.select(
+        "row_id", "terminal_id", "terminal_labelled", "terminal_frauds", "terminal_fraud_rate"
+    )
+
+
+KNOWN_TERMINAL_FRAUD_SQL = """
+SELECT now.row_id, now.terminal_id, count(past.tx_fraud) AS terminal_labelled,
+       count(*) FILTER (past.tx_fraud = 1) AS terminal_frauds,
+       terminal_frauds / greatest(terminal_labelled, 1) AS terminal_fraud_rate
+FROM card_transactions now
+LEFT JOIN card_transactions past ON past.terminal_id = now.terminal_id
+     AND past.tx_datetime::DATE BETWEEN now.tx_datetime::DATE - 34 AND now.tx_datetime::DATE - 7
+WHERE now.terminal_id IS NOT NULL AND now.tx_datetime IS NOT NULL
+GROUP BY now.row_id, now.terminal_id
+UNION ALL
+SELECT row_id, terminal_id, NULL, NULL, NULL FROM card_transactions
+WHERE terminal_id IS NULL OR tx_datetime IS NULL"""

@@ -1,9 +1,9 @@
-"""The streaming jobs, each run over the files that have arrived so far."""
+"""The streaming jobs over the input tables, each followed by a read of its result."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,22 +22,37 @@ Read = Callable[[SparkSession, str], DataFrame]
 _SQL_MESSAGES = sql_scored("(SELECT DISTINCT * FROM transaction_feed)")
 
 
-def _catch_up(spark: SparkSession, start: Start, read: Read, *inputs: object) -> DataFrame:
-    destination = scratch_folder(spark, "stream")
-    start(*inputs, destination).awaitTermination()
+@dataclass(frozen=True)
+class Run:
+    """Where and for how long a job runs.
+
+    A job resumes from what it left at ``destination``; without one it starts afresh in a scratch
+    folder. It runs a batch ``every`` so often until it is stopped, or else until it has caught up.
+    """
+
+    destination: str | None = None
+    every: str | None = None
+
+
+ONCE = Run()
+
+
+def _run(spark: SparkSession, run: Run, start: Start, read: Read, *inputs: object) -> DataFrame:
+    destination = run.destination or scratch_folder(spark, "stream")
+    start(*inputs, destination, run.every).awaitTermination()
     return read(spark, destination)
 
 
-def _on_feed(spark: SparkSession, data_dir: str, start: Start, read: Read) -> DataFrame:
+def _on_feed(spark: SparkSession, data_dir: str, run: Run, start: Start, read: Read) -> DataFrame:
     messages = stream_table(spark, data_dir, "transaction_feed")
-    return _catch_up(spark, start, read, messages, saved_model(spark, data_dir))
+    return _run(spark, run, start, read, messages, saved_model(spark, data_dir))
 
 
-def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_uploads(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
     """CSV lines loaded as they arrive into a table partitioned by upload and month."""
     arriving = stream_table(spark, data_dir, "upload_lines")
     uploads = replace(read_upload_tables(spark, data_dir), lines=arriving)
-    rows = _catch_up(spark, loading.start_ingest, loading.read_ingested, uploads)
+    rows = _run(spark, run, loading.start_ingest, loading.read_ingested, uploads)
     return rows.select("line_id", "upload_id", *TRANSACTION_COLUMNS, "tx_month")
 
 
@@ -46,11 +61,11 @@ SELECT line_id, upload_id, {", ".join(TRANSACTION_COLUMNS)}, tx_month
 FROM typed WHERE status = 'ok'"""
 
 
-def stream_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_class_distribution(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
     """Each month's label shares, kept current while transactions are being loaded."""
     arriving = stream_table(spark, data_dir, "card_transactions")
-    return _catch_up(
-        spark, loading.start_class_distribution, loading.read_class_distribution, arriving
+    return _run(
+        spark, run, loading.start_class_distribution, loading.read_class_distribution, arriving
     )
 
 
@@ -61,15 +76,15 @@ FROM card_transactions WHERE tx_datetime IS NOT NULL AND tx_fraud IS NOT NULL
 GROUP BY tx_month, tx_fraud"""
 
 
-def stream_online_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_model(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
     """The weights of a fraud model that is kept up to date as labelled transactions arrive."""
     arriving = stream_table(spark, data_dir, "card_transactions")
-    return _catch_up(spark, loading.start_online_model, loading.read_online_weights, arriving)
+    return _run(spark, run, loading.start_online_model, loading.read_online_weights, arriving)
 
 
-def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_feed(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
     """Single transactions scored as they arrive, each prediction written exactly once."""
-    return _on_feed(spark, data_dir, feed.start_scoring, feed.read_predictions)
+    return _on_feed(spark, data_dir, run, feed.start_scoring, feed.read_predictions)
 
 
 STREAM_SCORE_FEED_SQL = f"""
@@ -77,9 +92,9 @@ SELECT message_id, transaction_id, customer_id, p AS fraud_probability, predicti
 FROM {_SQL_MESSAGES}"""
 
 
-def stream_customer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_risk(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
     """Every customer's mean fraud probability and latest score, kept current."""
-    return _on_feed(spark, data_dir, feed.start_customer_risk, feed.read_customer_risk)
+    return _on_feed(spark, data_dir, run, feed.start_customer_risk, feed.read_customer_risk)
 
 
 STREAM_CUSTOMER_RISK_SQL = f"""
@@ -88,9 +103,9 @@ SELECT customer_id, count(*) AS n_scored, 100 - avg(100 * p) AS not_fraud, avg(1
 FROM {_SQL_MESSAGES} WHERE complete AND customer_id IS NOT NULL GROUP BY ALL"""
 
 
-def stream_hourly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_alerts(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
     """Transactions and alerts per hour of transaction time, with late messages kept apart."""
-    return _on_feed(spark, data_dir, feed.start_hourly_alerts, feed.read_hourly_alerts)
+    return _on_feed(spark, data_dir, run, feed.start_hourly_alerts, feed.read_hourly_alerts)
 
 
 STREAM_HOURLY_ALERTS_SQL = f"""
@@ -101,9 +116,9 @@ FROM (SELECT *, received_at > tx_datetime + INTERVAL 1 HOUR AS late FROM {_SQL_M
 WHERE tx_datetime IS NOT NULL GROUP BY ALL"""
 
 
-def stream_customer_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_bursts(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
     """Runs of rapid transactions on one customer's card, with their highest score."""
-    return _on_feed(spark, data_dir, feed.start_customer_bursts, feed.read_customer_bursts)
+    return _on_feed(spark, data_dir, run, feed.start_customer_bursts, feed.read_customer_bursts)
 
 
 STREAM_CUSTOMER_BURSTS_SQL = f"""
@@ -119,10 +134,10 @@ SELECT customer_id, min(tx_datetime) AS first_time, max(tx_datetime) AS last_tim
 FROM runs GROUP BY customer_id, run HAVING n_messages >= 3"""
 
 
-def stream_current_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_labels(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
     """Each transaction's latest verdict, kept current as reports arrive out of order."""
     reports = stream_table(spark, data_dir, "label_reports")
-    return _catch_up(spark, labels.start_current_labels, labels.read_current_labels, reports)
+    return _run(spark, run, labels.start_current_labels, labels.read_current_labels, reports)
 
 
 STREAM_CURRENT_LABELS_SQL = """
@@ -133,10 +148,11 @@ WINDOW reports AS (PARTITION BY transaction_id)
 QUALIFY row_number() OVER (reports ORDER BY reported_at DESC, report_id DESC) = 1"""
 
 
-def stream_label_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_label_match(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
     """Live predictions matched with the verdicts that follow within 30 days."""
-    return _catch_up(
+    return _run(
         spark,
+        run,
         labels.start_label_match,
         labels.read_label_matches,
         stream_table(spark, data_dir, "transaction_feed"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -35,11 +36,21 @@ def expand(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in matches)
 
 
+def escape_glob(path: str) -> str:
+    """``path`` as a pattern that matches only itself. Spark reads every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def stamp(spark: SparkSession, path: str) -> str:
     """Size and modification time, which tell a file or folder from a later one at the same path."""
     file_system, hadoop_path = locate(spark, path)
-    size = file_system.getContentSummary(hadoop_path).getLength()
-    return f"{size}@{file_system.getFileStatus(hadoop_path).getModificationTime()}"
+    return f"{size(spark, path)}@{file_system.getFileStatus(hadoop_path).getModificationTime()}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -43,6 +43,11 @@ class DatasetStore:
         """An id that no dataset has had, not even a deleted one."""
         return self.records.notes.get("next_id", 1)
 
+    @property
+    def next_row_id(self) -> int:
+        """Where to start numbering the lines of further files, so that ``row_id`` stays unique."""
+        return self.rows.notes.get("next_row_id", 0)
+
     def transactions(self) -> DataFrame:
         """The rows of all datasets."""
         return self.rows.read(self.dataset_ids)
@@ -61,7 +66,7 @@ class DatasetStore:
         record = self.records.read().where(same).first()
         return record.dataset_id if record else None
 
-    def add(self, records: DataFrame, rows: DataFrame) -> None:
+    def add(self, records: DataFrame, rows: DataFrame, next_row_id: int = 0) -> None:
         """Store ``rows``, which have ``tx_month``, then their ``records`` with a ``location``."""
         added = {record.dataset_id for record in records.select("dataset_id").collect()}
         if added & self.dataset_ids:
@@ -70,7 +75,8 @@ class DatasetStore:
             return
         # The writer sorts by partition anyway. Adding the customer lets scans skip most of a file.
         in_order = rows.sortWithinPartitions(*self.rows.partition_by, "customer_id")
-        self.rows.replace_partitions(in_order, added)
+        next_row_id = max(next_row_id, self.next_row_id)
+        self.rows.replace_partitions(in_order, added, next_row_id=next_row_id)
         locations = small_table(
             self.spark,
             [

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.functions.csv_text import matches_whole, quote
-from cardsieve.schema import TABLE_SCHEMAS
+from cardsieve.schema import MAX_NAME_LENGTH, TABLE_SCHEMAS
 from cardsieve.session import run_concurrently
 from cardsieve.sources import files
 from cardsieve.sources.tables import empty_table, read_table, small_table
 
-# Line ids of consecutive files lie this far apart, which allows for files of 8 TB.
-_IDS_PER_FILE = 1 << 43
-_ROW_IN_TASK_MASK = (1 << 33) - 1
+# Each file is given a line id for every byte it may hold, and for every row that a task can count.
+_MAX_FILE_BYTES = 1 << 43
+_MAX_TASK_ROWS = 1 << 33
 
 
 @dataclass(frozen=True)
@@ -27,11 +28,13 @@ class Uploads:
 
     ``forms`` has ``upload_id``, ``file_name``, ``description``, ``actual_file`` and
     ``header_line``, which is null if no file came. ``lines`` has ``upload_id``, ``line_text`` and
-    ``line_id``, which ascends in file order. ``lines`` may be a stream.
+    ``line_id``, which ascends in file order. ``lines`` may be a stream. Where the ids were given
+    out while reading files, ``next_line_id`` is the first that later files may have.
     """
 
     forms: DataFrame
     lines: DataFrame
+    next_line_id: int = 0
 
 
 @dataclass(frozen=True)
@@ -58,62 +61,102 @@ def read_upload_tables(spark: SparkSession, data_dir: str) -> Uploads:
     )
 
 
-def read_csv_uploads(spark: SparkSession, submissions: Sequence[Submission]) -> Uploads:
-    """The uploads held in CSV files, each under its own header. A file may be absent or empty."""
-    attached = [
-        submission
-        for submission in submissions
-        if submission.actual_file and files.exists(spark, submission.actual_file)
+def submit_files(spark: SparkSession, pattern: str, multiline: bool = False) -> list[Submission]:
+    """A form for each path that matches ``pattern``, numbered from 1 and named after its file."""
+    paths = files.expand(spark, pattern)
+    if not paths:
+        raise FileNotFoundError(f"no file matches {pattern}")
+    return [
+        Submission(number, path, path.rpartition("/")[2][:MAX_NAME_LENGTH], multiline=multiline)
+        for number, path in enumerate(paths, start=1)
     ]
 
-    def open_upload(submission: Submission) -> tuple[DataFrame, str | None]:
-        records = _read_records(spark, submission.actual_file, submission.multiline)
-        header = records.head()
-        tagged = records.withColumn("upload_id", F.lit(submission.upload_id).cast("long"))
-        return tagged, header and header.line_text
 
-    opened = dict(zip(attached, run_concurrently(spark, open_upload, attached)))
-    headers = {submission: header for submission, (_, header) in opened.items()}
+def read_csv_uploads(
+    spark: SparkSession, submissions: Sequence[Submission], first_line_id: int = 0
+) -> Uploads:
+    """The uploads held in CSV files, each under its own header. A file may be absent or empty.
+
+    However many there are, they are read by one scan; only a ``multiline`` upload needs its own.
+    """
+    opened = run_concurrently(spark, partial(_open, spark), submissions)
     forms = small_table(
         spark,
-        [{**asdict(form), "header_line": headers.get(form)} for form in submissions],
+        [{**asdict(upload.form), "header_line": upload.header_line} for upload in opened],
         f"{TABLE_SCHEMAS['upload_files']}, actual_file string",
     )
-    records = {submission.upload_id: rows for submission, (rows, _) in opened.items()}
-    return Uploads(forms, _number_lines(spark, records))
+    attached = [upload for upload in opened if upload.header_line is not None]
+    if not attached:
+        return Uploads(forms, empty_table(spark, StructType.fromDDL(TABLE_SCHEMAS["upload_lines"])))
+
+    plain = [upload.form.actual_file for upload in attached if not upload.form.multiline]
+    scans = [_plain_lines(spark, plain)] if plain else []
+    quoted = {upload.form.actual_file: upload.lines for upload in attached if upload.form.multiline}
+    lines = reduce(DataFrame.union, map(_with_place, [*scans, *quoted.values()]))
+    parts, next_line_id = _allot_ids(spark, attached, first_line_id)
+    line_id = (F.col("first_id") + F.col("place")).alias("line_id")
+    numbered = lines.join(parts, ["file", "multiline"]).select(line_id, "upload_id", "line_text")
+    return Uploads(forms, numbered, next_line_id)
 
 
-def _read_records(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    """Every record as ``line_text``, header included, with its file and its place in that file."""
-    if multiline:
-        rows = spark.read.csv(path, multiLine=True, escape='"')
-        text = _as_line([F.col(name) for name in rows.columns])
-    else:
-        rows, text = spark.read.text(path), F.col("value")
-    # A line takes at least a byte, so counting on from a split's first byte never reaches the next.
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
-    place = F.input_file_block_start() + row_in_task
-    return rows.select(text, F.input_file_name(), place).toDF("line_text", "file", "place")
+@dataclass(frozen=True)
+class _OpenUpload:
+    form: Submission
+    header_line: str | None = None
+    lines: DataFrame | None = None
+    parts: Sequence[str] = ()
+    n_bytes: int = 0
 
 
-def _as_line(fields: Sequence[Column]) -> Column:
-    """Parsed fields as a line again. Spark pads a line of spaces with nulls; it stays blank."""
-    line = F.concat_ws(",", *map(quote, fields))
-    return F.when(matches_whole(line, " +,*"), "").otherwise(line)
+def _open(spark: SparkSession, form: Submission) -> _OpenUpload:
+    path = form.actual_file
+    if not path or not files.exists(spark, path):
+        return _OpenUpload(form)
+    lines = _quoted_lines(spark, path) if form.multiline else _plain_lines(spark, [path])
+    header, parts = lines.head(), sorted(lines.inputFiles())
+    return _OpenUpload(form, header and header.line_text, lines, parts, files.size(spark, path))
 
 
-def _number_lines(spark: SparkSession, records: dict[int, DataFrame]) -> DataFrame:
-    if not records:
-        return empty_table(spark, StructType.fromDDL(TABLE_SCHEMAS["upload_lines"]))
-    parts = sorted((upload, file) for upload, rows in records.items() for file in rows.inputFiles())
-    first_ids = small_table(
-        spark,
-        [
-            {"upload_id": upload, "file": file, "first_id": file_no * _IDS_PER_FILE}
-            for file_no, (upload, file) in enumerate(parts)
-        ],
-        "upload_id bigint, file string, first_id bigint",
+def _plain_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every line, headers included. A file that several of ``paths`` lead to is read once."""
+    lines = spark.read.text([files.escape_glob(path) for path in paths], recursiveFileLookup=True)
+    return lines.selectExpr("value AS line_text", "false AS multiline")
+
+
+def _quoted_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every record as one line, quoted line breaks and all."""
+    records = spark.read.csv(
+        files.escape_glob(path), multiLine=True, escape='"', recursiveFileLookup=True
     )
-    lines = reduce(DataFrame.union, records.values()).join(first_ids, ["upload_id", "file"], "left")
-    line_id = (F.col("first_id") + F.col("place")).alias("line_id")
-    return lines.select(line_id, "upload_id", "line_text")
+    line = F.concat_ws(",", *(quote(F.col(name)) for name in records.columns))
+    # Spark pads a line of spaces with nulls; it must stay blank.
+    line = F.when(matches_whole(line, " +,*"), "").otherwise(line)
+    return records.select(line.alias("line_text"), F.lit(True).alias("multiline"))
+
+
+def _with_place(lines: DataFrame) -> DataFrame:
+    """Add each line's ``file`` and a ``place`` that ascends within it."""
+    # A line takes at least a byte, so counting on from a split's first byte never reaches the next.
+    row_in_task = F.monotonically_increasing_id() % _MAX_TASK_ROWS
+    place = F.input_file_block_start() + row_in_task
+    return lines.withColumns({"file": F.input_file_name(), "place": place})
+
+
+def _allot_ids(
+    spark: SparkSession, uploads: Sequence[_OpenUpload], first_line_id: int
+) -> tuple[DataFrame, int]:
+    """The ``first_id`` of each upload's every file, and the first id that is left over."""
+    parts = [(upload, file) for upload in uploads for file in upload.parts]
+    spans = (min(upload.n_bytes, _MAX_FILE_BYTES) + _MAX_TASK_ROWS for upload, _ in parts)
+    *first_ids, next_line_id = accumulate(spans, initial=first_line_id)
+    rows = [
+        {
+            "upload_id": upload.form.upload_id,
+            "file": file,
+            "multiline": upload.form.multiline,
+            "first_id": first_id,
+        }
+        for (upload, file), first_id in zip(parts, first_ids)
+    ]
+    schema = "upload_id bigint, file string, multiline boolean, first_id bigint"
+    return small_table(spark, rows, schema), next_line_id

@@ -13,6 +13,7 @@ the rows, which is what lets a restarted job apply nothing twice. A table has on
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
@@ -26,6 +27,8 @@ from cardsieve.functions.expressions import column_named
 from cardsieve.sources import files
 from cardsieve.sources.tables import empty_table
 
+logger = logging.getLogger(__name__)
+
 WRITE_PREFIX = "write="
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -91,10 +94,10 @@ class VersionedTable:
         """Each partition's value, as text, and the folder that was last written for it."""
         return {_partition_of(folder): self._full(folder) for folder in self._state["folders"]}
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions into which ``rows`` fall."""
-        values = rows.select(F.col(self.partition_by[0]).cast("string")).distinct()
-        return {_partition_name(value) for (value,) in values.collect()}
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions into which ``rows`` fall, each with its number of them."""
+        sizes = rows.groupBy(F.col(self.partition_by[0]).cast("string")).count()
+        return {_partition_name(value): n_rows for value, n_rows in sizes.collect()}
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of all partitions or only the given ones."""
@@ -199,6 +202,7 @@ class VersionedTable:
         files.publish_text(self.spark, self._full(version_file), json.dumps(state))
         self._made.add(version_file)
         self._state, self.version = state, self.version + 1
+        logger.info("%s is at version %d %s", self.path, self.version, dict(notes))
         # The version before stays, for queries that are still reading it.
         self._remove_own(keep=[*previous, *added, version_file])
 

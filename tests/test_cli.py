@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from cardsieve.cli import main
+from tests.comparing import rows_of
+from tests.made_up import write_table
 
 
 @pytest.fixture
@@ -19,6 +23,19 @@ def run(spark, capsys):
     return run_command
 
 
+@pytest.fixture
+def result_of(run, spark, tmp_path):
+    """Runs a command and returns the whole of its result."""
+    outputs = (str(tmp_path / f"output-{number}") for number in count())
+
+    def run_command(*arguments):
+        output = next(outputs)
+        run("--output", output, *arguments)
+        return spark.read.parquet(output)
+
+    return run_command
+
+
 def test_life_of_a_dataset(run, spark, small_csv, tmp_path):
     store, models = tmp_path / "store", tmp_path / "models"
     assert "dataset 1" in run("ingest", store, small_csv, "small", "--description", "Eight rows.")
@@ -38,6 +55,54 @@ def test_life_of_a_dataset(run, spark, small_csv, tmp_path):
     assert "no dataset 1" in run("browse", store, 1, status=1)
 
 
+def test_files_are_checked_before_they_are_stored(result_of, csv_file, tmp_path):
+    # Made up: the second line is broken on purpose.
+    path = csv_file("TX_DATETIME,TX_AMOUNT\n2025-01-04 03:00:00,9\n2025-01-04 03:00:00,nine\n")
+    checks = result_of("validate", path)
+    assert rows_of(checks, "file_name", "can_browse", "can_score") == [("upload.csv", False, True)]
+    assert rows_of(result_of("columns", path), "data_type") == [("string",), ("timestamp",)]
+    assert rows_of(result_of("profile-csv", path), "n_rows", "n_columns") == [(2, 2)]
+    bad = result_of("quarantine", path, tmp_path / "lines")
+    assert rows_of(bad, "reason", "bad_column") == [("bad_value", "TX_AMOUNT")]
+
+
+def test_inbox_files_keep_their_datasets_as_more_arrive(result_of, csv_file, models_path, tmp_path):
+    def report_with(name, customer):
+        csv_file(f"TX_DATETIME,CUSTOMER_ID,TX_AMOUNT\n2025-01-04 03:00:00,{customer},9\n", name)
+        risk = result_of("report", tmp_path / "*.csv", models_path, tmp_path / "flow")
+        return rows_of(risk, "dataset_id", "customer_id", "n_scored")
+
+    assert report_with("b.csv", customer=20) == [(1, 20, 1)]
+    assert report_with("a.csv", customer=10) == [(1, 20, 1), (2, 10, 1)]
+
+
+def test_corrections_to_stored_datasets(run, result_of, small_csv, models_path, tmp_path):
+    store, reports = tmp_path / "store", tmp_path / "reports.parquet"
+    for name in ("first", "again"):
+        run("ingest", store, small_csv, name)
+    latest = result_of("merge", store, tmp_path / "merged")
+    assert rows_of(latest, "dataset_id", "n_versions") == [(2, 2)] * 8
+    risk = result_of("refresh-risk", store, models_path, tmp_path / "risk")
+    assert rows_of(risk, "customer_id", "n_scored") == [(0, 1), (1, 4), (2, 2)]
+    write_table(reports, "label_reports", [(1, 100, datetime(2025, 2, 1), 1)])
+    changed = result_of("label", store, reports, tmp_path / "labelled")
+    assert rows_of(changed, "transaction_id", "old_label", "tx_fraud") == [(100, 0, 1)] * 2
+    assert set(rows_of(result_of("accuracy", store, models_path), "n_rows")) == {(7,)}
+
+
+def test_stream_resumes_at_its_destination(result_of, tmp_path):
+    def deliver(report_id, label):
+        report = (report_id, 100, datetime(2025, 2, report_id), label)
+        file = tmp_path / "label_reports.parquet" / f"{report_id}.parquet"
+        write_table(file, "label_reports", [report])
+        verdicts = result_of("stream", "stream_current_labels", tmp_path, tmp_path / "job")
+        file.unlink()
+        return rows_of(verdicts, "tx_fraud", "n_reports")
+
+    assert deliver(1, label=0) == [(0, 1)]
+    assert deliver(2, label=1) == [(1, 2)]
+
+
 def test_ready_made_query(run, odd_dir):
     assert "1500" in run("query", "overall_shape", odd_dir)
 

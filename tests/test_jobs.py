@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from cardsieve.jobs.arrivals import pending_steps
 from cardsieve.jobs.export import export_month_csv
 from cardsieve.jobs.ingest import ingest_dataset
 from cardsieve.jobs.merge import copy_for_labelling, merge_late_labels, merge_reuploads
@@ -111,6 +112,24 @@ def test_late_labels_may_come_in_any_order_and_again(spark, odd_transactions, od
     assert_same_table(updated.select(others.columns).toArrow(), others.toArrow())
 
 
+def test_labelled_copy_takes_in_later_datasets_once(odd_transactions, tmp_path):
+    copy_for_labelling(odd_transactions.where("dataset_id < 9"), str(tmp_path))
+    copy_for_labelling(odd_transactions, str(tmp_path))
+    with stopping_after(0, tmp_path):
+        table = copy_for_labelling(odd_transactions, str(tmp_path))
+    assert rows_of(table.read(), "row_id") == rows_of(odd_transactions, "row_id")
+
+
+def test_backlog_is_one_step_unless_steps_are_limited(spark, tmp_path):
+    arrived = table_of(spark, "dataset_id bigint", [(4,), (1,), (9,), (4,), (2,)])
+    table = VersionedTable(spark, str(tmp_path))
+    assert pending_steps(table, arrived) == [[1], [2, 4, 9]]
+    assert pending_steps(table, arrived, datasets_per_step=3) == [[1, 2, 4], [9]]
+    table.replace(arrived, datasets=[2])
+    assert pending_steps(table, arrived) == [[1, 4, 9]]
+    assert pending_steps(table, arrived.where("dataset_id = 2")) == []
+
+
 def test_risk_takes_no_dataset_twice(spark, odd_transactions, odd_dir, models_path, tmp_path):
     model = load_model(spark, models_path)
     refresh_customer_risk(odd_transactions.where("dataset_id = 5"), model, str(tmp_path))

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardsieve.operators.ordering import SLICE, SlicedOrder, SortKey, descending
-from tests.comparing import rows_of
+from tests.comparing import physical_plan, rows_of
 
 
 def numbered_by_window(rows, keys, group_by=()):
@@ -64,6 +64,20 @@ def test_pages_begin_and_end_anywhere(odd_transactions):
         assert rows_of(order.page(start, length), "row_no", "row_id") == expected[start:][:length]
 
 
+@pytest.mark.parametrize("key", [SortKey("tx_datetime"), SortKey("memo"), descending("tx_amount")])
+def test_pages_at_either_end_of_an_order_with_nulls(odd_transactions, key):
+    keys = [key, SortKey("row_id")]
+    order = SlicedOrder(odd_transactions, keys, n_slices=256)
+    expected = rows_of(numbered_by_window(odd_transactions, keys), "row_no", "row_id")
+    for start in (8, 1450):
+        assert rows_of(order.page(start, 40), "row_no", "row_id") == expected[start:][:40]
+
+
+def test_deep_page_asks_the_scan_for_its_range_only(odd_transactions):
+    plan = physical_plan(SlicedOrder(odd_transactions, ["row_id"], n_slices=64).page(700, 50))
+    assert "GreaterThanOrEqual(row_id," in plan and "LessThanOrEqual(row_id," in plan
+
+
 @pytest.mark.parametrize(("n_tiles", "n_slices"), [(7, 128), (100, 4), (5000, 16)])
 def test_tiles(odd_transactions, n_tiles, n_slices):
     keys = [descending("tx_amount"), SortKey("row_id")]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardsieve.operators.activity import customer_spend_windows
 from cardsieve.operators.skew import doubly_salted_join, find_hot_keys, salted_join
 from cardsieve.plans.features import CUSTOMER_SPEND_WINDOWS_SQL
-from tests.comparing import assert_matches_sql, rows_of, table_of
+from tests.comparing import assert_matches_sql, physical_plan, rows_of, table_of
 
 N_ROWS = 30_000
 
@@ -27,12 +27,27 @@ def lookup(spark):
     return spark.range(N_ROWS // 2).select(F.col("id").alias("key"), F.hash("id").alias("value"))
 
 
+@pytest.fixture(params=["10MB", "-1"], ids=["broadcast", "shuffled"])
+def either_plan(request, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", request.param)
+
+
+def test_only_a_side_within_the_limit_is_broadcast(facts, lookup, set_conf):
+    def plan():
+        return physical_plan(salted_join(facts, lookup, ["key"], spread_by="id"))
+
+    assert "BroadcastHashJoin" in plan() and "_salt" not in plan()
+    set_conf("spark.sql.autoBroadcastJoinThreshold", 1000)
+    assert "BroadcastHashJoin" not in plan() and "_salt" in plan()
+
+
 def test_hot_keys_include_null(facts):
     assert len(find_hot_keys(facts, ["key"])) == 2
     assert find_hot_keys(facts, ["id"]) == []
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.usefixtures("either_plan")
 def test_salted_join_equals_the_plain_join(facts, lookup, how):
     salted = salted_join(facts, lookup, ["key"], how, spread_by="id")
     assert rows_of(salted) == rows_of(facts.join(lookup, ["key"], how))
@@ -61,6 +76,7 @@ def test_keys_of_different_types_are_refused(facts, lookup):
 
 
 @pytest.mark.parametrize("busy_rows", [0, 30])
+@pytest.mark.usefixtures("either_plan")
 def test_spend_windows_are_the_same_for_busy_customers(odd_transactions, odd_dir, busy_rows):
     windows = customer_spend_windows(odd_transactions, busy_rows=busy_rows)
     assert_matches_sql(windows, odd_dir, CUSTOMER_SPEND_WINDOWS_SQL)
@@ -68,7 +84,6 @@ def test_spend_windows_are_the_same_for_busy_customers(odd_transactions, odd_dir
 
 @pytest.mark.parametrize("busy_rows", [0, 1000])
 def test_huge_amount_leaves_no_trace_once_out_of_the_period(spark, busy_rows):
-    noon, day = datetime(2025, 1, 1, 12, 30), timedelta(days=1)
     noon, day, tick = datetime(2025, 1, 1, 12, 30), timedelta(days=1), timedelta(microseconds=1)
     rows = table_of(
         spark,

@@ -21,7 +21,7 @@ from cardsieve.jobs.ingest import (
     quarantine_bad_lines,
 )
 from cardsieve.operators.browse import browse_page, filter_month
-from cardsieve.operators.uploads import infer_column_types
+from cardsieve.operators.uploads import infer_column_types, typed_rows
 from cardsieve.sources.store import DatasetStore, UnknownDatasetError
 from cardsieve.sources.uploads import Submission, read_csv_uploads, read_upload_tables
 from tests.comparing import physical_plan, rows_of, table_of
@@ -83,6 +83,25 @@ def test_each_file_is_read_under_its_own_header(spark, csv_file, store_path, tmp
     ]
 
 
+def test_many_uploads_share_one_scan_even_where_their_files_overlap(spark, csv_file, tmp_path):
+    part = csv_file("TRANSACTION_ID\n1\n", "parts/a.csv")
+    csv_file("TRANSACTION_ID\n2\n", "parts/b.csv")
+    like_a_pattern = csv_file("TRANSACTION_ID\n3\n", "[copy] {1}*.csv")
+    paths = [part, str(tmp_path / "parts"), part, like_a_pattern]
+    rows = typed_rows(read_csv_uploads(spark, [Submission(*form) for form in enumerate(paths)]))
+    assert rows_of(rows, "upload_id", "transaction_id") == [(0, 1), (1, 1), (1, 2), (2, 1), (3, 3)]
+    assert len(set(rows_of(rows, "line_id"))) == 5
+    assert physical_plan(rows).count(") Scan text") == 1
+
+
+def test_row_ids_are_unique_across_separate_ingests(spark, small_csv, store_path):
+    for name in "ab":
+        ingest_dataset(spark, small_csv, store_path, name)
+    stored = rows_of(DatasetStore(spark, store_path).transactions(), "row_id", "dataset_id")
+    assert len({row_id for row_id, _ in stored}) == 16
+    assert [dataset_id for _, dataset_id in stored] == [1] * 8 + [2] * 8
+
+
 def test_file_order_survives_splits_and_parts(spark, csv_file, store_path, set_conf, tmp_path):
     set_conf("spark.sql.files.maxPartitionBytes", 3000)
     set_conf("spark.sql.files.openCostInBytes", 1)
