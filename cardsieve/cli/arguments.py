@@ -22,6 +22,7 @@ _POSITIONALS = {
     "reports": "a Parquet table of label reports",
     "data_dir": "the folder of input tables",
     "destination": "the folder that the job keeps its tables in",
+    "table": "one of the tables under a job's destination",
 }
 
 

@@ -1,4 +1,4 @@
-"""Commands on the dataset store."""
+"""Commands on the dataset store and the tables made from it."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from cardsieve.jobs.merge import copy_for_labelling, merge_late_labels, merge_re
 from cardsieve.operators.browse import ROWS_PER_PAGE, browse_page
 from cardsieve.operators.profile import dataset_catalog, profile_datasets
 from cardsieve.sources.store import DatasetStore
+from cardsieve.sources.versioned import VersionedTable
 
 
 def add_commands(commands: Action) -> None:
@@ -31,6 +32,7 @@ def add_commands(commands: Action) -> None:
     add_command(commands, "merge", _merge, "store", "destination")
     add_command(commands, "label", _label, "store", "reports", "destination")
     add_command(commands, "delete", _delete, "store", "dataset")
+    add_command(commands, "compact", _compact, "table")
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> str:
@@ -82,3 +84,10 @@ def _delete(spark: SparkSession, args: Namespace) -> str:
     store = DatasetStore(spark, args.store)
     outcome = "deleted" if store.delete(args.dataset) else "has no record"
     return "\n".join([f"dataset {args.dataset} {outcome}", *store.rows.unused_folders()])
+
+
+def _compact(spark: SparkSession, args: Namespace) -> str:
+    """Merge the small files of a stopped stream's table, and list the folders it no longer uses."""
+    table = VersionedTable(spark, args.table)
+    table.compact()
+    return "\n".join(table.unused_folders())

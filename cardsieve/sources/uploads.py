@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from itertools import accumulate
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,10 @@ from cardsieve.sources.tables import empty_table, read_table, small_table
 _MAX_FILE_BYTES = 1 << 43
 _MAX_TASK_ROWS = 1 << 33
 
+# One task must read a compressed or multiline file. Above this size, others help to parse it.
+MAX_UNSPLIT_BYTES = 64 * 1024 * 1024
+_UNSPLITTABLE_SUFFIXES = (".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+
 
 @dataclass(frozen=True)
 class Uploads:
@@ -39,10 +46,10 @@ class Uploads:
 
 @dataclass(frozen=True)
 class Submission:
-    """An upload form. ``actual_file`` is a CSV file, or a folder of parts that share one header.
+    """An upload form. ``actual_file`` is a CSV file, or a folder of parts in order of their names.
 
-    Set ``multiline`` if quoted fields hold line breaks. Spark cannot split such a file among tasks,
-    so a large upload of that kind should be a folder of parts.
+    The first part has the header; the others may repeat it. Set ``multiline`` if quoted fields hold
+    line breaks. Spark cannot split such a file, so a large upload of that kind should be in parts.
     """
 
     upload_id: int
@@ -77,7 +84,7 @@ def read_csv_uploads(
 ) -> Uploads:
     """The uploads held in CSV files, each under its own header. A file may be absent or empty.
 
-    However many there are, they are read by one scan; only a ``multiline`` upload needs its own.
+    However many there are, one scan reads them all, apart from those that need special care.
     """
     opened = run_concurrently(spark, partial(_open, spark), submissions)
     forms = small_table(
@@ -89,57 +96,85 @@ def read_csv_uploads(
     if not attached:
         return Uploads(forms, empty_table(spark, StructType.fromDDL(TABLE_SCHEMAS["upload_lines"])))
 
-    plain = [upload.form.actual_file for upload in attached if not upload.form.multiline]
-    scans = [_plain_lines(spark, plain)] if plain else []
-    quoted = {upload.form.actual_file: upload.lines for upload in attached if upload.form.multiline}
-    lines = reduce(DataFrame.union, map(_with_place, [*scans, *quoted.values()]))
+    paths = defaultdict(list)
+    for upload in attached:
+        paths[upload.reading].append(upload.form.actual_file)
+    lines = reduce(DataFrame.union, (_scan(spark, reading, paths[reading]) for reading in paths))
     parts, next_line_id = _allot_ids(spark, attached, first_line_id)
     line_id = (F.col("first_id") + F.col("place")).alias("line_id")
-    numbered = lines.join(parts, ["file", "multiline"]).select(line_id, "upload_id", "line_text")
+    numbered = lines.join(parts, ["file", "reading"]).select(line_id, "upload_id", "line_text")
     return Uploads(forms, numbered, next_line_id)
 
 
+class _Reading(NamedTuple):
+    """How files are read; uploads that agree in it share a scan.
+
+    Multiline records are found by parsing ``n_fields``; it is 0 for plain lines. With ``hand_out``,
+    the lines are spread over all tasks before anything else is done to them.
+    """
+
+    n_fields: int = 0
+    hand_out: bool = False
+
+    @property
+    def name(self) -> str:
+        return f"{self.n_fields}{'+' if self.hand_out else ''}"
+
+
 @dataclass(frozen=True)
 class _OpenUpload:
     form: Submission
     header_line: str | None = None
-    lines: DataFrame | None = None
     parts: Sequence[str] = ()
     n_bytes: int = 0
+    reading: _Reading = _Reading()
 
 
 def _open(spark: SparkSession, form: Submission) -> _OpenUpload:
+    """List the upload's parts, and read the header from the first that is not empty."""
     path = form.actual_file
     if not path or not files.exists(spark, path):
         return _OpenUpload(form)
-    lines = _quoted_lines(spark, path) if form.multiline else _plain_lines(spark, [path])
-    header, parts = lines.head(), sorted(lines.inputFiles())
-    return _OpenUpload(form, header and header.line_text, lines, parts, files.size(spark, path))
-
-
-def _plain_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every line, headers included. A file that several of ``paths`` lead to is read once."""
-    lines = spark.read.text([files.escape_glob(path) for path in paths], recursiveFileLookup=True)
-    return lines.selectExpr("value AS line_text", "false AS multiline")
-
-
-def _quoted_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every record as one line, quoted line breaks and all."""
-    records = spark.read.csv(
-        files.escape_glob(path), multiLine=True, escape='"', recursiveFileLookup=True
-    )
+    parts, n_bytes = sorted(_read_lines(spark, [path]).inputFiles()), files.size(spark, path)
+    is_unsplittable = form.multiline or any(p.endswith(_UNSPLITTABLE_SUFFIXES) for p in parts)
+    hand_out = is_unsplittable and n_bytes > MAX_UNSPLIT_BYTES * len(parts)
+    for part in map(unquote, parts):
+        n_fields = len(_read_records(spark, [part]).columns) if form.multiline else 0
+        if header := _read_lines(spark, [part], n_fields).head():
+            return _OpenUpload(form, header.value, parts, n_bytes, _Reading(n_fields, hand_out))
+    return _OpenUpload(form)
+
+
+def _read_records(
+    spark: SparkSession, paths: Sequence[str], schema: str | None = None
+) -> DataFrame:
+    patterns = list(map(files.escape_glob, paths))
+    return spark.read.csv(patterns, schema, multiLine=True, escape='"', recursiveFileLookup=True)
+
+
+def _read_lines(spark: SparkSession, paths: Sequence[str], n_fields: int = 0) -> DataFrame:
+    """Every record as one line, ``value``. A file that several paths lead to is read once."""
+    if not n_fields:
+        return spark.read.text(list(map(files.escape_glob, paths)), recursiveFileLookup=True)
+    records = _read_records(spark, paths, ", ".join(f"f{no} string" for no in range(n_fields)))
     line = F.concat_ws(",", *(quote(F.col(name)) for name in records.columns))
     # Spark pads a line of spaces with nulls; it must stay blank.
-    line = F.when(matches_whole(line, " +,*"), "").otherwise(line)
-    return records.select(line.alias("line_text"), F.lit(True).alias("multiline"))
+    return records.select(F.when(matches_whole(line, " +,*"), "").otherwise(line).alias("value"))
 
 
-def _with_place(lines: DataFrame) -> DataFrame:
-    """Add each line's ``file`` and a ``place`` that ascends within it."""
+def _scan(spark: SparkSession, reading: _Reading, paths: Sequence[str]) -> DataFrame:
+    """Each ``line_text``, headers included, with its ``file`` and an ascending ``place``."""
     # A line takes at least a byte, so counting on from a split's first byte never reaches the next.
-    row_in_task = F.monotonically_increasing_id() % _MAX_TASK_ROWS
-    place = F.input_file_block_start() + row_in_task
-    return lines.withColumns({"file": F.input_file_name(), "place": place})
+    place = F.input_file_block_start() + F.monotonically_increasing_id() % _MAX_TASK_ROWS
+    lines = (
+        _read_lines(spark, paths, reading.n_fields)
+        .select("value", F.input_file_name(), place, F.lit(reading.name))
+        .toDF("line_text", "file", "place", "reading")
+    )
+    if not reading.hand_out:
+        return lines
+    # Neighbouring lines stay together, since they mostly share a month.
+    return lines.repartition(parallelism(spark), "file", F.shiftright("place", 14))
 
 
 def _allot_ids(
@@ -153,10 +188,10 @@ def _allot_ids(
         {
             "upload_id": upload.form.upload_id,
             "file": file,
-            "multiline": upload.form.multiline,
+            "reading": upload.reading.name,
             "first_id": first_id,
         }
         for (upload, file), first_id in zip(parts, first_ids)
     ]
-    schema = "upload_id bigint, file string, multiline boolean, first_id bigint"
+    schema = "upload_id bigint, file string, reading string, first_id bigint"
     return small_table(spark, rows, schema), next_line_id

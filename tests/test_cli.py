@@ -90,7 +90,7 @@ def test_corrections_to_stored_datasets(run, result_of, small_csv, models_path,
     assert set(rows_of(result_of("accuracy", store, models_path), "n_rows")) == {(7,)}
 
 
-def test_stream_resumes_at_its_destination(result_of, tmp_path):
+def test_stream_resumes_at_its_destination(run, result_of, tmp_path):
     def deliver(report_id, label):
         report = (report_id, 100, datetime(2025, 2, report_id), label)
         file = tmp_path / "label_reports.parquet" / f"{report_id}.parquet"
@@ -100,6 +100,7 @@ def test_stream_resumes_at_its_destination(result_of, tmp_path):
         return rows_of(verdicts, "tx_fraud", "n_reports")
 
     assert deliver(1, label=0) == [(0, 1)]
+    assert "bucket=0" in run("compact", tmp_path / "job" / "reports")
     assert deliver(2, label=1) == [(1, 2)]
 
 

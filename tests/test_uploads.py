@@ -94,6 +94,25 @@ def test_many_uploads_share_one_scan_even_where_their_files_overlap(spark, csv_f
     assert physical_plan(rows).count(") Scan text") == 1
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_header_comes_from_the_first_part_with_a_line(spark, csv_file, tmp_path, multiline):
+    for name, text in {"a": "", "b": "MEMO,TX_FRAUD\n", "c": "the longest part\nx,1\n"}.items():
+        csv_file(text, f"parts/{name}.csv")
+    submission = Submission(1, str(tmp_path / "parts"), multiline=multiline)
+    rows = typed_rows(read_csv_uploads(spark, [submission]))
+    assert rows_of(rows, "memo", "tx_fraud") == [("the longest part", None), ("x", 1)]
+
+
+def test_large_compressed_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardsieve.sources.uploads.MAX_UNSPLIT_BYTES", 1000)
+    path, n_rows = tmp_path / "large.csv.gz", 200_000
+    path.write_bytes(gzip.compress("\n".join(map(str, ["TERMINAL_ID", *range(n_rows)])).encode()))
+    rows = typed_rows(read_csv_uploads(spark, [Submission(1, str(path))]))
+    parsed = rows.select("line_id", "terminal_id", F.spark_partition_id().alias("task")).toPandas()
+    assert parsed.sort_values("line_id").terminal_id.tolist() == list(range(n_rows))
+    assert parsed.task.value_counts().max() < n_rows / 2
+
+
 def test_row_ids_are_unique_across_separate_ingests(spark, small_csv, store_path):
     for name in "ab":
         ingest_dataset(spark, small_csv, store_path, name)
