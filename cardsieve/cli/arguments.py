@@ -8,8 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.models.logistic import DEFAULT_MODEL_NAME
+from cardsieve.operators.browse import ROWS_PER_PAGE
 
-Command = Callable[[SparkSession, Namespace], "DataFrame | str"]
+Command = Callable[[SparkSession, Namespace], DataFrame | str]
 
 _POSITIONALS = {
     "store": "the folder of the dataset store",
@@ -48,3 +49,11 @@ def add_model_name(command: ArgumentParser) -> None:
 def add_multiline(command: ArgumentParser) -> None:
     """Let the command read CSV files whose records span lines."""
     command.add_argument("--multiline", action="store_true", help="quoted fields hold line breaks")
+
+
+def add_page_request(command: ArgumentParser) -> None:
+    """Let the command filter by customer and month, and choose a page."""
+    command.add_argument("--customer", help="only this customer's rows")
+    command.add_argument("--month", metavar="MM-yyyy", help="only this month's rows")
+    command.add_argument("--start", type=int, default=0, help="rows to skip")
+    command.add_argument("--length", type=int, default=ROWS_PER_PAGE, help="rows on the page")

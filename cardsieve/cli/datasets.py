@@ -6,11 +6,11 @@ from argparse import Action, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.cli.arguments import add_command, add_multiline
+from cardsieve.cli.arguments import add_command, add_multiline, add_page_request
 from cardsieve.jobs.export import export_month_csv
 from cardsieve.jobs.ingest import ingest_dataset
 from cardsieve.jobs.merge import copy_for_labelling, merge_late_labels, merge_reuploads
-from cardsieve.operators.browse import ROWS_PER_PAGE, browse_page
+from cardsieve.operators.browse import browse_page
 from cardsieve.operators.profile import dataset_catalog, profile_datasets
 from cardsieve.sources.store import DatasetStore
 from cardsieve.sources.versioned import VersionedTable
@@ -23,11 +23,7 @@ def add_commands(commands: Action) -> None:
     add_multiline(ingest)
     add_command(commands, "datasets", _datasets, "store")
     add_command(commands, "profile", _profile, "store")
-    browse = add_command(commands, "browse", _browse, "store", "dataset")
-    browse.add_argument("--customer", help="only this customer's rows")
-    browse.add_argument("--month", metavar="MM-yyyy", help="only this month's rows")
-    browse.add_argument("--start", type=int, default=0, help="rows to skip")
-    browse.add_argument("--length", type=int, default=ROWS_PER_PAGE, help="rows on the page")
+    add_page_request(add_command(commands, "browse", _browse, "store", "dataset"))
     add_command(commands, "export", _export, "store", "month", "destination")
     add_command(commands, "merge", _merge, "store", "destination")
     add_command(commands, "label", _label, "store", "reports", "destination")

@@ -6,8 +6,9 @@ from argparse import Action, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.cli.arguments import add_command, add_multiline
+from cardsieve.cli.arguments import add_command, add_multiline, add_page_request
 from cardsieve.jobs.ingest import quarantine_bad_lines
+from cardsieve.operators.browse import browse_file
 from cardsieve.operators.uploads import infer_column_types, profile_uploads, validate_uploads
 from cardsieve.sources.uploads import Uploads, read_csv_uploads, submit_files
 
@@ -18,6 +19,7 @@ def add_commands(commands: Action) -> None:
     add_multiline(add_command(commands, "columns", _columns, "pattern"))
     add_multiline(add_command(commands, "profile-csv", _profile, "pattern"))
     add_multiline(add_command(commands, "quarantine", _quarantine, "pattern", "destination"))
+    add_page_request(add_command(commands, "browse-csv", _browse, "source"))
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -44,6 +46,11 @@ def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     return _by_file(uploads, quarantine_bad_lines(uploads, args.destination).bad, "line_id")
 
 
+def _browse(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a page of a CSV file, with the match count and the fraud split."""
+    return browse_file(spark, args.source, args.customer, args.month, args.start, args.length)
+
+
 def _read(spark: SparkSession, args: Namespace) -> Uploads:
     return read_csv_uploads(spark, submit_files(spark, args.pattern, args.multiline))
 

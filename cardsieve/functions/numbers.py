@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -36,6 +36,19 @@ def sum_if(condition: Column, value: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
 
 
+def trailing_count(counts: str, history: WindowSpec, length: int, lag: int = 0) -> Column:
+    """The sum of the integers ``counts`` over the ``length`` units that end ``lag`` before the row.
+
+    Spark adds a sliding frame up anew for every row. Two running sums cost one step each.
+    """
+
+    def up_to(end: int) -> Column:
+        running = F.sum(counts).over(history.rangeBetween(Window.unboundedPreceding, end))
+        return F.coalesce(running, F.lit(0))
+
+    return up_to(-lag) - up_to(-lag - length)
+
+
 def sigmoid(log_odds: Column) -> Column:
     """The probability that belongs to ``log_odds``. It saturates at exactly 0 and 1."""
     return 1.0 / (1.0 + F.exp(-log_odds))

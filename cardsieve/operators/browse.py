@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.labels import LABEL, is_fraud, is_normal
@@ -14,6 +14,7 @@ from cardsieve.operators.features import with_declared_types, with_tx_date, with
 from cardsieve.operators.ordering import SlicedOrder, SortKey, sort_keys
 from cardsieve.schema import has_column, require_columns
 from cardsieve.session import run_concurrently
+from cardsieve.sources.csv_files import FILE_ORDER, read_transactions, with_file_order
 
 # What may be typed into the two filter boxes.
 CUSTOMER_PATTERN = r" *[+-]?[0-9]+ *"
@@ -120,6 +121,15 @@ def paginate(
     return _row_no_first(numbered.where(F.col("row_no") > start))
 
 
+def middle_page(rows: DataFrame, order_by: Sequence[SortKey | str], length: int) -> DataFrame:
+    """The page of :func:`paginate` that lies halfway through, the farthest from either end."""
+    if length <= 0:
+        raise ValueError(f"the length must be positive, got {length}")
+    order = SlicedOrder(rows, order_by)
+    start = length * (order.n_rows // (2 * length))
+    return _row_no_first(order.page(start, length)).orderBy("row_no")
+
+
 def browse_page(
     dataset: DataFrame,
     customer_id: int | str | None = None,
@@ -147,6 +157,22 @@ def browse_page(
     return page.select("*", "_summary.*").drop("_summary")
 
 
+def browse_file(
+    spark: SparkSession,
+    path: str,
+    customer_id: int | str | None = None,
+    month: str | None = None,
+    start: int = 0,
+    length: int = DEFAULT_PAGE_LENGTH,
+) -> DataFrame:
+    """:func:`browse_page` straight from a CSV file, with all its columns and in its own order.
+
+    Every call reads the whole file again, so store a file that is browsed more than once.
+    """
+    rows = with_file_order(read_transactions(spark, path))
+    return browse_page(rows, customer_id, month, start, length, FILE_ORDER).drop(*FILE_ORDER)
+
+
 def with_page_numbers(transactions: DataFrame, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
     """Say where each row is found when browsing its dataset in file order.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.labels import LABEL, is_fraud, is_normal
-from cardsieve.functions.numbers import is_finite
+from cardsieve.functions.numbers import is_finite, trailing_count
 from cardsieve.functions.times import day_number, month_start
 from cardsieve.operators.skew import salted_join
 from cardsieve.schema import require_columns, rows_having
@@ -32,8 +32,8 @@ def with_known_terminal_fraud(
     )
     # One row per day, however busy the terminal.
     days = Window.partitionBy("terminal_id").orderBy("day")
-    known = days.rangeBetween(1 - n_days - label_delay_days, -label_delay_days)
-    labelled, frauds = (F.nvl(F.sum(n).over(known), F.lit(0)) for n in ("n_labelled", "n_fraud"))
+    labelled = trailing_count("n_labelled", days, n_days, label_delay_days)
+    frauds = trailing_count("n_fraud", days, n_days, label_delay_days)
     history = daily.select(
         *visit,
         labelled.alias("terminal_labelled"),

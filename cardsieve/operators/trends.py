@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.labels import LABEL, is_fraud
-from cardsieve.functions.numbers import is_finite, percentage, quotient, sum_if
+from cardsieve.functions.numbers import is_finite, percentage, quotient, sum_if, trailing_count
 from cardsieve.functions.times import day_number, month_key, month_number, month_start
 from cardsieve.operators.features import with_time_features
 from cardsieve.schema import require_columns, rows_having
@@ -83,13 +83,12 @@ def terminal_fraud_windows(transactions: DataFrame, n_days: int = 28) -> DataFra
         .agg(*_label_counts(), F.coalesce(F.sum("victim_change"), F.lit(0)).alias("victim_change"))
     )
     so_far = Window.partitionBy("terminal_id").orderBy("day")
-    period = so_far.rangeBetween(1 - n_days, Window.currentRow)
     trailing = daily.select(
         "terminal_id",
         F.date_from_unix_date("day").alias("tx_date"),
         (F.col("n_labelled") > 0).alias("was_used"),
-        F.sum("n_labelled").over(period).alias("n_labelled"),
-        F.sum("n_fraud").over(period).alias("n_fraud"),
+        trailing_count("n_labelled", so_far, n_days).alias("n_labelled"),
+        trailing_count("n_fraud", so_far, n_days).alias("n_fraud"),
         F.sum("victim_change").over(so_far).alias("n_victims"),
     )
     return trailing.where("was_used").drop("was_used").withColumn("fraud_pct", _fraud_pct())

@@ -74,7 +74,7 @@ def typed_rows(uploads: Uploads) -> DataFrame:
 
     The row index is dropped. Columns beyond the known ones are kept as text in ``extra_columns``.
     """
-    rows = _with_values(_with_fields(_data_lines(uploads)))
+    rows = _with_values(_with_fields(_data_lines(uploads.lines, _with_full_layout(uploads.forms))))
     return rows.select("line_id", "upload_id", *TRANSACTION_COLUMNS, "tx_month", "extra_columns")
 
 
@@ -85,7 +85,7 @@ def judge_lines(uploads: Uploads) -> DataFrame:
     leftmost such column as ``bad_column``. Blank lines, copies of the header and lines of an upload
     without a header are skipped.
     """
-    lines = uploads.lines.join(_with_layout(uploads.forms), "upload_id", "left")
+    lines = uploads.lines.join(_with_full_layout(uploads.forms), "upload_id", "left")
     unreadable = [
         F.when(
             F.col(name).isNull() & (_text_of(name) != ""),
@@ -123,7 +123,7 @@ def infer_column_types(uploads: Uploads) -> DataFrame:
         .otherwise(INFERRED_TYPES.index("string"))
     )
     cells = (
-        _data_lines(uploads)
+        _data_lines(uploads.lines, uploads.forms)
         .select("upload_id", F.posexplode(split_fields(F.col("line_text"))))
         .toDF("upload_id", "column_no", "text")
         .where(text != "")
@@ -146,22 +146,34 @@ def profile_uploads(uploads: Uploads) -> DataFrame:
     data_fields = F.slice("fields", F.col("has_index").cast("int") + 1, n_columns)
     has_null = (F.size(data_fields) < n_columns) | F.array_contains(data_fields, "")
     label = parse(_text_of(LABEL), TRANSACTION_TYPES[LABEL])
-    rows = _with_fields(_data_lines(uploads)).withColumns({LABEL: label, "has_null": has_null})
     headed = _with_layout(uploads.forms).where(F.col("header_line").isNotNull())
+    lines = _with_fields(_data_lines(uploads.lines, headed))
+    rows = lines.withColumns({LABEL: label, "has_null": has_null})
     shapes = headed.select("upload_id", n_columns.alias("n_columns"))
     return profile_groups(shapes, rows, "upload_id")
 
 
 def _with_layout(forms: DataFrame) -> DataFrame:
-    """Add the header's ``names``, ``has_index`` and the positions, from 0, of all its columns."""
-    names = F.transform(
-        "names", lambda name, no: F.when(name == "", F.concat(F.lit("_c"), no)).otherwise(name)
-    )
-    lowered = F.transform("names", lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
+    """Add the header's ``names``, ``has_index`` and each known column's position, -1 if absent."""
+    header = F.col("header_line")
+    lowered = split_fields(F.translate(header, ascii_uppercase, ascii_lowercase))
     positions = {
-        f"position_of_{name}": F.nvl(F.array_position(lowered, name), F.lit(0)).cast("int") - 1
+        f"position_of_{name}": F.nvl(F.array_position("lowered", name), F.lit(0)).cast("int") - 1
         for name in TRANSACTION_COLUMNS
     }
+    names = F.transform(
+        split_fields(header),
+        lambda name, no: F.when(name == "", F.concat(F.lit("_c"), no)).otherwise(name),
+    )
+    return (
+        forms.withColumn("lowered", computed_once(lowered))
+        .withColumns({"names": names, "has_index": F.get("lowered", 0).eqNullSafe(""), **positions})
+        .drop("lowered")
+    )
+
+
+def _with_full_layout(forms: DataFrame) -> DataFrame:
+    """Also add ``extra_positions``, which maps the header's other columns to their positions."""
 
     def extra_position(name: Column, position: Column) -> Column:
         is_extra = ~position.isin(*map(_position, TRANSACTION_COLUMNS))
@@ -170,13 +182,8 @@ def _with_layout(forms: DataFrame) -> DataFrame:
         key = F.when(is_repeat, F.concat(name, F.lit("#"), position)).otherwise(name)
         return F.when(is_extra & ~is_index, F.struct(key, position))
 
-    extra_positions = F.map_from_entries(F.array_compact(F.transform("names", extra_position)))
-    return (
-        forms.withColumn("names", computed_once(split_fields(F.col("header_line"))))
-        .withColumns({"has_index": F.get("names", 0).eqNullSafe(""), "names": names})
-        .withColumns(positions)
-        .withColumn("extra_positions", extra_positions)
-    )
+    entries = F.array_compact(F.transform("names", extra_position))
+    return _with_layout(forms).withColumn("extra_positions", F.map_from_entries(entries))
 
 
 def _position(name: str) -> Column:
@@ -196,8 +203,8 @@ def _is_data() -> Column:
     return F.col("header_line").isNotNull() & ~_is_filler()
 
 
-def _data_lines(uploads: Uploads) -> DataFrame:
-    return uploads.lines.join(_with_layout(uploads.forms), "upload_id").where(_is_data())
+def _data_lines(lines: DataFrame, forms: DataFrame) -> DataFrame:
+    return lines.join(forms, "upload_id").where(_is_data())
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

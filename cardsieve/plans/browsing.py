@@ -190,8 +190,7 @@ QUALIFY row_no BETWEEN 51 AND 100"""
 def sorted_page(spark: SparkSession, data_dir: str, length: int = 1000) -> DataFrame:
     """The middle page of all transactions, newest first."""
     rows = transactions(spark, data_dir).drop("terminal_id", "tx_fraud", "memo")
-    start = length * (rows.count() // (2 * length))
-    return browsing.paginate(rows, [descending("tx_datetime"), "row_id"], start, length)
+    return browsing.middle_page(rows, [descending("tx_datetime"), "row_id"], length)
 
 
 SORTED_PAGE_SQL = """

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from cardsieve.sources.tables import small_table
 
+FILE_ORDER = ("source_file", "place_in_file")
+
+# Spark numbers a task's rows in the low 33 bits of ``monotonically_increasing_id``.
+MAX_TASK_ROWS = 1 << 33
+
 
 def read_transactions(
     spark: SparkSession,
@@ -27,6 +33,13 @@ def read_transactions(
     return spark.read.csv(path, schema, **dialect)
 
 
+def with_file_order(scan: DataFrame) -> DataFrame:
+    """Add the columns ``FILE_ORDER``, which sort the rows of a text scan as the files do."""
+    # A line takes at least a byte, so counting on from a split's first byte never reaches the next.
+    place = F.input_file_block_start() + F.monotonically_increasing_id() % MAX_TASK_ROWS
+    return scan.withColumns(dict(zip(FILE_ORDER, [F.input_file_name(), place])))
+
+
 def list_columns(rows: DataFrame) -> DataFrame:
     """The columns in order: ``column_no`` (from 0), ``column_name`` and ``data_type``."""
     columns = [

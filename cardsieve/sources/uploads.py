@@ -16,13 +16,13 @@ from pyspark.sql.types import StructType
 
 from cardsieve.functions.csv_text import matches_whole, quote
 from cardsieve.schema import MAX_NAME_LENGTH, TABLE_SCHEMAS
-from cardsieve.session import run_concurrently
+from cardsieve.session import parallelism, run_concurrently
 from cardsieve.sources import files
+from cardsieve.sources.csv_files import MAX_TASK_ROWS, with_file_order
 from cardsieve.sources.tables import empty_table, read_table, small_table
 
 # Each file is given a line id for every byte it may hold, and for every row that a task can count.
 _MAX_FILE_BYTES = 1 << 43
-_MAX_TASK_ROWS = 1 << 33
 
 # One task must read a compressed or multiline file. Above this size, others help to parse it.
 MAX_UNSPLIT_BYTES = 64 * 1024 * 1024
@@ -101,9 +101,9 @@ def read_csv_uploads(
         paths[upload.reading].append(upload.form.actual_file)
     lines = reduce(DataFrame.union, (_scan(spark, reading, paths[reading]) for reading in paths))
     parts, next_line_id = _allot_ids(spark, attached, first_line_id)
-    line_id = (F.col("first_id") + F.col("place")).alias("line_id")
-    numbered = lines.join(parts, ["file", "reading"]).select(line_id, "upload_id", "line_text")
-    return Uploads(forms, numbered, next_line_id)
+    line_id = (F.col("first_id") + F.col("place_in_file")).alias("line_id")
+    assigned = lines.join(parts, ["source_file", "reading"])
+    return Uploads(forms, assigned.select(line_id, "upload_id", "line_text"), next_line_id)
 
 
 class _Reading(NamedTuple):
@@ -163,18 +163,13 @@ def _read_lines(spark: SparkSession, paths: Sequence[str], n_fields: int = 0) ->
 
 
 def _scan(spark: SparkSession, reading: _Reading, paths: Sequence[str]) -> DataFrame:
-    """Each ``line_text``, headers included, with its ``file`` and an ascending ``place``."""
-    # A line takes at least a byte, so counting on from a split's first byte never reaches the next.
-    place = F.input_file_block_start() + F.monotonically_increasing_id() % _MAX_TASK_ROWS
-    lines = (
-        _read_lines(spark, paths, reading.n_fields)
-        .select("value", F.input_file_name(), place, F.lit(reading.name))
-        .toDF("line_text", "file", "place", "reading")
-    )
+    """Each ``line_text``, headers included, with its file order."""
+    lines = with_file_order(_read_lines(spark, paths, reading.n_fields).toDF("line_text"))
+    lines = lines.withColumn("reading", F.lit(reading.name))
     if not reading.hand_out:
         return lines
     # Neighbouring lines stay together, since they mostly share a month.
-    return lines.repartition(parallelism(spark), "file", F.shiftright("place", 14))
+    return lines.repartition(parallelism(spark), "source_file", F.shiftright("place_in_file", 14))
 
 
 def _allot_ids(
@@ -182,16 +177,16 @@ def _allot_ids(
 ) -> tuple[DataFrame, int]:
     """The ``first_id`` of each upload's every file, and the first id that is left over."""
     parts = [(upload, file) for upload in uploads for file in upload.parts]
-    spans = (min(upload.n_bytes, _MAX_FILE_BYTES) + _MAX_TASK_ROWS for upload, _ in parts)
+    spans = (min(upload.n_bytes, _MAX_FILE_BYTES) + MAX_TASK_ROWS for upload, _ in parts)
     *first_ids, next_line_id = accumulate(spans, initial=first_line_id)
     rows = [
         {
             "upload_id": upload.form.upload_id,
-            "file": file,
+            "source_file": file,
             "reading": upload.reading.name,
             "first_id": first_id,
         }
         for (upload, file), first_id in zip(parts, first_ids)
     ]
-    schema = "upload_id bigint, file string, reading string, first_id bigint"
+    schema = "upload_id bigint, source_file string, reading string, first_id bigint"
     return small_table(spark, rows, schema), next_line_id

@@ -97,6 +97,8 @@ class Ledger:
 
     def near(self, rows: DataFrame, before_batch: int) -> DataFrame:
         """The rows of earlier batches that can share a ``cluster_by`` value with ``rows``."""
+        if before_batch == 0:
+            return self.read().limit(0)
         value = F.col(self._cluster_by)
         extent = [F.collect_set(BUCKET), F.min(value), F.max(value)]
         buckets, lowest, highest = with_bucket(rows, self._cluster_by).agg(*extent).first()

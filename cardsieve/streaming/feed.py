@@ -138,7 +138,8 @@ def start_customer_bursts(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = short_runs(score_complete(messages.admit(batch, batch_id), model))
         if awaits(runs, batch_id):
-            days = {None, *runs.partitions_of(fresh.withColumn("day", days_in_reach))}
+            in_reach = fresh.withColumn("day", days_in_reach)
+            days = {None, *runs.partitions_of(in_reach)} if runs.exists else ()
             merged = merge_runs(runs.read_like(fresh, days).drop(*derived).unionByName(fresh))
             laid_out = merged.withColumns(derived).hint("rebalance", "day")
             runs.replace_partitions(laid_out, days, batch_id=batch_id)

@@ -15,6 +15,9 @@ from cardsieve.sources.tables import read_table, table_path
 from tests.made_up import odd_tables, write_tables
 from tests.stopping import publish_or_stop
 
+# On such small tables the optimising compiler costs more time than it ever saves.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+
 # Made up: a row index, customer 0, the edges of months and of the night, a null label and customer.
 SMALL_CSV = """\
 ,TRANSACTION_ID,TX_DATETIME,CUSTOMER_ID,TX_AMOUNT,TX_FRAUD
@@ -39,7 +42,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

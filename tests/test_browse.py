@@ -9,6 +9,7 @@ import pytest
 from cardsieve.operators.browse import (
     MAX_TOP_K,
     browse,
+    browse_file,
     browse_page,
     drop_index_column,
     filter_customer,
@@ -113,6 +114,17 @@ def test_shallow_and_deep_pages_join_up(odd_transactions):
     assert paged == [(number, row.row_id) for number, row in enumerate(in_order, start=1)]
 
 
+@pytest.mark.parametrize("start", [10, MAX_TOP_K + 200])
+def test_file_is_browsed_in_its_own_order_with_its_own_columns(spark, csv_file, set_conf, start):
+    set_conf("spark.sql.files.maxPartitionBytes", 20_000)
+    fees = [number * 7919 % 3001 for number in range(3000)]
+    lines = [f"0,2025-01-04 03:00:00,{no % 2},0,{fee}" for no, fee in enumerate(fees)]
+    path = csv_file("\n".join([",TX_DATETIME,CUSTOMER_ID,TX_FRAUD,Fee", *lines]))
+    page = browse_file(spark, path, 1, "01-2025", start, length=5)
+    expected = [(no, fee, 1500) for no, fee in enumerate(fees[1::2], start=1)]
+    assert rows_of(page, "row_no", "Fee", "n_matches") == expected[start:][:5]
+
+
 def test_rows_can_be_numbered_from_an_offset(small):
     numbered = number_rows(small, [descending("tx_amount")], start=50)
     assert rows_of(numbered, "row_no", "transaction_id")[:2] == [(51, 105), (52, 101)]
