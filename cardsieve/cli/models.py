@@ -1,4 +1,4 @@
-"""Commands that train, apply and judge fraud models."""
+"""Commands that train, apply and measure fraud models."""
 
 from __future__ import annotations
 

@@ -58,8 +58,8 @@ def check_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     recorded = records.select("dataset_id", F.lit(True).alias("has_record"))
-    parsed = requests.join(recorded, "dataset_id", "left").withColumns(wanted)
-    return parsed.select(
+    looked_up = salted_join(requests, recorded, ["dataset_id"], "left", spread_by="request_id")
+    return looked_up.withColumns(wanted).select(
         "request_id",
         status.alias("status"),
         *_filter(F.col("customer_id"), F.col("month_no")),

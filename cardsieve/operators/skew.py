@@ -44,8 +44,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def keys_to_spread(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """As :func:`find_hot_keys`, but none, and no scan, if all of ``rows`` would not fill a task."""
-    return [] if is_small(rows) else find_hot_keys(rows, keys)
+    """As :func:`find_hot_keys`, but none if ``rows`` would not fill a task or cannot be sampled."""
+    return [] if rows.isStreaming or is_small(rows) else find_hot_keys(rows, keys)
 
 
 def salted_join(

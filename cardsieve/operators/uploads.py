@@ -17,6 +17,7 @@ from cardsieve.functions.expressions import all_of, computed_once
 from cardsieve.functions.labels import LABEL
 from cardsieve.operators.features import with_tx_month
 from cardsieve.operators.profile import profile_groups
+from cardsieve.operators.skew import salted_join
 from cardsieve.schema import (
     MAX_DESCRIPTION_LENGTH,
     MAX_NAME_LENGTH,
@@ -55,7 +56,7 @@ def with_missing_columns(forms: DataFrame, needed: tuple[str, ...]) -> DataFrame
 
 def validate_uploads(uploads: Uploads) -> DataFrame:
     """Each upload's status, what its header lacks and allows, and its number of data lines."""
-    lines = uploads.lines.join(uploads.forms, "upload_id").where(~_is_filler())
+    lines = _with_forms(uploads.lines, uploads.forms).where(~_is_filler())
     counts = lines.groupBy("upload_id").count()
     checked = _with_layout(uploads.forms).join(counts, "upload_id", "left")
     return checked.select(
@@ -85,7 +86,7 @@ def judge_lines(uploads: Uploads) -> DataFrame:
     leftmost such column as ``bad_column``. Blank lines, copies of the header and lines of an upload
     without a header are skipped.
     """
-    lines = uploads.lines.join(_with_full_layout(uploads.forms), "upload_id", "left")
+    lines = _with_forms(uploads.lines, _with_full_layout(uploads.forms), "left")
     unreadable = [
         F.when(
             F.col(name).isNull() & (_text_of(name) != ""),
@@ -203,8 +204,12 @@ def _is_data() -> Column:
     return F.col("header_line").isNotNull() & ~_is_filler()
 
 
+def _with_forms(lines: DataFrame, forms: DataFrame, how: str = "inner") -> DataFrame:
+    return salted_join(lines, forms, ["upload_id"], how, spread_by="line_id")
+
+
 def _data_lines(lines: DataFrame, forms: DataFrame) -> DataFrame:
-    return lines.join(forms, "upload_id").where(_is_data())
+    return _with_forms(lines, forms).where(_is_data())
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

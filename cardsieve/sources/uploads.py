@@ -24,6 +24,9 @@ from cardsieve.sources.tables import empty_table, read_table, small_table
 # Each file is given a line id for every byte it may hold, and for every row that a task can count.
 _MAX_FILE_BYTES = 1 << 43
 
+# The list of files is broadcast, so that no line has to be shuffled to find its upload.
+MAX_FILES_AT_ONCE = 1_000_000
+
 # One task must read a compressed or multiline file. Above this size, others help to parse it.
 MAX_UNSPLIT_BYTES = 64 * 1024 * 1024
 _UNSPLITTABLE_SUFFIXES = (".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
@@ -102,7 +105,7 @@ def read_csv_uploads(
     lines = reduce(DataFrame.union, (_scan(spark, reading, paths[reading]) for reading in paths))
     parts, next_line_id = _allot_ids(spark, attached, first_line_id)
     line_id = (F.col("first_id") + F.col("place_in_file")).alias("line_id")
-    assigned = lines.join(parts, ["source_file", "reading"])
+    assigned = lines.join(F.broadcast(parts), ["source_file", "reading"])
     return Uploads(forms, assigned.select(line_id, "upload_id", "line_text"), next_line_id)
 
 
@@ -177,6 +180,8 @@ def _allot_ids(
 ) -> tuple[DataFrame, int]:
     """The ``first_id`` of each upload's every file, and the first id that is left over."""
     parts = [(upload, file) for upload in uploads for file in upload.parts]
+    if len(parts) > MAX_FILES_AT_ONCE:
+        raise ValueError(f"{len(parts)} files are too many for one run; submit them in several")
     spans = (min(upload.n_bytes, _MAX_FILE_BYTES) + MAX_TASK_ROWS for upload, _ in parts)
     *first_ids, next_line_id = accumulate(spans, initial=first_line_id)
     rows = [

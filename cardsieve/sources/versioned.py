@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
@@ -94,6 +95,11 @@ class VersionedTable:
         """Each partition's value, as text, and the folder that was last written for it."""
         return {_partition_of(folder): self._full(folder) for folder in self._state["folders"]}
 
+    def scattered_partitions(self, max_folders: int) -> list[str]:
+        """The partitions that appends have spread over more than ``max_folders`` folders."""
+        counts = Counter(map(_partition_of, self._state["folders"]))
+        return [partition for partition, n_folders in counts.items() if n_folders > max_folders]
+
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """The partitions into which ``rows`` fall, each with its number of them."""
         sizes = rows.groupBy(F.col(self.partition_by[0]).cast("string")).count()

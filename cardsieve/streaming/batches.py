@@ -13,6 +13,12 @@ from cardsieve.session import SHUFFLE_PARTITIONS
 from cardsieve.sources.keyed import BUCKET, laid_out, with_bucket
 from cardsieve.sources.versioned import VersionedTable
 
+# A batch of up to this many rows finds its copies without shuffling any history: 2 MB of ids.
+MAX_BROADCAST_IDS = 250_000
+
+# Every batch adds a folder to the buckets it touches. Beyond this many, they are merged into one.
+MAX_FOLDERS_PER_BUCKET = 32
+
 _settings_lock = Lock()
 
 
@@ -86,12 +92,13 @@ class Ledger:
         A batch that is run again after a stop adds nothing and returns the same rows.
         """
         if awaits(self.table, batch_id):
+            if scattered := self.table.scattered_partitions(MAX_FOLDERS_PER_BUCKET):
+                self.table.replace_partitions(self._arranged(self.table.read(scattered)), scattered)
             fresh = batch.distinct()
             if self.table.exists:
                 fresh = fresh.join(self.near(batch, batch_id), self._key, "left_anti")
             marked = with_bucket(fresh, self._cluster_by).withColumn("batch_id", F.lit(batch_id))
-            arranged = laid_out(marked, BUCKET, self._key, self._cluster_by)
-            self.table.append(arranged, batch_id=batch_id)
+            self.table.append(self._arranged(marked), batch_id=batch_id)
         admitted = self.table.read_last_write().where(F.col("batch_id") == batch_id)
         return admitted.drop(BUCKET, "batch_id")
 
@@ -100,7 +107,13 @@ class Ledger:
         if before_batch == 0:
             return self.read().limit(0)
         value = F.col(self._cluster_by)
-        extent = [F.collect_set(BUCKET), F.min(value), F.max(value)]
-        buckets, lowest, highest = with_bucket(rows, self._cluster_by).agg(*extent).first()
+        extent = [F.collect_set(BUCKET), F.min(value), F.max(value), F.count("*")]
+        buckets, lowest, highest, n_rows = with_bucket(rows, self._cluster_by).agg(*extent).first()
         is_near = value.between(lowest, highest) & (F.col("batch_id") < before_batch)
-        return self.table.read(buckets).where(is_near).drop(BUCKET, "batch_id")
+        near = self.table.read(buckets).where(is_near).drop(BUCKET, "batch_id")
+        if n_rows > MAX_BROADCAST_IDS:
+            return near
+        return near.join(F.broadcast(rows.select(value)), self._cluster_by, "left_semi")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return laid_out(rows, BUCKET, self._key, self._cluster_by)

@@ -21,6 +21,10 @@ WITH_SQL = (
     "merge_late_labels",
     "stream_label_match",
     "customer_spend_windows",
+    "quarantine_bad_lines",
+    "stream_ingest_uploads",
+    "profile_uploads",
+    "validate_uploads",
     "browse_counts",
     "browse_fraud_split",
     "number_all_rows",

@@ -144,7 +144,10 @@ def test_ingest_doubles_nothing_when_a_batch_is_run_again(spark, arriving, odd_d
     assert_matches_sql(shown, odd_dir, streams.STREAM_INGEST_UPLOADS_SQL)
 
 
-def test_ledger_reads_only_what_a_batch_can_collide_with(spark, destination):
+@pytest.mark.parametrize("max_ids", [0, 100], ids=["large_batches", "small_batches"])
+def test_ledger_reads_only_what_a_batch_can_collide_with(spark, destination, monkeypatch, max_ids):
+    monkeypatch.setattr("cardsieve.streaming.batches.MAX_BROADCAST_IDS", max_ids)
+
     def batch(*ids):
         return table_of(spark, "id bigint", [(value,) for value in ids])
 
@@ -156,3 +159,12 @@ def test_ledger_reads_only_what_a_batch_can_collide_with(spark, destination):
         ledger.table.compact()
     with pytest.raises(RuntimeError, match="checkpoint"):
         ledger.admit(batch(5), 0)
+
+
+def test_ledger_merges_its_small_files_as_it_goes(spark, destination, monkeypatch):
+    monkeypatch.setattr("cardsieve.streaming.batches.MAX_FOLDERS_PER_BUCKET", 1)
+    ledger = Ledger(spark, destination, "id")
+    for batch_id in range(4):
+        assert rows_of(ledger.admit(spark.range(batch_id + 1), batch_id)) == [(batch_id,)]
+        assert len(ledger.table.folders()) <= 2
+    assert rows_of(ledger.read()) == [(0,), (1,), (2,), (3,)]

@@ -103,9 +103,9 @@ def test_backtest_trains_on_the_three_months_before(spark, data_dir):
     assert rows_of(report) == sorted(expected, key=lambda row: row[0])
 
 
-def test_tree_models_keep_up_with_the_regression(spark, sample_dir):
-    report = {r.algorithm_name: r for r in training.compare_algorithms(spark, sample_dir).collect()}
-    rows = usable_rows(sample_dir)
+def test_tree_models_keep_up_with_the_regression(spark, data_dir):
+    report = {r.algorithm_name: r for r in training.compare_algorithms(spark, data_dir).collect()}
+    rows = usable_rows(data_dir)
     train, test = rows[rows.tx_datetime < HOLDOUT_FROM], rows[rows.tx_datetime >= HOLDOUT_FROM]
     flagged, is_fraud = PlainFit(train).log_odds(test) > 0, test.tx_fraud.to_numpy() == 1
     regression = report.pop("logistic_regression")
