@@ -7,12 +7,16 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.cli import datasets, models, queries, uploads
 from cardsieve.session import build_session
 from cardsieve.sources.store import UnknownDatasetError
 
+# Spark reports a missing path, an existing output folder or an unknown column by the last of these.
+_MISTAKES = (ValueError, FileNotFoundError, FileExistsError, UnknownDatasetError, AnalysisException)
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The command line."""
@@ -32,14 +36,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s: %(message)s")
     logging.getLogger("cardsieve").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
-        result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (ValueError, FileNotFoundError, FileExistsError, UnknownDatasetError) as error:
+        _deliver(args.run(SparkSession.getActiveSession() or build_session(), args), args)
+    except _MISTAKES as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
+    return 0
+
+
+def _deliver(result: DataFrame | str, args: argparse.Namespace) -> None:
     if isinstance(result, str):
         print(result)
     elif args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=40)
-    return 0

@@ -41,10 +41,12 @@ def ingest_uploads(uploads: Uploads, store: DatasetStore) -> dict[int, str]:
     rerun doubles nothing. A line's id becomes its ``row_id``, which keeps the file order; read
     further files from ``store.next_row_id`` on.
     """
-    statuses = dict(uploads.forms.select("upload_id", form_status()).collect())
-    for upload_id, status in sorted(statuses.items()):
+    statuses = {}
+    submitted = uploads.forms.select("upload_id", "actual_file", form_status())
+    for upload_id, file, status in submitted.collect():
+        statuses[upload_id] = status
         if status != "ok":
-            logger.warning("upload %d is refused: %s", upload_id, status)
+            logger.warning("%s is refused: %s", file or f"upload {upload_id}", status)
     pending = {key for key, status in statuses.items() if status == "ok"} - store.dataset_ids
     forms = uploads.forms.where(F.col("upload_id").isin(pending))
     names = {"upload_id": "dataset_id", "line_id": "row_id"}

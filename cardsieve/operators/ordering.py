@@ -100,12 +100,11 @@ class SlicedOrder:
         )
         if not self._ends:
             return local.drop(SLICE)
-        continues = all_of(
-            F.col(name).eqNullSafe(F.col("_carry")[name]) for name in [SLICE, *self._group]
-        )
         # At most one row for each of at most MAX_SLICES slices.
-        joined = local.join(F.broadcast(self._carried_over(amounts)), continues, "left")
-        totals = {name: F.col(name) + F.nvl(F.col("_carry")[name], F.lit(0)) for name in amounts}
+        joined = local.join(F.broadcast(self._carried_over(amounts)), SLICE, "left")
+        carry = F.col("_carry")
+        continues = all_of(F.col(name).eqNullSafe(carry[name]) for name in self._group)
+        totals = {n: F.col(n) + F.nvl(F.when(continues, carry[n]), F.lit(0)) for n in amounts}
         return joined.withColumns(totals).drop(SLICE, "_carry")
 
     def row_numbers(self, name: str = "row_no", onto: DataFrame | None = None) -> DataFrame:
@@ -223,12 +222,8 @@ class SlicedOrder:
             .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         )
         earlier = Window.partitionBy(*self._group).orderBy(SLICE)
-        carried = totals.select(
-            (F.col(SLICE) + 1).alias(SLICE),
-            *self._group,
-            *(F.sum(name).over(earlier).alias(name) for name in amounts),
-        )
-        return carried.select(F.struct("*").alias("_carry"))
+        carry = F.struct(*self._group, *(F.sum(name).over(earlier).alias(name) for name in amounts))
+        return totals.select((F.col(SLICE) + 1).alias(SLICE), carry.alias("_carry"))
 
 
 def _as_struct(values: Sequence[Column]) -> Column:

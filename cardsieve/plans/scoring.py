@@ -52,9 +52,19 @@ def score_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_DATASETS_SQL = PREDICTED_ROWS_SQL
 
 
+def rows_with_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored transaction, whole, with its two probabilities in percent."""
+    return risk.with_probability_percent(scored_rows(spark, data_dir))
+
+
+ROWS_WITH_PERCENTAGES_SQL = f"""
+SELECT *, 100 * (1 - fraud_probability) AS not_fraud, 100 * fraud_probability AS fraud
+FROM ({SCORED_ROWS_SQL})"""
+
+
 def score_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's fraud and non-fraud probability in percent."""
-    percents = risk.with_probability_percent(scored_rows(spark, data_dir))
+    percents = rows_with_percentages(spark, data_dir)
     return percents.select("row_id", "customer_id", "not_fraud", "fraud")
 
 

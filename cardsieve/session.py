@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -32,11 +32,17 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the library's defaults. The library works with any other session too."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.appName("cardsieve").config(conf=conf).getOrCreate()
+    """Start a session. The library works with any other session too.
+
+    ``settings`` come first, then whatever ``spark-submit`` was given, then ``DEFAULT_SETTINGS``.
+    """
+    chosen = [*(settings or {}).items(), *([("spark.master", master)] if master else [])]
+    # A SparkConf sees the options of spark-submit only once Python is connected to the JVM.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll([*DEFAULT_SETTINGS.items(), *chosen]))
+    conf = SparkConf().setAll(chosen)
+    for name, value in DEFAULT_SETTINGS.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).appName("cardsieve").getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:

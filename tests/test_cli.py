@@ -111,3 +111,4 @@ def test_ready_made_query(run, odd_dir):
 def test_mistakes_are_explained(run, small_csv, tmp_path):
     assert "bad_name" in run("ingest", tmp_path / "store", small_csv, "", status=1)
     assert "no model" in run("score-csv", small_csv, tmp_path / "models", status=1)
+    assert "does not exist" in run("browse-csv", tmp_path / "absent.csv", status=1)
