@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -55,3 +55,8 @@ def computed_once(value: Column) -> Column:
     for every use. It does not do so for the output of a generator, here one of a single element.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even if a lambda in ``body`` refers to it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.labels import LABEL, is_fraud
 from cardsieve.functions.times import month_start
-from cardsieve.operators.skew import keys_to_spread, salted_join
+from cardsieve.operators.graphs import connected_components
+from cardsieve.operators.skew import salted_join
 from cardsieve.schema import rows_having
 from cardsieve.sources.scratch import materialize
 
@@ -49,47 +48,3 @@ def linked_fraud_groups(transactions: DataFrame) -> DataFrame:
     )
     grouped = salted_join(members, groups, ["component"], spread_by="customer_id")
     return grouped.select("customer_id", "group_id", "group_size", "group_frauds")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Give every ``node`` that is linked to another a ``component``: one node of its component.
-
-    ``links`` has ``node`` and ``neighbour``, in either direction. Each step moves every node to a
-    *leader* nearby and goes on with the smaller graph between leaders. Leaders are chosen by hash,
-    which puts the ids in random order, so even a long chain shrinks to about a third per step.
-    Every step is written out, so a lost executor costs one step at most.
-    """
-    edges = _simplify(links.select("node", "neighbour").union(links.select("neighbour", "node")))
-    steps = []
-    while not edges.isEmpty():
-        hubs = keys_to_spread(edges, ["node"])
-        steps.append(materialize(_choose_leaders(edges, hubs)))
-        edges = _simplify(_between_leaders(edges, steps[-1], hubs))
-
-    components = (steps.pop() if steps else edges).toDF("node", "component")
-    for leaders in reversed(steps):
-        of_leader = components.withColumnRenamed("node", "leader")
-        followed = salted_join(leaders, of_leader, ["leader"], "left", spread_by="node")
-        components = followed.select("node", F.coalesce("component", "leader").alias("component"))
-    return components
-
-
-def _simplify(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where(F.col("node") != F.col("neighbour")).distinct())
-
-
-def _choose_leaders(edges: DataFrame, hubs: Sequence[int]) -> DataFrame:
-    """Each node picks the lowest hash of itself and its neighbours, and follows that one's pick."""
-    outranked = F.xxhash64("neighbour") < F.xxhash64("node")
-    candidate = F.when(outranked, F.col("neighbour")).otherwise(F.col("node"))
-    picks = edges.groupBy("node").agg(F.min_by(candidate, F.xxhash64(candidate)).alias("pick"))
-    next_picks = picks.toDF("pick", "leader")
-    followed = salted_join(picks, next_picks, ["pick"], spread_by="node", hot_keys=hubs)
-    return followed.select("node", "leader")
-
-
-def _between_leaders(edges: DataFrame, leaders: DataFrame, hubs: Sequence[int]) -> DataFrame:
-    for end, other_end in (("node", "neighbour"), ("neighbour", "node")):
-        of_end = leaders.toDF(end, f"{end}_leader")
-        edges = salted_join(edges, of_end, [end], spread_by=other_end, hot_keys=hubs)
-    return edges.select("node_leader", "neighbour_leader").toDF("node", "neighbour")

@@ -10,7 +10,7 @@ from datetime import datetime
 import pytest
 
 from cardsieve.operators.anomalies import anomaly_scores
-from cardsieve.operators.cases import connected_components
+from cardsieve.operators.graphs import connected_components
 from cardsieve.plans import patterns
 from cardsieve.plans.inputs import transactions
 from tests.comparing import duckdb_result, rows_of, table_of
