@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.llm import queries
-from cardsieve.llm.quality import choose_cutoffs, judge_quality, most_failures
+from cardsieve.llm.quality import CUTOFFS, choose_cutoffs, judge_quality, most_failures
 from cardsieve.sources.tables import read_table
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns, words
@@ -72,7 +72,11 @@ def test_false_rejection_stays_bounded_in_every_stratum(spark):
     holdout = table(spark, rows, "group int, severity double, quality int")
     cutoffs = dict(rows_of(choose_cutoffs(holdout, max_false_rejection=0.2, error_rate=0.05)))
     assert set(cutoffs) == set(range(40))
-    assert all(0 < 1 - cutoff / 2 <= 0.2 for cutoff in cutoffs.values())
+    assert all(1 - cutoff / 2 <= 0.2 for cutoff in cutoffs.values())
+    # At the level 0.05 / 41, up to 39 rejected of 300 show that the rate is below 0.2.
+    for group, cutoff in cutoffs.items():
+        good = sorted(severity for key, severity, quality in rows if (key, quality) == (group, 1))
+        assert cutoff == min(each for each in CUTOFFS if each >= good[-40])
 
 
 def test_each_stratum_is_judged_by_its_own_labels(spark):
