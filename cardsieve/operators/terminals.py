@@ -19,9 +19,10 @@ def with_known_terminal_fraud(
     """Add what was known of fraud at each transaction's terminal when it took place.
 
     Labels come late, so a model trained on yesterday's would do worse in use than in testing. The
-    period is the ``n_days`` that end ``label_delay_days`` before the transaction's date. Adds its
-    ``terminal_labelled`` rows, its ``terminal_frauds``, and ``terminal_fraud_rate``, 0 if it has no
-    labels. Rows without a terminal or a time stay, with nulls.
+    period is ``n_days`` long, and ``label_delay_days`` whole days lie between it and the
+    transaction's date. Adds its ``terminal_labelled`` rows, its ``terminal_frauds``, and
+    ``terminal_fraud_rate``, 0 if it has no labels. Rows without a terminal or a time stay, with
+    nulls.
     """
     require_columns(transactions, "row_id", "terminal_id", "tx_datetime", LABEL)
     rows, visit = transactions.withColumn("day", day_number("tx_datetime")), ["terminal_id", "day"]
@@ -32,8 +33,8 @@ def with_known_terminal_fraud(
     )
     # One row per day, however busy the terminal.
     days = Window.partitionBy("terminal_id").orderBy("day")
-    labelled = trailing_count("n_labelled", days, n_days, label_delay_days)
-    frauds = trailing_count("n_fraud", days, n_days, label_delay_days)
+    labelled = trailing_count("n_labelled", days, n_days, label_delay_days + 1)
+    frauds = trailing_count("n_fraud", days, n_days, label_delay_days + 1)
     history = daily.select(
         *visit,
         labelled.alias("terminal_labelled"),
@@ -43,39 +44,46 @@ def with_known_terminal_fraud(
     return salted_join(rows, history, visit, "left", spread_by="row_id").drop("day")
 
 
-def points_of_compromise(transactions: DataFrame) -> DataFrame:
-    """For each terminal and month, how many of its honest customers were defrauded the month after.
+def points_of_compromise(transactions: DataFrame, significance: float = 0.01) -> DataFrame:
+    """The terminals and months after which more customers were defrauded than chance explains.
 
     A terminal that copies cards shows no fraud itself; its customers are hit later and elsewhere.
-    ``expected_victims`` applies the rate over all terminals' customers of that month. ``excess`` is
-    the surplus in standard deviations. Only terminals with a victim are listed.
+    So a victim is an honest customer of one month with a fraud at another terminal in the next.
+    ``expected_victims`` applies the rate over all terminals' customers of that month, and
+    ``excess`` is the surplus in standard deviations. ``p_value`` is Chernoff's bound on the chance
+    of so many victims, which also holds for terminals with few customers. It must not exceed
+    ``significance``.
     """
     require_columns(transactions, "customer_id", "terminal_id", "tx_datetime", LABEL)
-    rows = rows_having(transactions, "customer_id", "tx_datetime")
+    rows = rows_having(transactions, "customer_id", "terminal_id", "tx_datetime")
     rows = rows.withColumn("month_start", month_start("tx_datetime"))
-    purchases = rows_having(rows.where(is_normal()), "terminal_id")
-    visits = materialize(purchases.select("terminal_id", "month_start", "customer_id").distinct())
-    hit_next_month = rows.where(is_fraud()).select(
-        "customer_id", F.add_months("month_start", -1).alias("month_start"), F.lit(1).alias("hit")
+    visit, terminal = ["customer_id", "month_start"], F.col("terminal_id")
+    visits = materialize(rows.where(is_normal()).select(terminal, *visit).distinct())
+    hits = (
+        rows.where(is_fraud())
+        .groupBy("customer_id", F.add_months("month_start", -1).alias("month_start"))
+        .agg(F.min(terminal).alias("lowest_hit"), F.max(terminal).alias("highest_hit"))
     )
-    visit, hits = ["customer_id", "month_start"], hit_next_month.distinct()
-    followed = salted_join(visits, hits, visit, "left", spread_by="terminal_id")
+    hit_elsewhere = (F.col("lowest_hit") != terminal) | (F.col("highest_hit") != terminal)
     terminals = materialize(
-        followed.groupBy("terminal_id", "month_start").agg(
-            F.count("*").alias("n_customers"), F.count("hit").alias("n_victims")
-        )
-    )
-    rates = terminals.groupBy("month_start").agg(
-        (F.sum("n_victims") / F.sum("n_customers")).alias("rate")
-    )
-    expected = F.col("n_customers") * F.col("rate")
-    deviation = F.sqrt(expected * (1 - F.col("rate")))
-    suspects = terminals.where(F.col("n_victims") > 0)
-    return salted_join(suspects, rates, ["month_start"], spread_by="terminal_id").select(
-        *terminals.columns,
-        expected.alias("expected_victims"),
-        F.try_divide(F.col("n_victims") - expected, deviation).alias("excess"),
+        salted_join(visits, hits, visit, "left", spread_by="terminal_id")
+        .groupBy(terminal, "month_start")
+        .agg(F.count("*").alias("n_customers"), F.count_if(hit_elsewhere).alias("n_victims"))
     )
+    customers, victims, rate = F.col("n_customers"), F.col("n_victims"), F.col("rate")
+    rates = terminals.groupBy("month_start").agg((F.sum(victims) / F.sum(customers)).alias("rate"))
+    expected, spared = customers * rate, customers - victims
+    surprise = victims * F.ln(victims / expected) + F.when(
+        spared > 0, spared * F.ln(spared / (customers - expected))
+    ).otherwise(0)
+    figures = {
+        "expected_victims": expected,
+        "excess": F.try_divide(victims - expected, F.sqrt(expected * (1 - rate))),
+        "p_value": F.when(victims > expected, F.exp(-surprise)),
+    }
+    rated = salted_join(terminals, rates, ["month_start"], spread_by="terminal_id")
+    suspects = rated.withColumns(figures).where(F.col("p_value") <= significance)
+    return suspects.select(*terminals.columns, *figures)
 
 
 def unbacked_refunds(transactions: DataFrame) -> DataFrame:

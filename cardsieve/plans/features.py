@@ -121,7 +121,7 @@ SELECT now.row_id, now.terminal_id, count(past.tx_fraud) AS terminal_labelled,
        terminal_frauds / greatest(terminal_labelled, 1) AS terminal_fraud_rate
 FROM card_transactions now
 LEFT JOIN card_transactions past ON past.terminal_id = now.terminal_id
-     AND past.tx_datetime::DATE BETWEEN now.tx_datetime::DATE - 34 AND now.tx_datetime::DATE - 7
+     AND past.tx_datetime::DATE BETWEEN now.tx_datetime::DATE - 35 AND now.tx_datetime::DATE - 8
 WHERE now.terminal_id IS NOT NULL AND now.tx_datetime IS NOT NULL
 GROUP BY now.row_id, now.terminal_id
 UNION ALL

@@ -47,24 +47,28 @@ def linked_fraud_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def points_of_compromise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Terminals whose customers were defrauded the month after, against what chance would give."""
+    """Terminals whose customers were defrauded elsewhere the month after, beyond chance."""
     return terminals.points_of_compromise(transactions(spark, data_dir))
 
 
 POINTS_OF_COMPROMISE_SQL = """
 WITH dated AS (
     SELECT *, date_trunc('month', tx_datetime)::DATE AS month_start FROM card_transactions
-    WHERE customer_id IS NOT NULL AND tx_datetime IS NOT NULL),
+    WHERE customer_id IS NOT NULL AND terminal_id IS NOT NULL AND tx_datetime IS NOT NULL),
 visits AS (
     SELECT DISTINCT terminal_id, month_start, customer_id,
            EXISTS (FROM dated later WHERE later.tx_fraud = 1 AND later.customer_id = v.customer_id
-                   AND later.month_start = v.month_start + INTERVAL 1 MONTH) AS hit
-    FROM dated v WHERE tx_fraud = 0 AND terminal_id IS NOT NULL)
-SELECT terminal_id, month_start, count(*) AS n_customers, count(*) FILTER (hit) AS n_victims,
-       n_customers * rate AS expected_victims,
-       (n_victims - expected_victims) / nullif(sqrt(expected_victims * (1 - rate)), 0) AS excess
-FROM (SELECT *, avg(hit::INT) OVER (PARTITION BY month_start) AS rate FROM visits)
-GROUP BY terminal_id, month_start, rate HAVING n_victims > 0"""
+                   AND later.month_start = v.month_start + INTERVAL 1 MONTH
+                   AND later.terminal_id <> v.terminal_id) AS hit
+    FROM dated v WHERE tx_fraud = 0),
+counts AS (
+    SELECT terminal_id, month_start, rate, count(*) AS n, count(*) FILTER (hit) AS k
+    FROM (SELECT *, avg(hit::INT) OVER (PARTITION BY month_start) AS rate FROM visits)
+    GROUP BY ALL HAVING k > n * rate)
+SELECT terminal_id, month_start, n AS n_customers, k AS n_victims, n * rate AS expected_victims,
+       (k - n * rate) / sqrt(n * rate * (1 - rate)) AS excess,
+       (n * rate / k) ** k * (n * (1 - rate) / greatest(n - k, 1)) ** (n - k) AS p_value
+FROM counts WHERE p_value <= 0.01"""
 
 
 def unbacked_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
