@@ -8,7 +8,6 @@ those sums into the next coefficients. It reaches the exact optimum in under ten
 
 from __future__ import annotations
 
-import logging
 import math
 from collections import defaultdict
 from collections.abc import Sequence
@@ -26,8 +25,6 @@ from cardsieve.models.logistic import DEFAULT_FEATURES, LogisticModel, Term
 from cardsieve.sources.scratch import materialized
 from cardsieve.sources.tables import small_table
 
-logger = logging.getLogger(__name__)
-
 # The integer column that says which training set an example belongs to.
 GROUP = "training_set"
 
@@ -42,6 +39,10 @@ _FLAT_GRADIENT = 1e-10
 _LOSS_NOISE = 1e-13
 
 
+class NotConvergedError(ValueError):
+    """The search for a model did not reach its optimum. A small penalty usually helps."""
+
+
 @dataclass(frozen=True)
 class Fit:
     """The model fitted to one training set under one penalty."""
@@ -263,4 +264,5 @@ def _run(examples: DataFrame, features: Sequence[str], searches: Sequence[_Searc
         tried = tried.withColumn("z", log_odds).withColumns(chances).withColumns(parts)
         for sums in tried.groupBy("search_no").agg(*totals).collect():
             searches[sums.search_no].advance(sums)
-    logger.warning("fitting stopped after %d passes for training sets %s", MAX_PASSES, list(trials))
+    if unsettled := sorted({search.summary[GROUP] for search in searches if not search.done}):
+        raise NotConvergedError(f"training sets {unsettled} have no fit after {MAX_PASSES} passes")

@@ -7,6 +7,7 @@ A logistic model is one row of a Parquet table: ``model_name``, ``active_from``,
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import PurePath
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -21,9 +22,6 @@ from cardsieve.sources.versioned import WRITE_PREFIX, VersionedTable
 
 Model = LogisticModel | SparkMlModel
 
-# Models that are applied side by side become part of the query plan, so there must be few.
-MAX_MODELS_AT_ONCE = 1000
-
 _FEATURE_OF_TERM = {name: feature for feature, name in TERM_NAMES.items()}
 
 
@@ -46,24 +44,28 @@ def save_models(spark: SparkSession, path: str, models: Sequence[LogisticModel])
 
 def load_model(spark: SparkSession, path: str, name: str = DEFAULT_MODEL_NAME) -> Model:
     """Load the model ``name`` from a table of models, or the Spark ML model saved at ``path``."""
-    if files.exists(spark, f"{path}/stages"):
-        return SparkMlModel(PipelineModel.read().session(spark).load(path))
+    if _is_pipeline(spark, path):
+        return SparkMlModel(PipelineModel.read().session(spark).load(path), PurePath(path).name)
     row = _read_models(spark, path).where(F.col("model_name") == name).first()
     if row is None:
         raise ModelNotFoundError(f"no model named {name!r} is saved at {path}")
     return _from_row(row)
 
 
-def load_models(spark: SparkSession, path: str) -> list[LogisticModel]:
-    """Load every model of a table of models, in order of name."""
-    rows = _read_models(spark, path).take(MAX_MODELS_AT_ONCE + 1)
+def load_models(spark: SparkSession, path: str) -> list[Model]:
+    """Load every model of a table of models in order of name, or the one Spark ML model there."""
+    if _is_pipeline(spark, path):
+        return [load_model(spark, path)]
+    rows = _read_models(spark, path).collect()
     if not rows:
         raise ModelNotFoundError(f"no model is saved at {path}")
-    if len(rows) > MAX_MODELS_AT_ONCE:
-        raise ValueError(f"{path} holds over {MAX_MODELS_AT_ONCE} models; load them by name")
     return sorted(map(_from_row, rows), key=lambda model: model.name)
 
 
+def _is_pipeline(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/stages")
+
+
 def _read_models(spark: SparkSession, path: str) -> DataFrame:
     """The table that :func:`save_models` wrote, or plain Parquet of the same layout."""
     names = files.list_names(spark, path)

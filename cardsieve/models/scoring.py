@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.expressions import constant
 from cardsieve.functions.labels import FRAUD
 from cardsieve.functions.times import is_from
 from cardsieve.models.examples import count_examples, regroup_examples
@@ -16,6 +18,7 @@ from cardsieve.models.registry import Model
 from cardsieve.operators.features import has_inputs, with_model_inputs
 
 _OUTCOME = "struct<model_name string, log_odds double, threshold double>"
+_MODELS = "array<struct<model_name string, threshold double, _weights array<double>>>"
 
 
 def score(rows: DataFrame, model: Model) -> DataFrame:
@@ -31,9 +34,16 @@ def score_complete(rows: DataFrame, model: Model) -> DataFrame:
     return model.apply(_complete(rows, [model]))
 
 
-def score_with_each(rows: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
-    """One row per ``model_name`` for each row that all the models can score, in a single scan."""
-    return _with_each_outcome(_complete(rows, models), models)
+def score_with_each(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """One row per ``model_name`` for each row that all the models can score.
+
+    Any number of logistic models share a single scan, and every other model takes one of its own.
+    """
+    complete = _complete(rows, models)
+    if all(isinstance(model, LogisticModel) for model in models):
+        return _with_each_outcome(complete, models)
+    scored = (model.apply(complete).withColumn("model_name", F.lit(model.name)) for model in models)
+    return reduce(DataFrame.unionByName, scored)
 
 
 def count_scores(transactions: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
@@ -95,9 +105,17 @@ def _complete(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
 
 
 def _with_each_outcome(complete: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
-    outcomes = F.array(*(_outcome(model, model.linear_score()) for model in models))
-    scored = complete.select("*", F.inline(outcomes.cast(f"array<{_OUTCOME}>")))
-    return with_prediction(scored, F.col("threshold")).drop("threshold")
+    """The models are one constant and not an expression each, so the plan does not grow."""
+    features, table = _features(models), []
+    for model in models:
+        own = {term.feature: term.coefficient for term in model.terms}
+        weights = [model.intercept, *(own.get(name, 0.0) for name in features)]
+        table.append({"model_name": model.name, "threshold": model.threshold, "_weights": weights})
+    weights = F.col("_weights")
+    products = (weights[place] * F.col(name) for place, name in enumerate(features, start=1))
+    paired = complete.select("*", F.inline(constant(table, _MODELS)))
+    scored = paired.withColumn("log_odds", sum(products, weights[0]))
+    return with_prediction(scored, F.col("threshold")).drop("threshold", "_weights")
 
 
 def _outcome(model: LogisticModel, log_odds: Column) -> Column:

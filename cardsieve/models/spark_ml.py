@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,9 +12,10 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.labels import FRAUD, LABEL, class_probability
+from cardsieve.functions.expressions import column_named
+from cardsieve.functions.labels import FRAUD, LABEL, NORMAL, class_probability
 from cardsieve.models.examples import usable_rows
-from cardsieve.models.logistic import DEFAULT_FEATURES
+from cardsieve.models.logistic import DEFAULT_FEATURES, DEFAULT_MODEL_NAME
 from cardsieve.operators.features import has_inputs
 
 
@@ -22,6 +24,7 @@ class SparkMlModel:
     """A fitted ``PipelineModel`` that can be used wherever a row is scored."""
 
     stages: PipelineModel
+    name: str = DEFAULT_MODEL_NAME
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -30,17 +33,30 @@ class SparkMlModel:
         return tuple(first.getInputCols()) if isinstance(first, VectorAssembler) else ()
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` and, if the model has one, ``fraud_probability``.
+        """Add ``prediction`` and, if the model has them, ``fraud_probability`` and ``log_odds``.
 
-        An assembler fails on a missing feature, so such rows go around the model and stay unscored.
+        An assembler fails on a missing feature, so such rows pass through the model with zeros, and
+        get their own values back and no scores.
         """
         rows = _spelled_as(rows, self.features)
-        complete = has_inputs(self.features).eqNullSafe(True)
-        scored = self.stages.transform(rows.where(complete))
-        scored = scored.withColumn("prediction", F.col("prediction").cast("int"))
+        complete = F.col("_given.complete")
+        given = F.struct(
+            has_inputs(self.features).eqNullSafe(True).alias("complete"),
+            *(F.col(name).alias(f"f{place}") for place, name in enumerate(self.features)),
+        )
+        zeroed = {name: F.when(complete, F.col(name)).otherwise(0) for name in self.features}
+        scored = self.stages.transform(rows.withColumn("_given", given).withColumns(zeroed))
+
+        results = {"prediction": F.col("prediction").cast("int")}
         if "probability" in scored.columns:
-            scored = scored.withColumn("fraud_probability", class_probability(FRAUD))
-        return scored.unionByName(rows.where(~complete), allowMissingColumns=True)
+            normal, fraud = map(class_probability, (NORMAL, FRAUD))
+            least = F.lit(sys.float_info.min)
+            log_odds = F.ln(F.greatest(fraud, least)) - F.ln(F.greatest(normal, least))
+            results = {"log_odds": log_odds, "fraud_probability": fraud, **results}
+        restored = {name: F.col(f"_given.f{place}") for place, name in enumerate(self.features)}
+        masked = {name: F.when(complete, value) for name, value in results.items()}
+        own = [column_named(name) for name in rows.drop(*results).columns]
+        return scored.withColumns(restored | masked).select(*own, *results)
 
 
 def train_classifier(
