@@ -45,7 +45,7 @@ def customer_spend_windows(
     ordinary_rows = salted_join(rows, busy, ["customer_id"], "left_anti", spread_by="row_id")
     busy_customer_rows = salted_join(rows, busy, ["customer_id"], "left_semi", spread_by="row_id")
     ordinary_sums = _slide(ordinary_rows, periods)
-    busy_sums = _by_hours(busy_customer_rows, periods)
+    busy_sums = _by_hours(materialize(busy_customer_rows), periods)
 
     figures = [
         "row_id",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.labels import LABEL, is_fraud
 from cardsieve.functions.numbers import is_finite
 from cardsieve.functions.times import month_key, month_start
+from cardsieve.operators.skew import estimated_bytes
 from cardsieve.schema import require_columns, rows_having
 from cardsieve.session import parallelism, run_concurrently
 
@@ -23,6 +24,9 @@ AMOUNT_ACCURACY = 2000
 # A cutoff misses its alert budget by at most one part in this many.
 BUDGET_ACCURACY = 20
 
+# The most input that one task sketches, and so the most work that a lost task costs.
+BYTES_PER_SKETCH = 4 << 30
+
 
 def approx_active_customers(transactions: DataFrame) -> DataFrame:
     """Distinct customers and terminals per dataset and month, and overall under the month ``all``.
@@ -110,8 +114,9 @@ def heavy_customers(transactions: DataFrame, one_in: int = 200) -> DataFrame:
 
 
 def _with_few_sketches(rows: DataFrame) -> DataFrame:
-    """A group's sketches are merged in one task, so their number must not grow with the input."""
-    return rows.coalesce(parallelism(rows.sparkSession))
+    """A group's sketches are merged in one task, so each should stand for several file splits."""
+    n_tasks = max(parallelism(rows.sparkSession), estimated_bytes(rows) // BYTES_PER_SKETCH)
+    return rows.coalesce(n_tasks) if n_tasks < 2**31 else rows
 
 
 def _paired(name: str, settings: Sequence[int], results: str) -> Column:

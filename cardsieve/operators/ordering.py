@@ -71,6 +71,7 @@ class SlicedOrder:
         order_by: Sequence[SortKey | str],
         group_by: Sequence[str] = (),
         n_slices: int | None = None,
+        n_rows: int | None = None,
     ):
         self._rows = rows
         self._group = list(group_by)
@@ -79,7 +80,7 @@ class SlicedOrder:
         require_columns(rows, *(key.name for key in self._keys))
         self._key = _as_struct([F.col(key.name) for key in self._keys])
         self._key_type = rows.select(self._key).schema[0].dataType
-        self.n_rows = rows.count()
+        self.n_rows = rows.count() if n_rows is None else n_rows
         enough = min(math.isqrt(self.n_rows) // 8, self.n_rows // MIN_SLICE_ROWS)
         self._ends = self._choose_ends(min(n_slices or enough, MAX_SLICES))
 

@@ -24,10 +24,12 @@ from cardsieve.operators.browse import (
     ROWS_PER_PAGE,
     browse,
 )
+from cardsieve.operators.membership import rows_that_may_match
 from cardsieve.operators.ordering import SLICE, SlicedOrder
 from cardsieve.operators.profile import chart_slices
-from cardsieve.operators.skew import is_small, salted_join
+from cardsieve.operators.skew import find_hot_keys, is_small, multiplying_join, salted_join
 from cardsieve.schema import require_columns, rows_having
+from cardsieve.session import side_by_side
 from cardsieve.sources.scratch import materialize
 
 # A filter as join keys. None of them is ever null, since null would join with nothing.
@@ -90,28 +92,32 @@ def serve_pages(requests: DataFrame, records: DataFrame, transactions: DataFrame
     """Each valid request's page of its matches in file order, numbered by ``row_no``.
 
     Matches are counted per filter and slice of the file order, and numbered only in the slices that
-    some page reaches. Pages and numbered rows then meet on short runs of row numbers (*chunks*), so
-    a request is compared with little more than the rows it gets, however many share its filter.
+    some page reaches. Both read just the columns of the filters; whole rows are fetched for the
+    pages alone. Pages and rows then meet on short runs of row numbers (*chunks*), so a request is
+    compared with little more than the rows it gets, however many share its filter.
     """
-    order = SlicedOrder(transactions, ["row_id"])
-    page_end = F.least(F.try_add("page_start", "page_length"), F.lit(order.n_rows))
-    pages = (
-        _valid_requests(requests, records)
-        .withColumn("page_end", page_end)
-        .where(F.col("page_start") < F.col("page_end"))
+    keys = transactions.select("row_id", "dataset_id", "customer_id", "tx_datetime")
+    chunk, n_rows = [*FILTER, "chunk"], keys.count()
+
+    def stage_pages() -> tuple[DataFrame, list[int]]:
+        page_end = F.least(F.try_add("page_start", "page_length"), F.lit(n_rows))
+        pages = _valid_requests(requests, records).withColumn("page_end", page_end)
+        pages = pages.where(F.col("page_start") < F.col("page_end"))
+        staged = materialize(pages.withColumn("chunk", _runs("page_start", "page_end", _CHUNK)))
+        return staged, find_hot_keys(staged, chunk)
+
+    (page_chunks, hot_chunks), order = side_by_side(
+        keys.sparkSession, stage_pages, lambda: SlicedOrder(keys, ["row_id"], n_rows=n_rows)
     )
-    page_chunks = materialize(pages.withColumn("chunk", _runs("page_start", "page_end", _CHUNK)))
     reached = materialize(_reached_slices(order, page_chunks))
     matches = _number_matches(order.with_slice(), reached)
     matches = matches.withColumn("chunk", quotient(F.col("row_no") - 1, _CHUNK))
+    shown = matches.join(page_chunks.select(chunk).distinct(), chunk, "left_semi")
+    shown = materialize(shown.select(*chunk, "row_no", "row_id"))
+    nearby = transactions if is_small(shown) else rows_that_may_match(transactions, shown, "row_id")
 
-    chunk = [*FILTER, "chunk"]
-    if not is_small(reached):
-        # Numbering now shuffles each row for every filter it passes, so only its id goes along.
-        ids = matches.select(*chunk, "row_no", "row_id")
-        wanted = ids.join(page_chunks.select(chunk).distinct(), chunk, "left_semi")
-        matches = wanted.join(transactions, "row_id")
-    served = salted_join(page_chunks, matches, chunk, spread_by="request_id")
+    rows = nearby.join(shown, "row_id")
+    served = multiplying_join(page_chunks, rows, chunk, "request_id", hot_chunks)
     on_page = (F.col("row_no") > F.col("page_start")) & (F.col("row_no") <= F.col("page_end"))
     return browse(served.where(on_page).select("request_id", "row_no", *transactions.columns))
 

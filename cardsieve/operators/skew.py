@@ -19,14 +19,18 @@ SALTS_PER_TASK = 4
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for ``rows``."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` fit ``spark.sql.autoBroadcastJoinThreshold``, going by their files' size.
 
     This runs no job. Spark's estimate takes no credit for filters, so materialize a small part of a
     large table before asking.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -76,6 +80,27 @@ def salted_join(
     return left.join(right, [*on, *salts], how).drop(*salts)
 
 
+def multiplying_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: str, hot_keys: Sequence[int]
+) -> DataFrame:
+    """An inner :func:`salted_join` for when each row of ``left`` meets many of ``right``.
+
+    The output is what must be spread, so hot keys are dealt out however small the sides are.
+    """
+    if not hot_keys:
+        return salted_join(left, right, on, spread_by=spread_by, hot_keys=())
+    n_tasks = parallelism(left.sparkSession)
+    if is_small(right):
+        return left.repartition(n_tasks, spread_by).join(F.broadcast(right), list(on))
+    left, right, salts = _deal_out(left, right, on, spread_by, hot_keys, "_salt")
+    # Consecutive salts go to consecutive tasks, which is more even than hashing them.
+    task = F.pmod(F.hash(*on) + F.col("_salt").cast("long"), F.lit(n_tasks)).cast("int")
+    left, right = (
+        side.withColumn("_task", task).repartitionById(n_tasks, "_task") for side in (left, right)
+    )
+    return left.join(right, ["_task", *on, *salts]).drop("_task", *salts)
+
+
 def doubly_salted_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: tuple[str, str]
 ) -> DataFrame:

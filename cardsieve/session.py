@@ -57,3 +57,8 @@ def run_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """As :func:`run_concurrently`, for different actions."""
+    return run_concurrently(spark, lambda action: action(), actions)

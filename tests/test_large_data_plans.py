@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cardsieve.jobs import merge
-from cardsieve.operators import ordering, skew
+from cardsieve.operators import membership, ordering, skew
 from cardsieve.plans.catalog import all_queries, sql_of
 from tests.comparing import assert_same_table, duckdb_result
 
@@ -53,6 +53,7 @@ def results(spark, odd_dir):
         patch.setattr(skew, "MIN_HOT_ROWS", 1)
         patch.setattr(skew, "SAMPLED_SHARE", 1.0)
         patch.setattr(merge, "MAX_BROADCAST_IDS", 0)
+        patch.setattr(membership, "MAX_BROADCAST_IDS", 0)
         return {name: pool.submit(run, name) for name in WITHOUT_SQL + WITH_SQL}
 
 
