@@ -18,8 +18,9 @@ _POSITIONALS = {
     "source": "a CSV file, or a folder of parts with one header",
     "pattern": "a path or quoted glob pattern of CSV files",
     "name": "the dataset's name",
-    "models": "the folder of saved models",
+    "models": "the folder of saved models, or of a Spark ML PipelineModel",
     "month": "a month, written MM-yyyy",
+    "test_from": "the first day of the test period, written yyyy-MM-dd",
     "reports": "a Parquet table of label reports",
     "data_dir": "the folder of input tables",
     "destination": "the folder that the job keeps its tables in",

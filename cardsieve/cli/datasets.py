@@ -7,11 +7,12 @@ from argparse import Action, Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.cli.arguments import add_command, add_multiline, add_page_request
+from cardsieve.jobs.describe import describe_columns, profile_store
 from cardsieve.jobs.export import export_month_csv
 from cardsieve.jobs.ingest import ingest_dataset
 from cardsieve.jobs.merge import copy_for_labelling, merge_late_labels, merge_reuploads
-from cardsieve.operators.browse import browse_page
-from cardsieve.operators.profile import dataset_catalog, profile_datasets
+from cardsieve.operators.browse import browse, match_summary, paginate
+from cardsieve.operators.profile import dataset_catalog
 from cardsieve.sources.store import DatasetStore
 from cardsieve.sources.versioned import VersionedTable
 
@@ -23,6 +24,7 @@ def add_commands(commands: Action) -> None:
     add_multiline(ingest)
     add_command(commands, "datasets", _datasets, "store")
     add_command(commands, "profile", _profile, "store")
+    add_command(commands, "describe", _describe, "store")
     add_page_request(add_command(commands, "browse", _browse, "store", "dataset"))
     add_command(commands, "export", _export, "store", "month", "destination")
     add_command(commands, "merge", _merge, "store", "destination")
@@ -47,21 +49,27 @@ def _datasets(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show every dataset's shape, labels, class balance and null check."""
-    store = DatasetStore(spark, args.store)
-    return profile_datasets(store.records.read(), store.transactions())
+    return profile_store(DatasetStore(spark, args.store))
+
+
+def _describe(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show each dataset's own columns with their types, nulls, distinct values and means."""
+    return describe_columns(DatasetStore(spark, args.store)).orderBy("dataset_id", "column_no")
 
 
 def _browse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show a page of a dataset, with the match count and the fraud split."""
     dataset = DatasetStore(spark, args.store).dataset(args.dataset)
-    page = browse_page(dataset, args.customer, args.month, args.start, args.length)
+    matches = browse(dataset, args.customer, args.month)
+    page = paginate(matches, ["row_id"], args.start, args.length)
+    match_summary(matches).show()
     return page.drop("row_id", "dataset_id")
 
 
 def _export(spark: SparkSession, args: Namespace) -> str:
     """Export one month of all datasets as CSV files, and name their folder."""
-    rows = DatasetStore(spark, args.store).transactions()
-    return "\n".join(export_month_csv(rows, args.month, args.destination).folders())
+    export_month_csv(DatasetStore(spark, args.store).transactions(), args.month, args.destination)
+    return args.destination
 
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:

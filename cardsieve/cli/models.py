@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.cli.arguments import add_command, add_model_name, add_multiline
 from cardsieve.functions.labels import LABEL
+from cardsieve.jobs.model_report import report_on_model
 from cardsieve.jobs.predictions import score_csv_files, write_predictions
+from cardsieve.jobs.promotion import retrain_and_promote
 from cardsieve.jobs.risk_report import inbox_to_risk_report, refresh_customer_risk
 from cardsieve.models.logistic import DEFAULT_FEATURES
 from cardsieve.models.registry import load_model, load_models
@@ -32,7 +34,9 @@ def add_commands(commands: Action) -> None:
     risk = add_command(commands, "risk", _risk, "store", "dataset", "models")
     refresh = add_command(commands, "refresh-risk", _refresh, "store", "models", "destination")
     report = add_command(commands, "report", _report, "pattern", "models", "destination")
-    for command in (train, score, score_csv, risk, refresh, report):
+    evaluate = add_command(commands, "evaluate", _evaluate, "store", "models", "destination")
+    add_command(commands, "promote", _promote, "store", "reports", "models", "test_from")
+    for command in (train, score, score_csv, risk, refresh, report, evaluate):
         add_model_name(command)
     for command in (score_csv, report):
         add_multiline(command)
@@ -40,7 +44,7 @@ def add_commands(commands: Action) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit the fraud model to all stored transactions and save it."""
-    rows = DatasetStore(spark, args.store).transactions()
+    rows = DatasetStore(spark, args.store).transactions(features=[*args.features, args.label])
     fit = train_model(
         rows, args.features, args.label, args.models, args.model, args.penalty, args.balanced
     )
@@ -51,9 +55,25 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _accuracy(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show every saved model's accuracy on every dataset, beside that of never flagging."""
-    rows = DatasetStore(spark, args.store).transactions()
-    by = ["model_name", "dataset_id"]
-    return model_accuracy(score_with_each(rows, load_models(spark, args.models)), by=by).orderBy(by)
+    models, by = load_models(spark, args.models), ["model_name", "dataset_id"]
+    features = sorted({name for model in models for name in model.features})
+    rows = DatasetStore(spark, args.store).transactions(features=features)
+    return model_accuracy(score_with_each(rows, models), by=by).orderBy(by)
+
+
+def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a model's predictions, review queue, gains and drift, and show its report."""
+    features = load_model(spark, args.models, args.model).features
+    rows = DatasetStore(spark, args.store).transactions(features=features)
+    return report_on_model(rows, args.models, args.destination, args.model)
+
+
+def _promote(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Retrain on corrected rows and late verdicts, and make the better model the live one."""
+    features = load_model(spark, args.models).features
+    rows = DatasetStore(spark, args.store).transactions(features=features)
+    reports = spark.read.parquet(args.reports)
+    return retrain_and_promote(rows, reports, args.models, args.models, args.test_from, features)
 
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -75,8 +95,9 @@ def _risk(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring a table of customer risk up to date with the datasets stored since the last run."""
-    rows = DatasetStore(spark, args.store).transactions()
-    return refresh_customer_risk(rows, load_model(spark, args.models, args.model), args.destination)
+    model = load_model(spark, args.models, args.model)
+    rows = DatasetStore(spark, args.store).transactions(features=model.features)
+    return refresh_customer_risk(rows, model, args.destination)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.cli.arguments import add_command, add_multiline, add_page_request
 from cardsieve.jobs.ingest import quarantine_bad_lines
-from cardsieve.operators.browse import browse_file
+from cardsieve.operators.browse import browse, match_summary, paginate
 from cardsieve.operators.uploads import infer_column_types, profile_uploads, validate_uploads
+from cardsieve.sources.csv_files import FILE_ORDER, read_transactions, with_file_order
 from cardsieve.sources.uploads import Uploads, read_csv_uploads, submit_files
 
 
@@ -19,7 +20,9 @@ def add_commands(commands: Action) -> None:
     add_multiline(add_command(commands, "columns", _columns, "pattern"))
     add_multiline(add_command(commands, "profile-csv", _profile, "pattern"))
     add_multiline(add_command(commands, "quarantine", _quarantine, "pattern", "destination"))
-    add_page_request(add_command(commands, "browse-csv", _browse, "source"))
+    browse_csv = add_command(commands, "browse-csv", _browse, "source")
+    add_page_request(browse_csv)
+    add_multiline(browse_csv)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -48,7 +51,11 @@ def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _browse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show a page of a CSV file, with the match count and the fraud split."""
-    return browse_file(spark, args.source, args.customer, args.month, args.start, args.length)
+    rows = with_file_order(read_transactions(spark, args.source, multiline=args.multiline))
+    matches = browse(rows, args.customer, args.month)
+    page = paginate(matches, FILE_ORDER, args.start, args.length)
+    match_summary(matches).show()
+    return page.drop(*FILE_ORDER)
 
 
 def _read(spark: SparkSession, args: Namespace) -> Uploads:

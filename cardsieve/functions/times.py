@@ -56,6 +56,12 @@ def microsecond_number(name: str) -> Column:
     return day_number(name).cast("long") * MICROS_PER_DAY + (since_midnight * MICROS).cast("long")
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """What a clock in UTC shows at ``instant``. A cast would apply the session time zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def hour_start(time: Column | str) -> Column:
     """The beginning of the clock hour."""
     return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 
 from cardsieve.functions.times import TIME_FORMAT
 from cardsieve.operators.browse import filter_month, parse_month
-from cardsieve.sources.versioned import VersionedTable
+from cardsieve.sources.outputs import replace_output
+
+# A file whose fields may hold line breaks is read by one task, so none may grow large.
+MAX_ROWS_PER_FILE = 1_000_000
 
 # The dialect of uploads. Spark's own defaults would trim memos and escape quotes with backslashes.
 CSV_DIALECT = {
@@ -19,22 +22,16 @@ CSV_DIALECT = {
     "emptyValue": "",
     "timestampFormat": TIME_FORMAT,
     "timestampNTZFormat": TIME_FORMAT,
+    "maxRecordsPerFile": str(MAX_ROWS_PER_FILE),
 }
 
-# A file whose fields may hold line breaks is read by one task, so none may grow large.
-MAX_ROWS_PER_FILE = 1_000_000
-
 
-def export_month_csv(transactions: DataFrame, month: str, destination: str) -> VersionedTable:
+def export_month_csv(transactions: DataFrame, month: str, destination: str) -> DataFrame:
     """Write one ``MM-yyyy`` month as a folder of CSV files, replacing an earlier export there.
 
-    Times lose their fraction of a second and an empty memo reads back as null; all else survives.
-    The result's ``folders()`` says where the files lie; ``read()`` reads them with their schema.
+    Returns the rows as read back with their schema. Times lose their fraction of a second and an
+    empty memo becomes null; all else survives.
     """
     parse_month(month)
-    options = {**CSV_DIALECT, "maxRecordsPerFile": str(MAX_ROWS_PER_FILE)}
-    export = VersionedTable(
-        transactions.sparkSession, destination, file_format="csv", options=options
-    )
-    export.replace(filter_month(transactions, month).drop("tx_month", "extra_columns"))
-    return export
+    rows = filter_month(transactions, month).drop("tx_month")
+    return replace_output(rows, destination, "csv", CSV_DIALECT)

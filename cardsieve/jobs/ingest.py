@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.operators.uploads import form_status, judge_lines, typed_rows
+from cardsieve.operators.uploads import (
+    form_status,
+    judge_lines,
+    own_layouts,
+    rows_with_own_columns,
+)
 from cardsieve.sources import files
 from cardsieve.sources.store import DatasetStore
 from cardsieve.sources.uploads import Submission, Uploads, read_csv_uploads
@@ -37,9 +42,9 @@ class SortedLines:
 def ingest_uploads(uploads: Uploads, store: DatasetStore) -> dict[int, str]:
     """Store each acceptable upload as the dataset of the same id, and return every upload's status.
 
-    All uploads are read and written in one Spark job. Those already stored are left alone, so a
-    rerun doubles nothing. A line's id becomes its ``row_id``, which keeps the file order; read
-    further files from ``store.next_row_id`` on.
+    One scan finds the type of every column, and a second writes each upload with its own columns.
+    Those already stored are left alone, so a rerun doubles nothing. A line's id becomes its
+    ``row_id``, which keeps the file order; read further files from ``store.next_row_id`` on.
     """
     statuses = {}
     submitted = uploads.forms.select("upload_id", "actual_file", form_status())
@@ -48,23 +53,34 @@ def ingest_uploads(uploads: Uploads, store: DatasetStore) -> dict[int, str]:
         if status != "ok":
             logger.warning("%s is refused: %s", file or f"upload {upload_id}", status)
     pending = {key for key, status in statuses.items() if status == "ok"} - store.dataset_ids
-    forms = uploads.forms.where(F.col("upload_id").isin(pending))
-    names = {"upload_id": "dataset_id", "line_id": "row_id"}
-    rows = typed_rows(replace(uploads, forms=forms)).withColumnsRenamed(names)
-    store.add(forms.withColumnsRenamed(names), rows, uploads.next_line_id)
+    new, alike = uploads.only(pending), defaultdict(tuple)
+    for upload_id, layout in own_layouts(new).items():
+        alike[layout] += (upload_id,)
+    rows = {ids: rows_with_own_columns(new.only(ids), layout) for layout, ids in alike.items()}
+    store.add(new.forms.withColumnRenamed("upload_id", "dataset_id"), rows, uploads.next_line_id)
     return statuses
 
 
-def number_for_store(submissions: Sequence[Submission], store: DatasetStore) -> list[Submission]:
+def match_with_store(submissions: Sequence[Submission], store: DatasetStore) -> list[Submission]:
     """Give each submission the id under which its file is stored, or else a new one.
 
-    An inbox can then be offered again and again as files are added to it.
+    An inbox can then be offered again and again as files are added to it. If a file has changed
+    since it was stored, its dataset is deleted, so that it is loaded again under a new id.
     """
-    records = store.records.read().collect() if store.records.exists else []
-    stored = {record.actual_file: record.dataset_id for record in records}
-    new_files = dict.fromkeys(s.actual_file for s in submissions if s.actual_file not in stored)
-    ids = stored | {file: number for number, file in enumerate(new_files, start=store.next_id)}
-    return [replace(form, upload_id=ids[form.actual_file]) for form in submissions]
+    stamps = {form.actual_file: files.stamp(store.spark, form.actual_file) for form in submissions}
+    ids = {}
+    for record in store.records.read().collect() if store.records.exists else ():
+        if stamps.get(record.actual_file, record.file_stamp) == record.file_stamp:
+            ids[record.actual_file] = record.dataset_id
+        else:
+            logger.warning("%s has changed and is loaded again", record.actual_file)
+            store.delete(record.dataset_id)
+    new_files = [file for file in stamps if file not in ids]
+    ids |= {file: number for number, file in enumerate(new_files, start=store.next_id)}
+    return [
+        replace(form, upload_id=ids[form.actual_file], file_stamp=stamps[form.actual_file])
+        for form in submissions
+    ]
 
 
 def ingest_dataset(
@@ -82,13 +98,12 @@ def ingest_dataset(
     if not files.exists(spark, source):
         raise UploadRefusedError(f"{source} is refused: no_file")
     store = DatasetStore(spark, destination)
-    submission = Submission(store.next_id, source, name, description, multiline)
     stamp = files.stamp(spark, source)
+    submission = Submission(store.next_id, source, name, description, multiline, stamp)
     same = store.find(actual_file=source, file_stamp=stamp, file_name=name, description=description)
     if same is not None:
         return same
     upload = read_csv_uploads(spark, [submission], store.next_row_id)
-    upload = replace(upload, forms=upload.forms.withColumn("file_stamp", F.lit(stamp)))
     status = ingest_uploads(upload, store)[submission.upload_id]
     if status != "ok":
         raise UploadRefusedError(f"{source} is refused: {status}")

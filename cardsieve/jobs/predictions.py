@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +14,11 @@ from cardsieve.models.scoring import score, score_complete
 from cardsieve.models.training import train_model
 from cardsieve.operators.browse import drop_index_column
 from cardsieve.operators.risk import prediction_table
-from cardsieve.operators.uploads import NEEDED_TO_SCORE, typed_rows, with_missing_columns
+from cardsieve.operators.uploads import NEEDED_TO_SCORE, split_by_columns, typed_rows
 from cardsieve.schema import require_columns
 from cardsieve.sources.csv_files import read_transactions
+from cardsieve.sources.outputs import replace_output
 from cardsieve.sources.uploads import Uploads, read_csv_uploads, submit_files
-from cardsieve.sources.versioned import VersionedTable
-
-logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -35,20 +32,25 @@ class ScoredUploads:
 def write_predictions(
     transactions: DataFrame, model_path: str, destination: str, model_name: str = DEFAULT_MODEL_NAME
 ) -> DataFrame:
-    """Score every row with a saved model, replace the table at ``destination`` and return it."""
-    spark = transactions.sparkSession
-    model = load_model(spark, model_path, model_name)
-    table = VersionedTable(spark, destination)
-    table.replace(prediction_table(score(transactions, model)))
-    return table.read()
+    """Score every row with a saved model into the Parquet folder ``destination``, and return it.
+
+    A rerun replaces the earlier predictions.
+    """
+    model = load_model(transactions.sparkSession, model_path, model_name)
+    return replace_output(prediction_table(score(transactions, model)), destination)
 
 
 def score_file(
-    spark: SparkSession, path: str, model_path: str, model_name: str = DEFAULT_MODEL_NAME
+    spark: SparkSession,
+    path: str,
+    model_path: str,
+    model_name: str = DEFAULT_MODEL_NAME,
+    multiline: bool = False,
 ) -> DataFrame:
     """The prediction table of one CSV file, with all the file's own columns. Nothing is stored."""
     model = load_model(spark, model_path, model_name)
-    return prediction_table(score(drop_index_column(read_transactions(spark, path)), model))
+    rows = drop_index_column(read_transactions(spark, path, multiline=multiline))
+    return prediction_table(score(rows, model))
 
 
 def score_csv_files(
@@ -66,15 +68,8 @@ def score_csv_files(
 
 def score_uploads(uploads: Uploads, model: Model) -> ScoredUploads:
     """Score every data line of the uploads whose header names a time and an amount."""
-    headed = uploads.forms.where(F.col("header_line").isNotNull())
-    checked = with_missing_columns(headed, NEEDED_TO_SCORE)
-    left_out = checked.where(F.col("missing_columns") != "")
-    for form in left_out.select("upload_id", "actual_file", "missing_columns").collect():
-        file = form.actual_file or f"upload {form.upload_id}"
-        logger.warning("%s is not scored: it lacks %s", file, form.missing_columns)
-    scorable = checked.where(F.col("missing_columns") == "")
-    rows = typed_rows(replace(uploads, forms=scorable))
-    return ScoredUploads(prediction_table(score(rows, model)), left_out)
+    scorable, left_out = split_by_columns(uploads, NEEDED_TO_SCORE, "scored")
+    return ScoredUploads(prediction_table(score(typed_rows(scorable), model)), left_out)
 
 
 def train_and_score_holdout(
@@ -97,6 +92,5 @@ def train_and_score_holdout(
             "prediction": F.lit(None).cast("int"),
         }
         scored = transactions.withColumns(unscored).limit(0)
-    table = VersionedTable(spark, f"{destination}/predictions")
-    table.replace(scored.select(*transactions.columns, "fraud_probability", "prediction"))
-    return table.read()
+    shown = scored.select(*transactions.columns, "fraud_probability", "prediction")
+    return replace_output(shown, f"{destination}/predictions")

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.jobs.arrivals import applied_datasets, pending_steps
-from cardsieve.jobs.ingest import ingest_uploads, number_for_store
+from cardsieve.jobs.ingest import ingest_uploads, match_with_store
 from cardsieve.models.logistic import DEFAULT_MODEL_NAME
 from cardsieve.models.registry import Model, load_model
 from cardsieve.models.scoring import score
+from cardsieve.operators.membership import rows_that_may_match
 from cardsieve.operators.risk import INTERMEDIATE_COLUMNS, customer_risk
-from cardsieve.operators.skew import salted_join
 from cardsieve.operators.versions import VERSION_ORDER
 from cardsieve.schema import require_columns, rows_having
-from cardsieve.sources.keyed import BUCKET, merge_totals, with_bucket
+from cardsieve.sources.keyed import Totals
 from cardsieve.sources.store import DatasetStore
 from cardsieve.sources.uploads import Submission, read_csv_uploads, submit_files
 from cardsieve.sources.versioned import VersionedTable
@@ -42,7 +42,9 @@ def upload_to_risk_report(
     store = DatasetStore(spark, f"{destination}/store")
     predictions = VersionedTable(spark, f"{destination}/predictions", partition_by=["dataset_id"])
     risk = VersionedTable(spark, f"{destination}/risk", partition_by=["dataset_id"])
-    unwanted = set(INTERMEDIATE_COLUMNS) - {"fraud_probability"}
+
+    def predict(rows: DataFrame) -> DataFrame:
+        return score(rows, model).drop(*set(INTERMEDIATE_COLUMNS) - {"fraud_probability"})
 
     def catch_up(table: VersionedTable, compute: Callable[[set[int]], DataFrame]) -> None:
         done, wanted = set(applied_datasets(table)), store.dataset_ids
@@ -55,7 +57,7 @@ def upload_to_risk_report(
     stored = store.dataset_ids
     pending = [submission for submission in submissions if submission.upload_id not in stored]
     ingest_uploads(read_csv_uploads(spark, pending, store.next_row_id), store)
-    catch_up(predictions, lambda ids: score(store.rows.read(ids), model).drop(*unwanted))
+    catch_up(predictions, lambda ids: predict(store.transactions(ids, model.features)))
     catch_up(risk, lambda ids: customer_risk(predictions.read(ids), by=["dataset_id"]))
     return risk.read()
 
@@ -70,10 +72,10 @@ def inbox_to_risk_report(
 ) -> DataFrame:
     """:func:`upload_to_risk_report` for the files that match ``pattern``, each under its own name.
 
-    A file is known by its path, so running this on a schedule stores and scores each file once.
+    Run on a schedule, this stores and scores each file once, and again whenever it has changed.
     """
     store = DatasetStore(spark, f"{destination}/store")
-    submissions = number_for_store(submit_files(spark, pattern, multiline), store)
+    submissions = match_with_store(submit_files(spark, pattern, multiline), store)
     return upload_to_risk_report(spark, submissions, model_path, destination, model_name)
 
 
@@ -93,7 +95,8 @@ def refresh_customer_risk(
     require_columns(transactions, "transaction_id", "customer_id", *VERSION_ORDER)
     spark = transactions.sparkSession
     scores = VersionedTable(spark, f"{destination}/scores", partition_by=["dataset_id"])
-    risk = VersionedTable(spark, f"{destination}/risk", partition_by=[BUCKET])
+    sums = dict.fromkeys(["n_scored", "n_flagged", "units"], F.sum)
+    risk = Totals(spark, f"{destination}/risk", "customer_id", sums)
     if scores.exists and scores.notes["model"] != _fingerprint(model):
         raise ValueError(f"{destination} was built with another model; use a new destination")
 
@@ -110,11 +113,11 @@ def refresh_customer_risk(
     return current.select("customer_id", "n_scored", "n_flagged", fraud.alias("fraud"))
 
 
-def _fold_in_scores(risk: VersionedTable, scores: VersionedTable) -> None:
+def _fold_in_scores(risk: Totals, scores: VersionedTable) -> None:
     """Apply to ``risk`` whatever datasets ``scores`` is ahead by."""
-    done = applied_datasets(risk)
+    done = applied_datasets(risk.table)
     ahead = set(applied_datasets(scores)).difference(done)
-    if not scores.exists or (risk.exists and not ahead):
+    if not scores.exists or (risk.table.exists and not ahead):
         return
     changes = _score_changes(scores.read(ahead), scores.read(done))
     sign = F.col("sign")
@@ -125,17 +128,13 @@ def _fold_in_scores(risk: VersionedTable, scores: VersionedTable) -> None:
         (sign * F.col("prediction")).alias("n_flagged"),
         (sign * units).cast("decimal(38, 0)").alias("units"),
     )
-    totals = dict.fromkeys(["n_scored", "n_flagged", "units"], F.sum)
-    bucketed = with_bucket(deltas, "customer_id")
-    merge_totals(risk, bucketed, "customer_id", totals, datasets=applied_datasets(scores))
+    risk.upsert(deltas, datasets=applied_datasets(scores))
 
 
 def _score_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     """The scores that become current (``sign`` 1) and those that stop being so (``sign`` -1)."""
     version = F.struct(*VERSION_ORDER, "customer_id", "fraud_probability", "prediction")
-    sent = new.select("transaction_id").distinct()
-    identified = rows_having(old, "transaction_id")
-    resent = salted_join(identified, sent, ["transaction_id"], "left_semi", spread_by="row_id")
+    resent = rows_that_may_match(old, new, "transaction_id")
     marked = new.withColumn("is_new", F.lit(True)).union(resent.withColumn("is_new", F.lit(False)))
     contests = (
         rows_having(marked, "transaction_id")

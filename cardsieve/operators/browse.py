@@ -49,6 +49,12 @@ def parse_month(month: str) -> tuple[int, int]:
     return int(match[2]), int(match[1])
 
 
+def check_paging(start: int, length: int) -> None:
+    """Reject a negative start or length."""
+    if start < 0 or length < 0:
+        raise ValueError(f"start and length must not be negative, got {start} and {length}")
+
+
 def drop_index_column(rows: DataFrame) -> DataFrame:
     """Drop the exported row index, if there is one."""
     return rows.drop(INDEX_COLUMN)
@@ -93,6 +99,15 @@ def record_count(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("n_rows"))
 
 
+def match_summary(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``n_matches``, and ``fraud_pct`` and ``not_fraud_pct`` of the matches that have a label."""
+    return with_declared_types(matches, LABEL).groupBy(*by).agg(
+        F.count("*").alias("n_matches"),
+        percentage(F.count_if(is_fraud()), F.count(LABEL)).alias("fraud_pct"),
+        percentage(F.count_if(is_normal()), F.count(LABEL)).alias("not_fraud_pct"),
+    )
+
+
 def number_rows(rows: DataFrame, order_by: Sequence[SortKey | str], start: int = 0) -> DataFrame:
     """Put ``row_no`` in front of every row, from ``start + 1``. ``order_by`` must be unique."""
     numbered = SlicedOrder(rows, order_by).row_numbers()
@@ -109,8 +124,7 @@ def paginate(
 
     ``order_by`` must be unique, so that consecutive pages join up without gap or overlap.
     """
-    if start < 0 or length < 0:
-        raise ValueError(f"start and length must not be negative, got {start} and {length}")
+    check_paging(start, length)
     keys = sort_keys(order_by)
     require_columns(rows, *(key.name for key in keys))
     if start + length > MAX_TOP_K:
@@ -140,19 +154,12 @@ def browse_page(
 ) -> DataFrame:
     """Answer one request: a page of the matches, by default in file order.
 
-    Every row also carries ``n_matches``, ``fraud_pct`` and ``not_fraud_pct``, which describe all
-    matches and not only the page. The percentages are of the matches that have a label.
+    Every row also carries the :func:`match_summary`. For that of an empty page, call it directly.
     """
     matches = browse(
         with_declared_types(dataset, "tx_datetime", "customer_id", LABEL), customer_id, month
     )
-    summary = matches.agg(
-        F.struct(
-            F.count("*").alias("n_matches"),
-            percentage(F.count_if(is_fraud()), F.count(LABEL)).alias("fraud_pct"),
-            percentage(F.count_if(is_normal()), F.count(LABEL)).alias("not_fraud_pct"),
-        )
-    )
+    summary = match_summary(matches).select(F.struct("*"))
     page = paginate(matches, order_by, start, length).withColumn("_summary", summary.scalar())
     return page.select("*", "_summary.*").drop("_summary")
 
@@ -164,12 +171,13 @@ def browse_file(
     month: str | None = None,
     start: int = 0,
     length: int = DEFAULT_PAGE_LENGTH,
+    multiline: bool = False,
 ) -> DataFrame:
     """:func:`browse_page` straight from a CSV file, with all its columns and in its own order.
 
     Every call reads the whole file again, so store a file that is browsed more than once.
     """
-    rows = with_file_order(read_transactions(spark, path))
+    rows = with_file_order(read_transactions(spark, path, multiline=multiline))
     return browse_page(rows, customer_id, month, start, length, FILE_ORDER).drop(*FILE_ORDER)
 
 

@@ -22,9 +22,7 @@ from cardsieve.functions.times import month_start
 from cardsieve.operators.features import with_declared_types
 from cardsieve.operators.quantiles import exact_quantiles
 from cardsieve.schema import require_columns
-
-# Columns that the store adds to a file's own.
-STORE_COLUMNS = ("row_id", "dataset_id", "tx_month", "extra_columns")
+from cardsieve.sources.layouts import STORE_COLUMNS
 
 SHORT_DESCRIPTION_LENGTH = 60
 
@@ -93,12 +91,12 @@ def class_balance(rows: DataFrame, label: str = LABEL) -> DataFrame:
 
 def has_nulls(rows: DataFrame) -> DataFrame:
     """One row with ``has_null``: whether any cell is null or NaN."""
-    return rows.agg((F.count_if(_has_gap(rows, rows.columns)) > 0).alias("has_null"))
+    return rows.agg((F.count_if(has_gap(rows, rows.columns)) > 0).alias("has_null"))
 
 
 def dataset_profile(rows: DataFrame, label: str = LABEL) -> DataFrame:
     """The analysis report of one table, in one scan: shape, labels, balance and null check."""
-    marked = rows.withColumn("has_null", _has_gap(rows, rows.columns))
+    marked = rows.withColumn("has_null", has_gap(rows, rows.columns))
     figures = _label_figures(with_declared_types(marked, label), label, by=())
     return _report(figures.withColumn("n_columns", F.lit(len(rows.columns))), by=())
 
@@ -117,7 +115,7 @@ def profile_datasets(records: DataFrame, transactions: DataFrame) -> DataFrame:
     columns = _data_columns(transactions)
     return profile_groups(
         records.select("dataset_id", F.lit(len(columns)).alias("n_columns")),
-        transactions.withColumn("has_null", _has_gap(transactions, columns)),
+        transactions.withColumn("has_null", has_gap(transactions, columns)),
         "dataset_id",
     )
 
@@ -192,6 +190,12 @@ def amount_stats_by_class(transactions: DataFrame) -> DataFrame:
     return moments.join(exact_quantiles(rows, "tx_amount", by, quartiles), by)
 
 
+def has_gap(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether a row is null or NaN in any of ``columns``."""
+    types = dict(rows.dtypes)
+    return any_of(_is_gap(name, types[name]) for name in columns)
+
+
 def _data_columns(transactions: DataFrame) -> list[str]:
     return [name for name in transactions.columns if name not in STORE_COLUMNS]
 
@@ -201,11 +205,6 @@ def _is_gap(name: str, data_type: str) -> Column:
     return cell.isNull() | F.isnan(cell) if data_type in ("double", "float") else cell.isNull()
 
 
-def _has_gap(rows: DataFrame, columns: Sequence[str]) -> Column:
-    types = dict(rows.dtypes)
-    return any_of(_is_gap(name, types[name]) for name in columns)
-
-
 def _zero_if_null(name: str) -> Column:
     return F.coalesce(name, F.lit(0)).alias(name)
 

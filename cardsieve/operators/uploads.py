@@ -6,6 +6,9 @@ lines, so any number of uploads is read in one scan and no upload is tied to one
 
 from __future__ import annotations
 
+import logging
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import replace
 from string import ascii_lowercase, ascii_uppercase
 
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.csv_text import parse, split_fields
 from cardsieve.functions.expressions import all_of, computed_once
 from cardsieve.functions.labels import LABEL
+from cardsieve.functions.times import month_key
 from cardsieve.operators.features import with_tx_month
 from cardsieve.operators.profile import profile_groups
 from cardsieve.operators.skew import salted_join
@@ -24,8 +28,12 @@ from cardsieve.schema import (
     TRANSACTION_COLUMNS,
     TRANSACTION_TYPES,
 )
+from cardsieve.session import side_by_side
+from cardsieve.sources.layouts import OwnColumn, standard_column, typed_fields
 from cardsieve.sources.uploads import Uploads
 
+logger = logging.getLogger(__name__)
+
 NEEDED_TO_BROWSE = ("tx_datetime", "customer_id", LABEL)
 NEEDED_TO_SCORE = ("tx_datetime", "tx_amount")
 
@@ -49,9 +57,21 @@ def accepted(uploads: Uploads) -> Uploads:
     return replace(uploads, forms=uploads.forms.where(form_status() == "ok"))
 
 
-def with_missing_columns(forms: DataFrame, needed: tuple[str, ...]) -> DataFrame:
-    """Add ``missing_columns``: those of ``needed`` that the header lacks, joined by commas."""
-    return _with_layout(forms).select(*forms.columns, _missing(needed).alias("missing_columns"))
+def split_by_columns(
+    uploads: Uploads, needed: tuple[str, ...], purpose: str
+) -> tuple[Uploads, DataFrame]:
+    """The uploads whose header names all of ``needed``, and the forms of the files that do not.
+
+    The latter have ``missing_columns``, and each is logged as not being ``purpose``.
+    """
+    headed = uploads.forms.where(F.col("header_line").isNotNull())
+    missing = _missing(needed).alias("missing_columns")
+    checked = _with_layout(headed).select(*headed.columns, missing)
+    left_out = checked.where(F.col("missing_columns") != "")
+    for form in left_out.select("upload_id", "actual_file", "missing_columns").collect():
+        file = form.actual_file or f"upload {form.upload_id}"
+        logger.warning("%s is not %s: it lacks %s", file, purpose, form.missing_columns)
+    return replace(uploads, forms=checked.where(F.col("missing_columns") == "")), left_out
 
 
 def validate_uploads(uploads: Uploads) -> DataFrame:
@@ -79,6 +99,43 @@ def typed_rows(uploads: Uploads) -> DataFrame:
     return rows.select("line_id", "upload_id", *TRANSACTION_COLUMNS, "tx_month", "extra_columns")
 
 
+def rows_with_own_columns(uploads: Uploads, layout: Sequence[OwnColumn]) -> DataFrame:
+    """One row per data line of uploads that share a ``layout``, ready to be stored."""
+    lines = _with_fields(_data_lines(uploads.lines, uploads.forms))
+    rows = lines.select(
+        F.col("line_id").alias("row_id"),
+        F.col("upload_id").alias("dataset_id"),
+        *typed_fields(layout, F.col("fields")),
+    )
+    return rows.withColumn("tx_month", month_key(standard_column(rows, "tx_datetime")))
+
+
+def own_layouts(uploads: Uploads) -> dict[int, tuple[OwnColumn, ...]]:
+    """Each upload's columns, but for a row index, with the types that all their values fit."""
+    types = infer_column_types(uploads).replace("timestamp", "timestamp_ntz", "data_type")
+    indexed = _with_layout(uploads.forms).select("upload_id", "has_index")
+    columns, has_index = side_by_side(types.sparkSession, types.collect, indexed.collect)
+    has_index, layouts = dict(has_index), defaultdict(tuple)
+    for upload_id, *column in sorted(columns):
+        if column[0] or not has_index[upload_id]:
+            layouts[upload_id] += (OwnColumn(*column),)
+    return {upload_id: layouts[upload_id] for upload_id in has_index}
+
+
+def lines_with_cells(uploads: Uploads) -> DataFrame:
+    """As :func:`typed_rows`, with ``cells``: each named column's name and text, null if empty."""
+
+    def cell(name: Column, position: Column) -> Column:
+        text = parse(F.get("fields", position), "string")
+        return F.when(name != "", F.struct(name.alias("column_name"), text.alias("cell_text")))
+
+    header = split_fields(F.col("header_line"))
+    forms = _with_full_layout(uploads.forms).withColumn("header", header)
+    rows = _with_values(_with_fields(_data_lines(uploads.lines, forms)))
+    cells = F.array_compact(F.transform("header", cell)).alias("cells")
+    return rows.select("line_id", "upload_id", *TRANSACTION_COLUMNS, cells)
+
+
 def judge_lines(uploads: Uploads) -> DataFrame:
     """Every line with its typed values and an ``outcome``: ``good``, ``bad`` or ``skipped``.
 

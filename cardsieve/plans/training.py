@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.jobs import predictions
+from cardsieve.jobs import predictions, promotion
 from cardsieve.models import comparison, training
 from cardsieve.models.fitting import GROUP
 from cardsieve.models.logistic import DEFAULT_FEATURES
@@ -16,9 +16,9 @@ from cardsieve.models.registry import load_model
 from cardsieve.models.scoring import score
 from cardsieve.models.spark_ml import train_classifier
 from cardsieve.operators.activity import HISTORY_FEATURES, with_history_features
-from cardsieve.plans.inputs import transactions
+from cardsieve.plans.inputs import models_path, transactions
 from cardsieve.sources.scratch import scratch_folder
-from cardsieve.sources.tables import small_table
+from cardsieve.sources.tables import read_table, small_table
 
 HOLDOUT_FROM = "2025-01-01"
 
@@ -60,6 +60,19 @@ def train_and_score_holdout(
     return scored.select("row_id", "tx_fraud", "fraud_probability", "prediction")
 
 
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, test_from: str = HOLDOUT_FROM
+) -> DataFrame:
+    """Retrain on corrected rows and late verdicts, and put the better of two models into use."""
+    return promotion.retrain_and_promote(
+        transactions(spark, data_dir),
+        read_table(spark, data_dir, "label_reports"),
+        models_path(data_dir),
+        scratch_folder(spark, "models"),
+        test_from,
+    )
+
+
 def tune_regularization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the penalty by cross-validation that keeps each customer's transactions together."""
     path = scratch_folder(spark, "model")

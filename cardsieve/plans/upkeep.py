@@ -25,7 +25,8 @@ def delete_dataset(spark: SparkSession, data_dir: str, dataset_id: int = 3) -> D
     """
     listed, rows = records(spark, data_dir), transactions(spark, data_dir)
     store = DatasetStore(spark, scratch_folder(spark, "store"))
-    store.add(listed, with_tx_month(rows))
+    recorded = tuple(record.dataset_id for record in listed.select("dataset_id").collect())
+    store.add(listed, {recorded: with_tx_month(rows)})
     store.delete(dataset_id)
 
     counted = {
@@ -147,7 +148,7 @@ FROM transaction_feed GROUP BY received_date"""
 def export_month_csv(spark: SparkSession, data_dir: str, month: str = "01-2025") -> DataFrame:
     """One month of all datasets, as read back from the CSV files it was exported to."""
     destination = scratch_folder(spark, "export")
-    return export.export_month_csv(transactions(spark, data_dir), month, destination).read()
+    return export.export_month_csv(transactions(spark, data_dir), month, destination)
 
 
 EXPORT_MONTH_CSV_SQL = """

@@ -1,14 +1,15 @@
-"""Checks on raw uploads before they are stored."""
+"""Checks on raw uploads, and what they look like once they are stored."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.jobs import ingest
+from cardsieve.jobs import describe, ingest
 from cardsieve.operators import uploads
 from cardsieve.plans.inputs import SQL_N_FRAUD, SQL_N_NORMAL
 from cardsieve.plans.profiling import SQL_LABEL_VALUES
 from cardsieve.sources.scratch import scratch_folder
+from cardsieve.sources.store import DatasetStore
 from cardsieve.sources.uploads import read_upload_tables
 
 _SQL_WRITTEN_AS = {
@@ -105,3 +106,44 @@ SELECT upload_id, count(line_id) AS n_rows, (len(f.names) - f.has_index::INT)::I
        100 * n_normal / nullif(n_rows, 0) AS normal_pct
 FROM forms f LEFT JOIN typed USING (upload_id)
 WHERE f.header_line IS NOT NULL GROUP BY upload_id, f.names, f.has_index"""
+
+
+def store_own_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each accepted upload with its own typed columns, and describe them as read back."""
+    store = DatasetStore(spark, scratch_folder(spark, "store"))
+    ingest.ingest_uploads(read_upload_tables(spark, data_dir), store)
+    return describe.describe_columns(store).withColumnRenamed("dataset_id", "upload_id")
+
+
+SQL_COLUMN_TYPES = rf"""{SQL_UPLOADS},
+header AS (SELECT upload_id, unnest(names) AS name, generate_subscripts(names, 1) AS no FROM forms),
+cells AS (
+    SELECT upload_id, line_id, (no - 1)::INT AS column_no, name, nullif(fields[no], '') AS v,
+           regexp_full_match(v, '[+-]?\d+') AS whole
+    FROM header LEFT JOIN lines USING (upload_id)),
+column_types AS (
+    SELECT upload_id, column_no, if(name = '', '_c' || column_no, name) AS column_name,
+           CASE count(v)
+                WHEN 0 THEN 'string'
+                WHEN count(try_cast(v AS INT)) FILTER (whole) THEN 'int'
+                WHEN count(try_cast(v AS BIGINT)) FILTER (whole) THEN 'bigint'
+                WHEN count(*) FILTER (regexp_full_match(v,
+                    '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity')) THEN 'double'
+                WHEN count(*) FILTER (try_cast(v AS TIMESTAMP)::TEXT = v AND length(v) = 19)
+                    THEN 'timestamp'
+                WHEN count(*) FILTER (lower(v) IN ('true', 'false')) THEN 'boolean'
+                ELSE 'string' END AS data_type
+    FROM cells GROUP BY upload_id, column_no, name)"""
+
+STORE_OWN_COLUMNS_SQL = f"""{SQL_COLUMN_TYPES},
+stored AS (
+    SELECT *, if(data_type IN ('int', 'bigint', 'double'), try_cast(v AS DOUBLE), NULL) AS number,
+           CASE WHEN data_type LIKE '%int' THEN try_cast(v AS BIGINT)::TEXT
+                WHEN data_type = 'double' THEN (number + 0)::TEXT
+                WHEN data_type = 'boolean' THEN lower(v) ELSE v END AS typed_value
+    FROM cells JOIN column_types USING (upload_id, column_no) JOIN forms USING (upload_id)
+    WHERE status = 'ok' AND NOT (has_index AND column_no = 0))
+SELECT upload_id, column_no, column_name, data_type, count(line_id) AS n_rows,
+       n_rows - count(v) AS n_null, count(DISTINCT typed_value) AS n_distinct,
+       avg(number) AS mean_value
+FROM stored GROUP BY upload_id, column_no, column_name, data_type"""

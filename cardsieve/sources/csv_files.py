@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
+from cardsieve.functions.expressions import column_named
+from cardsieve.functions.times import utc_wall_clock
+from cardsieve.sources import files
 from cardsieve.sources.tables import small_table
 
 FILE_ORDER = ("source_file", "place_in_file")
@@ -22,15 +27,38 @@ def read_transactions(
 ) -> DataFrame:
     """Read CSV with a header row. Without a ``schema``, a first scan infers the types.
 
-    Inferred times are read as wall-clock values, so the session's time zone cannot shift them.
+    Times become wall-clock values, which the session's time zone cannot shift: as written, or in
+    UTC if they name a zone. Set ``multiline`` if quoted fields hold line breaks.
     """
-    dialect = {"header": True, "escape": '"', "multiLine": multiline}
+    dialect = {"header": True, "escape": '"', "multiLine": multiline, "timeZone": "UTC"}
     if schema is None:
-        schema = StructType()
-        for field in spark.read.csv(path, inferSchema=True, **dialect).schema:
-            is_time = field.dataType == TimestampType()
-            schema.add(field.name, TimestampNTZType() if is_time else field.dataType)
-    return spark.read.csv(path, schema, **dialect)
+        schema = spark.read.options(**dialect).csv(path, inferSchema=True).schema
+    zoned, columns = StructType(), []
+    for field in StructType.fromDDL(schema) if isinstance(schema, str) else schema:
+        is_time = isinstance(field.dataType, (TimestampType, TimestampNTZType))
+        zoned.add(field.name, TimestampType() if is_time else field.dataType)
+        value = column_named(field.name)
+        columns.append(utc_wall_clock(value).alias(field.name) if is_time else value)
+    return spark.read.options(**dialect).csv(path, zoned).select(columns)
+
+
+def read_records(spark: SparkSession, paths: Sequence[str], multiline: bool = False) -> DataFrame:
+    """Every record of CSV files as written, in ``value``. Paths that overlap read a file once."""
+    patterns = list(map(files.escape_glob, paths))
+    if not multiline:
+        return spark.read.text(patterns, recursiveFileLookup=True)
+    # The CSV reader finds where records end, and hands back as written those that do not fit its
+    # schema. Only a record of one empty field fits this one.
+    records = spark.read.csv(
+        patterns,
+        "unfit timestamp, value string",
+        columnNameOfCorruptRecord="value",
+        timestampFormat="'\0'",
+        multiLine=True,
+        escape='"',
+        recursiveFileLookup=True,
+    )
+    return records.select(F.when(F.isnull("unfit"), F.nvl("value", F.lit('""'))).alias("value"))
 
 
 def with_file_order(scan: DataFrame) -> DataFrame:

@@ -15,6 +15,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` as listings of its file system spell it."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, which means the same on every machine."""
     file_system, hadoop_path = locate(spark, path)
@@ -69,6 +75,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 file, which may be compressed; None if it has none."""
+    file_system, hadoop_path = locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec, stream = codecs.getCodec(hadoop_path), file_system.open(hadoop_path)
+    try:
+        stream, io = codec.createInputStream(stream) if codec else stream, spark._jvm.java.io
+        line = io.BufferedReader(io.InputStreamReader(stream, "UTF-8")).readLine()
+        return line and line.removeprefix("\N{BYTE ORDER MARK}")
+    finally:
+        stream.close()
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. It must not exist yet."""
     file_system, target = locate(spark, path)

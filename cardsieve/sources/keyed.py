@@ -1,60 +1,37 @@
-"""Output tables that are updated by key, one bucket of ids at a time."""
+"""Tables of totals by key, whose updates cost no more than their own size."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from cardsieve.sources.scratch import materialized
 from cardsieve.sources.versioned import VersionedTable
 
-BUCKET = "bucket"
-N_BUCKETS = 256
+Aggregates = Mapping[str, Callable[[str], Column]]
 
-# A million neighbouring ids share a bucket, so an update of recent ids leaves most buckets alone.
-_NEIGHBOUR_BITS = 20
 
-_WRITERS_PER_PARTITION = 8
-
-
-def with_bucket(rows: DataFrame, id_column: str) -> DataFrame:
-    """Add the bucket that the integer ``id_column`` belongs to."""
-    bucket = F.pmod(F.shiftright(id_column, _NEIGHBOUR_BITS), F.lit(N_BUCKETS))
-    return rows.withColumn(BUCKET, bucket.cast("int"))
+class Totals:
+    """A table with one row per ``key``, kept as appended changes that are combined when read.
 
+    ``aggregates`` names each column's aggregate, one such as sum, min or max that can be applied to
+    its own results. Changes are also combined as their folders are merged, so a key has only a few
+    stored rows however often it changes.
+    """
 
-def laid_out(rows: DataFrame, partition: str, key: str, sort_by: str | None = None) -> DataFrame:
-    """Arrange rows with a unique ``key`` into a few sorted files per partition, or more if big."""
-    share = F.pmod(F.hash(key), F.lit(_WRITERS_PER_PARTITION))
-    shared = rows.withColumn("_share", share).hint("rebalance", partition, "_share").drop("_share")
-    return shared.sortWithinPartitions(partition, sort_by or key)
+    def __init__(self, spark: SparkSession, path: str, key: str, aggregates: Aggregates):
+        self.table = VersionedTable(spark, path)
+        self._key, self._aggregates = key, aggregates
 
+    def read(self) -> DataFrame:
+        """The current totals."""
+        return self._combine(self.table.read())
 
-def merge_totals(
-    table: VersionedTable,
-    changes: DataFrame,
-    key: str,
-    totals: Mapping[str, Callable[[str], Column]],
-    **notes: Any,
-) -> None:
-    """Upsert ``changes`` into a table of one row per ``key``, rewriting only touched partitions.
+    def upsert(self, changes: DataFrame, **notes: Any) -> None:
+        """Take in ``changes``, writing one row for each key among them."""
+        self.table.append(self._combine(changes), merge=self._combine, **notes)
 
-    ``totals`` names each column's aggregate, one such as sum, min or max that can be applied to its
-    own results. The key must determine the table's partition column.
-    """
-    partition = table.partition_by[0]
-    aggregates = [aggregate(name).alias(name) for name, aggregate in totals.items()]
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(partition, key).agg(*aggregates)
-
-    if not table.exists:
-        table.replace(laid_out(combine(changes), partition, key), **notes)
-        return
-    with materialized(combine(changes)) as combined:
-        touched = table.partitions_of(combined)
-        merged = combine(table.read(touched).unionByName(combined))
-        table.replace_partitions(laid_out(merged, partition, key), touched, **notes)
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        totals = [aggregate(name).alias(name) for name, aggregate in self._aggregates.items()]
+        return rows.groupBy(self._key).agg(*totals)

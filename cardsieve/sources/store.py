@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardsieve.functions.expressions import all_of
-from cardsieve.schema import TABLE_SCHEMAS
-from cardsieve.sources.tables import small_table
+from cardsieve.schema import TABLE_SCHEMAS, TRANSACTION_TYPES
+from cardsieve.sources.layouts import (
+    STANDARD_READINGS,
+    as_transactions,
+    number_column,
+    standard_column,
+)
+from cardsieve.sources.tables import empty_table, small_table
 from cardsieve.sources.versioned import VersionedTable
 
 _RECORD_SCHEMA = (
     f"{TABLE_SCHEMAS['dataset_records']}, file_stamp string, header_line string, location string"
 )
+_NO_COLUMNS = "row_id bigint, dataset_id bigint, tx_month string"
+_LOCATION_PROPERTY = "cardsieve.location"
 
 
 class UnknownDatasetError(LookupError):
@@ -22,7 +34,7 @@ class UnknownDatasetError(LookupError):
 
 
 class DatasetStore:
-    """Named, described datasets under ``path``.
+    """Named, described datasets under ``path``, each with its file's own columns and types.
 
     A dataset exists exactly while it has a record. Rows are written before their record and removed
     after it, so a stop in between leaves only rows that nobody sees and a rerun replaces or purges.
@@ -48,15 +60,41 @@ class DatasetStore:
         """Where to start numbering the lines of further files, so that ``row_id`` stays unique."""
         return self.rows.notes.get("next_row_id", 0)
 
-    def transactions(self) -> DataFrame:
-        """The rows of all datasets."""
-        return self.rows.read(self.dataset_ids)
-
     def dataset(self, dataset_id: int) -> DataFrame:
-        """The rows of one dataset."""
+        """One dataset under its own columns, with ``row_id``, ``dataset_id`` and ``tx_month``."""
         if dataset_id not in self.dataset_ids:
             raise UnknownDatasetError(f"there is no dataset {dataset_id}")
-        return self.rows.read([dataset_id])
+        return self.by_layout([dataset_id])[dataset_id,].drop(STANDARD_READINGS)
+
+    def by_layout(self, dataset_ids: Iterable[int] | None = None) -> dict[tuple, DataFrame]:
+        """The stored rows of all or some datasets; those with equal columns are read together."""
+        if not (self.records.exists or self.rows.exists):
+            raise FileNotFoundError(f"no table at {self.records.path}")
+        alike = defaultdict(list)
+        for dataset_id in sorted(self.dataset_ids if dataset_ids is None else dataset_ids):
+            alike[self.rows.notes["schemas"][str(dataset_id)]].append(dataset_id)
+        return {
+            tuple(ids): self.rows.read(ids, StructType.fromJson(json.loads(schema)))
+            for schema, ids in alike.items()
+        }
+
+    def transactions(
+        self, dataset_ids: Iterable[int] | None = None, features: Sequence[str] = ()
+    ) -> DataFrame:
+        """All or some datasets under the standard columns of a transaction.
+
+        Any of a model's ``features`` that is another numeric column of some dataset is added, and
+        is null in the datasets that lack it.
+        """
+        stored = list(self.by_layout(dataset_ids).values())
+        stored = stored or [empty_table(self.spark, StructType.fromDDL(_NO_COLUMNS))]
+        numbers = [
+            name
+            for name in features
+            if name.lower() not in TRANSACTION_TYPES
+            if any(number_column(rows, name) is not None for rows in stored)
+        ]
+        return reduce(DataFrame.union, (as_transactions(rows, numbers) for rows in stored))
 
     def find(self, **fields: str | None) -> int | None:
         """The dataset whose record has these values, if there is one."""
@@ -66,17 +104,32 @@ class DatasetStore:
         record = self.records.read().where(same).first()
         return record.dataset_id if record else None
 
-    def add(self, records: DataFrame, rows: DataFrame, next_row_id: int = 0) -> None:
-        """Store ``rows``, which have ``tx_month``, then their ``records`` with a ``location``."""
-        added = {record.dataset_id for record in records.select("dataset_id").collect()}
-        if added & self.dataset_ids:
-            raise ValueError(f"datasets {sorted(added & self.dataset_ids)} are stored already")
-        if not added and self.records.exists:
+    def add(
+        self, records: DataFrame, rows: Mapping[Collection[int], DataFrame], next_row_id: int = 0
+    ) -> None:
+        """Store ``rows``, which have ``tx_month``, then their ``records`` with a ``location``.
+
+        ``rows`` maps the ids of datasets with equal columns to a table of them.
+        """
+        schemas = {key: table.schema.json() for ids, table in rows.items() for key in ids}
+        if repeated := schemas.keys() & self.dataset_ids:
+            raise ValueError(f"datasets {sorted(repeated)} are stored already")
+        if rows:
+            # The writer sorts by partition anyway. Adding the customer lets scans skip most rows.
+            in_order = [
+                table.sortWithinPartitions(
+                    *self.rows.partition_by, standard_column(table, "customer_id")
+                )
+                for table in rows.values()
+            ]
+            self.rows.replace_partitions(
+                in_order,
+                schemas,
+                schemas=self.rows.notes.get("schemas", {}) | {str(n): schemas[n] for n in schemas},
+                next_row_id=max(next_row_id, self.next_row_id),
+            )
+        elif self.records.exists:
             return
-        # The writer sorts by partition anyway. Adding the customer lets scans skip most of a file.
-        in_order = rows.sortWithinPartitions(*self.rows.partition_by, "customer_id")
-        next_row_id = max(next_row_id, self.next_row_id)
-        self.rows.replace_partitions(in_order, added, next_row_id=next_row_id)
         locations = small_table(
             self.spark,
             [
@@ -88,33 +141,56 @@ class DatasetStore:
         located = records.join(locations, "dataset_id", "left")
         earlier = self.records.read_like(small_table(self.spark, [], _RECORD_SCHEMA))
         self._set_records(
-            earlier.unionByName(located, allowMissingColumns=True), self.dataset_ids | added
+            earlier.unionByName(located, allowMissingColumns=True), {*self.dataset_ids, *schemas}
         )
 
     def delete(self, dataset_id: int) -> bool:
-        """Remove a dataset's record, then all rows without one. Returns whether it had a record."""
+        """Remove a dataset's catalog tables and its record, then all rows without a record.
+
+        Returns whether it had a record.
+        """
         had_record = dataset_id in self.dataset_ids
         if had_record:
+            for table_name in self._catalog_tables().get(str(dataset_id), ()):
+                self._unregister(dataset_id, table_name)
             others = self.records.read().where(F.col("dataset_id") != dataset_id)
             self._set_records(others, self.dataset_ids - {dataset_id})
         self.rows.drop_partitions(set(map(int, self.rows.partition_folders())) - self.dataset_ids)
         return had_record
 
     def register(self, dataset_id: int, table_name: str) -> DataFrame:
-        """Enter a dataset in the Spark catalog as an external table, with its description."""
+        """Enter a dataset in the Spark catalog as an external table, until it is deleted."""
         schema = self.dataset(dataset_id).drop("dataset_id").schema
         record = self.records.read().where(F.col("dataset_id") == dataset_id).first()
         if record.location is None:
             raise ValueError(f"dataset {dataset_id} has no rows, and so no folder to register")
+        if "." not in table_name:
+            table_name = f"{self.spark.catalog.currentDatabase()}.{table_name}"
+        # The name is noted first, so that no stop can leave a table that deletion would miss.
+        tables = self._catalog_tables()
+        tables[str(dataset_id)] = [*tables.get(str(dataset_id), ()), table_name]
+        self.records.replace(self.records.read(), catalog_tables=tables)
         self.spark.sql(
             f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet "
-            "PARTITIONED BY (tx_month) LOCATION :location COMMENT :comment",
+            "PARTITIONED BY (tx_month) LOCATION :location COMMENT :comment "
+            f"TBLPROPERTIES ('{_LOCATION_PROPERTY}' = :location)",
             {"name": table_name, "location": record.location, "comment": record.description or ""},
         )
         self.spark.catalog.recoverPartitions(table_name)
         return self.spark.table(table_name)
 
+    def _catalog_tables(self) -> dict[str, list[str]]:
+        return dict(self.records.notes.get("catalog_tables", {}))
+
+    def _unregister(self, dataset_id: int, table_name: str) -> None:
+        """Drop the table, unless its name has since been given to something else."""
+        if self.spark.catalog.tableExists(table_name):
+            name = {"name": table_name}
+            properties = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", name).collect()
+            if (_LOCATION_PROPERTY, self.rows.partition_folders()[str(dataset_id)]) in properties:
+                self.spark.sql("DROP TABLE IDENTIFIER(:name)", name)
+
     def _set_records(self, records: DataFrame, dataset_ids: Iterable[int]) -> None:
         ids = sorted(dataset_ids)
         next_id = max([self.next_id, *(dataset_id + 1 for dataset_id in ids)])
-        self.records.replace(records.hint("rebalance"), dataset_ids=ids, next_id=next_id)
+        self.records.replace(records.coalesce(1), dataset_ids=ids, next_id=next_id)

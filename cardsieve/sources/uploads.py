@@ -3,33 +3,46 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from itertools import accumulate
-from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsieve.functions.csv_text import matches_whole, quote
-from cardsieve.schema import MAX_NAME_LENGTH, TABLE_SCHEMAS
+from cardsieve.functions.expressions import look_up
+from cardsieve.operators.skew import salted_join
+from cardsieve.schema import TABLE_SCHEMAS
 from cardsieve.session import parallelism, run_concurrently
 from cardsieve.sources import files
-from cardsieve.sources.csv_files import MAX_TASK_ROWS, with_file_order
+from cardsieve.sources.csv_files import MAX_TASK_ROWS, read_records, with_file_order
+from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import empty_table, read_table, small_table
 
-# Each file is given a line id for every byte it may hold, and for every row that a task can count.
-_MAX_FILE_BYTES = 1 << 43
-
-# The list of files is broadcast, so that no line has to be shuffled to find its upload.
-MAX_FILES_AT_ONCE = 1_000_000
+MAX_LINE_ID = 2**63 - 1
 
 # One task must read a compressed or multiline file. Above this size, others help to parse it.
 MAX_UNSPLIT_BYTES = 64 * 1024 * 1024
-_UNSPLITTABLE_SUFFIXES = (".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+_UNSPLITTABLE_NAME = r"\.(deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
+
+@dataclass(frozen=True)
+class Submission:
+    """An upload form. ``actual_file`` is a CSV file, or a folder of parts in order of their names.
+
+    The first part has the header; the others may repeat it. Set ``multiline`` if quoted fields hold
+    line breaks. Spark cannot split such a file, so a large upload of that kind should be in parts.
+    ``file_stamp`` is recorded with a dataset to tell its file from a later one at the same path.
+    """
+
+    upload_id: int
+    actual_file: str | None
+    file_name: str | None = None
+    description: str | None = None
+    multiline: bool = False
+    file_stamp: str | None = None
 
 
 @dataclass(frozen=True)
@@ -45,21 +58,13 @@ class Uploads:
     forms: DataFrame
     lines: DataFrame
     next_line_id: int = 0
+    source: _CsvSource | None = None
 
-
-@dataclass(frozen=True)
-class Submission:
-    """An upload form. ``actual_file`` is a CSV file, or a folder of parts in order of their names.
-
-    The first part has the header; the others may repeat it. Set ``multiline`` if quoted fields hold
-    line breaks. Spark cannot split such a file, so a large upload of that kind should be in parts.
-    """
-
-    upload_id: int
-    actual_file: str | None
-    file_name: str | None = None
-    description: str | None = None
-    multiline: bool = False
+    def only(self, upload_ids: Collection[int]) -> Uploads:
+        """Some of the uploads. The files of the others are not read."""
+        is_wanted = F.col("upload_id").isin(list(upload_ids))
+        lines = self.source.lines(upload_ids) if self.source else self.lines.where(is_wanted)
+        return replace(self, forms=self.forms.where(is_wanted), lines=lines)
 
 
 def read_upload_tables(spark: SparkSession, data_dir: str) -> Uploads:
@@ -77,7 +82,7 @@ def submit_files(spark: SparkSession, pattern: str, multiline: bool = False) ->
     if not paths:
         raise FileNotFoundError(f"no file matches {pattern}")
     return [
-        Submission(number, path, path.rpartition("/")[2][:MAX_NAME_LENGTH], multiline=multiline)
+        Submission(number, path, path.rpartition("/")[2], multiline=multiline)
         for number, path in enumerate(paths, start=1)
     ]
 
@@ -87,111 +92,135 @@ def read_csv_uploads(
 ) -> Uploads:
     """The uploads held in CSV files, each under its own header. A file may be absent or empty.
 
-    However many there are, one scan reads them all, apart from those that need special care.
+    Their parts are listed in a table, so there may be any number of them. One scan reads them all,
+    apart from those that need special care.
     """
-    opened = run_concurrently(spark, partial(_open, spark), submissions)
+    attached = [s for s in submissions if s.actual_file and files.exists(spark, s.actual_file)]
+    parts = materialize(with_id_spans(_list_parts(spark, attached)))
+    summaries = _summarize(parts)
+    *first_ids, next_line_id = first_line_ids([each.n_ids for each in summaries], first_line_id)
+    form_of = {form.upload_id: form for form in attached}
+
+    def open_upload(place: int) -> _OpenUpload:
+        summary = summaries[place]
+        form = form_of[summary.upload_id]
+        largest = summary.largest if form.multiline else summary.largest_compressed or 0
+        header_line = _read_header(parts, form, summary.first_part)
+        return _OpenUpload(form, header_line, first_ids[place], largest > MAX_UNSPLIT_BYTES)
+
+    opened = run_concurrently(spark, open_upload, range(len(summaries)))
+    headers = {upload.form.upload_id: upload.header_line for upload in opened}
     forms = small_table(
         spark,
-        [{**asdict(upload.form), "header_line": upload.header_line} for upload in opened],
-        f"{TABLE_SCHEMAS['upload_files']}, actual_file string",
+        [{**asdict(form), "header_line": headers.get(form.upload_id)} for form in submissions],
+        f"{TABLE_SCHEMAS['upload_files']}, actual_file string, file_stamp string",
     )
-    attached = [upload for upload in opened if upload.header_line is not None]
-    if not attached:
-        return Uploads(forms, empty_table(spark, StructType.fromDDL(TABLE_SCHEMAS["upload_lines"])))
+    source = _CsvSource(parts, [upload for upload in opened if upload.header_line is not None])
+    return Uploads(forms, source.lines(headers), next_line_id, source)
 
-    paths = defaultdict(list)
-    for upload in attached:
-        paths[upload.reading].append(upload.form.actual_file)
-    lines = reduce(DataFrame.union, (_scan(spark, reading, paths[reading]) for reading in paths))
-    parts, next_line_id = _allot_ids(spark, attached, first_line_id)
-    line_id = (F.col("first_id") + F.col("place_in_file")).alias("line_id")
-    assigned = lines.join(F.broadcast(parts), ["source_file", "reading"])
-    return Uploads(forms, assigned.select(line_id, "upload_id", "line_text"), next_line_id)
 
+def with_id_spans(parts: DataFrame) -> DataFrame:
+    """Add the line ids that each part needs, ``n_ids``, and its upload's parts before it have.
 
-class _Reading(NamedTuple):
-    """How files are read; uploads that agree in it share a scan.
-
-    Multiline records are found by parsing ``n_fields``; it is 0 for plain lines. With ``hand_out``,
-    the lines are spread over all tasks before anything else is done to them.
+    A part of ``length`` bytes needs one for each byte, and one for each row that a task can count.
     """
+    n_ids = F.col("length") + MAX_TASK_ROWS
+    so_far = F.sum(n_ids).over(Window.partitionBy("upload_id").orderBy("path"))
+    return parts.withColumns({"n_ids": n_ids, "n_ids_before": so_far - n_ids})
 
-    n_fields: int = 0
-    hand_out: bool = False
 
-    @property
-    def name(self) -> str:
-        return f"{self.n_fields}{'+' if self.hand_out else ''}"
+def first_line_ids(n_ids: Sequence[int], first_line_id: int) -> list[int]:
+    """The first id of each upload, followed by the first that is left over.
+
+    The ids suffice for about a billion files and for eight exabytes.
+    """
+    firsts = list(accumulate(n_ids, initial=first_line_id))
+    if firsts[-1] > MAX_LINE_ID:
+        raise OverflowError("the store has used up its row ids; load further files into a new one")
+    return firsts
 
 
 @dataclass(frozen=True)
 class _OpenUpload:
+    """With ``hand_out``, the lines are spread over all tasks before anything is done to them."""
+
     form: Submission
-    header_line: str | None = None
-    parts: Sequence[str] = ()
-    n_bytes: int = 0
-    reading: _Reading = _Reading()
-
-
-def _open(spark: SparkSession, form: Submission) -> _OpenUpload:
-    """List the upload's parts, and read the header from the first that is not empty."""
-    path = form.actual_file
-    if not path or not files.exists(spark, path):
-        return _OpenUpload(form)
-    parts, n_bytes = sorted(_read_lines(spark, [path]).inputFiles()), files.size(spark, path)
-    is_unsplittable = form.multiline or any(p.endswith(_UNSPLITTABLE_SUFFIXES) for p in parts)
-    hand_out = is_unsplittable and n_bytes > MAX_UNSPLIT_BYTES * len(parts)
-    for part in map(unquote, parts):
-        n_fields = len(_read_records(spark, [part]).columns) if form.multiline else 0
-        if header := _read_lines(spark, [part], n_fields).head():
-            return _OpenUpload(form, header.value, parts, n_bytes, _Reading(n_fields, hand_out))
-    return _OpenUpload(form)
-
-
-def _read_records(
-    spark: SparkSession, paths: Sequence[str], schema: str | None = None
-) -> DataFrame:
-    patterns = list(map(files.escape_glob, paths))
-    return spark.read.csv(patterns, schema, multiLine=True, escape='"', recursiveFileLookup=True)
-
-
-def _read_lines(spark: SparkSession, paths: Sequence[str], n_fields: int = 0) -> DataFrame:
-    """Every record as one line, ``value``. A file that several paths lead to is read once."""
-    if not n_fields:
-        return spark.read.text(list(map(files.escape_glob, paths)), recursiveFileLookup=True)
-    records = _read_records(spark, paths, ", ".join(f"f{no} string" for no in range(n_fields)))
-    line = F.concat_ws(",", *(quote(F.col(name)) for name in records.columns))
-    # Spark pads a line of spaces with nulls; it must stay blank.
-    return records.select(F.when(matches_whole(line, " +,*"), "").otherwise(line).alias("value"))
-
-
-def _scan(spark: SparkSession, reading: _Reading, paths: Sequence[str]) -> DataFrame:
-    """Each ``line_text``, headers included, with its file order."""
-    lines = with_file_order(_read_lines(spark, paths, reading.n_fields).toDF("line_text"))
-    lines = lines.withColumn("reading", F.lit(reading.name))
-    if not reading.hand_out:
-        return lines
-    # Neighbouring lines stay together, since they mostly share a month.
-    return lines.repartition(parallelism(spark), "source_file", F.shiftright("place_in_file", 14))
-
-
-def _allot_ids(
-    spark: SparkSession, uploads: Sequence[_OpenUpload], first_line_id: int
-) -> tuple[DataFrame, int]:
-    """The ``first_id`` of each upload's every file, and the first id that is left over."""
-    parts = [(upload, file) for upload in uploads for file in upload.parts]
-    if len(parts) > MAX_FILES_AT_ONCE:
-        raise ValueError(f"{len(parts)} files are too many for one run; submit them in several")
-    spans = (min(upload.n_bytes, _MAX_FILE_BYTES) + MAX_TASK_ROWS for upload, _ in parts)
-    *first_ids, next_line_id = accumulate(spans, initial=first_line_id)
-    rows = [
-        {
-            "upload_id": upload.form.upload_id,
-            "source_file": file,
-            "reading": upload.reading.name,
-            "first_id": first_id,
-        }
-        for (upload, file), first_id in zip(parts, first_ids)
+    header_line: str | None
+    first_id: int
+    hand_out: bool
+
+
+@dataclass(frozen=True)
+class _CsvSource:
+    parts: DataFrame
+    uploads: Sequence[_OpenUpload]
+
+    def lines(self, upload_ids: Collection[int]) -> DataFrame:
+        """The lines of these uploads, headers included. Those that are read alike share a scan."""
+        alike = defaultdict(list)
+        for upload in self.uploads:
+            if upload.form.upload_id in upload_ids:
+                alike[upload.form.multiline, upload.hand_out].append(upload)
+        if not alike:
+            schema = StructType.fromDDL(TABLE_SCHEMAS["upload_lines"])
+            return empty_table(self.parts.sparkSession, schema)
+        return reduce(DataFrame.union, (self._scan(alike[way], *way) for way in alike))
+
+    def _scan(self, uploads: Sequence[_OpenUpload], multiline: bool, hand_out: bool) -> DataFrame:
+        spark = self.parts.sparkSession
+        records = read_records(spark, [upload.form.actual_file for upload in uploads], multiline)
+        lines = with_file_order(records.toDF("line_text"))
+        if hand_out:
+            # Neighbouring lines stay together, since they mostly share a month.
+            block = F.shiftright("place_in_file", 14)
+            lines = lines.repartition(parallelism(spark), "source_file", block)
+        first_ids = {upload.form.upload_id: upload.first_id for upload in uploads}
+        first_id = look_up("upload_id", first_ids, "bigint") + F.col("n_ids_before")
+        parts = self.parts.select("upload_id", "source_file", first_id.alias("first_id")).dropna()
+        assigned = salted_join(lines, parts, ["source_file"], spread_by="place_in_file")
+        line_id = (F.col("first_id") + F.col("place_in_file")).alias("line_id")
+        return assigned.select(line_id, "upload_id", "line_text")
+
+
+def _list_parts(spark: SparkSession, attached: Sequence[Submission]) -> DataFrame:
+    """Each upload's files that are not empty. No content is read."""
+    if not attached:
+        schema = "upload_id bigint, path string, source_file string, length bigint"
+        return empty_table(spark, StructType.fromDDL(schema))
+    roots = [
+        {"upload_id": form.upload_id, "root": files.full_path(spark, form.actual_file)}
+        for form in attached
     ]
-    schema = "upload_id bigint, source_file string, reading string, first_id bigint"
-    return small_table(spark, rows, schema), next_line_id
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listed = listing.load([files.escape_glob(form.actual_file) for form in attached])
+    names = F.split("path", "/")
+    ancestors = F.transform(names, lambda _, last: F.array_join(F.slice(names, 1, last + 1), "/"))
+    return (
+        listed.select("path", "length", F.input_file_name().alias("source_file"))
+        .withColumn("root", F.explode(ancestors))
+        .join(small_table(spark, roots, "upload_id bigint, root string"), "root")
+        .select("upload_id", "path", "source_file", "length")
+    )
+
+
+def _summarize(parts: DataFrame) -> list[Row]:
+    """One row per upload."""
+    compressed_length = F.when(F.col("path").rlike(_UNSPLITTABLE_NAME), F.col("length"))
+    summaries = parts.groupBy("upload_id").agg(
+        F.sum("n_ids").alias("n_ids"),
+        F.min("path").alias("first_part"),
+        F.max("length").alias("largest"),
+        F.max(compressed_length).alias("largest_compressed"),
+    )
+    return sorted(summaries.collect())
+
+
+def _read_header(parts: DataFrame, form: Submission, part: str | None) -> str | None:
+    """The upload's first record. A compressed part may have bytes and yet no line."""
+    spark = parts.sparkSession
+    while part and (line := files.first_line(spark, part)) is None:
+        later = parts.where((F.col("upload_id") == form.upload_id) & (F.col("path") > part))
+        part = later.agg(F.min("path")).first()[0]
+    if part and form.multiline and line.count('"') % 2:
+        return read_records(spark, [part], multiline=True).first().value
+    return line

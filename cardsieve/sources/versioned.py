@@ -1,4 +1,4 @@
-"""Output tables that change in one step or not at all.
+"""The tables in which jobs keep their state. They change in one step or not at all.
 
 Overwriting a Parquet folder in place loses the old rows if the job stops halfway. So Spark always
 writes to a new folder, and a small JSON file, published last, lists the folders that are current::
@@ -15,8 +15,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
 
@@ -25,13 +25,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.functions.expressions import column_named
+from cardsieve.session import run_concurrently
 from cardsieve.sources import files
 from cardsieve.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
 
 WRITE_PREFIX = "write="
+FOLDERS_PER_MERGE = 8
 
+Rewrite = Callable[[DataFrame], DataFrame]
+
+# The name of a write has this letter once for every merge that its rows have been through.
+_MERGED = "m"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -43,33 +49,24 @@ def _partition_of(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])
 
 
+def _n_merges(folder: str) -> int:
+    return folder.partition("/")[0].count(_MERGED)
+
+
 class VersionedTable:
     """A table at ``path``. *Partitions* are the values of the first ``partition_by`` column.
 
     An existing table remembers its layout, so a reader needs only the path.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.version = self._latest_version()
         if self.exists:
             self._state = json.loads(files.read_text(spark, self._full(self._version_file())))
         else:
-            self._state = {
-                "partition_by": list(partition_by),
-                "format": file_format,
-                "options": dict(options or {}),
-                "folders": [],
-                "notes": {},
-            }
+            self._state = {"partition_by": list(partition_by), "folders": [], "notes": {}}
         self._made: set[str] = set()
 
     @property
@@ -95,21 +92,19 @@ class VersionedTable:
         """Each partition's value, as text, and the folder that was last written for it."""
         return {_partition_of(folder): self._full(folder) for folder in self._state["folders"]}
 
-    def scattered_partitions(self, max_folders: int) -> list[str]:
-        """The partitions that appends have spread over more than ``max_folders`` folders."""
-        counts = Counter(map(_partition_of, self._state["folders"]))
-        return [partition for partition, n_folders in counts.items() if n_folders > max_folders]
-
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """The partitions into which ``rows`` fall, each with its number of them."""
         sizes = rows.groupBy(F.col(self.partition_by[0]).cast("string")).count()
         return {_partition_name(value): n_rows for value, n_rows in sizes.collect()}
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows, of all partitions or only the given ones."""
+    def read(
+        self, partitions: Iterable[object] | None = None, schema: StructType | None = None
+    ) -> DataFrame:
+        """The current rows of all or some partitions, by default with the schema last written."""
         if not self.exists:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._load(self._state["folders"] if partitions is None else self._in(partitions))
+        folders = self._state["folders"] if partitions is None else self._in(partitions)
+        return self._load(folders, schema)
 
     def read_like(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> DataFrame:
         """As :meth:`read`, but a table not yet written is empty, with the schema of ``rows``."""
@@ -123,15 +118,27 @@ class VersionedTable:
         """Make ``rows`` the whole table."""
         self._publish(self._write(rows), self._state["folders"], rows.schema, notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows``."""
+    def append(self, rows: DataFrame, merge: Rewrite | None = None, **notes: Any) -> None:
+        """Add ``rows``, after merging the small folders of earlier appends, through ``merge``.
+
+        Folders are merged only with others that have been merged as often, so a row is rewritten
+        once each time that the number of appends grows by the factor ``FOLDERS_PER_MERGE``.
+        """
+        while due := self._due_for_merging():
+            merged = (merge or self._rebalanced)(self._load(due))
+            self._publish(self._write(merged, _n_merges(due[0]) + 1), due, merged.schema, {})
         self._publish(self._write(rows), [], rows.schema, notes)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[object], **notes: Any
+        self, rows: DataFrame | list[DataFrame], partitions: Iterable[object], **notes: Any
     ) -> None:
-        """Take out ``partitions``, even those for which ``rows`` has nothing, and add ``rows``."""
-        self._publish(self._write(rows), self._in(partitions), rows.schema, notes)
+        """Take out ``partitions``, even those for which ``rows`` has nothing, and add ``rows``.
+
+        Several tables of rows may differ in their other columns, and are written side by side.
+        """
+        tables = rows if isinstance(rows, list) else [rows]
+        added = sum(run_concurrently(self.spark, self._write, tables), [])
+        self._publish(added, self._in(partitions), tables[-1].schema, notes)
 
     def drop_partitions(self, partitions: Iterable[object]) -> None:
         """Take out ``partitions`` without reading or rewriting any row."""
@@ -141,8 +148,8 @@ class VersionedTable:
             self._remove_own(keep=[*self._state["folders"], self._version_file()])
 
     def compact(self) -> None:
-        """Rewrite a table that many appends have left with small files."""
-        self.replace(self.read().hint("rebalance", *self.partition_by))
+        """Rewrite the whole table in files of a good size."""
+        self.replace(self._rebalanced(self.read()))
 
     def unused_folders(self) -> list[str]:
         """Folders that earlier or stopped runs left behind and no reader of the table sees.
@@ -174,19 +181,29 @@ class VersionedTable:
         names = files.list_names(self.spark, self._full(write))
         return [f"{write}/{name}" for name in names if "=" in name]
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._state["schema"])
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.partition_by)
+
+    def _due_for_merging(self) -> list[str]:
+        """Of the folders that have enough peers in their partition, those merged least often."""
+        peers = defaultdict(list)
+        for folder in self._state["folders"]:
+            peers[_n_merges(folder), folder.partition("/")[2]].append(folder)
+        due = sum((group for group in peers.values() if len(group) >= FOLDERS_PER_MERGE), [])
+        least = min(map(_n_merges, due), default=0)
+        return [folder for folder in due if _n_merges(folder) == least]
+
+    def _load(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or StructType.fromJson(self._state["schema"])
         if not folders:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.format(self._state["format"]).schema(schema)
-        reader = reader.options(basePath=self.path, **self._state["options"])
-        rows = reader.load([self._full(folder) for folder in folders])
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*map(self._full, folders))
         return rows.select(*map(column_named, schema.names))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"{WRITE_PREFIX}w{uuid.uuid4().hex}"
-        writer = rows.write.format(self._state["format"]).options(**self._state["options"])
-        writer.partitionBy(self.partition_by).save(self._full(write))
+    def _write(self, rows: DataFrame, n_merges: int = 0) -> list[str]:
+        write = f"{WRITE_PREFIX}{_MERGED * n_merges}w{uuid.uuid4().hex}"
+        rows.write.partitionBy(self.partition_by).parquet(self._full(write))
         folders = self._folders_of(write)
         self._made.update([write, *folders])
         return folders

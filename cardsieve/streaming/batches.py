@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cardsieve.operators.membership import rows_that_may_match
 from cardsieve.session import SHUFFLE_PARTITIONS
-from cardsieve.sources.keyed import BUCKET, laid_out, with_bucket
 from cardsieve.sources.versioned import VersionedTable
 
-# A batch of up to this many rows finds its copies without shuffling any history: 2 MB of ids.
-MAX_BROADCAST_IDS = 250_000
-
-# Every batch adds a folder to the buckets it touches. Beyond this many, they are merged into one.
-MAX_FOLDERS_PER_BUCKET = 32
-
-_settings_lock = Lock()
+# So many neighbouring ids go to one file, which lets a scan for recent ids skip most row groups.
+_NEIGHBOUR_BITS = 20
 
 
 def stream_writer(stream: DataFrame, destination: str, every: str | None) -> DataStreamWriter:
@@ -49,17 +44,21 @@ def start_totals(
 
     A query keeps one state store per shuffle partition of the session at its first start, and
     commits every one in every batch. The session's setting is meant for far larger shuffles, so
-    the query is started with ``state_partitions`` instead.
+    the query runs in a session of its own, which differs in having ``state_partitions``.
     """
-    conf = totals.sparkSession.conf
-    writer = stream_writer(totals, destination, every).outputMode("complete").foreachBatch(publish)
-    with _settings_lock:
-        usual = conf.get(SHUFFLE_PARTITIONS)
-        conf.set(SHUFFLE_PARTITIONS, state_partitions)
-        try:
-            return writer.start()
-        finally:
-            conf.set(SHUFFLE_PARTITIONS, usual)
+    spark, view = totals.sparkSession, f"cardsieve_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (spark.conf.getAll | {SHUFFLE_PARTITIONS: state_partitions}).items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    totals.createGlobalTempView(view)
+    try:
+        own_totals = session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    writer = stream_writer(own_totals, destination, every)
+    return writer.outputMode("complete").foreachBatch(publish).start()
 
 
 def awaits(table: VersionedTable, batch_id: int) -> bool:
@@ -73,18 +72,18 @@ def awaits(table: VersionedTable, batch_id: int) -> bool:
 class Ledger:
     """A table of every distinct row that a stream has delivered. Rows equal in ``key`` are copies.
 
-    It is bucketed and sorted by the integer ``cluster_by``, by default the key, so a batch reads
-    only the buckets and row groups that its own values fall into.
+    Its files are sorted by the integer ``cluster_by``, by default the key, so a batch reads only
+    the row groups that its own values fall into. Of those, it shuffles little but its own copies.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, cluster_by: str | None = None):
-        self.table = VersionedTable(spark, path, partition_by=[BUCKET])
+        self.table = VersionedTable(spark, path)
         self._key = key
         self._cluster_by = cluster_by or key
 
     def read(self) -> DataFrame:
         """All rows admitted so far."""
-        return self.table.read().drop(BUCKET, "batch_id")
+        return self.table.read().drop("batch_id")
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Add the batch's rows that were never delivered before, and return them.
@@ -92,28 +91,21 @@ class Ledger:
         A batch that is run again after a stop adds nothing and returns the same rows.
         """
         if awaits(self.table, batch_id):
-            if scattered := self.table.scattered_partitions(MAX_FOLDERS_PER_BUCKET):
-                self.table.replace_partitions(self._arranged(self.table.read(scattered)), scattered)
             fresh = batch.distinct()
             if self.table.exists:
                 fresh = fresh.join(self.near(batch, batch_id), self._key, "left_anti")
-            marked = with_bucket(fresh, self._cluster_by).withColumn("batch_id", F.lit(batch_id))
-            self.table.append(self._arranged(marked), batch_id=batch_id)
-        admitted = self.table.read_last_write().where(F.col("batch_id") == batch_id)
-        return admitted.drop(BUCKET, "batch_id")
+            marked = fresh.select(*batch.columns, F.lit(batch_id).alias("batch_id"))
+            self.table.append(self._arranged(marked), merge=self._arranged, batch_id=batch_id)
+        return self.table.read_last_write().where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def near(self, rows: DataFrame, before_batch: int) -> DataFrame:
         """The rows of earlier batches that can share a ``cluster_by`` value with ``rows``."""
         if before_batch == 0:
             return self.read().limit(0)
-        value = F.col(self._cluster_by)
-        extent = [F.collect_set(BUCKET), F.min(value), F.max(value), F.count("*")]
-        buckets, lowest, highest, n_rows = with_bucket(rows, self._cluster_by).agg(*extent).first()
-        is_near = value.between(lowest, highest) & (F.col("batch_id") < before_batch)
-        near = self.table.read(buckets).where(is_near).drop(BUCKET, "batch_id")
-        if n_rows > MAX_BROADCAST_IDS:
-            return near
-        return near.join(F.broadcast(rows.select(value)), self._cluster_by, "left_semi")
+        earlier = self.table.read().where(F.col("batch_id") < before_batch).drop("batch_id")
+        return rows_that_may_match(earlier, rows, self._cluster_by)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return laid_out(rows, BUCKET, self._key, self._cluster_by)
+        """Rebalancing splits a run of ids that is too large for one file, a hot id too."""
+        runs = rows.withColumn("_run", F.shiftright(self._cluster_by, _NEIGHBOUR_BITS))
+        return runs.hint("rebalance", "_run").drop("_run").sortWithinPartitions(self._cluster_by)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.labels import FRAUD
-from cardsieve.functions.times import hour_start, month_key, seconds
+from cardsieve.functions.times import hour_start
 from cardsieve.models.registry import Model
 from cardsieve.models.scoring import score, score_complete
-from cardsieve.operators.bursts import MAX_GAP_SECONDS, merge_runs, short_runs
+from cardsieve.operators.bursts import merge_runs, short_runs
 from cardsieve.operators.timeliness import is_late
 from cardsieve.schema import rows_having
-from cardsieve.sources.keyed import BUCKET, merge_totals, with_bucket
+from cardsieve.sources.keyed import Totals
 from cardsieve.sources.versioned import VersionedTable
 from cardsieve.streaming.batches import Ledger, awaits, start_batches
 
@@ -41,20 +41,18 @@ def start_customer_risk(
 ) -> StreamingQuery:
     """Keep each customer's mean and latest score current in ``destination/risk``."""
     messages = _message_ledger(feed, destination)
-    risk = VersionedTable(feed.sparkSession, f"{destination}/risk", partition_by=[BUCKET])
-    totals = {"n_scored": F.sum, "total_probability": F.sum, "latest": F.max}
+    risk = _risk_table(feed.sparkSession, destination)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = score_complete(messages.admit(batch, batch_id), model)
-        if awaits(risk, batch_id):
+        if awaits(risk.table, batch_id):
             changes = fresh.select(
                 "customer_id",
                 F.lit(1).alias("n_scored"),
                 F.col("fraud_probability").alias("total_probability"),
                 F.struct("tx_datetime", "message_id", "fraud_probability").alias("latest"),
             )
-            bucketed = with_bucket(changes, "customer_id")
-            merge_totals(risk, bucketed, "customer_id", totals, batch_id=batch_id)
+            risk.upsert(changes, batch_id=batch_id)
 
     return start_batches(rows_having(feed, "customer_id"), destination, every, apply_batch)
 
@@ -62,7 +60,7 @@ def start_customer_risk(
 def read_customer_risk(spark: SparkSession, destination: str) -> DataFrame:
     """Each customer's mean probabilities in percent, and their last message's time and score."""
     fraud = F.col("total_probability") * 100 / F.col("n_scored")
-    risk = VersionedTable(spark, f"{destination}/risk").read()
+    risk = _risk_table(spark, destination).read()
     return risk.select(
         "customer_id",
         "n_scored",
@@ -84,32 +82,30 @@ def start_hourly_alerts(
     """
     spark = feed.sparkSession
     messages = _message_ledger(feed, destination)
-    hours = VersionedTable(spark, f"{destination}/hours", partition_by=["tx_month"])
+    hours = _hours_table(spark, destination)
     late = VersionedTable(spark, f"{destination}/late")
     is_alert = ~is_late() & F.col("prediction").eqNullSafe(FRAUD)
     figures = {
+        "hour_start": hour_start("tx_datetime"),
         "n_on_time": (~is_late()).cast("int"),
         "n_late": is_late().cast("int"),
         "n_flagged": is_alert.cast("int"),
         "flagged_amount": F.when(is_alert, F.col("tx_amount")).otherwise(0.0),
     }
-    place = {"hour_start": hour_start("tx_datetime"), "tx_month": month_key("tx_datetime")}
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = messages.admit(batch, batch_id)
         if awaits(late, batch_id):
             late.append(fresh.where(is_late()), batch_id=batch_id)
-        if awaits(hours, batch_id):
-            changes = score(fresh, model).withColumns(figures | place)
-            totals = dict.fromkeys(figures, F.sum)
-            merge_totals(hours, changes, "hour_start", totals, batch_id=batch_id)
+        if awaits(hours.table, batch_id):
+            hours.upsert(score(fresh, model).withColumns(figures), batch_id=batch_id)
 
     return start_batches(rows_having(feed, "tx_datetime"), destination, every, apply_batch)
 
 
 def read_hourly_alerts(spark: SparkSession, destination: str) -> DataFrame:
     """The hourly figures that :func:`start_hourly_alerts` keeps."""
-    return VersionedTable(spark, f"{destination}/hours").read().drop("tx_month")
+    return _hours_table(spark, destination).read()
 
 
 def read_late_messages(spark: SparkSession, destination: str) -> DataFrame:
@@ -120,38 +116,37 @@ def read_late_messages(spark: SparkSession, destination: str) -> DataFrame:
 def start_customer_bursts(
     feed: DataFrame, model: Model, destination: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep every customer's runs of rapid messages in ``destination/runs``, marking the bursts.
+    """Keep every customer's runs of rapid messages in ``destination/runs``.
 
-    Short runs are kept too, since a late message may grow one or join two. The table is partitioned
-    by ``day``, which is null for the few runs that pass midnight. A batch rewrites only those and
-    the days within reach of its own messages.
+    Short runs are kept too, since a late message may grow one or join two. A batch only appends its
+    own runs, which are joined up with the others when their folders are merged or read.
     """
     messages = _message_ledger(feed, destination)
-    runs = VersionedTable(feed.sparkSession, f"{destination}/runs", partition_by=["day"])
-    first, last, gap = F.col("first_time"), F.col("last_time"), seconds(MAX_GAP_SECONDS)
-    days_in_reach = F.explode(F.array(F.to_date(first - gap), F.to_date(last + gap)))
-    derived = {
-        "day": F.when(F.to_date(first) == F.to_date(last), F.to_date(first)),
-        "is_burst": F.col("n_messages") >= MIN_BURST_MESSAGES,
-    }
+    runs = VersionedTable(feed.sparkSession, f"{destination}/runs")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = short_runs(score_complete(messages.admit(batch, batch_id), model))
         if awaits(runs, batch_id):
-            in_reach = fresh.withColumn("day", days_in_reach)
-            days = {None, *runs.partitions_of(in_reach)} if runs.exists else ()
-            merged = merge_runs(runs.read_like(fresh, days).drop(*derived).unionByName(fresh))
-            laid_out = merged.withColumns(derived).hint("rebalance", "day")
-            runs.replace_partitions(laid_out, days, batch_id=batch_id)
+            runs.append(merge_runs(fresh), merge=merge_runs, batch_id=batch_id)
 
     return start_batches(rows_having(feed, "customer_id"), destination, every, apply_batch)
 
 
 def read_customer_bursts(spark: SparkSession, destination: str) -> DataFrame:
     """The runs of at least three messages, those still going on included."""
-    runs = VersionedTable(spark, f"{destination}/runs").read()
-    return runs.where("is_burst").drop("day", "is_burst")
+    runs = merge_runs(VersionedTable(spark, f"{destination}/runs").read())
+    return runs.where(F.col("n_messages") >= MIN_BURST_MESSAGES)
 
 
 def _message_ledger(feed: DataFrame, destination: str) -> Ledger:
     return Ledger(feed.sparkSession, f"{destination}/messages", "message_id")
+
+
+def _risk_table(spark: SparkSession, destination: str) -> Totals:
+    aggregates = {"n_scored": F.sum, "total_probability": F.sum, "latest": F.max}
+    return Totals(spark, f"{destination}/risk", "customer_id", aggregates)
+
+
+def _hours_table(spark: SparkSession, destination: str) -> Totals:
+    sums = dict.fromkeys(["n_on_time", "n_late", "n_flagged", "flagged_amount"], F.sum)
+    return Totals(spark, f"{destination}/hours", "hour_start", sums)

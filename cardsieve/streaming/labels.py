@@ -11,7 +11,7 @@ from cardsieve.models.registry import Model
 from cardsieve.models.scoring import score_complete
 from cardsieve.operators.versions import VERDICT_ORDER, match_verdicts
 from cardsieve.schema import rows_having
-from cardsieve.sources.keyed import BUCKET, merge_totals, with_bucket
+from cardsieve.sources.keyed import Totals
 from cardsieve.sources.versioned import VersionedTable
 from cardsieve.streaming.batches import Ledger, awaits, start_batches
 
@@ -22,12 +22,11 @@ def start_current_labels(
     """Keep each transaction's latest verdict current in ``destination/verdicts``."""
     spark = reports.sparkSession
     seen = Ledger(spark, f"{destination}/reports", "report_id")
-    verdicts = VersionedTable(spark, f"{destination}/verdicts", partition_by=[BUCKET])
-    totals = {"latest": F.max, "n_reports": F.sum, "lowest_label": F.min, "highest_label": F.max}
+    verdicts = _verdict_table(spark, destination)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = seen.admit(batch, batch_id)
-        if awaits(verdicts, batch_id):
+        if awaits(verdicts.table, batch_id):
             changes = fresh.select(
                 "transaction_id",
                 F.struct(*VERDICT_ORDER, LABEL).alias("latest"),
@@ -35,15 +34,14 @@ def start_current_labels(
                 F.col(LABEL).alias("lowest_label"),
                 F.col(LABEL).alias("highest_label"),
             )
-            bucketed = with_bucket(changes, "transaction_id")
-            merge_totals(verdicts, bucketed, "transaction_id", totals, batch_id=batch_id)
+            verdicts.upsert(changes, batch_id=batch_id)
 
     return start_batches(rows_having(reports, LABEL), destination, every, apply_batch)
 
 
 def read_current_labels(spark: SparkSession, destination: str) -> DataFrame:
     """Each transaction's latest verdict, its number of reports and whether they disagree."""
-    verdicts = VersionedTable(spark, f"{destination}/verdicts").read()
+    verdicts = _verdict_table(spark, destination).read()
     return verdicts.select(
         "transaction_id",
         "latest.report_id",
@@ -90,3 +88,8 @@ def start_label_match(
 def read_label_matches(spark: SparkSession, destination: str) -> DataFrame:
     """The pairs that :func:`start_label_match` has written."""
     return VersionedTable(spark, f"{destination}/matches").read()
+
+
+def _verdict_table(spark: SparkSession, destination: str) -> Totals:
+    totals = {"latest": F.max, "n_reports": F.sum, "lowest_label": F.min, "highest_label": F.max}
+    return Totals(spark, f"{destination}/verdicts", "transaction_id", totals)

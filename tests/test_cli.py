@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -43,6 +44,9 @@ def test_life_of_a_dataset(run, spark, small_csv, tmp_path):
     assert "62.5" in run("profile", store)
     page = run("browse", store, 1, "--customer", "1", "--month", "01-2025", "--start", 2)
     assert "2025-01-31" in page and "2025-01-05" not in page
+    assert re.search(r"\| +4\| +25.0\|", run("browse", store, 1, "--customer", 1, "--start", 50))
+    assert re.search(r"\| +8\|", run("browse-csv", small_csv, "--start", 50))
+    assert "TX_AMOUNT" in run("describe", store)
 
     assert "amount" in run("train", store, models, "--penalty", 0.1)
     assert "prediction" in run("score", store, 1, models, tmp_path / "predictions")
@@ -74,6 +78,7 @@ def test_inbox_files_keep_their_datasets_as_more_arrive(result_of, csv_file, mod
 
     assert report_with("b.csv", customer=20) == [(1, 20, 1)]
     assert report_with("a.csv", customer=10) == [(1, 20, 1), (2, 10, 1)]
+    assert report_with("b.csv", customer=300) == [(2, 10, 1), (3, 300, 1)]
 
 
 def test_corrections_to_stored_datasets(run, result_of, small_csv, models_path, tmp_path):
@@ -100,7 +105,7 @@ def test_stream_resumes_at_its_destination(run, result_of, tmp_path):
         return rows_of(verdicts, "tx_fraud", "n_reports")
 
     assert deliver(1, label=0) == [(0, 1)]
-    assert "bucket=0" in run("compact", tmp_path / "job" / "reports")
+    assert "write=" in run("compact", tmp_path / "job" / "reports")
     assert deliver(2, label=1) == [(1, 2)]
 
 

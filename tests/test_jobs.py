@@ -32,12 +32,22 @@ def test_predictions_are_replaced_by_a_rerun(odd_transactions, odd_dir, models_p
     write_predictions(odd_transactions, models_path, str(tmp_path), "candidate")
     predictions = write_predictions(odd_transactions, models_path, str(tmp_path))
     assert_matches_sql(predictions, odd_dir, SCORE_DATASETS_SQL)
+    plain_read = predictions.sparkSession.read.parquet(str(tmp_path), recursiveFileLookup=True)
+    assert_matches_sql(plain_read, odd_dir, SCORE_DATASETS_SQL)
+
+
+def test_a_folder_with_other_files_is_not_replaced(odd_transactions, models_path, tmp_path):
+    (tmp_path / "notes.txt").write_text("someone's own")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_predictions(odd_transactions, models_path, str(tmp_path))
 
 
 def test_export_is_replaced_by_a_rerun(spark, odd_transactions, odd_dir, tmp_path):
     for month in ("12-2024", "01-2025"):
-        export_month_csv(odd_transactions, month, str(tmp_path))
-    assert_matches_sql(VersionedTable(spark, str(tmp_path)).read(), odd_dir, EXPORT_MONTH_CSV_SQL)
+        export = export_month_csv(odd_transactions, month, str(tmp_path / "export"))
+    assert_matches_sql(export, odd_dir, EXPORT_MONTH_CSV_SQL)
+    ingest_dataset(spark, str(tmp_path / "export"), str(tmp_path / "store"), "x", multiline=True)
+    assert DatasetStore(spark, str(tmp_path / "store")).transactions().count() == export.count()
 
 
 @pytest.mark.parametrize("month", [None, "", "1-2025"])
@@ -59,9 +69,9 @@ def test_export_can_be_read_back_and_uploaded_again(spark, tmp_path):
     )
     expected = rows.withColumn("memo", F.nullif("memo", F.lit(""))).toArrow()
     export = export_month_csv(rows, "03-2025", str(tmp_path / "export"))
-    assert_same_table(export.read().toArrow(), expected)
+    assert_same_table(export.toArrow(), expected)
 
-    (folder,) = export.folders()
+    folder = str(tmp_path / "export")
     ingest_dataset(spark, folder, str(tmp_path / "store"), "again", multiline=True)
     stored = DatasetStore(spark, str(tmp_path / "store")).transactions()
     assert_same_table(stored.select(rows.columns).toArrow(), expected)

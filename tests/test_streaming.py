@@ -146,7 +146,7 @@ def test_ingest_doubles_nothing_when_a_batch_is_run_again(spark, arriving, odd_d
 
 @pytest.mark.parametrize("max_ids", [0, 100], ids=["large_batches", "small_batches"])
 def test_ledger_reads_only_what_a_batch_can_collide_with(spark, destination, monkeypatch, max_ids):
-    monkeypatch.setattr("cardsieve.streaming.batches.MAX_BROADCAST_IDS", max_ids)
+    monkeypatch.setattr("cardsieve.operators.membership.MAX_BROADCAST_IDS", max_ids)
 
     def batch(*ids):
         return table_of(spark, "id bigint", [(value,) for value in ids])
@@ -162,9 +162,9 @@ def test_ledger_reads_only_what_a_batch_can_collide_with(spark, destination, mon
 
 
 def test_ledger_merges_its_small_files_as_it_goes(spark, destination, monkeypatch):
-    monkeypatch.setattr("cardsieve.streaming.batches.MAX_FOLDERS_PER_BUCKET", 1)
+    monkeypatch.setattr("cardsieve.sources.versioned.FOLDERS_PER_MERGE", 2)
     ledger = Ledger(spark, destination, "id")
     for batch_id in range(4):
         assert rows_of(ledger.admit(spark.range(batch_id + 1), batch_id)) == [(batch_id,)]
-        assert len(ledger.table.folders()) <= 2
+        assert len(ledger.table.folders()) == 1 + batch_id.bit_count()
     assert rows_of(ledger.read()) == [(0,), (1,), (2,), (3,)]

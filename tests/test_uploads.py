@@ -77,10 +77,11 @@ def test_each_file_is_read_under_its_own_header(spark, csv_file, store_path, tmp
     statuses = ingest_uploads(read_csv_uploads(spark, submissions), store)
     assert statuses == {1: "ok", 2: "ok", 3: "no_file", 4: "no_file", 5: "no_file"}
     stored = store.transactions().where("row_id IS NOT NULL")
-    assert rows_of(stored, "dataset_id", "tx_datetime", "tx_amount", "extra_columns") == [
-        (1, None, 1.5, {"Fee Rate": "2", "x": "a", "x#3": "b"}),
-        (2, datetime(2025, 3, 9, 2, 30), None, {}),
+    assert rows_of(stored, "dataset_id", "tx_datetime", "tx_amount") == [
+        (1, None, 1.5),
+        (2, datetime(2025, 3, 9, 2, 30), None),
     ]
+    assert rows_of(store.dataset(1), "Fee Rate", "x", "x#3") == [(2, "a", "b")]
 
 
 def test_many_uploads_share_one_scan_even_where_their_files_overlap(spark, csv_file, tmp_path):
@@ -171,12 +172,19 @@ def test_deletion_is_finished_by_a_rerun_and_ids_are_not_reused(spark, small_csv
     assert ingest_dataset(spark, small_csv, store_path, "b") > deleted
 
 
-def test_dataset_can_be_entered_in_the_catalog(spark, small_csv, store_path):
+def test_dataset_stays_in_the_catalog_until_it_is_deleted(spark, small_csv, store_path):
     dataset_id = ingest_dataset(spark, small_csv, store_path, "small", "Eight rows.")
     DatasetStore(spark, store_path).register(dataset_id, "small_dataset")
     assert spark.sql("SELECT * FROM small_dataset WHERE tx_month = '01-2025'").count() == 4
     assert spark.catalog.getTable("small_dataset").description == "Eight rows."
 
+    DatasetStore(spark, store_path).register(dataset_id, "taken_over")
+    spark.sql("DROP TABLE taken_over")
+    spark.range(3).write.saveAsTable("taken_over")
+    DatasetStore(spark, store_path).delete(dataset_id)
+    assert not spark.catalog.tableExists("small_dataset")
+    assert spark.table("taken_over").count() == 3
+
 
 def test_bad_lines_are_set_aside_with_reasons(spark, odd_dir, tmp_path):
     uploads = read_upload_tables(spark, odd_dir)
