@@ -55,7 +55,7 @@ def plan_mix(
     Returns one row per input row: ``doc_id``, its ``size`` in words, its source's ``source_size``
     and ``target``, and the words ``taken``. These are ``n_whole`` copies of the document and once
     the ``extra`` runs of words. A null text has no words, a null source is a source of its own, and
-    repeated rows are separate documents, told apart by ``key`` and ``copy``. Other columns are
+    repeated rows are separate documents. Other columns are
     ignored, and an empty table gives an empty result. The plan depends on the rows and ``seed``
     only, not on their order or partitioning.
     """
@@ -79,17 +79,15 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: a row for every whole copy that ``plan`` takes, and one for the extra words.
 
     Rows keep their id and other columns, and an ``n_chars`` column follows a text that was cut. The
-    words of the result add up to exactly the plan's.
+    words of the result add up to exactly the plan's. Of rows that agree in id, text and source, one
+    stands for all.
     """
     place = F.struct("key", "source").alias("place")
     rows = documents.select(document_key(), _source(), F.struct("*").alias("document"))
     copy = F.row_number().over(Window.partitionBy("place").orderBy("place"))
-    rows = rows.select(place, "document").withColumn("copy", copy)
-    wanted = plan.where(F.col("taken") > 0).groupBy(place).agg(
-        F.collect_list(F.struct("copy", "size", "n_whole", "extra")).alias("wanted")
-    )
-    own = F.filter("wanted", lambda entry: entry["copy"] == F.col("copy"))
-    chosen = rows.join(wanted, "place").select("document", F.inline(own))
+    rows = rows.select(place, "document").withColumn("copy", copy).where(F.col("copy") == 1)
+    wanted = plan.where(F.col("taken") > 0).select(place, "size", "n_whole", "extra")
+    chosen = rows.join(wanted, "place")
 
     document = F.col("document")
     n_extra = F.aggregate("extra.length", F.lit(0).cast("bigint"), lambda n, more: n + more)
@@ -170,7 +168,7 @@ def _select_blocks(rows: DataFrame, seed: int) -> DataFrame:
         (F.col("n_whole") * size + F.sum("chosen")).alias("taken"),
         F.sort_array(F.collect_list(run)).alias("extra"),
     )
-    return plan.select("key.doc_id", *described, "extra", "taken", "key", "copy")
+    return plan.select("key.doc_id", *described, "extra", "taken", "key")
 
 
 def _excerpt(text: Column, runs: Column) -> Column:
