@@ -7,6 +7,8 @@ tables are treated as each operator says.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.llm.decontamination import drop_contaminated, find_benchmark_items
@@ -14,7 +16,7 @@ from cardsieve.llm.language_id import fit_language_model, keep_identified
 from cardsieve.llm.mixing import apply_mix, plan_mix, weights_in_turn
 from cardsieve.llm.queries import SOURCE_WEIGHTS, store_and_read_back
 from cardsieve.llm.simhash import drop_near_duplicates
-from cardsieve.sources.scratch import materialize, scratch_folder
+from cardsieve.sources.scratch import materialize, materialized, scratch_folder
 from cardsieve.sources.tables import read_table
 
 STORE_SETTING = "spark.cardsieve.tokenStore"
@@ -62,6 +64,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each one's result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as scratch:
+        for _, stage in STAGES:
+            # A stage's input is removed as soon as its own result is written.
+            with scratch.pop_all():
+                docs = scratch.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(docs)
