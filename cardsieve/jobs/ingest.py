@@ -16,6 +16,7 @@ from cardsieve.operators.uploads import (
     own_layouts,
     rows_with_own_columns,
 )
+from cardsieve.session import run_concurrently
 from cardsieve.sources import files
 from cardsieve.sources.store import DatasetStore
 from cardsieve.sources.uploads import Submission, Uploads, read_csv_uploads
@@ -56,8 +57,11 @@ def ingest_uploads(uploads: Uploads, store: DatasetStore) -> dict[int, str]:
     new, alike = uploads.only(pending), defaultdict(tuple)
     for upload_id, layout in own_layouts(new).items():
         alike[layout] += (upload_id,)
-    rows = {ids: rows_with_own_columns(new.only(ids), layout) for layout, ids in alike.items()}
-    store.add(new.forms.withColumnRenamed("upload_id", "dataset_id"), rows, uploads.next_line_id)
+    tables = run_concurrently(
+        store.spark, lambda layout: rows_with_own_columns(new.only(alike[layout]), layout), alike
+    )
+    records = new.forms.withColumnRenamed("upload_id", "dataset_id")
+    store.add(records, dict(zip(alike.values(), tables)), uploads.next_line_id)
     return statuses
 
 

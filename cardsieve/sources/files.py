@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of ``path``."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Naming the class in one step spares a call to the JVM for each part of its package.
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
