@@ -38,6 +38,9 @@ _ANY_MONTH = -(2**31)
 
 _CHUNK = ROWS_PER_PAGE
 
+# The ids of so many rows take a few megabytes, and are numbered without cutting them into slices.
+MAX_UNSLICED_ROWS = 1_000_000
+
 
 def check_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Each request's ``status``, its filter, and its page with the defaults filled in.
@@ -98,22 +101,20 @@ def serve_pages(requests: DataFrame, records: DataFrame, transactions: DataFrame
     """
     keys = transactions.select("row_id", "dataset_id", "customer_id", "tx_datetime")
     chunk, n_rows = [*FILTER, "chunk"], keys.count()
-
-    def stage_pages() -> tuple[DataFrame, list[int]]:
-        page_end = F.least(F.try_add("page_start", "page_length"), F.lit(n_rows))
-        pages = _valid_requests(requests, records).withColumn("page_end", page_end)
-        pages = pages.where(F.col("page_start") < F.col("page_end"))
-        staged = materialize(pages.withColumn("chunk", _runs("page_start", "page_end", _CHUNK)))
-        return staged, find_hot_keys(staged, chunk)
-
-    (page_chunks, hot_chunks), order = side_by_side(
-        keys.sparkSession, stage_pages, lambda: SlicedOrder(keys, ["row_id"], n_rows=n_rows)
+    page_end = F.least(F.try_add("page_start", "page_length"), F.lit(n_rows))
+    pages = _valid_requests(requests, records).withColumn("page_end", page_end)
+    pages = pages.where(F.col("page_start") < F.col("page_end"))
+    page_chunks = materialize(pages.withColumn("chunk", _runs("page_start", "page_end", _CHUNK)))
+
+    def find_shown_rows() -> DataFrame:
+        matches = _number_matches(keys, n_rows, page_chunks)
+        matches = matches.withColumn("chunk", quotient(F.col("row_no") - 1, _CHUNK))
+        wanted = matches.join(_key_set(page_chunks, chunk), chunk, "left_semi")
+        return materialize(wanted.select(*chunk, "row_no", "row_id"))
+
+    shown, hot_chunks = side_by_side(
+        keys.sparkSession, find_shown_rows, lambda: find_hot_keys(page_chunks, chunk)
     )
-    reached = materialize(_reached_slices(order, page_chunks))
-    matches = _number_matches(order.with_slice(), reached)
-    matches = matches.withColumn("chunk", quotient(F.col("row_no") - 1, _CHUNK))
-    shown = matches.join(page_chunks.select(chunk).distinct(), chunk, "left_semi")
-    shown = materialize(shown.select(*chunk, "row_no", "row_id"))
     nearby = transactions if is_small(shown) else rows_that_may_match(transactions, shown, "row_id")
 
     rows = nearby.join(shown, "row_id")
@@ -233,8 +234,21 @@ def _reached_slices(order: SlicedOrder, page_chunks: DataFrame) -> DataFrame:
     )
 
 
-def _number_matches(sliced: DataFrame, reached: DataFrame) -> DataFrame:
-    """Each filter's matches in the slices ``reached``, with their ``row_no``."""
-    matches = _with_filters_passed(sliced.withColumn("month_no", month_number("tx_datetime")))
+def _number_matches(keys: DataFrame, n_rows: int, page_chunks: DataFrame) -> DataFrame:
+    """The matches of the pages' filters with their ``row_no``, at least those that pages reach."""
+    keys = keys.withColumn("month_no", month_number("tx_datetime"))
+    if n_rows <= MAX_UNSLICED_ROWS:
+        asked = _key_set(page_chunks, FILTER)
+        matches = _with_filters_passed(keys).join(asked, FILTER, "left_semi")
+        place = F.row_number().over(Window.partitionBy(FILTER).orderBy("row_id"))
+        return matches.withColumn("row_no", place.cast("long"))
+    order = SlicedOrder(keys, ["row_id"], n_rows=n_rows)
+    reached = materialize(_reached_slices(order, page_chunks))
+    matches = _with_filters_passed(order.with_slice()).join(reached, [SLICE, *FILTER])
     place = F.row_number().over(Window.partitionBy(SLICE, *FILTER).orderBy("row_id"))
-    return matches.join(reached, [SLICE, *FILTER]).withColumn("row_no", F.col("n_before") + place)
+    return matches.withColumn("row_no", F.col("n_before") + place)
+
+
+def _key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The right side of a semi join. Repeated keys matter only if it has to be shuffled."""
+    return rows.select(*keys) if is_small(rows) else rows.select(*keys).distinct()

@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cardsieve.jobs import merge
-from cardsieve.operators import membership, ordering, skew
+from cardsieve.operators import membership, ordering, requests, skew
 from cardsieve.plans.catalog import all_queries, sql_of
 from tests.comparing import assert_same_table, duckdb_result
 
@@ -50,6 +50,7 @@ def results(spark, odd_dir):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
         patch.setattr(ordering, "MIN_SLICE_ROWS", 1)
+        patch.setattr(requests, "MAX_UNSLICED_ROWS", 0)
         patch.setattr(skew, "MIN_HOT_ROWS", 1)
         patch.setattr(skew, "SAMPLED_SHARE", 1.0)
         patch.setattr(merge, "MAX_BROADCAST_IDS", 0)
