@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cardsieve.operators.uploads import (
     form_status,
     judge_lines,
-    own_layouts,
     rows_with_own_columns,
+    uploads_by_layout,
 )
 from cardsieve.session import run_concurrently
 from cardsieve.sources import files
@@ -54,11 +54,10 @@ def ingest_uploads(uploads: Uploads, store: DatasetStore) -> dict[int, str]:
         if status != "ok":
             logger.warning("%s is refused: %s", file or f"upload {upload_id}", status)
     pending = {key for key, status in statuses.items() if status == "ok"} - store.dataset_ids
-    new, alike = uploads.only(pending), defaultdict(tuple)
-    for upload_id, layout in own_layouts(new).items():
-        alike[layout] += (upload_id,)
+    new = uploads.only(pending)
+    alike = uploads_by_layout(new)
     tables = run_concurrently(
-        store.spark, lambda layout: rows_with_own_columns(new.only(alike[layout]), layout), alike
+        store.spark, lambda each: rows_with_own_columns(new.lines_of(alike[each]), each), alike
     )
     records = new.forms.withColumnRenamed("upload_id", "dataset_id")
     store.add(records, dict(zip(alike.values(), tables)), uploads.next_line_id)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import replace
 from string import ascii_lowercase, ascii_uppercase
 
@@ -28,8 +27,7 @@ from cardsieve.schema import (
     TRANSACTION_COLUMNS,
     TRANSACTION_TYPES,
 )
-from cardsieve.session import side_by_side
-from cardsieve.sources.layouts import OwnColumn, standard_column, typed_fields
+from cardsieve.sources.layouts import Layout, OwnColumn, standard_column, typed_fields
 from cardsieve.sources.uploads import Uploads
 
 logger = logging.getLogger(__name__)
@@ -76,7 +74,7 @@ def split_by_columns(
 
 def validate_uploads(uploads: Uploads) -> DataFrame:
     """Each upload's status, what its header lacks and allows, and its number of data lines."""
-    lines = _with_forms(uploads.lines, uploads.forms).where(~_is_filler())
+    lines = _with_forms(uploads.lines, uploads.forms).where(~_is_filler(F.col("header_line")))
     counts = lines.groupBy("upload_id").count()
     checked = _with_layout(uploads.forms).join(counts, "upload_id", "left")
     return checked.select(
@@ -99,27 +97,26 @@ def typed_rows(uploads: Uploads) -> DataFrame:
     return rows.select("line_id", "upload_id", *TRANSACTION_COLUMNS, "tx_month", "extra_columns")
 
 
-def rows_with_own_columns(uploads: Uploads, layout: Sequence[OwnColumn]) -> DataFrame:
+def rows_with_own_columns(lines: DataFrame, layout: Layout) -> DataFrame:
     """One row per data line of uploads that share a ``layout``, ready to be stored."""
-    lines = _with_fields(_data_lines(uploads.lines, uploads.forms))
-    rows = lines.select(
+    data = lines.where(~_is_filler(F.lit(layout.header_line)))
+    rows = _with_fields(data).select(
         F.col("line_id").alias("row_id"),
         F.col("upload_id").alias("dataset_id"),
-        *typed_fields(layout, F.col("fields")),
+        *typed_fields(layout.columns, F.col("fields")),
     )
     return rows.withColumn("tx_month", month_key(standard_column(rows, "tx_datetime")))
 
 
-def own_layouts(uploads: Uploads) -> dict[int, tuple[OwnColumn, ...]]:
-    """Each upload's columns, but for a row index, with the types that all their values fit."""
-    types = infer_column_types(uploads).replace("timestamp", "timestamp_ntz", "data_type")
-    indexed = _with_layout(uploads.forms).select("upload_id", "has_index")
-    columns, has_index = side_by_side(types.sparkSession, types.collect, indexed.collect)
-    has_index, layouts = dict(has_index), defaultdict(tuple)
-    for upload_id, *column in sorted(columns):
-        if column[0] or not has_index[upload_id]:
-            layouts[upload_id] += (OwnColumn(*column),)
-    return {upload_id: layouts[upload_id] for upload_id in has_index}
+def uploads_by_layout(uploads: Uploads) -> dict[Layout, tuple[int, ...]]:
+    """The ids of the uploads that agree in their header and in the types that their values fit."""
+    columns, alike = defaultdict(tuple), defaultdict(tuple)
+    for upload_id, column_no, name, data_type, *header in sorted(_typed_columns(uploads).collect()):
+        own = OwnColumn(column_no, name, data_type.replace("timestamp", "timestamp_ntz"))
+        columns[(upload_id, *header)] += (own,)
+    for (upload_id, header_line, has_index), own in columns.items():
+        alike[Layout(header_line, own[has_index:])] += (upload_id,)
+    return dict(alike)
 
 
 def lines_with_cells(uploads: Uploads) -> DataFrame:
@@ -171,6 +168,23 @@ def judge_lines(uploads: Uploads) -> DataFrame:
 
 def infer_column_types(uploads: Uploads) -> DataFrame:
     """Each upload's columns in file order, with the narrowest type that all their values fit."""
+    return _typed_columns(uploads).drop("header_line", "has_index")
+
+
+def profile_uploads(uploads: Uploads) -> DataFrame:
+    """The analysis report of every upload that has a header, whatever its columns."""
+    n_columns = F.size("names") - F.col("has_index").cast("int")
+    data_fields = F.slice("fields", F.col("has_index").cast("int") + 1, n_columns)
+    has_null = (F.size(data_fields) < n_columns) | F.array_contains(data_fields, "")
+    label = parse(_text_of(LABEL), TRANSACTION_TYPES[LABEL])
+    headed = _with_layout(uploads.forms).where(F.col("header_line").isNotNull())
+    lines = _with_fields(_data_lines(uploads.lines, headed))
+    rows = lines.withColumns({LABEL: label, "has_null": has_null})
+    shapes = headed.select("upload_id", n_columns.alias("n_columns"))
+    return profile_groups(shapes, rows, "upload_id")
+
+
+def _typed_columns(uploads: Uploads) -> DataFrame:
     text, whole = F.col("text"), F.col("whole")
     narrowest = (
         F.when(whole.between(-(2**31), 2**31 - 1), INFERRED_TYPES.index("int"))
@@ -192,23 +206,12 @@ def infer_column_types(uploads: Uploads) -> DataFrame:
     fits_all = (widest <= INFERRED_TYPES.index("double")) | (widest == F.min("type_no"))
     data_type = F.when(fits_all, F.get(F.lit(list(INFERRED_TYPES)), widest))
     fits = cells.groupBy("upload_id", "column_no").agg(data_type.alias("data_type"))
-    columns = _with_layout(uploads.forms).select(
-        "upload_id", F.posexplode("names").alias("column_no", "column_name")
+    key, header = ["upload_id", "column_no"], ["header_line", "has_index"]
+    columns = _with_names(uploads.forms).select(
+        "upload_id", *header, F.posexplode("names").alias("column_no", "column_name")
     )
-    return columns.join(fits, ["upload_id", "column_no"], "left").fillna({"data_type": "string"})
-
-
-def profile_uploads(uploads: Uploads) -> DataFrame:
-    """The analysis report of every upload that has a header, whatever its columns."""
-    n_columns = F.size("names") - F.col("has_index").cast("int")
-    data_fields = F.slice("fields", F.col("has_index").cast("int") + 1, n_columns)
-    has_null = (F.size(data_fields) < n_columns) | F.array_contains(data_fields, "")
-    label = parse(_text_of(LABEL), TRANSACTION_TYPES[LABEL])
-    headed = _with_layout(uploads.forms).where(F.col("header_line").isNotNull())
-    lines = _with_fields(_data_lines(uploads.lines, headed))
-    rows = lines.withColumns({LABEL: label, "has_null": has_null})
-    shapes = headed.select("upload_id", n_columns.alias("n_columns"))
-    return profile_groups(shapes, rows, "upload_id")
+    typed = columns.join(fits, key, "left").fillna({"data_type": "string"})
+    return typed.select(*key, "column_name", "data_type", *header)
 
 
 def _with_layout(forms: DataFrame) -> DataFrame:
@@ -219,15 +222,16 @@ def _with_layout(forms: DataFrame) -> DataFrame:
         f"position_of_{name}": F.nvl(F.array_position("lowered", name), F.lit(0)).cast("int") - 1
         for name in TRANSACTION_COLUMNS
     }
+    located = forms.withColumn("lowered", computed_once(lowered)).withColumns(positions)
+    return _with_names(located.drop("lowered"))
+
+
+def _with_names(forms: DataFrame) -> DataFrame:
+    written = split_fields(F.col("header_line"))
     names = F.transform(
-        split_fields(header),
-        lambda name, no: F.when(name == "", F.concat(F.lit("_c"), no)).otherwise(name),
-    )
-    return (
-        forms.withColumn("lowered", computed_once(lowered))
-        .withColumns({"names": names, "has_index": F.get("lowered", 0).eqNullSafe(""), **positions})
-        .drop("lowered")
+        written, lambda name, no: F.when(name == "", F.concat(F.lit("_c"), no)).otherwise(name)
     )
+    return forms.withColumns({"names": names, "has_index": F.get(written, 0).eqNullSafe("")})
 
 
 def _with_full_layout(forms: DataFrame) -> DataFrame:
@@ -253,12 +257,12 @@ def _missing(needed: tuple[str, ...]) -> Column:
     return F.concat_ws(",", *absent)
 
 
-def _is_filler() -> Column:
-    return (F.trim("line_text") == "") | F.col("line_text").eqNullSafe(F.col("header_line"))
+def _is_filler(header_line: Column) -> Column:
+    return (F.trim("line_text") == "") | F.col("line_text").eqNullSafe(header_line)
 
 
 def _is_data() -> Column:
-    return F.col("header_line").isNotNull() & ~_is_filler()
+    return F.col("header_line").isNotNull() & ~_is_filler(F.col("header_line"))
 
 
 def _with_forms(lines: DataFrame, forms: DataFrame, how: str = "inner") -> DataFrame:

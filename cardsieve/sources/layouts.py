@@ -32,13 +32,20 @@ class OwnColumn(NamedTuple):
     data_type: str
 
 
-def typed_fields(layout: Iterable[OwnColumn], fields: Column) -> list[Column]:
+class Layout(NamedTuple):
+    """A file's header as written, and its columns but for a row index."""
+
+    header_line: str
+    columns: tuple[OwnColumn, ...]
+
+
+def typed_fields(own: Iterable[OwnColumn], fields: Column) -> list[Column]:
     """The columns to store for a line's ``fields``, each with its place and name as metadata.
 
     A name that the store uses, or that an earlier column has in any case, gets ``#`` and its place.
     """
     columns, readings, taken = [], [], set(STORE_COLUMNS)
-    for column_no, written, data_type in layout:
+    for column_no, written, data_type in own:
         name, text = written, F.get(fields, column_no)
         while name.lower() in taken:
             name = f"{name}#{column_no}"

@@ -49,5 +49,5 @@ def small_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataF
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema]
     return spark.range(0).select(nulls).limit(0)

@@ -60,11 +60,16 @@ class Uploads:
     next_line_id: int = 0
     source: _CsvSource | None = None
 
+    def lines_of(self, upload_ids: Collection[int]) -> DataFrame:
+        """The lines of some of the uploads. The files of the others are not read."""
+        if self.source:
+            return self.source.lines(upload_ids)
+        return self.lines.where(F.col("upload_id").isin(list(upload_ids)))
+
     def only(self, upload_ids: Collection[int]) -> Uploads:
-        """Some of the uploads. The files of the others are not read."""
-        is_wanted = F.col("upload_id").isin(list(upload_ids))
-        lines = self.source.lines(upload_ids) if self.source else self.lines.where(is_wanted)
-        return replace(self, forms=self.forms.where(is_wanted), lines=lines)
+        """Some of the uploads."""
+        forms = self.forms.where(F.col("upload_id").isin(list(upload_ids)))
+        return replace(self, forms=forms, lines=self.lines_of(upload_ids))
 
 
 def read_upload_tables(spark: SparkSession, data_dir: str) -> Uploads:
