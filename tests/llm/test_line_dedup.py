@@ -7,6 +7,7 @@ import random
 import pytest
 
 from cardsieve.llm import queries
+from cardsieve.llm.__main__ import main
 from cardsieve.llm.line_dedup import remove_repeated_lines
 from tests.comparing import assert_matches_sql, rows_of
 from tests.llm.corpus import ODD_TEXTS, table, with_clashing_columns, words
@@ -54,5 +55,7 @@ def test_empty_table(spark):
     assert remove_repeated_lines(table(spark, [])).collect() == []
 
 
-def test_query_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(queries.line_dedup(spark, sample_dir), sample_dir, queries.LINE_DEDUP_SQL)
+def test_query_from_the_command_line_matches_its_sql(spark, sample_dir, tmp_path):
+    output = str(tmp_path / "result")
+    main(["line_dedup", sample_dir, output])
+    assert_matches_sql(spark.read.parquet(output), sample_dir, queries.LINE_DEDUP_SQL)
