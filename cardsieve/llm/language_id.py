@@ -5,24 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.arrays import (
-    SLICE_SIZE,
-    as_lists,
-    as_structs,
-    flat_values,
-    lengths_of,
-    map_slices,
-    runs,
-)
+from cardsieve.llm.arrays import SLICE_SIZE, as_binaries, as_structs, map_slices, runs
 from cardsieve.llm.documents import document_key, whole_text, with_fields
 from cardsieve.llm.folding import FoldedTexts
 from cardsieve.llm.sampling import draw_examples
 from cardsieve.llm.softmax import Ftrl, SparseRows, best_temperature, log_softmax
 from cardsieve.schema import require_columns
+from cardsieve.sources.scratch import materialized
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -33,6 +27,8 @@ N_FEATURES = 1 << FEATURE_BITS
 # Every so many examples of a language, one is held out of the fit to find the temperature.
 CALIBRATION_STRIDE = 8
 
+# The sample's counts are fetched in so many parts, which keeps a single copy of them in memory.
+_N_FETCHES = 8
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -77,24 +73,22 @@ def fit_language_model(
     labelled = documents.where(whole_text().rlike(LETTER)).select(
         document_key(), F.col(label).cast("string").alias("label")
     )
-    ngrams = map_slices(_ngram_lists, F.col("text"), "features array<int>, counts array<int>")
-    drawn = with_fields(draw_examples(documents, labelled, max_examples), ngrams).drop("text")
-    examples = drawn.toArrow().sort_by([("label", "ascending"), ("text_hash", "ascending")])
-
-    features, values = examples["features"], examples["counts"]
-    counts = SparseRows(lengths_of(features), flat_values(features), flat_values(values))
+    examples, counts = _count_examples(draw_examples(documents, labelled, max_examples))
     idf = counts.inverse_frequencies(N_FEATURES).astype(np.float32)
     if not len(examples):
         return LanguageModel((), idf, np.zeros(N_FEATURES, np.int32), np.zeros((0, 1)), 1.0)
-    vectors = counts.tf_idf(idf)
     languages, firsts, labels = np.unique(examples["label"], return_index=True, return_inverse=True)
     held_out = (np.arange(len(labels)) - firsts[labels] + 1) % CALIBRATION_STRIDE == 0
+    training, holdout = (examples["row"].to_numpy()[chosen] for chosen in (~held_out, held_out))
+
+    def vectors(rows: np.ndarray) -> SparseRows:
+        return counts.take(rows).tf_idf(idf)
 
-    weights = optimizer.fit(vectors.take(~held_out), labels[~held_out], len(languages), N_FEATURES)
+    weights = optimizer.fit(
+        lambda batch: vectors(training[batch]), labels[~held_out], len(languages), N_FEATURES
+    )
     temperature = best_temperature(
-        vectors.take(held_out).times(weights),
-        labels[held_out],
-        examples["weight"].to_numpy()[held_out],
+        vectors(holdout).times(weights), labels[held_out], examples["weight"].to_numpy()[held_out]
     )
     in_use = weights.any(axis=0)
     columns = (np.cumsum(in_use) * in_use).astype(np.int32)
@@ -157,6 +151,20 @@ def _count_part(codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[heads], lengths
 
 
-def _ngram_lists(texts: pa.Array) -> pa.Array:
-    lengths, features, counts = count_ngrams(FoldedTexts(texts))
-    return as_structs(features=as_lists(features, lengths), counts=as_lists(counts, lengths))
+def _count_examples(sample: DataFrame) -> tuple[pd.DataFrame, SparseRows]:
+    """The examples in a fixed order, each with its ``row`` in the n-gram counts."""
+
+    def pack(texts: pa.Array) -> pa.Array:
+        lengths, features, counts = count_ngrams(FoldedTexts(texts))
+        return as_binaries(np.column_stack([features, counts]).ravel(), 2 * lengths)
+
+    packed = map_slices(pack, F.col("text"), "binary").alias("ngrams")
+    pairs, lengths, examples = bytearray(), [], []
+    with materialized(sample.select("label", "text_hash", "weight", packed)) as counted:
+        for label, text_hash, weight, ngrams in counted.coalesce(_N_FETCHES).toLocalIterator():
+            examples.append((label, text_hash, weight, len(lengths)))
+            lengths.append(len(ngrams) // 8)
+            pairs += ngrams
+    features, counts = np.frombuffer(pairs, np.int32).reshape(-1, 2).T
+    ordered = pd.DataFrame(sorted(examples), columns=["label", "text_hash", "weight", "row"])
+    return ordered, SparseRows(np.array(lengths, np.int64), features, counts)

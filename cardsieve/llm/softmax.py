@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -60,15 +61,22 @@ class Ftrl:
     min_steps: int = 300
 
     def fit(
-        self, examples: SparseRows, labels: np.ndarray, n_classes: int, n_features: int
+        self,
+        vectors: Callable[[np.ndarray], SparseRows],
+        labels: np.ndarray,
+        n_classes: int,
+        n_features: int,
     ) -> np.ndarray:
-        """One row of weights per class. The L1 penalty leaves most of them exactly 0."""
+        """One row of weights per class. The L1 penalty leaves most of them exactly 0.
+
+        ``vectors`` gives the examples at some places of ``labels``, a small batch at a time.
+        """
         pull, squares = np.zeros((2, n_classes, n_features), np.float32)
         n_batches = math.ceil(len(labels) / self.batch_size)
         generator = np.random.default_rng(0)
         for _ in range(max(self.epochs, math.ceil(self.min_steps / n_batches))):
             for rows in np.array_split(generator.permutation(len(labels)), n_batches):
-                self._update(pull, squares, examples.take(rows), labels[rows])
+                self._update(pull, squares, vectors(rows), labels[rows])
         return self._weights(pull, squares)
 
     def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:

@@ -56,7 +56,7 @@ def test_the_l1_penalty_drops_features_that_tell_nothing():
     labels = generator.integers(3, size=600)
     features = np.column_stack([labels, 3 + generator.integers(200, size=600)]).ravel()
     examples = SparseRows(np.full(600, 2), features, np.ones(1200))
-    weights = Ftrl(l1=1.0).fit(examples, labels, 3, 203)
+    weights = Ftrl(l1=1.0).fit(examples.take, labels, 3, 203)
     assert (examples.times(weights).argmax(axis=1) == labels).all()
     assert np.count_nonzero(weights[:, 3:]) < 10
 
