@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.expressions import computed_once
@@ -34,7 +34,16 @@ def document_key() -> Column:
     The key matches itself even if the id is null, and tells apart different texts under one id.
     Rows that repeat both id and text are one document. Keys sort by id, null first.
     """
-    return F.struct(document_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("key")
+    key = F.struct(document_id(), F.xxhash64(whole_text()))
+    # With the type that it has in a written table, a join needs no cast and keeps its partitioning.
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>").alias("key")
+
+
+def one_row_per(rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows with each value of ``key``. Copies collapse before they are shuffled."""
+    copy = unused_name(rows, "_copy")
+    numbered = rows.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where(F.col(copy) == 1).drop(copy)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

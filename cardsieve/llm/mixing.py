@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.expressions import let
 from cardsieve.functions.numbers import quotient
 from cardsieve.llm.apportionment import capped_shares, sainte_lague
-from cardsieve.llm.documents import SPACE, WORD, document_key, whole_text
+from cardsieve.llm.documents import SPACE, WORD, document_key, one_row_per, whole_text
 from cardsieve.schema import has_column, require_columns
 from cardsieve.sources.scratch import materialize
 
@@ -82,12 +82,11 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     words of the result add up to exactly the plan's. Of rows that agree in id, text and source, one
     stands for all.
     """
-    place = F.struct("key", "source").alias("place")
+    place = F.struct("key", "source").cast(plan.select("key", "source").schema.toNullable())
+    place = place.alias("place")
     rows = documents.select(document_key(), _source(), F.struct("*").alias("document"))
-    copy = F.row_number().over(Window.partitionBy("place").orderBy("place"))
-    rows = rows.select(place, "document").withColumn("copy", copy).where(F.col("copy") == 1)
     wanted = plan.where(F.col("taken") > 0).select(place, "size", "n_whole", "extra")
-    chosen = rows.join(wanted, "place")
+    chosen = one_row_per(rows.select(place, "document"), "place").join(wanted, "place")
 
     document = F.col("document")
     n_extra = F.aggregate("extra.length", F.lit(0).cast("bigint"), lambda n, more: n + more)

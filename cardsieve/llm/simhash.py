@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.expressions import computed_once, let
 from cardsieve.llm.arrays import flat_values, lengths_of, map_slices, owners
-from cardsieve.llm.documents import document_key, unused_name, whole_text, words_of
+from cardsieve.llm.documents import document_key, one_row_per, unused_name, whole_text, words_of
 from cardsieve.operators.graphs import connected_components
 from cardsieve.operators.skew import salted_join
 from cardsieve.schema import require_columns
@@ -96,11 +96,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the first row, with all its columns, of each of the :func:`near_duplicate_groups`."""
     firsts = near_duplicate_groups(documents, shingle_words, radius).where("is_first")
-    key, copy = unused_name(documents, "_key"), unused_name(documents, "_copy")
-    wanted = firsts.select(F.col("key").alias(key)).hint("shuffle_hash")
-    kept = documents.withColumn(key, document_key()).join(wanted, key, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    key = unused_name(documents, "_key")
+    wanted = firsts.select(F.col("key").alias(key)).distinct().hint("shuffle_hash")
+    return one_row_per(documents.withColumn(key, document_key()), key).join(wanted, key).drop(key)
 
 
 def close_pairs(nodes: DataFrame, radius: int, tile_size: int) -> DataFrame:
