@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.expressions import computed_once
-from cardsieve.operators.skew import is_small
 from cardsieve.schema import has_column
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -59,17 +58,16 @@ def with_fields(documents: DataFrame, result: Column) -> DataFrame:
     return _unpack(documents.withColumn(name, computed_once(result)), name)
 
 
-def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per document ``key``.
 
-    They replace any columns of the same name. The texts are streamed past a hash table of the
-    findings, which spares sorting them.
+    They replace any columns of the same name. Findings grow with the corpus, so they are never
+    broadcast. Each task streams its texts past a hash table of them, which spares sorting.
     """
     key, name = unused_name(documents, "_key"), unused_name(documents, "_result")
     fields = F.struct(*(column for column in findings.columns if column != "key"))
-    packed = findings.select(F.col("key").alias(key), fields.alias(name))
-    packed = F.broadcast(packed) if is_small(packed) else packed.hint("shuffle_hash")
-    joined = documents.withColumn(key, document_key()).join(packed, key, how)
+    packed = findings.select(F.col("key").alias(key), fields.alias(name)).hint("shuffle_hash")
+    joined = documents.withColumn(key, document_key()).join(packed, key, "left")
     return _unpack(joined.drop(key), name)
 
 
