@@ -3,6 +3,9 @@
 A window's anchor is the least hash of the short strings inside it, known as its minimizer. Text
 thus falls into *stretches* of consecutive windows with one anchor, and a window can only be equal
 to windows with the same anchor. If two windows are equal, their anchor has two stretches at least.
+
+Strings that are known to be common rank after all others (Chikhi et al., 2014). The windows around
+a line that many documents share then get anchors from their own surroundings, not all the same one.
 """
 
 from __future__ import annotations
@@ -11,11 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cardsieve.llm.arrays import GOLDEN, ranges, run_heads, scramble
+from cardsieve.llm.arrays import GOLDEN, ranges, run_heads, runs, scramble
 from cardsieve.llm.suffix_arrays import eight_byte_view
 
 # The windows of a stretch are numbered in a single byte.
 MAX_STRETCH_WINDOWS = 256
+MIN_COMMON_COUNT = 4
+
+_TABLE_BITS = 19
 _WINDOWS_AT_ONCE = 1 << 15
 
 
@@ -31,14 +37,28 @@ class Stretches(NamedTuple):
         return Stretches(*(column[rows] for column in self))
 
 
-def find_stretches(text: np.ndarray, offsets: np.ndarray, length: int) -> Stretches:
+def common_strings(sample: bytes, length: int) -> np.ndarray:
+    """A table of hash bits that marks the strings which recur in ``sample``, and a few others."""
+    is_common = np.zeros(1 << _TABLE_BITS, bool)
+    if len(sample) >= length:
+        hashes = np.sort(_string_hashes(np.frombuffer(sample, np.uint8), length)[0])
+        starts, counts = runs(hashes)
+        is_common[_table_places(hashes[starts[counts >= MIN_COMMON_COUNT]])] = True
+    return is_common
+
+
+def find_stretches(
+    text: np.ndarray, offsets: np.ndarray, length: int, is_common: np.ndarray
+) -> Stretches:
     """Every window of ``length`` bytes that lies within one of the texts at ``offsets``."""
     changes, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for first in range(0, len(text) - length + 1, _WINDOWS_AT_ONCE):
         # Starting one window early tells whether the anchor changes at the first.
         start, stop = max(first - 1, 0), min(first + _WINDOWS_AT_ONCE, len(text) - length + 1)
         text_starts = offsets[slice(*np.searchsorted(offsets, [start, stop]))] - start
-        heads, head_anchors = _anchor_changes(text[start : stop + length - 1], text_starts, length)
+        hashes, width = _string_hashes(text[start : stop + length - 1], length)
+        ranks = hashes >> 1 | is_common[_table_places(hashes)].astype(np.uint64) << 63
+        heads, head_anchors = _anchor_changes(ranks, length - width + 1, text_starts)
         changes.append(heads[first - start :] + start)
         anchors.append(head_anchors[first - start :])
     changes, anchors = np.concatenate(changes), np.concatenate(anchors)
@@ -67,18 +87,29 @@ def window_hashes(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
     return scramble(hashes)
 
 
-def _anchor_changes(
-    text: np.ndarray, text_starts: np.ndarray, length: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at which a stretch starts, and their anchors."""
-    # Strings of about a third of a window seldom repeat by chance, yet span many windows.
+def _string_hashes(text: np.ndarray, length: int) -> tuple[np.ndarray, int]:
+    """The hash of the short string at every byte, and the strings' width.
+
+    Strings of about a third of a window seldom repeat by chance, yet span many windows.
+    """
     hashes, width = eight_byte_view(text) * GOLDEN, 8
     while 6 * width <= length:
         front = hashes[:-width]
         hashes = (front ^ (front >> 29)) + hashes[width:]
         hashes *= GOLDEN
         width *= 2
-    n_strings, least, covered = length - width + 1, hashes, 1
+    return hashes, width
+
+
+def _table_places(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _TABLE_BITS)).view(np.int64)
+
+
+def _anchor_changes(
+    ranks: np.ndarray, n_strings: int, text_starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of ``n_strings`` at which a stretch starts, and their anchors."""
+    least, covered = ranks, 1
     while covered < n_strings:
         step = min(covered, n_strings - covered)
         least = np.minimum(least[:-step], least[step:])
@@ -87,6 +118,6 @@ def _anchor_changes(
     # the first such place makes two stretches of it, which is what marks an anchor as repeated.
     changes = run_heads(least)
     changes[text_starts] = True
-    events = np.flatnonzero(changes | (hashes[n_strings - 1 :] == least))
+    events = np.flatnonzero(changes | (ranks[n_strings - 1 :] == least))
     heads = events[changes[events] | np.roll(changes[events], 1)]
     return heads, least[heads]

@@ -24,7 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.anchors import Stretches, find_stretches, window_hashes
+from cardsieve.llm.anchors import Stretches, common_strings, find_stretches, window_hashes
 from cardsieve.llm.arrays import (
     as_binaries,
     as_lists,
@@ -45,6 +45,9 @@ from cardsieve.schema import require_columns
 from cardsieve.session import parallelism
 
 MIN_LENGTHS = range(8, 4097)
+SAMPLED_TEXTS = 1000
+MAX_SAMPLED_TEXT_BYTES = 8192
+
 _MERGED_BYTES_AT_ONCE = 1 << 22
 
 _ANCHORS = (
@@ -87,19 +90,20 @@ def remove_repeated_substrings(
         raise ValueError(f"min_length must lie between {MIN_LENGTHS[0]} and {MIN_LENGTHS[-1]}")
     require_columns(documents, "doc_id", "text")
     texts = documents.select(document_id(), whole_text().cast("binary").alias("text"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_bytes, sample = _size_and_sample(texts)
+    is_common = common_strings(sample, min_length)
     n_bundles = max(parallelism(documents.sparkSession), n_bytes // bundle_bytes)
     bundle = F.pmod(F.xxhash64("doc_id"), F.lit(n_bundles)).cast("int")
     bundles = texts.withColumn("bundle", bundle).groupBy("bundle")
 
     anchors = bundles.applyInArrow(
-        lambda rows: _list_anchors(_Bundle(rows), min_length, n_bundles), _ANCHORS
+        lambda rows: _list_anchors(_Bundle(rows), min_length, is_common, n_bundles), _ANCHORS
     )
     shared = anchors.groupBy("bucket").applyInArrow(
         lambda rows: _shared_anchors(rows, runs_per_merge), _SHARED_ANCHORS
     )
     stretches = bundles.cogroup(shared.groupBy("bundle")).applyInArrow(
-        lambda rows, found: _sort_shards(_Bundle(rows), found, min_length, shard_bytes),
+        lambda rows, found: _sort_shards(_Bundle(rows), found, min_length, is_common, shard_bytes),
         _SORTED_STRETCHES,
     )
     repeats = (
@@ -115,6 +119,18 @@ def remove_repeated_substrings(
     return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
+def _size_and_sample(texts: DataFrame) -> tuple[int, bytes]:
+    """The bytes of all texts, and a few texts end to end.
+
+    The sample only chooses between anchors. That changes how evenly the work falls, never a result.
+    """
+    size, rate = F.octet_length("text"), SAMPLED_TEXTS / max(texts.count(), 1)
+    marked = texts.withColumn("is_drawn", (F.rand(0) < rate) & (size <= MAX_SAMPLED_TEXT_BYTES))
+    drawn = F.collect_list(F.when(F.col("is_drawn"), F.col("text")))
+    n_bytes, sample = marked.agg(F.sum(size), drawn).first()
+    return n_bytes or 0, b"".join(sample)
+
+
 class _Bundle:
     """A bundle's texts end to end, in an order that is the same whenever it is read."""
 
@@ -137,9 +153,9 @@ def _addressed(to: str, addresses: np.ndarray, **columns: np.ndarray) -> pa.Tabl
     return pa.table({to: addresses[order[starts]].astype(np.int32), **lists})
 
 
-def _list_anchors(bundle: _Bundle, length: int, n_buckets: int) -> pa.Table:
+def _list_anchors(bundle: _Bundle, length: int, is_common: np.ndarray, n_buckets: int) -> pa.Table:
     """Each anchor of the bundle once, with the number of its surroundings and a hash of one."""
-    start, n_windows, anchor = find_stretches(bundle.text, bundle.offsets, length)
+    start, n_windows, anchor = find_stretches(bundle.text, bundle.offsets, length, is_common)
     front = window_hashes(bundle.text, start, 8)
     back = window_hashes(bundle.text, start + n_windows + length - 9, 8)
     context = (front + 3 * back).astype(np.int32)
@@ -170,9 +186,11 @@ def _shared_anchors(rows: pa.Table, runs_per_merge: int) -> pa.Table:
     return _addressed("bundle", bundle[repeats], anchor=anchor[repeats], n_parts=n_parts[repeats])
 
 
-def _sort_shards(bundle: _Bundle, shared: pa.Table, length: int, shard_bytes: int) -> pa.Table:
+def _sort_shards(
+    bundle: _Bundle, shared: pa.Table, length: int, is_common: np.ndarray, shard_bytes: int
+) -> pa.Table:
     """Cut the stretches whose anchor repeats into shards, and sort each."""
-    stretches = find_stretches(bundle.text, bundle.offsets, length)
+    stretches = find_stretches(bundle.text, bundle.offsets, length, is_common)
     anchors = flat_values(shared["anchor"]).view(np.uint64)
     order = np.argsort(anchors)
     places, is_shared = find_sorted(anchors[order], stretches.anchor)
@@ -276,11 +294,11 @@ def _merge_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
 
 
 class _Merger:
-    """Merges runs a slice at a time. The last key's merged run is the first of the next slice."""
+    """Merges runs a slice at a time, and keeps the last key's merged run for the next slice."""
 
     def __init__(self, length: int):
         self._length = length
-        self._key, self._merged = 0, np.empty((0, length), np.uint8)
+        self._key, self._merged = 0, np.empty(0, f"S{length}")
 
     def repeats_in(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         keys = rows["run_key"].to_numpy()
@@ -288,17 +306,20 @@ class _Merger:
         suffix, suffix_offsets = flat_bytes(rows["suffixes"])
         row = owners(np.diff(suffix_offsets))
         at = text_offsets[row] + suffix
-
-        carried = self._merged if keys[0] == self._key else self._merged[:0]
-        strings = np.concatenate([carried, sliding_window_view(text, self._length)[at]])
+        windows = sliding_window_view(text, self._length)[at]
         _, n_runs = runs(keys)
-        group, run = owners(n_runs), ranges(0, n_runs)
-        run[: n_runs[0]] += len(carried) > 0
-        group, run = (np.pad(numbers[row], (len(carried), 0)) for numbers in (group, run))
-        kept = merge_runs(strings, run, group)
-        self._key, self._merged = keys[-1], strings[kept[group[kept] == group[-1]]]
-
-        repeated = np.sort(np.delete(at, kept[kept >= len(carried)] - len(carried)))
+        kept = merge_runs(windows, ranges(0, n_runs)[row], owners(n_runs)[row])
+
+        strings, key = windows.view(self._merged.dtype).ravel(), keys[row[kept]]
+        continuing = np.flatnonzero(key == self._key)
+        places, found = find_sorted(self._merged, strings[kept[continuing]])
+        if keys[-1] == self._key:
+            new = strings[kept[continuing[~found]]]
+            self._merged = np.insert(self._merged, places[~found], new)
+        else:
+            self._key, self._merged = keys[-1], strings[kept[key == keys[-1]]]
+
+        repeated = np.sort(np.delete(at, np.delete(kept, continuing[found])))
         heads, n_repeated = runs(repeated - np.arange(len(repeated)))
         row = np.searchsorted(text_offsets, repeated[heads], "right") - 1
         position = rows["position"].to_numpy()[row] + repeated[heads] - text_offsets[row]

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardsieve.llm import queries
-from cardsieve.llm.anchors import find_stretches
+from cardsieve.llm.anchors import common_strings, find_stretches
 from cardsieve.llm.arrays import offsets_of, owners, ranges
 from cardsieve.llm.substring_dedup import remove_repeated_substrings
 from cardsieve.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
@@ -75,7 +75,8 @@ def test_merging_keeps_the_earliest_of_equal_strings(groups):
 @given(st.lists(repetitive, min_size=1, max_size=4), st.sampled_from([8, 20, 50, 100]))
 def test_equal_windows_have_one_anchor_with_two_stretches(texts, length):
     raw, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
-    start, n_windows, anchor = find_stretches(np.frombuffer(raw, np.uint8), offsets, length)
+    text, is_common = np.frombuffer(raw, np.uint8), common_strings(texts[0], length)
+    start, n_windows, anchor = find_stretches(text, offsets, length, is_common)
     starts = ranges(start, n_windows).tolist()
     assert starts == [at for a, b in zip(offsets, offsets[1:]) for at in range(a, b - length + 1)]
     anchor_of = {}
