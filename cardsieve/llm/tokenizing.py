@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from array import array
 
@@ -13,8 +14,7 @@ from tokenizers import Tokenizer
 
 from cardsieve.llm.arrays import as_binaries, flat_bytes, lengths_of, slices
 
-MAX_CACHED_PIECES = 1 << 20
-MAX_CACHED_BYTES = 1 << 24
+MAX_CACHE_BYTES = 40 << 20
 # The first bytes that white space can have in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _ENCODED_BYTES_AT_ONCE = 1 << 14
@@ -30,12 +30,13 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark runs a task on every core already, so further threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = _special_tokens_if_divisible(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._n_known_bytes = 0
+        self._known = self._encode_each(pa.array([], pa.binary()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and how many each text has."""
@@ -64,23 +65,23 @@ class Encoder:
         return borders
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
-        if len(self._known) > MAX_CACHED_PIECES or self._n_known_bytes > MAX_CACHED_BYTES:
-            self._known, self._n_known_bytes = {}, 0
-        wanted = pieces.to_numpy(zero_copy_only=False)
-        found = np.array(list(map(self._known.get, wanted)), object)
-        missing = np.flatnonzero(np.equal(found, None))
-        sizes = lengths_of(pieces)[missing]
-        for part in slices(sizes, _ENCODED_BYTES_AT_ONCE):
-            rows = missing[part]
-            found[rows] = self._encode_each(wanted[rows])
-        self._known.update(zip(wanted[missing], found[missing]))
-        self._n_known_bytes += sizes.sum()
-        return pa.array(found, pa.large_binary())
+        """The ids of distinct pieces, as raw bytes. A full cache keeps only those wanted now."""
+        if self._known.nbytes > MAX_CACHE_BYTES:
+            self._known = self._known.filter(pc.is_in(self._known["piece"], pieces))
+        places = pc.index_in(self._known["piece"], pieces)
+        rows = np.full(len(pieces), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = pieces.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        parts = slices(lengths_of(new), _ENCODED_BYTES_AT_ONCE)
+        self._known = pa.concat_batches([self._known, *(self._encode_each(new[p]) for p in parts)])
+        return self._known["ids"].take(rows)
 
-    def _encode_each(self, pieces: np.ndarray) -> np.ndarray:
-        texts = [piece.decode(errors="replace") for piece in pieces]
+    def _encode_each(self, pieces: pa.Array) -> pa.RecordBatch:
+        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.array([array("I", each.ids).tobytes() for each in encoded], object)
+        ids = pa.array([array("I", each.ids).tobytes() for each in encoded], pa.binary())
+        return pa.record_batch({"piece": pieces, "ids": ids})
 
 
 def _special_tokens_if_divisible(definition: dict) -> list[str] | None:

@@ -61,7 +61,7 @@ def test_encoding_in_pieces_gives_the_ids_of_whole_texts(encoder, ids_of, texts)
 
 
 def test_a_full_cache_changes_nothing(encoder, ids_of, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_CACHED_PIECES", 5)
+    monkeypatch.setattr(tokenizing, "MAX_CACHE_BYTES", 5)
     for seed in range(3):
         text = prose(random.Random(seed), 50)
         assert encoded(encoder, [text]) == [ids_of(text)]
