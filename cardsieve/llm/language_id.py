@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cardsieve.llm.arrays import SLICE_SIZE, as_binaries, as_structs, map_slices, runs
 from cardsieve.llm.documents import document_key, whole_text, with_fields
 from cardsieve.llm.folding import FoldedTexts
+from cardsieve.llm.frequencies import inverse_frequencies
 from cardsieve.llm.sampling import draw_examples
 from cardsieve.llm.softmax import Ftrl, SparseRows, best_temperature, log_softmax
 from cardsieve.schema import require_columns
@@ -66,15 +67,17 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the documents that have a ``label`` and a letter.
 
-    The fit takes a sample of at most ``max_examples`` distinct texts, each one whole, shared evenly
-    between the languages. Without any example the model knows no language.
+    The n-grams' document frequencies are counted over all of them. The weights are fitted to a
+    sample of at most ``max_examples`` distinct texts, each one whole, shared evenly between the
+    languages. Without any example the model knows no language.
     """
     require_columns(documents, "doc_id", "text", label)
-    labelled = documents.where(whole_text().rlike(LETTER)).select(
-        document_key(), F.col(label).cast("string").alias("label")
-    )
+    usable = documents.where(F.col(label).isNotNull() & whole_text().rlike(LETTER))
+    labelled = usable.select(document_key(), F.col(label).cast("string").alias("label"))
     examples, counts = _count_examples(draw_examples(documents, labelled, max_examples))
-    idf = counts.inverse_frequencies(N_FEATURES).astype(np.float32)
+    idf = inverse_frequencies(
+        usable, lambda texts: count_ngrams(FoldedTexts(texts)), N_FEATURES
+    ).astype(np.float32)
     if not len(examples):
         return LanguageModel((), idf, np.zeros(N_FEATURES, np.int32), np.zeros((0, 1)), 1.0)
     languages, firsts, labels = np.unique(examples["label"], return_index=True, return_inverse=True)

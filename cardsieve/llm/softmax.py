@@ -39,11 +39,6 @@ class SparseRows(NamedTuple):
         norms = np.sqrt(np.bincount(row, values**2)).astype(idf.dtype)
         return self._replace(values=values / norms[row])
 
-    def inverse_frequencies(self, n_features: int) -> np.ndarray:
-        """The smoothed inverse document frequency of every feature."""
-        n_holding = np.bincount(self.features, minlength=n_features)
-        return 1 + np.log((1 + len(self.lengths)) / (1 + n_holding))
-
 
 @dataclass(frozen=True)
 class Ftrl:

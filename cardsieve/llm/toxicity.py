@@ -2,7 +2,8 @@
 
 A few abusive words make a text toxic, and over all words they would hardly move a cosine. So texts
 are compared on the *telling terms* only: the words and word stems that the labels show to go with
-toxicity. No word list is built in.
+toxicity. One further term stands for any word at all. It keeps a stray match in a long text close
+to the harmless examples that have one too. No word list is built in.
 """
 
 from __future__ import annotations
@@ -33,58 +34,74 @@ from cardsieve.llm.arrays import (
 from cardsieve.llm.block_max import BlockMaxIndex
 from cardsieve.llm.documents import document_id, document_key, whole_text, with_fields
 from cardsieve.llm.folding import FoldedTexts, KarpRabin
+from cardsieve.llm.frequencies import inverse_frequencies
 from cardsieve.llm.sampling import draw_examples
 from cardsieve.llm.softmax import SparseRows
 from cardsieve.schema import require_columns
 from cardsieve.sources.scratch import materialized
 
 # A longer word also counts as its first so many characters, which joins its inflected forms.
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = range(3, 9)
 # A telling term is at least so many times as common among toxic examples as among the others.
 MIN_LIFT = 10
 N_FOLDS = 5
 
-_FILTER_MASK = (1 << 18) - 1
-_COUNTED_BYTES_AT_ONCE = 1 << 21
+# These bits of a term's hash depend only on its *opening*, the characters of the shortest stem.
+_OPENING_MASK = (1 << 18) - 1
+_COUNTED_BYTES_AT_ONCE = 1 << 19
 _SCORE = "score double, evidence array<struct<doc_id: bigint, cosine: double, toxic: boolean>>"
 
 
 class Vocabulary:
-    """Hashed terms, numbered in ascending order."""
+    """Hashed terms, numbered in ascending order. The number after the last stands for any word."""
 
     def __init__(self, terms: np.ndarray):
         self.terms = np.unique(terms)
+        self.n_features = len(self.terms) + 1
 
     def count(self, texts: pa.Array) -> SparseRows:
-        """How often each text has each of the terms."""
-        text, term = _terms_of(texts)
-        # Most words are no such term, and a table of hash bits rules them out faster than a search.
-        may_be_known = np.zeros(_FILTER_MASK + 1, bool)
-        may_be_known[self.terms & _FILTER_MASK] = True
-        candidates = np.flatnonzero(may_be_known[term & _FILTER_MASK])
-        number, known = find_sorted(self.terms, term[candidates])
-        keys, counts = np.unique(text[candidates[known]] << 32 | number[known], return_counts=True)
-        return SparseRows(np.bincount(keys >> 32, minlength=len(texts)), keys & 0xFFFFFFFF, counts)
+        """How often each text has each of the terms and, if it has any, how many words."""
+        openings = np.zeros(_OPENING_MASK + 1, bool)
+        openings[self.terms & _OPENING_MASK] = True
+        text, term, n_words = _terms_of(texts, openings)
+        number, known = find_sorted(self.terms, term)
+        keys, counts = np.unique(text[known] << 32 | number[known], return_counts=True)
+        return self._rows(keys >> 32, keys & 0xFFFFFFFF, counts, n_words)
 
     def narrow(self, counts: SparseRows, wider: Vocabulary) -> SparseRows:
         """Counts of the ``wider`` vocabulary's terms as counts of these."""
-        number, known = find_sorted(self.terms, wider.terms[counts.features])
-        lengths = np.bincount(owners(counts.lengths)[known], minlength=len(counts.lengths))
-        return SparseRows(lengths, number[known], counts.values[known])
+        text, n_words = owners(counts.lengths), np.zeros_like(counts.lengths)
+        is_any_word = counts.features == len(wider.terms)
+        n_words[text[is_any_word]] = counts.values[is_any_word]
+        number, known = find_sorted(self.numbers_in(wider)[:-1], counts.features)
+        return self._rows(text[known], number[known], counts.values[known], n_words)
+
+    def numbers_in(self, wider: Vocabulary) -> np.ndarray:
+        """The number that each feature has in the ``wider`` vocabulary."""
+        return np.append(np.searchsorted(wider.terms, self.terms), len(wider.terms))
+
+    def _rows(
+        self, text: np.ndarray, number: np.ndarray, counts: np.ndarray, n_words: np.ndarray
+    ) -> SparseRows:
+        n_terms = np.bincount(text, minlength=len(n_words))
+        has_any = n_terms > 0
+        ends = np.cumsum(n_terms)[has_any]
+        features = np.insert(number, ends, len(self.terms))
+        return SparseRows(n_terms + has_any, features, np.insert(counts, ends, n_words[has_any]))
 
 
 class Neighbourhood:
     """Labelled examples, indexed by the TF-IDF vectors of their term counts."""
 
-    def __init__(self, counts: SparseRows, toxic: np.ndarray, n_terms: int, k: int):
-        self.toxic, self._k = toxic, k
-        self._idf = counts.inverse_frequencies(n_terms)
+    def __init__(self, counts: SparseRows, toxic: np.ndarray, idf: np.ndarray, k: int):
+        self.toxic, self._idf, self._k = toxic, idf, k
         vectors = counts.tf_idf(self._idf)
         row = owners(vectors.lengths)
-        heaviest = np.lexsort([-vectors.values, row])[runs(row)[0]]
+        is_any_word = vectors.features == len(idf) - 1
+        heaviest = np.lexsort([-vectors.values, is_any_word, row])[runs(row)[0]]
         alike = np.lexsort([-vectors.values[heaviest], vectors.features[heaviest]])
         self._examples = row[heaviest[alike]]
-        self._index = BlockMaxIndex(vectors.take(self._examples), n_terms)
+        self._index = BlockMaxIndex(vectors.take(self._examples), len(idf))
 
     def search(self, counts: SparseRows) -> SparseRows:
         """For each text, its nearest examples and their cosines, nearest first."""
@@ -142,9 +159,10 @@ def fit_toxicity_model(
     """Index the documents that ``labels`` marks, by ``doc_id``, with a ``toxic`` of 0 or 1.
 
     The model holds a sample of at most ``max_examples`` distinct texts, each one whole, and at most
-    ``max_terms`` terms, which bounds its size. Votes are calibrated by cross-validation, in which
-    each fold's terms and neighbours come from the other folds alone. Other and null labels are
-    ignored, a text with both labels is an example of each, and without examples every score is 0.5.
+    ``max_terms`` terms, which bounds its size. The terms' document frequencies are counted over all
+    ``documents``, labelled or not. Votes are calibrated by cross-validation, in which each fold's
+    terms and neighbours come from the other folds alone. Other and null labels are ignored, a text
+    with both labels is an example of each, and without examples every score is 0.5.
     """
     require_columns(documents, "doc_id", "text")
     require_columns(labels, "doc_id", "toxic")
@@ -159,15 +177,22 @@ def fit_toxicity_model(
         every = Vocabulary(np.concatenate([each.terms for each in vocabularies]))
         examples, counts = _count_examples(sample, every)
     toxic, folds = examples["label"].to_numpy() == 1, examples["fold"].to_numpy()
+    idf = inverse_frequencies(documents, every.count, every.n_features)
+    # Every text has words, though they are counted only beside a telling term.
+    idf[-1] = 1
+
+    def index(chosen: Vocabulary, rows: np.ndarray) -> Neighbourhood:
+        narrowed = chosen.narrow(counts.take(rows), every)
+        return Neighbourhood(narrowed, toxic[rows], idf[chosen.numbers_in(every)], k)
 
     votes = np.zeros(len(examples))
     for number, chosen in enumerate(fold_vocabularies):
-        narrowed, rest = chosen.narrow(counts, every), folds != number
-        others = Neighbourhood(narrowed.take(rest), toxic[rest], len(chosen.terms), k)
-        votes[~rest] = others.vote(others.search(narrowed.take(~rest)))
+        left_out = folds == number
+        others = index(chosen, ~left_out)
+        votes[left_out] = others.vote(others.search(chosen.narrow(counts.take(left_out), every)))
     intercept, slope = _calibrate(votes, toxic, examples["weight"].to_numpy())
 
-    indexed = Neighbourhood(vocabulary.narrow(counts, every), toxic, len(vocabulary.terms), k)
+    indexed = index(vocabulary, np.arange(len(examples)))
     return ToxicityModel(vocabulary, indexed, examples["doc_id"].combine_chunks(), intercept, slope)
 
 
@@ -183,24 +208,31 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(documents, map_slices(model.predict, whole_text(), _SCORE))
 
 
-def _terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the hash of every word and stem."""
+def _terms_of(texts: pa.Array, openings: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The number of the text and the hash of every word and stem, and each text's number of words.
+
+    ``openings`` marks those that are wanted, which rules out most words before their stems are cut.
+    """
     folded = FoldedTexts(texts)
     starts, stops, n_words = folded.words()
-    hashes, text = KarpRabin(folded.codes), owners(n_words)
-    numbers, terms = [text], [hashes.of(starts, stops)]
+    hashes, lengths = KarpRabin(folded.codes), stops - starts
+    opening = hashes.of(starts, starts + np.minimum(lengths, STEM_LENGTHS[0])).view(np.int64)
+    opening &= _OPENING_MASK
+    words = np.arange(len(starts)) if openings is None else np.flatnonzero(openings[opening])
+    sources, terms = [words], [hashes.of(starts[words], stops[words])]
     for length in STEM_LENGTHS:
-        longer = np.flatnonzero(stops - starts > length)
-        numbers.append(text[longer])
-        terms.append(hashes.of(starts[longer], starts[longer] + length))
-    return np.concatenate(numbers), np.concatenate(terms).view(np.int64)
+        words = words[lengths[words] > length]
+        sources.append(words)
+        terms.append(hashes.of(starts[words], starts[words] + length))
+    word, term = np.concatenate(sources), np.concatenate(terms).view(np.int64)
+    return owners(n_words)[word], term & ~_OPENING_MASK | opening[word], n_words
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of the examples that hold each term, by fold and label."""
     for batch in batches:
         for rows in slices(lengths_of(batch["text"]), _COUNTED_BYTES_AT_ONCE):
-            text, term = _terms_of(batch["text"][rows])
+            text, term, _ = _terms_of(batch["text"][rows])
             pairs = pa.table({"text": text, "term": term})
             held = pairs.group_by(["text", "term"], use_threads=False).aggregate([])
             kinds = pa.table(batch[rows].select(["fold", "label"])).take(held["text"])

@@ -4,14 +4,22 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardsieve.llm import queries
 from cardsieve.llm.block_max import BlockMaxIndex
 from cardsieve.llm.softmax import SparseRows
-from cardsieve.llm.toxicity import fit_toxicity_model, score_toxicity
+from cardsieve.llm.toxicity import (
+    STEM_LENGTHS,
+    Vocabulary,
+    _terms_of,
+    fit_toxicity_model,
+    score_toxicity,
+)
 from cardsieve.sources.tables import read_table
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns
@@ -39,6 +47,46 @@ def test_the_index_finds_exactly_the_nearest(block_size):
         assert (rows.tolist(), found.tolist()) == (expected, cosines[expected].tolist())
 
 
+def test_terms_are_counted_as_plain_words_and_stems_are():
+    def plain_terms(text):
+        return [
+            word[:length]
+            for word in text.lower().split()
+            for length in {len(word), *(n for n in STEM_LENGTHS if n < len(word))}
+        ]
+
+    def vocabulary_of(text):
+        return Vocabulary(_terms_of(pa.array([text]))[1])
+
+    generator = random.Random(3)
+    known = f"a ka {prose(generator, 6)} {prose(generator, 4, 'bb')}"
+    texts = ["", "zzz", "A ka a", known, *(prose(generator, 300, lang) for lang in ("aa", "bb"))]
+    vocabulary, wider = vocabulary_of(known), vocabulary_of(f"{known} zzz {prose(generator, 30)}")
+    narrowed = vocabulary.narrow(wider.count(pa.array(texts)), wider)
+    counts = vocabulary.count(pa.array(texts))
+    assert all(map(np.array_equal, counts, narrowed))
+    for row, text in enumerate(texts):
+        held = Counter(term for term in plain_terms(text) if term in plain_terms(known))
+        values = counts.take(np.array([row])).values.tolist()
+        assert sorted(values[:-1]) == sorted(held.values())
+        assert values[-1:] == ([len(text.split())] if held else [])
+
+
+def test_a_stray_match_counts_for_less_in_a_long_text(spark):
+    generator = random.Random(19)
+
+    def with_stem(n_words, n_times):
+        return " ".join([prose(generator, n_words), *[STEMS[0]] * n_times])
+
+    texts = [with_stem(20, 1) for _ in range(60)] + [with_stem(2000, 1) for _ in range(20)]
+    texts += [prose(generator, 50) for _ in range(600)]
+    labels = table(spark, [(n, int(n < 60)) for n in range(len(texts))], LABELS)
+    model = fit_toxicity_model(table(spark, enumerate(texts)), labels)
+    rows = [(1, with_stem(20, 1)), (0, with_stem(2000, 1)), (1, with_stem(2000, 100))]
+    for row in score_toxicity(table(spark, rows), model).collect():
+        assert (row.score >= 0.7) == row.doc_id
+
+
 def test_new_and_odd_texts(spark):
     generator = random.Random(18)
     texts = [insulting(generator, 80) if n % 8 == 0 else prose(generator, 80) for n in range(600)]
