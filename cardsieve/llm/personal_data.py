@@ -26,6 +26,19 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # No social security number has the area 000, 666 or 900 and up, the group 00 or the serial 0000.
 _UNUSED_AREA, _SSN_RADICES = 666, [898, 99, 9999]
 
+# The countries whose IBANs end with a full group of four, by the number of groups after the first.
+# Nothing else tells where such a number stops when a word like BIC follows it.
+_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_IBAN_IN_FULL_GROUPS = "|".join(
+    rf"(?<=(?:{countries})\d\d)(?: [A-Z\d]{{4}}){{{n}}}" for n, countries in _IBAN_GROUPS.items()
+)
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -202,7 +215,8 @@ KINDS = (
     ),
     Kind(
         "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: [A-Z\d]{1,3})?)",
+        rf"[A-Z]{{2}}\d\d(?:{_IBAN_IN_FULL_GROUPS}"
+        r"|[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: [A-Z\d]{1,3})?)",
         lambda value: F.substring(value, 3, 2) == _iban_check(value),
         lambda value: _inner_decimals(value, 2),
         _join_iban,
