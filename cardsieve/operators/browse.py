@@ -187,9 +187,10 @@ def with_page_numbers(transactions: DataFrame, rows_per_page: int = ROWS_PER_PAG
     Adds ``row_no`` and ``page_no``, and ``customer_row_no`` and ``customer_page_no`` for the view
     filtered to the row's customer. The last two are null for a row without a customer.
     """
+    n_rows = transactions.count()
     in_dataset, of_customer = run_concurrently(
         transactions.sparkSession,
-        lambda group: SlicedOrder(transactions, ["row_id"], group),
+        lambda group: SlicedOrder(transactions, ["row_id"], group, n_rows=n_rows),
         [["dataset_id"], ["dataset_id", "customer_id"]],
     )
     numbered = of_customer.row_numbers("customer_row_no", onto=in_dataset.row_numbers())

@@ -15,6 +15,8 @@ SAMPLED_SHARE = 0.01
 
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 4
+# A stream cannot be sampled, so each of its keys is dealt out this many ways.
+STREAM_SALTS = 32
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -48,8 +50,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def keys_to_spread(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """As :func:`find_hot_keys`, but none if ``rows`` would not fill a task or cannot be sampled."""
-    return [] if rows.isStreaming or is_small(rows) else find_hot_keys(rows, keys)
+    """As :func:`find_hot_keys`, but none if ``rows`` would not fill a task."""
+    return [] if is_small(rows) else find_hot_keys(rows, keys)
 
 
 def salted_join(
@@ -67,13 +69,16 @@ def salted_join(
     rows of a hot key are dealt out by the hash of ``spread_by``, a column of ``left`` that varies
     within the key, and only those keys' rows of ``right`` are copied. A hash, unlike a random
     number, sends a row the same way when a lost task is run again. Pass ``hot_keys`` if they are
-    known or ``left`` is costly to scan.
+    known or ``left`` is costly to scan; without them, every key of a stream counts as hot.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"the join type must be one of {', '.join(_JOIN_TYPES)}, not {how!r}")
     _require_same_types(left, right, on)
     if is_small(right):
         return left.join(F.broadcast(right), list(on), how)
+    if hot_keys is None and left.isStreaming:
+        left, right = _with_salts(left, right, spread_by, F.lit(STREAM_SALTS), "_salt")
+        return left.join(right, [*on, "_salt"], how).drop("_salt")
     if hot_keys is None:
         hot_keys = keys_to_spread(left, on)
     left, right, salts = _deal_out(left, right, on, spread_by, hot_keys, "_salt")
@@ -144,8 +149,14 @@ def _deal_out(
         return dealt, copied, []
     is_hot = F.xxhash64(*on).isin(list(hot_keys))
     n_salts = F.when(is_hot, _n_salts(dealt)).otherwise(1)
+    return *_with_salts(dealt, copied, spread_by, n_salts, salt), [salt]
+
+
+def _with_salts(
+    dealt: DataFrame, copied: DataFrame, spread_by: str, n_salts: Column, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each row of ``dealt`` with one of its key's salts, and each of ``copied`` with every one."""
     return (
         dealt.withColumn(salt, F.pmod(F.hash(spread_by), n_salts)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1))),
-        [salt],
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardsieve.operators.activity import customer_spend_windows
 from cardsieve.operators.skew import doubly_salted_join, find_hot_keys, salted_join
 from cardsieve.plans.features import CUSTOMER_SPEND_WINDOWS_SQL
+from cardsieve.streaming.batches import stream_writer
 from tests.comparing import assert_matches_sql, physical_plan, rows_of, table_of
 
 N_ROWS = 30_000
@@ -69,6 +70,18 @@ def test_no_task_gets_a_hot_key_whole(facts, lookup, set_conf):
     assert per_task.agg(F.max("count")).first()[0] < N_ROWS / 3 / 2
 
 
+def test_no_task_gets_a_hot_key_of_a_stream_whole(spark, facts, lookup, set_conf, tmp_path):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    facts.write.parquet(str(tmp_path / "facts"))
+    arriving = spark.readStream.schema(facts.schema).parquet(str(tmp_path / "facts"))
+    joined = salted_join(arriving, lookup, ["key"], "left", spread_by="id")
+    writer = stream_writer(joined.withColumn("task", F.spark_partition_id()), str(tmp_path), None)
+    writer.start(str(tmp_path / "rows"), "parquet").awaitTermination()
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    assert rows_of(rows.drop("task")) == rows_of(facts.join(lookup, ["key"], "left"))
+    assert rows.groupBy("task", "key").count().agg(F.max("count")).first()[0] < N_ROWS / 3 / 2
+
+
 def test_keys_of_different_types_are_refused(facts, lookup):
     narrower = lookup.withColumn("key", F.col("key").cast("int"))
     with pytest.raises(TypeError, match="same types"):
