@@ -29,8 +29,13 @@ class ModelNotFoundError(FileNotFoundError):
     """No such model has been saved."""
 
 
-def save_models(spark: SparkSession, path: str, models: Sequence[LogisticModel]) -> None:
-    """Save ``models`` at ``path``, replacing those of the same names. A stop changes nothing."""
+def save_models(
+    spark: SparkSession, path: str, models: Sequence[LogisticModel], **notes: object
+) -> None:
+    """Save ``models`` at ``path``, replacing those of the same names. A stop changes nothing.
+
+    ``notes`` are recorded in the same step, for a job that must know what it has saved.
+    """
     if not models:
         return
     rows = [_to_row(model) for model in models]
@@ -39,7 +44,7 @@ def save_models(spark: SparkSession, path: str, models: Sequence[LogisticModel])
     saved = small_table(spark, rows, ", ".join(schema))
     table = VersionedTable(spark, path)
     others = table.read_like(saved).join(saved, "model_name", "left_anti")
-    table.replace(saved.unionByName(others, allowMissingColumns=True))
+    table.replace(saved.unionByName(others, allowMissingColumns=True), **notes)
 
 
 def load_model(spark: SparkSession, path: str, name: str = DEFAULT_MODEL_NAME) -> Model:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +20,12 @@ class Totals:
     stored rows however often it changes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, aggregates: Aggregates):
+    def __init__(
+        self, spark: SparkSession, path: str, key: str | Sequence[str], aggregates: Aggregates
+    ):
         self.table = VersionedTable(spark, path)
-        self._key, self._aggregates = key, aggregates
+        self._key = [key] if isinstance(key, str) else list(key)
+        self._aggregates = aggregates
 
     def read(self) -> DataFrame:
         """The current totals."""

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.labels import LABEL
+from cardsieve.functions.numbers import softplus
 from cardsieve.functions.times import month_key, month_start
-from cardsieve.models.examples import count_examples
+from cardsieve.models.examples import count_examples, example_size
 from cardsieve.models.fitting import GROUP, fit_groups
+from cardsieve.models.logistic import DEFAULT_FEATURES, TERM_NAMES, LogisticModel, Term
 from cardsieve.models.registry import load_model, save_models
-from cardsieve.models.training import describe_fits
 from cardsieve.operators.profile import chart_slices
 from cardsieve.operators.uploads import accepted, typed_rows
 from cardsieve.schema import TRANSACTION_SCHEMA, rows_having
+from cardsieve.sources.keyed import Totals
+from cardsieve.sources.tables import small_table
 from cardsieve.sources.uploads import Uploads
 from cardsieve.sources.versioned import VersionedTable
-from cardsieve.streaming.batches import start_totals, stream_writer
+from cardsieve.streaming.batches import awaits, start_batches, start_totals, stream_writer
 
 
 def start_ingest(uploads: Uploads, destination: str, every: str | None = None) -> StreamingQuery:
@@ -63,30 +68,76 @@ def read_class_distribution(spark: SparkSession, destination: str) -> DataFrame:
 
 
 def start_online_model(
-    transactions: DataFrame, destination: str, every: str | None = None
+    transactions: DataFrame, destination: str, every: str | None = None, tolerance: float = 0.0005
 ) -> StreamingQuery:
     """Keep the model saved at ``destination/model`` fitted to all labelled rows so far.
 
-    The state is the class counts of each distinct feature combination; a row enters them once.
-    After a batch the model is refitted to them, starting from its last weights. Unlike gradient
-    steps on the batch alone, that ends at the same optimum in whatever order the rows come.
+    After every batch its mean log loss over them is within ``tolerance`` of the lowest possible.
+
+    A batch appends the class counts of its own feature combinations, so a row enters them once. A
+    refit reads all counts and ends at their optimum, in whatever order the rows came. It can gain
+    no more than the model's loss on the rows that came since the last one, and is put off while
+    that is within the tolerance. The longer the history, the rarer its refits.
     """
     spark = transactions.sparkSession
     model_path = f"{destination}/model"
+    sums = {"n_fraud": F.sum, "n_normal": F.sum}
+    examples = Totals(spark, f"{destination}/examples", DEFAULT_FEATURES, sums)
     weights = VersionedTable(spark, f"{destination}/weights")
 
-    def refit(examples: DataFrame, batch_id: int) -> None:
-        last = load_model(spark, model_path) if weights.notes.get("has_model") else None
-        fits = fit_groups(examples.withColumn(GROUP, F.lit(0)), start=last)
-        save_models(spark, model_path, [fit.model for fit in fits])
-        unscaled = (F.col("weight") * F.col("scale")).alias("weight")
-        terms = describe_fits(spark, fits).select("term", unscaled, "n_rows")
-        weights.replace(terms, batch_id=batch_id, has_model=bool(fits))
-
-    n_cores = spark.sparkContext.defaultParallelism
-    return start_totals(count_examples(transactions), destination, every, refit, n_cores)
+    def refit(batch_id: int, start: LogisticModel | None = None) -> dict[str, Any]:
+        saved = VersionedTable(spark, model_path)
+        if not awaits(saved, batch_id):
+            model, n_rows = load_model(spark, model_path), saved.notes["n_rows"]
+        elif fits := fit_groups(examples.read().withColumn(GROUP, F.lit(0)), start=start):
+            model, n_rows = fits[0].model, fits[0].n_rows
+            save_models(spark, model_path, [model], batch_id=batch_id, n_rows=n_rows)
+        else:
+            return {"coefficients": {}}
+        return {"coefficients": _coefficients_of(model), "n_rows": n_rows, "unlearnt_loss": 0.0}
+
+    def advance(batch_id: int) -> dict[str, Any]:
+        if not (coefficients := weights.notes.get("coefficients")):
+            return refit(batch_id)
+        model = _model_of(coefficients)
+        n_rows, loss = _size_and_loss(examples.table.read_last_write(), model)
+        n_rows, loss = n_rows + weights.notes["n_rows"], loss + weights.notes["unlearnt_loss"]
+        if loss <= tolerance * n_rows:
+            return {"coefficients": coefficients, "n_rows": n_rows, "unlearnt_loss": loss}
+        return refit(batch_id, start=model)
+
+    def learn(batch: DataFrame, batch_id: int) -> None:
+        if awaits(examples.table, batch_id):
+            examples.upsert(count_examples(batch), batch_id=batch_id)
+        if awaits(weights, batch_id):
+            notes = advance(batch_id)
+            terms = [
+                {"term": term, "weight": weight, "n_rows": notes["n_rows"]}
+                for term, weight in notes["coefficients"].items()
+            ]
+            shown = small_table(spark, terms, "term string, weight double, n_rows bigint")
+            weights.replace(shown, batch_id=batch_id, **notes)
+
+    return start_batches(transactions, destination, every, learn)
 
 
 def read_online_weights(spark: SparkSession, destination: str) -> DataFrame:
-    """The live model's weights on unscaled features, and the number of rows it has learnt from."""
+    """The live model's weights on unscaled features, and the number of rows that it holds for."""
     return VersionedTable(spark, f"{destination}/weights").read()
+
+
+def _coefficients_of(model: LogisticModel) -> dict[str, float]:
+    return {"intercept": model.intercept, **{term.name: term.coefficient for term in model.terms}}
+
+
+def _model_of(coefficients: dict[str, float]) -> LogisticModel:
+    terms = (Term(feature, 1.0, coefficients[name]) for feature, name in TERM_NAMES.items())
+    return LogisticModel(coefficients["intercept"], tuple(terms))
+
+
+def _size_and_loss(examples: DataFrame, model: LogisticModel) -> tuple[int, float]:
+    """The number of rows that ``examples`` stand for, and the model's summed log loss on them."""
+    log_odds = model.linear_score()
+    loss = F.col("n_fraud") * softplus(-log_odds) + F.col("n_normal") * softplus(log_odds)
+    n_rows, total_loss = examples.agg(F.sum(example_size()), F.sum(loss)).first()
+    return n_rows or 0, total_loss or 0.0
