@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 
 from cardsieve.llm.arrays import as_binaries, lengths_of, offsets_of, runs, slices
 from cardsieve.llm.documents import document_id, whole_text
+from cardsieve.llm.memory import batches_up_to, returns_memory
 from cardsieve.llm.token_files import IndexPart, TokenStore, create_file, hash_keys
 from cardsieve.llm.tokenizing import Encoder
 from cardsieve.schema import has_column, require_columns
@@ -65,15 +66,16 @@ def write_token_store(
 
     n_shards = max(spark.sparkContext.defaultParallelism, documents.count() // documents_per_shard)
     occurrence = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) - 1
-    (
+    written = (
         documents.select(document_id(), whole_text())
         .repartitionByRange(n_shards, "doc_id")
         .withColumn("occurrence", occurrence)
         .sortWithinPartitions("doc_id", "text")
         .withColumn("shard", F.spark_partition_id())
         .mapInArrow(lambda batches: _write_shard(batches, store, definition, end_id), _PLACE)
-        .write.parquet(_keys_table(store))
     )
+    with batches_up_to(spark, _TEXT_BYTES_AT_ONCE):
+        written.write.parquet(_keys_table(store))
 
     places = _read_keys_table(spark, store)
     shard_sizes = _listed(places.groupBy("shard").agg(F.sum("n_tokens")), n_shards)
@@ -145,6 +147,7 @@ def _index_part(n_parts: int) -> Column:
     return part_of("doc_id", "occurrence")
 
 
+@returns_memory
 def _write_shard(batches: Batches, store: TokenStore, definition: str, end_id: int) -> Batches:
     for shard, group in _groups(batches, "shard"):
         encoder, n_written = Encoder(definition), 0
@@ -176,6 +179,7 @@ def _look_up(batches: Batches, store: TokenStore) -> Batches:
                 yield _with_keys(keys, **place, n_tokens=n_tokens).filter(found)
 
 
+@returns_memory
 def _read_documents(batches: Batches, store: TokenStore) -> Batches:
     shard_starts = offsets_of(store.shard_sizes)
     for shard, group in _groups(batches, "shard"):

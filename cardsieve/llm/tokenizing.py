@@ -36,7 +36,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = _special_tokens_if_divisible(json.loads(definition))
-        self._known = self._encode_each(pa.array([], pa.binary()))
+        self._known = pa.table(self._encode_each(pa.array([], pa.binary())))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and how many each text has."""
@@ -66,16 +66,20 @@ class Encoder:
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
         """The ids of distinct pieces, as raw bytes. A full cache keeps only those wanted now."""
-        if self._known.nbytes > MAX_CACHE_BYTES:
-            self._known = self._known.filter(pc.is_in(self._known["piece"], pieces))
         places = pc.index_in(self._known["piece"], pieces)
+        found = self._known.filter(places.is_valid()).combine_chunks()
+        if self._known.nbytes > MAX_CACHE_BYTES:
+            self._known = found
         rows = np.full(len(pieces), -1)
-        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        rows[places.drop_null().to_numpy()] = np.arange(len(found))
         new = pieces.filter(rows < 0)
-        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        rows[rows < 0] = len(found) + np.arange(len(new))
         parts = slices(lengths_of(new), _ENCODED_BYTES_AT_ONCE)
-        self._known = pa.concat_batches([self._known, *(self._encode_each(new[p]) for p in parts)])
-        return self._known["ids"].take(rows)
+        encoded = (self._encode_each(new[part]) for part in parts)
+        added = pa.Table.from_batches(encoded, found.schema).combine_chunks()
+        # A table grows by a chunk, so the cache is never held twice.
+        self._known = pa.concat_tables([self._known, added])
+        return pa.concat_tables([found, added])["ids"].combine_chunks().take(rows)
 
     def _encode_each(self, pieces: pa.Array) -> pa.RecordBatch:
         texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
