@@ -23,8 +23,9 @@ from cardsieve.sources.tables import empty_table, read_table, small_table
 
 MAX_LINE_ID = 2**63 - 1
 
-# One task must read a compressed or multiline file. Above this size, others help to parse it.
+# One task must read a compressed or multiline file. Above this size, idle cores help to parse it.
 MAX_UNSPLIT_BYTES = 64 * 1024 * 1024
+HANDED_BYTES_PER_TASK = 64 * 1024 * 1024
 _UNSPLITTABLE_NAME = r"\.(deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
@@ -111,7 +112,7 @@ def read_csv_uploads(
         form = form_of[summary.upload_id]
         largest = summary.largest if form.multiline else summary.largest_compressed or 0
         header_line = _read_header(parts, form, summary.first_part)
-        return _OpenUpload(form, header_line, first_ids[place], largest > MAX_UNSPLIT_BYTES)
+        return _OpenUpload(form, header_line, first_ids[place], summary.n_bytes, largest)
 
     opened = run_concurrently(spark, open_upload, range(len(summaries)))
     headers = {upload.form.upload_id: upload.header_line for upload in opened}
@@ -147,12 +148,13 @@ def first_line_ids(n_ids: Sequence[int], first_line_id: int) -> list[int]:
 
 @dataclass(frozen=True)
 class _OpenUpload:
-    """With ``hand_out``, the lines are spread over all tasks before anything is done to them."""
+    """Of its ``n_bytes``, ``unsplit_bytes`` are in the largest part that one task must read."""
 
     form: Submission
     header_line: str | None
     first_id: int
-    hand_out: bool
+    n_bytes: int
+    unsplit_bytes: int
 
 
 @dataclass(frozen=True)
@@ -161,11 +163,17 @@ class _CsvSource:
     uploads: Sequence[_OpenUpload]
 
     def lines(self, upload_ids: Collection[int]) -> DataFrame:
-        """The lines of these uploads, headers included. Those that are read alike share a scan."""
+        """The lines of these uploads, headers included. Those that are read alike share a scan.
+
+        An upload's lines are handed out to all tasks only if it has a part that would leave one
+        core more than its share. Parts that keep all cores busy are parsed where they are read.
+        """
+        wanted = [upload for upload in self.uploads if upload.form.upload_id in upload_ids]
+        n_cores = self.parts.sparkSession.sparkContext.defaultParallelism
+        share = max(MAX_UNSPLIT_BYTES, sum(upload.n_bytes for upload in wanted) / n_cores)
         alike = defaultdict(list)
-        for upload in self.uploads:
-            if upload.form.upload_id in upload_ids:
-                alike[upload.form.multiline, upload.hand_out].append(upload)
+        for upload in wanted:
+            alike[upload.form.multiline, upload.unsplit_bytes > share].append(upload)
         if not alike:
             schema = StructType.fromDDL(TABLE_SCHEMAS["upload_lines"])
             return empty_table(self.parts.sparkSession, schema)
@@ -178,7 +186,9 @@ class _CsvSource:
         if hand_out:
             # Neighbouring lines stay together, since they mostly share a month.
             block = F.shiftright("place_in_file", 14)
-            lines = lines.repartition(parallelism(spark), "source_file", block)
+            # Tasks grow in number rather than in size, so that sorting their rows need not spill.
+            n_tasks = sum(upload.n_bytes for upload in uploads) // HANDED_BYTES_PER_TASK
+            lines = lines.repartition(max(parallelism(spark), n_tasks), "source_file", block)
         first_ids = {upload.form.upload_id: upload.first_id for upload in uploads}
         first_id = look_up("upload_id", first_ids, "bigint") + F.col("n_ids_before")
         parts = self.parts.select("upload_id", "source_file", first_id.alias("first_id")).dropna()
@@ -213,6 +223,7 @@ def _summarize(parts: DataFrame) -> list[Row]:
     compressed_length = F.when(F.col("path").rlike(_UNSPLITTABLE_NAME), F.col("length"))
     summaries = parts.groupBy("upload_id").agg(
         F.sum("n_ids").alias("n_ids"),
+        F.sum("length").alias("n_bytes"),
         F.min("path").alias("first_part"),
         F.max("length").alias("largest"),
         F.max(compressed_length).alias("largest_compressed"),

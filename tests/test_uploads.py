@@ -114,6 +114,25 @@ def test_large_compressed_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypa
     assert parsed.task.value_counts().max() < n_rows / 2
 
 
+def test_many_large_parts_are_read_without_a_shuffle(spark, csv_file, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardsieve.sources.uploads.MAX_UNSPLIT_BYTES", 10)
+    numbers = range(2 * spark.sparkContext.defaultParallelism)
+    for number in numbers:
+        csv_file(f'TERMINAL_ID,MEMO\n{number},"two\nlines"\n', f"parts/{number:04d}.csv")
+    submission = Submission(1, str(tmp_path / "parts"), multiline=True)
+    rows = typed_rows(read_csv_uploads(spark, [submission]))
+    assert "hashpartitioning" not in physical_plan(rows)
+    in_order = [row[1:] for row in rows_of(rows, "line_id", "terminal_id", "memo")]
+    assert in_order == [(number, "two\nlines") for number in numbers]
+
+
+def test_a_larger_file_is_handed_out_to_more_tasks(spark, csv_file, monkeypatch):
+    monkeypatch.setattr("cardsieve.sources.uploads.MAX_UNSPLIT_BYTES", 10)
+    monkeypatch.setattr("cardsieve.sources.uploads.HANDED_BYTES_PER_TASK", 10)
+    submission = Submission(1, csv_file("MEMO\n" + "some text\n" * 1000), multiline=True)
+    assert read_csv_uploads(spark, [submission]).lines.rdd.getNumPartitions() == 1000
+
+
 def test_row_ids_are_unique_across_separate_ingests(spark, small_csv, store_path):
     for name in "ab":
         ingest_dataset(spark, small_csv, store_path, name)
