imported_model_report: build the gains from shared score counts

Symptom: A model report scanned its prediction table eight times, and sorted every labelled row to cut 100 gain bands.
Evidence: On 3.85 million transactions it read 38,764,531 rows. The gains made four of those scans and 54 of the 171 MB shuffled, though the ROC area already counts the rows of each score.
Fix: Count the scores once for both reports. The gains then fetch, in one scan, only the rows of scores at which a band ends. Where scores hardly repeat, or most rows tie at band ends, they keep the former plan less its count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1053 -> 896 s, shuffle 1.09 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.75 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3560 -> 3270 s, shuffle 6.06 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 23.41 -> 16.11 GB, longest task 36 -> 41 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1065 -> 792 s, shuffle 0.96 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 2.73 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,13 @@ from cardsieve.functions.labels import FRAUD, LABEL, has_class
 from cardsieve.models.logistic import DEFAULT_MODEL_NAME
 from cardsieve.models.registry import load_model
 from cardsieve.models.scoring import score
-from cardsieve.operators.evaluation import ranking_quality, score_drift, score_gains
+from cardsieve.operators.evaluation import (
+    ScoreLevels,
+    ranking_quality,
+    score_drift,
+    score_gains,
+    score_levels,
+)
 from cardsieve.operators.risk import daily_review_queue, prediction_table
 from cardsieve.schema import has_column, require_columns, rows_having
 from cardsieve.session import run_concurrently
@@ -36,10 +44,11 @@ def report_on_model(
     shown = scored.select(*prediction_table(scored).columns, *_SCORES)
     predictions = rows_having(replace_output(shown, f"{destination}/predictions"), *_SCORES)
 
+    levels = score_levels(predictions, by=["dataset_id"])
     reports = {
-        "report": dataset_report,
+        "report": partial(dataset_report, levels=levels),
         "review_queue": daily_review_queue,
-        "gains": score_gains,
+        "gains": partial(score_gains, levels=levels),
         "drift": score_drift,
     }
 
@@ -49,8 +58,11 @@ def report_on_model(
     return run_concurrently(spark, write, reports)[0]
 
 
-def dataset_report(scored: DataFrame) -> DataFrame:
-    """Each dataset's alerts and mean ``fraud``, and its labelled rows' accuracy and ROC area."""
+def dataset_report(scored: DataFrame, levels: ScoreLevels | None = None) -> DataFrame:
+    """Each dataset's alerts and mean ``fraud``, and its labelled rows' accuracy and ROC area.
+
+    For ``levels``, see :func:`ranking_quality`.
+    """
     is_correct = F.when(has_class(), F.col("prediction") == F.col(LABEL))
     totals = scored.groupBy("dataset_id").agg(
         F.count("*").alias("n_scored"),
@@ -59,5 +71,5 @@ def dataset_report(scored: DataFrame) -> DataFrame:
         F.count_if(has_class()).alias("n_labelled"),
         F.avg(is_correct.cast("int")).alias("accuracy"),
     )
-    areas = ranking_quality(scored, by=["dataset_id"]).select("dataset_id", "roc_auc")
+    areas = ranking_quality(scored, ["dataset_id"], levels).select("dataset_id", "roc_auc")
     return totals.join(areas, "dataset_id", "left")

@@ -7,18 +7,35 @@ that compare with labels use the rows labelled 0 or 1.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsieve.functions.expressions import constant
 from cardsieve.functions.labels import FRAUD, LABEL, class_counts, has_class, is_fraud, is_normal
 from cardsieve.functions.numbers import percentage, quotient, sum_if
 from cardsieve.functions.times import month_key, month_start
 from cardsieve.operators.features import with_declared_types
 from cardsieve.operators.ordering import SlicedOrder, descending
 from cardsieve.operators.quantiles import rank_spans, value_at
+from cardsieve.schema import rows_having
 from cardsieve.sources.scratch import materialize
 
+# Tiling takes three or four scans. Shortening the rows first takes one, and a tiling of the scores,
+# which pays while the score levels and the shortened table stay below these shares of all rows.
+MAX_LEVELS_SHARE = 1 / 4
+MAX_KEPT_SHARE = 1 / 2
+
+
+@dataclass(frozen=True)
+class ScoreLevels:
+    """The ``n_levels`` rows of ``counts``, which stand for ``n_rows`` labelled rows."""
+
+    counts: DataFrame
+    n_levels: int
+    n_rows: int
+
 
 def model_accuracy(scored: DataFrame, label: str = LABEL, by: Sequence[str] = ()) -> DataFrame:
     """The share of correct predictions, beside the share that never predicting fraud reaches."""
@@ -98,20 +115,34 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
     return sweep.where(F.col("threshold_pct") > 0)
 
 
-def ranking_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The exact area under the ROC curve and average precision; null unless both classes occur."""
-    levels = _labelled(scored, "log_odds").groupBy(*by, "log_odds").agg(*class_counts())
-    return ranking_quality_of_counts(levels, by)
+def score_levels(scored: DataFrame, by: Sequence[str] = ()) -> ScoreLevels:
+    """Count ``n_fraud`` and ``n_normal`` of each ``log_odds`` once, for several reports to use."""
+    rows = _labelled(scored, "log_odds")
+    counts = materialize(rows.groupBy(*by, "log_odds").agg(*class_counts()))
+    return ScoreLevels(counts, *counts.agg(F.count("*"), _rows_counted()).first())
+
 
+def ranking_quality(
+    scored: DataFrame, by: Sequence[str] = (), levels: ScoreLevels | None = None
+) -> DataFrame:
+    """The exact area under the ROC curve and average precision; null unless both classes occur.
 
-def ranking_quality_of_counts(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    Pass ``levels`` if :func:`score_levels` has already counted these rows in the same groups.
+    """
+    levels = levels or score_levels(scored, by)
+    return ranking_quality_of_counts(levels.counts, by, levels.n_levels)
+
+
+def ranking_quality_of_counts(
+    levels: DataFrame, by: Sequence[str] = (), n_levels: int | None = None
+) -> DataFrame:
     """:func:`ranking_quality` from the counts ``n_fraud`` and ``n_normal`` of each ``log_odds``.
 
     A running total from the highest score down tells how many frauds rank above each, so no pairs
-    are formed.
+    are formed. ``levels`` is scanned several times, so materialize it first.
     """
     frauds, normals = F.col("n_fraud"), F.col("n_normal")
-    ranked = SlicedOrder(materialize(levels), [descending("log_odds")], by).running_totals(
+    ranked = SlicedOrder(levels, [descending("log_odds")], by, n_rows=n_levels).running_totals(
         {"frauds_so_far": frauds, "rows_so_far": frauds + normals}
     )
     pairs_won = F.sum(normals * (F.col("frauds_so_far") - frauds / 2))
@@ -143,13 +174,20 @@ def score_calibration(scored: DataFrame, by: Sequence[str] = (), n_bands: int =
     )
 
 
-def score_gains(scored: DataFrame, n_bands: int = 100) -> DataFrame:
-    """The share of all fraud found by working down the scores in equal bands, from band 1."""
-    rows = _labelled(scored, "log_odds", "row_id").select("log_odds", "row_id", LABEL)
-    banded = SlicedOrder(rows, [descending("log_odds"), "row_id"]).tiles(n_bands, "band")
+def score_gains(
+    scored: DataFrame, n_bands: int = 100, levels: ScoreLevels | None = None
+) -> DataFrame:
+    """The share of all fraud found by working down the scores in equal bands, from band 1.
+
+    Pass ``levels`` if :func:`score_levels` has already counted these rows, in whatever groups.
+    Where scores repeat, the rows are then scanned only once.
+    """
+    rows = _labelled(scored, "log_odds", "row_id").select(
+        "log_odds", "row_id", F.lit(1).alias("n_rows"), is_fraud().cast("int").alias("n_fraud")
+    )
+    banded = _gains_order(rows, levels, n_bands).tiles(n_bands, "band")
     bands = banded.groupBy("band").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(is_fraud()).alias("n_fraud"),
+        *(F.sum(name).alias(name) for name in ("n_rows", "n_fraud")),
         F.min("log_odds").alias("min_log_odds"),
     )
     so_far = Window.orderBy("band")
@@ -194,5 +232,39 @@ def score_drift(scored: DataFrame, n_bins: int = 10) -> DataFrame:
     )
 
 
+def _gains_order(rows: DataFrame, levels: ScoreLevels | None, n_bands: int) -> SlicedOrder:
+    """``rows`` from the highest score down, shortened with the help of ``levels`` if that pays.
+
+    The order of equal scores matters only where a band ends among them. At every other score, one
+    row of counts can stand for all its rows.
+    """
+    from_top = [descending("log_odds"), "row_id"]
+    if levels is None:
+        return SlicedOrder(rows, from_top)
+    if levels.n_levels >= MAX_LEVELS_SHARE * levels.n_rows:
+        return SlicedOrder(rows, from_top, n_rows=levels.n_rows)
+
+    sums = _rows_counted().alias("n_rows"), F.sum("n_fraud").alias("n_fraud")
+    scores = materialize(levels.counts.groupBy("log_odds").agg(*sums))
+    by_score = SlicedOrder(scores, [descending("log_odds")], weight="n_rows")
+    bands = rows_having(by_score.tiles(n_bands, "band"), "log_odds").groupBy("band")
+    last_scores = bands.agg(F.min("log_odds"), F.min_by("n_rows", "log_odds")).drop("band")
+    n_tied = dict(last_scores.collect())
+    n_kept = by_score.n_rows - len(n_tied) + sum(n_tied.values())
+    if n_kept >= MAX_KEPT_SHARE * levels.n_rows:
+        return SlicedOrder(rows, from_top, n_rows=levels.n_rows)
+
+    # Unlike ``isin``, this stays out of Parquet's filters, which can miss NaN and -0.0.
+    score = F.col("log_odds")
+    ends_band = F.array_contains(constant(list(n_tied), "array<double>"), score)
+    tied = rows.where(ends_band | score.isNull())
+    kept = tied.unionByName(scores.where(~ends_band), allowMissingColumns=True)
+    return SlicedOrder(materialize(kept), from_top, n_rows=n_kept, weight="n_rows")
+
+
+def _rows_counted() -> Column:
+    return F.coalesce(F.sum(F.col("n_fraud") + F.col("n_normal")), F.lit(0))
+
+
 def _labelled(scored: DataFrame, *needed: str, label: str = LABEL) -> DataFrame:
     return with_declared_types(scored, label, *needed).where(has_class(label))

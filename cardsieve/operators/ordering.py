@@ -63,6 +63,9 @@ class SlicedOrder:
     ``order_by`` must be unique within a group. ``rows`` is scanned several times, for its key
     columns only; materialize it first if it is costly to compute. Unless ``n_slices`` is given, the
     number of slices and their size both grow with the square root of the number of rows.
+
+    For :meth:`tiles`, a row may stand for as many consecutive rows as its column ``weight`` says.
+    It gets the tile of the first of them.
     """
 
     def __init__(
@@ -72,8 +75,10 @@ class SlicedOrder:
         group_by: Sequence[str] = (),
         n_slices: int | None = None,
         n_rows: int | None = None,
+        weight: str | None = None,
     ):
         self._rows = rows
+        self._weight = weight
         self._group = list(group_by)
         self._order = sort_keys(order_by)
         self._keys = sort_keys([*group_by, *order_by])
@@ -126,7 +131,7 @@ class SlicedOrder:
 
         Once most slices lie within a single tile, only the others are shuffled and sorted.
         """
-        n_rows = max(self.n_rows, 1)
+        n_rows = max(self._starts[-1], 1)
         sole_tiles = []
         for start, end in pairwise(self._starts):
             first, last = n_tiles * start // n_rows, n_tiles * (end - 1) // n_rows
@@ -198,7 +203,8 @@ class SlicedOrder:
         """How many rows precede each slice, followed by the number of all rows."""
         if self._group:
             raise ValueError("pages and tiles need an order without groups")
-        sizes = dict(self._sliced.groupBy(SLICE).count().collect())
+        size = F.sum(self._weight) if self._weight else F.count("*")
+        sizes = dict(self._sliced.groupBy(SLICE).agg(size).collect())
         return [0, *accumulate(sizes.get(place, 0) for place in range(len(self._ends) + 1))]
 
     def _within_slice(self) -> WindowSpec:
@@ -207,8 +213,12 @@ class SlicedOrder:
 
     def _number(self, whole_slices: DataFrame) -> DataFrame:
         before = F.get(constant(self._starts, "array<bigint>"), SLICE)
-        row_no = before + F.row_number().over(self._within_slice())
-        return whole_slices.withColumn("row_no", row_no).drop(SLICE)
+        if self._weight:
+            so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            place = F.sum(self._weight).over(so_far) - F.col(self._weight) + 1
+        else:
+            place = F.row_number().over(self._within_slice())
+        return whole_slices.withColumn("row_no", before + place).drop(SLICE)
 
     def _carried_over(self, amounts: Mapping[str, Column]) -> DataFrame:
         """What each slice takes over. Only the last group of the slice before can go on in it."""

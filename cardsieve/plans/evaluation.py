@@ -18,6 +18,7 @@ from cardsieve.plans.inputs import (
     saved_models,
     transactions,
 )
+from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import small_table
 
 
@@ -86,7 +87,7 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how well each model ranks fraud above normal rows, where accuracy flatters."""
     models = saved_models(spark, data_dir)
     levels = count_scores(transactions(spark, data_dir), models)
-    quality = evaluation.ranking_quality_of_counts(levels, by=["model_name"])
+    quality = evaluation.ranking_quality_of_counts(materialize(levels), by=["model_name"])
     names = [{"model_name": model.name} for model in models]
     listed = small_table(spark, names, "model_name string").join(quality, "model_name", "left")
     return listed.fillna(0, ["n_fraud", "n_normal"])

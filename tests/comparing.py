@@ -9,7 +9,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.sources.tables import small_table
@@ -68,3 +70,13 @@ def physical_plan(result: DataFrame) -> str:
     """The plan that Spark would run, with scan details in full."""
     jvm = result.sparkSession._jvm
     return jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def counting_reads(rows: DataFrame, n_read: Accumulator) -> DataFrame:
+    """``rows``, such that every scan adds their number to ``n_read``, whatever it filters."""
+
+    def count() -> bool:
+        n_read.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean", useArrow=False).asNondeterministic()())

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 
 from cardsieve.cli import main
+from cardsieve.jobs import model_report
 from cardsieve.jobs.model_report import report_on_model
 from cardsieve.jobs.promotion import retrain_and_promote
 from cardsieve.models import fitting
@@ -15,11 +16,13 @@ from cardsieve.models.registry import ModelNotFoundError, load_model, load_model
 from cardsieve.models.scoring import score_with_each
 from cardsieve.models.spark_ml import train_classifier
 from cardsieve.models.training import train_model
+from cardsieve.operators import evaluation, ordering
 from cardsieve.plans import training
 from cardsieve.plans.inputs import models_path as models_in
 from cardsieve.plans.inputs import sql_featured, transactions
+from cardsieve.sources.outputs import replace_output
 from cardsieve.sources.tables import read_table
-from tests.comparing import duckdb_result, rows_of
+from tests.comparing import assert_same_table, counting_reads, duckdb_result, rows_of
 from tests.plain_fit import PlainFit, log_loss
 from tests.stopping import Stopped, stopping_after
 
@@ -61,6 +64,54 @@ def test_a_report_needs_a_model_with_probabilities(odd_transactions, small, tmp_
         report_on_model(odd_transactions, path, str(tmp_path))
 
 
+@pytest.mark.parametrize("n_at_one_price", [0, 6000])
+def test_reports_share_their_counts_of_the_scores(
+    spark, models_path, tmp_path, monkeypatch, n_at_one_price
+):
+    rows = spark.range(20_000).selectExpr(
+        "id AS row_id",
+        "id % 3 AS dataset_id",
+        "id % 50 AS customer_id",
+        "TIMESTAMP_NTZ '2025-01-01 12:00:00' AS tx_datetime",
+        f"IF(id < {n_at_one_price}, 9.99, pmod(hash(id), 1000) / 4) AS tx_amount",
+        "INT(id % 7 = 0) AS tx_fraud",
+    )
+    n_read = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(
+        model_report, "replace_output", lambda *args: counting_reads(replace_output(*args), n_read)
+    )
+    report_on_model(rows, models_path, str(tmp_path))
+    assert n_read.value == 5 * 20_000
+    row_by_row = evaluation.score_gains(spark.read.parquet(str(tmp_path / "predictions")))
+    assert rows_of(spark.read.parquet(str(tmp_path / "gains"))) == rows_of(row_by_row)
+
+
+@pytest.mark.parametrize(
+    ("log_odds", "n_rows", "n_bands"),
+    [
+        pytest.param("tx_amount", 1500, 100, id="odd_scores_at_band_ends"),
+        pytest.param("tx_amount", 1500, 3, id="odd_scores_inside_bands"),
+        pytest.param("0D * tx_amount", 1500, 7, id="zeros_of_either_sign"),
+        pytest.param("1D", 1500, 7, id="one_score"),
+        pytest.param("tx_amount", 10, 100, id="fewer_rows_than_bands"),
+        pytest.param("tx_amount", 0, 100, id="no_rows"),
+    ],
+)
+def test_gains_from_counted_scores_are_those_of_the_rows(
+    odd_transactions, monkeypatch, log_odds, n_rows, n_bands
+):
+    monkeypatch.setattr(evaluation, "MAX_LEVELS_SHARE", 2)
+    monkeypatch.setattr(evaluation, "MAX_KEPT_SHARE", 2)
+    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 1)
+    once = odd_transactions.limit(n_rows).selectExpr(
+        "row_id", "nullif(dataset_id, 3) AS dataset_id", "tx_fraud", f"{log_odds} AS log_odds"
+    )
+    scored = once.union(once.where("row_id % 2 = 0"))
+    levels = evaluation.score_levels(scored, by=["dataset_id"])
+    gains = evaluation.score_gains(scored, n_bands, levels)
+    assert_same_table(gains.toArrow(), evaluation.score_gains(scored, n_bands).toArrow())
+
+
 def test_the_better_model_goes_into_use_in_one_step(spark, sample_dir, tmp_path):
     live_path, destination = models_in(sample_dir), str(tmp_path)
     inputs = transactions(spark, sample_dir), read_table(spark, sample_dir, "label_reports")

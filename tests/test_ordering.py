@@ -87,6 +87,14 @@ def test_tiles(odd_transactions, n_tiles, n_slices):
     assert rows_of(tiled, "row_id", "tile") == expected
 
 
+@pytest.mark.parametrize(("n_tiles", "n_slices"), [(7, 64), (100, 4)])
+def test_a_weighted_row_gets_the_tile_in_which_it_begins(spark, n_tiles, n_slices):
+    rows = spark.range(1, 300).selectExpr("id", "id AS size")
+    tiled = SlicedOrder(rows, ["id"], n_slices=n_slices, weight="size").tiles(n_tiles, "tile")
+    expected = [(no, n_tiles * sum(range(no)) // sum(range(300)) + 1) for no in range(1, 300)]
+    assert rows_of(tiled, "id", "tile") == expected
+
+
 def test_pages_need_an_order_without_groups(odd_transactions):
     with pytest.raises(ValueError, match="without groups"):
         SlicedOrder(odd_transactions, ["row_id"], ["dataset_id"]).page(0, 1)
