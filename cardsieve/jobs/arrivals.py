@@ -15,16 +15,19 @@ def applied_datasets(table: VersionedTable) -> list[int]:
 
 
 def pending_steps(
-    table: VersionedTable, transactions: DataFrame, datasets_per_step: int | None = None
+    table: VersionedTable, offered: DataFrame | set[int], datasets_per_step: int | None = None
 ) -> list[list[int]]:
     """The datasets not yet applied, ascending, in steps. A new table gets at least one step.
 
+    ``offered`` is the transactions, or their dataset ids if those are known, which saves a scan.
+
     Every step may rewrite much of the table, so by default a whole backlog is one step. Only a new
     table first takes the earliest dataset alone, so that a mistake in the set-up shows early. Give
     ``datasets_per_step`` for shorter steps, of which a stop loses less.
     """
-    arrived = {row.dataset_id for row in transactions.select("dataset_id").distinct().collect()}
-    pending = sorted(arrived.difference(applied_datasets(table)))
+    if isinstance(offered, DataFrame):
+        offered = {row.dataset_id for row in offered.select("dataset_id").distinct().collect()}
+    pending = sorted(offered.difference(applied_datasets(table)))
     if datasets_per_step is None:
         starts = [0] if table.exists else [0, 1]
     else:

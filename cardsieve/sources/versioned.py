@@ -41,7 +41,8 @@ _MERGED = "m"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _partition_name(value: object) -> str:
+def partition_name(value: object) -> str:
+    """The text by which a table knows the partition of ``value``."""
     return _NULL_PARTITION if value is None else str(value)
 
 
@@ -95,7 +96,7 @@ class VersionedTable:
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """The partitions into which ``rows`` fall, each with its number of them."""
         sizes = rows.groupBy(F.col(self.partition_by[0]).cast("string")).count()
-        return {_partition_name(value): n_rows for value, n_rows in sizes.collect()}
+        return {partition_name(value): n_rows for value, n_rows in sizes.collect()}
 
     def read(
         self, partitions: Iterable[object] | None = None, schema: StructType | None = None
@@ -172,7 +173,7 @@ class VersionedTable:
         return f"_versions/{self.version + step:012d}.json"
 
     def _in(self, partitions: Iterable[object]) -> list[str]:
-        wanted = {_partition_name(value) for value in partitions}
+        wanted = {partition_name(value) for value in partitions}
         return [folder for folder in self._state["folders"] if _partition_of(folder) in wanted]
 
     def _folders_of(self, write: str) -> list[str]:

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from cardsieve.jobs import merge
 from cardsieve.jobs.arrivals import pending_steps
 from cardsieve.jobs.export import export_month_csv
 from cardsieve.jobs.ingest import ingest_dataset
@@ -23,7 +24,7 @@ from cardsieve.sources.store import DatasetStore
 from cardsieve.sources.tables import read_table
 from cardsieve.sources.uploads import Submission
 from cardsieve.sources.versioned import VersionedTable
-from tests.comparing import assert_matches_sql, assert_same_table, rows_of, table_of
+from tests.comparing import assert_matches_sql, assert_same_table, counting_reads, rows_of, table_of
 from tests.made_up import ODD_AMOUNTS, ODD_MEMOS
 from tests.stopping import Stopped, run_with_stops, stopping_after
 
@@ -108,6 +109,43 @@ def test_corrected_time_moves_a_row_and_other_months_stay_as_written(spark, tmp_
     assert VersionedTable(spark, table_path).partition_folders()["03-2025"] == march
 
 
+def test_a_merge_scans_its_input_twice_and_once_per_step(
+    spark, odd_transactions, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_IDS", 0)
+    rows = odd_transactions.where("dataset_id IN (1, 3, 5) AND month(tx_datetime) = 11")
+    n_read = spark.sparkContext.accumulator(0)
+    merge_reuploads(counting_reads(rows, n_read), str(tmp_path), datasets_per_step=1)
+    assert n_read.value == (2 + 3) * rows.count()
+
+
+@pytest.mark.parametrize("max_broadcast_ids", [0, 100])
+def test_a_merge_of_nulls_and_copies(spark, tmp_path, monkeypatch, max_broadcast_ids):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_IDS", max_broadcast_ids)
+    march = datetime(2025, 3, 1)
+    first = [(1, 1, 10, march), (2, 1, 11, None), (3, 1, None, None)]
+    later = [(4, 2, None, march), (5, 3, 12, None)] * 2
+    rows = table_of(
+        spark,
+        "row_id bigint, dataset_id bigint, transaction_id bigint, tx_datetime timestamp_ntz",
+        first + later,
+    )
+
+    def table(name):
+        return VersionedTable(spark, str(tmp_path / name))
+
+    assert rows_of(merge_reuploads(rows.limit(0), str(tmp_path))) == []
+    assert rows_of(table("set_aside").read()) == []
+    merge_reuploads(rows.where("dataset_id = 1"), str(tmp_path))
+    written = table("latest").partition_folders()["03-2025"]
+    latest = merge_reuploads(rows, str(tmp_path))
+    expected = [(10, "03-2025", 1), (11, None, 1), (12, None, 2)]
+    assert rows_of(latest, "transaction_id", "tx_month", "n_versions") == expected
+    assert rows_of(table("set_aside").read(), "row_id") == [(3,), (4,), (4,)]
+    assert table("latest").notes["datasets"] == [1, 2, 3]
+    assert table("latest").partition_folders()["03-2025"] == written
+
+
 def test_late_labels_may_come_in_any_order_and_again(spark, odd_transactions, odd_dir, tmp_path):
     reports = read_table(spark, odd_dir, "label_reports")
     table = copy_for_labelling(odd_transactions, str(tmp_path))
