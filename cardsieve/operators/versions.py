reupload_changes: shuffle the transactions once instead of twice

Symptom: Comparing re-uploads shuffled 195 MB for 71 MB of input.
Evidence: Grouping by transaction and dataset shuffled 121 MB and removed under 1% of the rows. The window over each transaction then shuffled them again.
Fix: One shuffle and sort by transaction now picks each dataset's last row and compares those. Transactions that a sample shows to be hot still collapse before the shuffle, so they do not fill a task. Nothing is broadcast.
Effect: at 1 GB of input CPU 357 -> 214 s, shuffle 2.09 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.61 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 1174 -> 710 s, shuffle 12.65 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.64 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 503 -> 235 MB; with hot keys, at 1 GB of input CPU 345 -> 286 s, shuffle 2.09 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.61 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -11,7 +11,7 @@ from cardsieve.functions.expressions import any_of, column_named
 from cardsieve.functions.labels import LABEL
 from cardsieve.functions.numbers import floor_quotient, quotient
 from cardsieve.functions.times import MICROS, MICROS_PER_DAY, microsecond_number
-from cardsieve.operators.skew import doubly_salted_join
+from cardsieve.operators.skew import doubly_salted_join, keys_to_spread
 from cardsieve.schema import require_columns, rows_having
 
 # Of two versions of a transaction, or two verdicts on it, the one greater in these columns wins.
@@ -79,16 +79,22 @@ def reupload_changes(transactions: DataFrame) -> DataFrame:
     """For each pair of datasets, how many transactions the later sent again and what it changed.
 
     A transaction's last row in a dataset is compared with its last row in the nearest earlier
-    dataset that holds it. Null equals only null, and NaN only NaN.
+    dataset that holds it. Null equals only null, and NaN only NaN. A row without a ``row_id``
+    supplies no values.
     """
-    require_columns(transactions, "transaction_id", *VERSION_ORDER, *_COMPARED.values())
+    columns = ["transaction_id", *VERSION_ORDER, *_COMPARED.values()]
+    require_columns(transactions, *columns)
+    rows = rows_having(transactions, "transaction_id", "dataset_id").select(columns)
+    # One shuffle and one sort serve both to pick each dataset's last row and to compare those.
+    history = Window.partitionBy("transaction_id").orderBy(*VERSION_ORDER)
+    is_last = ~F.col("dataset_id").eqNullSafe(F.lead("dataset_id").over(history))
+    has_row_id = F.col("row_id").isNotNull()
     versions = (
-        rows_having(transactions, "transaction_id")
-        .groupBy("transaction_id", "dataset_id")
-        .agg(*(F.max_by(name, "row_id").alias(name) for name in _COMPARED.values()))
+        _collapse_hot_transactions(rows)
+        .withColumn("is_last", is_last)
+        .where("is_last")
+        .withColumns({name: F.when(has_row_id, F.col(name)) for name in _COMPARED.values()})
     )
-    # At most one row per dataset.
-    history = Window.partitionBy("transaction_id").orderBy("dataset_id")
     compared = versions.select(
         "dataset_id",
         F.lag("dataset_id").over(history).alias("earlier_dataset_id"),
@@ -106,3 +112,21 @@ def reupload_changes(transactions: DataFrame) -> DataFrame:
             F.count_if(~any_of(map(F.col, _COMPARED))).alias("n_unchanged"),
         )
     )
+
+
+def _collapse_hot_transactions(rows: DataFrame) -> DataFrame:
+    """Cut the transactions that would fill much of a task down to their last row in each dataset.
+
+    Their rows collapse before they are shuffled. For all others that would cost a second shuffle.
+    """
+    hot_keys = keys_to_spread(rows, ["transaction_id"])
+    if not hot_keys:
+        return rows
+    is_hot = F.xxhash64("transaction_id").isin(hot_keys)
+    last_values = [F.max_by(name, "row_id").alias(name) for name in _COMPARED.values()]
+    last_rows = (
+        rows.where(is_hot)
+        .groupBy("transaction_id", "dataset_id")
+        .agg(F.max("row_id").alias("row_id"), *last_values)
+    )
+    return rows.where(~is_hot).unionByName(last_rows)

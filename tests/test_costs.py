@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cardsieve.operators import membership
+from cardsieve.operators import membership, versions
 from cardsieve.operators.requests import serve_pages
 from cardsieve.sources import versioned
 from cardsieve.sources.keyed import Totals
@@ -43,6 +43,28 @@ def test_many_ids_are_found_without_shuffling_the_history(spark, monkeypatch, ma
     assert n_wanted == 10_000 and n_passed < 20_000
 
 
+def test_reuploads_are_compared_in_one_shuffle(odd_transactions):
+    plan = physical_plan(versions.reupload_changes(odd_transactions))
+    assert plan.count("hashpartitioning(transaction_id") == 1 and plan.count(") Sort\n") == 1
+
+
+def test_a_hot_transaction_collapses_before_versions_are_compared(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(100_000).selectExpr(
+        "IF(id % 5 = 0, -1, id) AS transaction_id",
+        "id % 3 AS dataset_id",
+        "id AS row_id",
+        "0 AS tx_fraud",
+        "DOUBLE(id) AS tx_amount",
+        "TIMESTAMP_NTZ '2025-01-01' AS tx_datetime",
+    )
+    assert "partial_max_by" in physical_plan(versions.reupload_changes(rows))
+    kept = versions._collapse_hot_transactions(rows)
+    assert kept.count() == 80_003
+    last = rows_of(kept.where("transaction_id = -1"), "dataset_id", "tx_amount")
+    assert last == [(0, 99_990), (1, 99_985), (2, 99_995)]
+
+
 def test_an_upsert_writes_only_the_keys_that_change(spark, tmp_path):
     totals = Totals(spark, str(tmp_path), "id", {"n": F.sum})
     totals.upsert(spark.range(500).withColumn("n", F.lit(1)))

@@ -19,6 +19,7 @@ WITH_SQL = (
     "browse_pages",
     "merge_reuploads",
     "merge_late_labels",
+    "reupload_changes",
     "stream_label_match",
     "customer_spend_windows",
     "quarantine_bad_lines",

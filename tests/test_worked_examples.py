@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from cardsieve.operators import evaluation, risk, terminals, timeliness, trends, versions
+from cardsieve.operators import evaluation, risk, skew, terminals, timeliness, trends, versions
 from cardsieve.operators.requests import serve_pages
 from cardsieve.schema import TABLE_SCHEMAS
 from cardsieve.sources.tables import small_table
@@ -126,6 +126,20 @@ def test_a_reupload_is_compared_with_the_nearest_earlier_version(rows):
     ]
 
 
+@pytest.mark.parametrize("min_hot_rows", [1, 4, 1000], ids=["all_hot", "some_hot", "none_hot"])
+def test_reuploads_with_copies_and_missing_ids(rows, set_conf, monkeypatch, min_hot_rows):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", min_hot_rows)
+    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
+    copied = [(9, 1, 10, 0.0), (8, 1, 10, 5.0), (1, 2, 10, -0.0), (None, 2, 10, 7.0)] * 2
+    unnumbered = [(None, 1, 11, 1.0), (2, 3, 11, 1.0)]
+    unfiled = [(3, None, 12, 1.0), (4, 4, 12, 1.0)]
+    sent = rows("row_id dataset_id transaction_id tx_amount", *copied, *unnumbered, *unfiled)
+    expected = [(2, 1, 1, 0, 0, 0, 1), (3, 1, 1, 0, 1, 1, 0)]
+    assert rows_of(versions.reupload_changes(sent)) == expected
+    assert rows_of(versions.reupload_changes(sent.limit(0))) == []
+
+
 def test_pages_are_numbered_among_their_own_matches(spark, rows):
     values = [(7, JANUARY), (0, JANUARY), (7, FEBRUARY), (7, None), (7, JANUARY)]
     stored = rows("customer_id tx_datetime", *values)
